@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterwatch.operators.clock_window import score_by_clock
 from meterwatch.operators.events import group_events
 from meterwatch.operators.readings import roll
+from meterwatch.operators.runs import point_anomaly_runs
 from meterwatch.operators.zscore import SCORE_COLUMNS, approximate_zscore_step, score_readings
 from meterwatch.parameters import ZScoreParams
 from meterwatch.plans.configured import ConfiguredFleet
@@ -32,6 +33,11 @@ def zscore_events(spark: SparkSession, tables: str) -> DataFrame:
     return fresh_folder(spark, "events").write_table(ZScoreDetector().detect(read_fleet(spark, tables)).event_table())
 
 
+def flag_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Each series cut into normal and flagged runs, which shows the short spikes that the persistence rule suppresses."""
+    return point_anomaly_runs(read_fleet(spark, tables))
+
+
 def bridged_events(spark: SparkSession, tables: str) -> DataFrame:
     """Events that bridge up to an hour of normal readings, so that a stuttering fault counts once."""
     return group_events(score_readings(read_fleet(spark, tables)), freq_minutes=15.0, max_gap_minutes=60.0)
