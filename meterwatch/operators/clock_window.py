@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwatch.functions.rolling import median_since
+from meterwatch.operators.joins import cogroup
 from meterwatch.operators.ordering import block_of, configured_block_rows, number_rows, split_by_size
 from meterwatch.operators.readings import Readings, Rolling, ordered_series, roll
 from meterwatch.operators.runs import with_persistence
@@ -109,7 +110,7 @@ def _with_median(series: Series, tiles: DataFrame, value: Column, name: str, spa
         result = np.delete(result, at + np.arange(len(band)))
         return fringe.select(columns).append_column(name, pa.array(result, from_pandas=True)).filter(in_tile)
 
-    both = fringes.groupBy(tile_keys).cogroup(_bands(valued, tiles).groupBy(tile_keys))
+    both = cogroup(fringes, _bands(valued, tiles), tile_keys)
     return series.with_rows(both.applyInArrow(medians, StructType([*series.rows.schema]).add(name, "double")))
 
 

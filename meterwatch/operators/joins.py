@@ -1,8 +1,10 @@
-"""Joining a large table to a table that is usually, but not provably, small."""
+"""Bringing two tables together without trusting either to be small."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from meterwatch.storage.workspace import materialize
@@ -23,3 +25,8 @@ def as_lookup(table: DataFrame, known_bytes: int | None = None) -> DataFrame:
         known_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(table) if known_bytes <= limit else table.hint("shuffle_hash")
+
+
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Group both tables by ``keys``. The right one gets new column identities, as it may be derived from the left."""
+    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))

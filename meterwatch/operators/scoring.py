@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meterwatch.functions.network import Network
+from meterwatch.operators.joins import cogroup
 from meterwatch.operators.percentiles import exact_percentile
 from meterwatch.operators.series import Series
 from meterwatch.storage.workspace import materialize
@@ -80,8 +81,7 @@ def with_own_errors(vectors: Series, networks: DataFrame) -> Series:
 
     copies = vectors.spread(networks.select(*vectors.keys, "weights", "biases"))
     schema = StructType([*vectors.rows.drop("features").schema, StructField("ae_error", DoubleType())])
-    blocks = vectors.rows.groupBy(vectors.block_keys).cogroup(copies.groupBy(vectors.block_keys))
-    return vectors.with_rows(blocks.applyInArrow(score, schema))
+    return vectors.with_rows(cogroup(vectors.rows, copies, vectors.block_keys).applyInArrow(score, schema))
 
 
 def fit_thresholds(errors: Series, percentile: float | Column) -> DataFrame:

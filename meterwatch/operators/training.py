@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwatch.functions.network import Network
-from meterwatch.operators.joins import as_lookup
+from meterwatch.operators.joins import as_lookup, cogroup
 from meterwatch.operators.scoring import as_matrix, first_network
 from meterwatch.operators.series import Series
 from meterwatch.operators.shards import pack_shards, sum_vectors, unpack
@@ -69,11 +69,11 @@ def _train_whole(vectors: Series, width: int, params: TrainingParams, start: Dat
         numbers = {name: pa.array([lists]) for name, lists in trained.to_lists().items()}
         return pa.table({**{key: rows[key][:1] for key in keys}, **numbers})
 
-    groups = vectors.rows.select(*dict.fromkeys([*keys, "seed", "seq", "features"])).groupBy(keys)
+    needed = vectors.rows.select(*dict.fromkeys([*keys, "seed", "seq", "features"]))
     schema = StructType([*vectors.rows.select(keys).schema, *StructType.fromDDL(NETWORK_COLUMNS)])
     if start is None:
-        return groups.applyInArrow(lambda rows: train(rows, None), schema)
-    return groups.cogroup(start.groupBy(keys)).applyInArrow(train, schema)
+        return needed.groupBy(keys).applyInArrow(lambda rows: train(rows, None), schema)
+    return cogroup(needed, start, keys).applyInArrow(train, schema)
 
 
 def _train_sharded(vectors: Series, width: int, params: TrainingParams, start: DataFrame | None) -> DataFrame | None:
