@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from meterwatch.functions.rolling import median_since
 from meterwatch.operators.joins import cogroup
-from meterwatch.operators.ordering import block_of, configured_block_rows, number_rows, split_by_size
+from meterwatch.operators.ordering import GroupSizes, block_of, whole
 from meterwatch.operators.readings import Readings, Rolling, ordered_series, roll
 from meterwatch.operators.runs import with_persistence
 from meterwatch.operators.series import Series
@@ -38,23 +38,24 @@ TILE = ["opening_block", "closing_block"]
 
 def score_by_clock(readings: Readings, span: timedelta, params: ZScoreParams = ZScoreParams()) -> DataFrame:
     """Every reading with its score columns. Its history is itself and the earlier readings less than ``span`` old."""
-    groups = split_by_size(readings.rows, readings.keys, configured_block_rows(readings.rows.sparkSession))
+    sizes = GroupSizes.of(readings.rows, readings.keys)
 
     def score_whole(series: pa.Table) -> dict[str, np.ndarray]:
         ts = series["ts"].to_numpy()
         starts = ts.searchsorted(ts - np.timedelta64(span), "right")
         return score_block(series, partial(median_since, starts=starts, min_values=params.min_values), params)
 
-    points = roll(readings.with_rows(groups.short), Rolling(score_whole, SCORE_COLUMNS)).rows
-    if groups.long is not None:
-        long = ordered_series(readings.with_rows(groups.long.drop("group_rows")))
+    points = roll(readings.with_rows(sizes.short_rows(readings.rows)), Rolling(score_whole, SCORE_COLUMNS)).rows
+    if sizes.long_groups:
+        long = ordered_series(readings.with_rows(sizes.long_rows(readings.rows)))
         points = points.unionByName(_score_in_tiles(long, span, params))
     return points.drop("block")
 
 
 def _score_in_tiles(series: Series, span: timedelta, params: ZScoreParams) -> DataFrame:
-    block_rows = max(series.block_rows, 4 * math.isqrt(series.longest), params.min_values)
-    series = replace(series, block_rows=block_rows).with_columns(block=block_of(F.col("seq"), block_rows)).materialize()
+    block_rows = max(series.block_rows, 4 * math.isqrt(series.sizes.longest), params.min_values)
+    rows = series.rows.withColumn("block", block_of(F.col("seq"), block_rows))
+    series = Series(materialize(rows), replace(series.sizes, block_rows=block_rows))
     tiles = materialize(_tiles(series, span))
     residual = F.col("kw") - F.col("median")
     for name, value in (("median", F.col("kw")), ("mad", F.abs(residual))):
@@ -119,7 +120,7 @@ def _bands(series: Series, tiles: DataFrame) -> DataFrame:
     keys = list(series.keys)
     cored = tiles.where(F.col("closing_block") - F.col("opening_block") > 1)
     values = series.attach(cored.select(keys).distinct(), "left_semi").where(F.col("value").isNotNull()).keep("value")
-    ranked = number_rows(values.rows, keys, ("value", "seq"), "rank")
+    ranked = series.sizes.number_long(values.rows, ("value", "seq"), "rank")
     cells = materialize(
         ranked.groupBy(*keys, "block", block_of(F.col("rank"), series.block_rows).alias("tier")).agg(
             F.collect_list("value").alias("values")
@@ -128,7 +129,7 @@ def _bands(series: Series, tiles: DataFrame) -> DataFrame:
 
     by_tier = Window.partitionBy(*keys, *TILE).orderBy("tier")
     reached = F.sum("rows").over(by_tier)
-    core_rows = F.sum("rows").over(by_tier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    core_rows = F.sum("rows").over(whole(by_tier))
     dropped = F.greatest(F.floor(core_rows / 2) - series.block_rows - 1, F.lit(0))
     band_tiers = (
         _core_histograms(cored, cells, keys)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from meterwatch.storage.workspace import materialize
@@ -13,6 +13,11 @@ BROADCAST_BYTES_SETTING = "spark.meterwatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
+def size_in_bytes(*columns: str) -> Column:
+    """About how large these columns of a row are, whatever their types."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
+
+
 def as_lookup(table: DataFrame, known_bytes: int | None = None) -> DataFrame:
     """Prepare ``table`` as the small side of a join: broadcast if it is within the limit, else shuffled.
 
@@ -22,7 +27,7 @@ def as_lookup(table: DataFrame, known_bytes: int | None = None) -> DataFrame:
     """
     if known_bytes is None:
         table = materialize(table)
-        known_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        known_bytes = table.agg(F.sum(size_in_bytes("*"))).first()[0] or 0
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(table) if known_bytes <= limit else table.hint("shuffle_hash")
 

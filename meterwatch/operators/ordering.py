@@ -1,23 +1,21 @@
-"""Ordering and numbering groups that are too large for one task."""
+"""Measuring groups, and numbering the rows of those that are too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterwatch.operators.joins import as_lookup
+from meterwatch.operators.joins import as_lookup, size_in_bytes
 from meterwatch.storage.workspace import materialize
 
 BLOCK_ROWS_SETTING = "spark.meterwatch.blockRows"
 DEFAULT_BLOCK_ROWS = 1 << 16
 
-
-def configured_block_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a task works on together."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+# Room, besides the key, for the numbers in one row of statistics about a group.
+STATISTICS_BYTES = 400
 
 
 def block_of(seq: Column, block_rows: int) -> Column:
@@ -26,40 +24,78 @@ def block_of(seq: Column, block_rows: int) -> Column:
 
 
 @dataclass(frozen=True)
-class SizedGroups:
-    """Rows divided by the size of their group. ``long`` has that size as ``group_rows``, and is None if empty."""
+class GroupSizes:
+    """A ``table`` of each group's ``group_rows``, and its totals. They remain upper bounds when rows are filtered.
+
+    A group is long if it has more than ``block_rows``, the most that one task may work on together.
+    """
 
-    short: DataFrame
-    long: DataFrame | None
+    table: DataFrame
+    keys: tuple[str, ...]
+    block_rows: int
     longest: int
+    long_groups: int
     blocks: int
-
-
-def split_by_size(rows: DataFrame, keys: Sequence[str], block_rows: int) -> SizedGroups:
-    """Tell groups that fit one block from those that don't, with a count that is combined before its shuffle."""
-    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("group_rows")))
-    longest, blocks = sizes.agg(F.max("group_rows"), F.sum(F.ceil(F.col("group_rows") / block_rows))).first()
-    if longest is None or longest <= block_rows:
-        return SizedGroups(rows, None, longest or 0, blocks or 0)
-    long_groups = as_lookup(sizes.where(F.col("group_rows") > block_rows))
-    short = rows.join(long_groups, list(keys), "left_anti")
-    return SizedGroups(short, rows.join(long_groups, list(keys)), longest, blocks)
-
-
-def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Sort across the cluster, and add each row's ``partition`` and a ``position`` that rises by 1 within it.
-
-    ``order`` must be unique within a group. A retried task then gives its rows the same positions again.
-    """
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    places = {"partition": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    return materialize(in_order.withColumns(places))
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """``row_number`` per group without a task per group: each sorted partition adds the rows that precede it."""
-    placed = with_positions(rows, keys, order)
-    pieces = placed.groupBy(*keys, "partition").agg(F.count("*").alias("rows"), F.max("position").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy("partition"))
-    shifts = as_lookup(pieces.select(*keys, "partition", (rows_so_far - F.col("last")).alias("shift")))
-    return placed.join(shifts, [*keys, "partition"]).select(*rows.columns, F.expr("position + shift").alias(name))
+    key_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+        """Count the rows. The counts are combined before their shuffle, so a hot key costs no more than another."""
+        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        table, size = materialize(rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))), F.col("group_rows")
+        totals = table.agg(
+            F.max(size), F.count_if(size > block_rows), F.sum(F.ceil(size / block_rows)), F.max(size_in_bytes(*keys))
+        )
+        return cls(table, tuple(keys), block_rows, *(total or 0 for total in totals.first()))
+
+    def short_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._long(), list(self.keys), "left_anti") if self.long_groups else rows
+
+    def long_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._long(), list(self.keys), "left_semi")
+
+    def _long(self) -> DataFrame:
+        long = self.table.where(F.col("group_rows") > self.block_rows).select(*self.keys)
+        return as_lookup(long, known_bytes=self.statistics_bytes(self.long_groups))
+
+    def statistics_bytes(self, rows: int) -> int:
+        """An upper bound on the size of so many rows of statistics."""
+        return rows * (self.key_bytes + STATISTICS_BYTES)
+
+    def block_table(self) -> DataFrame:
+        """One row per group and ``block``."""
+        last = block_of(F.col("group_rows"), self.block_rows)
+        return self.table.select(*self.keys, F.explode(F.sequence(F.lit(0), last)).alias("block"))
+
+    def fan_out(self, name: str, values: Sequence) -> GroupSizes:
+        table = self.table.withColumn(name, F.explode(F.lit(list(values))))
+        totals = {"long_groups": self.long_groups * len(values), "blocks": self.blocks * len(values)}
+        return replace(self, table=table, keys=(*self.keys, name), **totals)
+
+    def number_long(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """Add to rows of long groups their ``row_number`` as ``name``, and their exact count as ``group_rows``.
+
+        The rows are sorted across the cluster, and each partition adds the rows that precede it. ``order`` must be
+        unique within a group, so that a retried task gives its rows the same positions again.
+        """
+        keys = self.keys
+        in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        places = {"partition": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+        placed = materialize(in_order.withColumns(places))
+
+        along = Window.partitionBy(*keys).orderBy("partition")
+        pieces = placed.groupBy(*keys, "partition").agg(F.count("*").alias("rows"), F.max("position").alias("last"))
+        shifts = pieces.select(
+            *keys,
+            "partition",
+            (F.sum("rows").over(along) - F.col("last")).alias("shift"),
+            F.sum("rows").over(whole(along)).alias("group_rows"),
+        )
+        most_pieces = self.long_groups + placed.rdd.getNumPartitions()
+        shifted = placed.join(as_lookup(shifts, known_bytes=self.statistics_bytes(most_pieces)), [*keys, "partition"])
+        return shifted.select(*rows.columns, (F.col("position") + F.col("shift")).alias(name), "group_rows")
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window's partition. They are aggregated in that order, and without another sort."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

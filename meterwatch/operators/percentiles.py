@@ -1,30 +1,42 @@
-"""Exact percentiles per series. The built-in aggregate would hold all distinct values of a series in one task."""
+"""Exact percentiles per series. The built-in aggregate holds all distinct values of a series in one task, so long
+series are ranked across the cluster instead."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwatch.operators.ordering import GroupSizes, whole
 from meterwatch.operators.series import Series
+from meterwatch.storage.workspace import materialize
 
 
 def exact_percentile(series: Series, value: str, percent: float | Column, name: str) -> DataFrame:
-    """One row per series: the linearly interpolated percentile of ``value``. ``percent`` may differ by series."""
-    values = series.keep(value, F.lit(percent).alias("percent"))
-    return _interpolate(values.reordered(value, *series.order), value, F.col("percent"), F.lit(1), name)
+    """Per materialized series the linearly interpolated percentile of ``value``. ``percent`` may differ by series."""
+    sizes, order = series.sizes, (value, *series.order)
+    values = series.rows.select(*series.keys, *order, F.lit(percent).alias("percent"))
+    window = Window.partitionBy(*series.keys).orderBy(value)
+    ranks = {"rank": F.row_number().over(window), "group_rows": F.count("*").over(whole(window))}
+    ranked = sizes.short_rows(values).withColumns(ranks)
+    if series.is_split:
+        ranked = ranked.unionByName(sizes.number_long(sizes.long_rows(values), order, "rank"))
+    return _interpolate(series.with_rows(ranked), value, F.col("percent"), F.lit(1), name)
 
 
 def median_of_repeating(series: Series, value: str, name: str) -> DataFrame:
-    """One row per series that has a non-null ``value``: its exact median. Only counts of equal values are shuffled."""
-    counts = series.rows.where(F.col(value).isNotNull()).groupBy(*series.block_keys, value).count()
-    by_value = series.with_rows(counts.withColumn("origin", F.col("block"))).reordered(value, "origin")
-    return _interpolate(by_value, value, F.lit(50), F.col("count"), name)
-
-
-def _interpolate(by_value: Series, value: str, percent: Column, weight: Column, name: str) -> DataFrame:
-    # A row stands for the sorted places from ``reached - weight`` to ``reached - 1``.
-    ranked = by_value.with_running_sum("reached", weight, total="places")
-    place = percent * (F.col("places") - 1) / 100
-    around = ranked.where((F.col("reached") > F.floor(place)) & (F.col("reached") - weight <= F.ceil(place)))
+    """Per series that has a non-null ``value`` its exact median. Only counts of equal values are shuffled."""
+    series = series.where(F.col(value).isNotNull())
+    if not series.is_split:
+        return series.per_series(**{name: F.median(value)})
+    counts = materialize(series.rows.groupBy(*series.keys, value).count())
+    sizes = GroupSizes.of(counts, series.keys)
+    ranked = Series.in_order(counts, sizes, [value]).with_running_sum("rank", F.col("count"), total="group_rows")
+    return _interpolate(ranked, value, F.lit(50), F.col("count"), name)
+
+
+def _interpolate(ranked: Series, value: str, percent: Column, weight: Column, name: str) -> DataFrame:
+    # A row stands for the sorted places, counted from 0, from ``rank - weight`` to ``rank - 1``.
+    place = percent * (F.col("group_rows") - 1) / 100
+    around = ranked.where((F.col("rank") > F.floor(place)) & (F.col("rank") - weight <= F.ceil(place)))
     low, high = F.min(value), F.max(value)
     return around.per_series(**{name: low + (high - low) * F.max(place - F.floor(place))})

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwatch.functions.clock import micros_between
-from meterwatch.operators.ordering import configured_block_rows, number_rows, split_by_size
-from meterwatch.operators.series import Series, blocks_that_see
+from meterwatch.operators.ordering import GroupSizes
+from meterwatch.operators.series import Series, blocks_that_see, first_block
 from meterwatch.storage.workspace import materialize
 
 
@@ -63,14 +63,11 @@ def cut_series(readings: Readings, before: int | Column = 0, after: int | Column
     once; only longer ones pay for a cluster-wide sort.
     """
     keys, order = readings.keys, ("ts", *readings.tie_break)
-    block_rows = configured_block_rows(readings.rows.sparkSession)
-    groups = split_by_size(readings.rows, keys, block_rows)
-    rows = groups.short.withColumns({"seq": F.lit(None).cast("bigint"), "block": F.lit(0).cast("bigint")})
-    if groups.long is not None:
-        numbered = _number_long_series(readings.with_rows(groups.long), order)
-        reach_back = F.greatest(F.lit(before), F.lit(1))
-        blocks = blocks_that_see(reach_back, F.lit(after), F.col("group_rows"), block_rows)
-        rows = rows.unionByName(numbered.withColumn("block", blocks).drop("group_rows"))
+    sizes = GroupSizes.of(readings.rows, keys)
+    rows = sizes.short_rows(readings.rows).withColumns({"seq": F.lit(None).cast("bigint"), "block": first_block()})
+    if sizes.long_groups:
+        blocks = blocks_that_see(F.greatest(F.lit(before), F.lit(1)), after, F.col("group_rows"), sizes.block_rows)
+        rows = rows.unionByName(_number_long(readings, sizes, order).withColumn("block", blocks).drop("group_rows"))
 
     window = Window.partitionBy(*keys, "block").orderBy(*order)
     if not readings.repeats_stay:
@@ -83,15 +80,16 @@ def cut_series(readings: Readings, before: int | Column = 0, after: int | Column
             "gap_us": micros_between(F.lag("ts").over(window), F.col("ts")),
         }
     )
-    return Series(rows, keys, block_rows, groups.longest, groups.blocks)
+    return Series(rows, sizes)
 
 
-def _number_long_series(readings: Readings, order: tuple[str, ...]) -> DataFrame:
+def _number_long(readings: Readings, sizes: GroupSizes, order: tuple[str, ...]) -> DataFrame:
     # A range sort keeps equal rows together, so a flood of them is first collapsed or made distinguishable.
+    rows = sizes.long_rows(readings.rows)
     if not readings.repeats_stay:
-        return number_rows(readings.rows.distinct(), readings.keys, order, "seq")
-    tagged = materialize(readings.rows.withColumn("copy", F.monotonically_increasing_id()))
-    return number_rows(tagged, readings.keys, (*order, "copy"), "seq").drop("copy")
+        return sizes.number_long(rows.distinct(), order, "seq")
+    tagged = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+    return sizes.number_long(tagged, (*order, "copy"), "seq").drop("copy")
 
 
 def ordered_series(readings: Readings) -> Series:

@@ -47,7 +47,7 @@ def with_persistence(strays: Series, min_points: int | Column, reach: int) -> Se
     padded = strays.with_margins(max(reach - 1, 0), max(reach - 1, 0))
     runs = padded.with_columns(run=F.col("seq") - F.row_number().over(padded.window))
     judged = runs.with_columns(is_anom=F.count("*").over(Window.partitionBy(*runs.block_keys, "run")) >= min_points)
-    return judged.with_rows(judged.rows.drop("run")).without_margins()
+    return judged.drop("run").without_margins()
 
 
 def _runs_from_ends(marked: Series, *aggregates: Column) -> DataFrame:

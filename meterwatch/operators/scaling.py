@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwatch.operators.ordering import whole
 from meterwatch.operators.series import Series
 
 # A feature that deviates less than this is constant, and is only centred.
@@ -32,16 +33,15 @@ def pool_scalers(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
     Training magnifies the last digit of a scaler, so the parts are added in ``order`` and not as they arrive.
     """
-    window = Window.partitionBy(*keys, "feature").orderBy(order)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = whole(Window.partitionBy(*keys, "feature").orderBy(order))
 
     def weighted(value: Column) -> Column:
-        return F.sum(F.col("training_rows") * value).over(whole) / F.sum("training_rows").over(whole)
+        return F.sum(F.col("training_rows") * value).over(in_order) / F.sum("training_rows").over(in_order)
 
     moments = F.posexplode(F.arrays_zip("mean", "variance")).alias("feature", "part")
     pooled = (
         parts.select(*keys, order, "training_rows", moments)
-        .withColumn("origin", F.first("part.mean").over(whole))
+        .withColumn("origin", F.first("part.mean").over(in_order))
         .withColumn("mean", F.col("origin") + weighted(F.col("part.mean") - F.col("origin")))
         .withColumn("variance", weighted(F.col("part.variance") + (F.col("part.mean") - F.col("mean")) ** 2))
         .groupBy(*keys, "feature", "mean", "variance")
@@ -60,7 +60,7 @@ def standardise(series: Series, scalers: DataFrame, names: Sequence[str]) -> Ser
     attached = series.attach(scalers.select(*series.keys, "mean", "scale"))
     vector = F.array(*(F.expr(f"({name} - mean[{place}]) / scale[{place}]") for place, name in enumerate(names)))
     inputs = [name for name in names if name != "kw"]
-    return series.with_rows(attached.rows.withColumn("features", vector).drop("mean", "scale", *inputs))
+    return attached.with_columns(features=vector).drop("mean", "scale", *inputs)
 
 
 def scalers_by_feature(scalers: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

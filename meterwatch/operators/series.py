@@ -2,7 +2,7 @@
 
 A window or a grouped function by series would hand the busiest meter to a single task. Here the unit of work is the
 block, a stretch of consecutive rows. What must flow along a series passes between blocks as one summary row each.
-Most fleets have no series longer than a block; their plans are plain windows, without those extra steps.
+Where no series is longer than a block, the plans are plain windows, without those extra steps.
 """
 
 from __future__ import annotations
@@ -14,39 +14,46 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterwatch.operators.joins import as_lookup
-from meterwatch.operators.ordering import block_of, split_by_size, with_positions
+from meterwatch.operators.ordering import GroupSizes, block_of, whole
 from meterwatch.storage.workspace import materialize
 
-# A generous size for a row of statistics about one block: its key and some numbers.
-STATISTICS_ROW_BYTES = 512
-
 
 @dataclass(frozen=True)
 class Series:
-    """``rows`` with the columns in ``keys``, a ``block`` that rises along each series, and the columns in ``order``.
-
-    ``longest`` and ``blocks`` are measured upper bounds on the rows of one series and on the blocks of all.
-    """
+    """``rows`` with the key columns of ``sizes``, a ``block`` that rises along each series, and the ``order`` columns."""
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    block_rows: int
-    longest: int
-    blocks: int
+    sizes: GroupSizes
     order: tuple[str, ...] = ("seq",)
 
     @classmethod
-    def from_numbered(cls, rows: DataFrame, keys: Sequence[str], block_rows: int) -> Series:
-        """Adopt rows that already have their ``seq``, such as a stored table of points."""
-        lengths = rows.groupBy(*keys).agg(F.max("seq").alias("seq"))
-        longest, blocks = lengths.agg(F.max("seq"), F.sum(block_of(F.col("seq"), block_rows) + 1)).first()
-        blocked = rows.withColumn("block", block_of(F.col("seq"), block_rows))
-        return cls(blocked, tuple(keys), block_rows, longest or 0, blocks or 0)
+    def from_numbered(cls, rows: DataFrame, keys: Sequence[str]) -> Series:
+        """Adopt whole series that already have their ``seq``, such as a stored table of points."""
+        sizes = GroupSizes.of(rows, keys)
+        return cls(rows.withColumn("block", block_of(F.col("seq"), sizes.block_rows)), sizes)
+
+    @classmethod
+    def in_order(cls, rows: DataFrame, sizes: GroupSizes, order: Sequence[str]) -> Series:
+        """Cut any keyed table into blocks along ``order``, which must be unique within a key."""
+        blocked = sizes.short_rows(rows).withColumn("block", first_block())
+        if sizes.long_groups:
+            long = sizes.number_long(sizes.long_rows(rows), order, "place")
+            block = block_of(F.col("place"), sizes.block_rows)
+            blocked = blocked.unionByName(long.select(*rows.columns, block.alias("block")))
+        return cls(blocked, sizes, tuple(order))
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.sizes.keys
+
+    @property
+    def block_rows(self) -> int:
+        return self.sizes.block_rows
 
     @property
     def is_split(self) -> bool:
         """Whether any series may span several blocks."""
-        return self.longest > self.block_rows
+        return self.sizes.long_groups > 0
 
     @property
     def block_keys(self) -> list[str]:
@@ -66,6 +73,9 @@ class Series:
     def with_columns(self, **columns: Column) -> Series:
         return self.with_rows(self.rows.withColumns(columns))
 
+    def drop(self, *names: str) -> Series:
+        return self.with_rows(self.rows.drop(*names))
+
     def keep(self, *columns: Column | str) -> Series:
         """Only these columns, besides the keys, block and order."""
         return self.with_rows(self.rows.select(*self.block_keys, *self.order, *columns))
@@ -78,93 +88,76 @@ class Series:
 
     def sorted_rows(self) -> DataFrame:
         """The rows arranged for writing: part files, read in name order, list each series in order."""
-        return self.rows.orderBy(*self.keys, *self.order)
+        if self.is_split:
+            return self.rows.orderBy(*self.keys, *self.order)
+        return self.rows.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
 
-    def fan_out(self, name: str, values: Sequence[int | float | str]) -> Series:
+    def fan_out(self, name: str, values: Sequence) -> Series:
         """One copy of every series per value, told apart by the new key ``name``."""
-        rows = self.rows.withColumn(name, F.explode(F.array(*map(F.lit, values))))
-        return replace(self, rows=rows, keys=(*self.keys, name), blocks=self.blocks * len(values))
+        rows = self.rows.withColumn(name, F.explode(F.lit(list(values))))
+        return replace(self, rows=rows, sizes=self.sizes.fan_out(name, values))
 
     def matching(self, table: DataFrame) -> DataFrame:
-        """The rows of a per-series table that belong to these series."""
-        present = self.rows.select(*self.keys).distinct()
-        return materialize(table.join(present.hint("shuffle_hash"), list(self.keys), "left_semi"))
+        """The rows of a per-series table that belong to these series, which makes it fit for ``attach``."""
+        return materialize(table.join(self._lookup(self.sizes.table), list(self.keys), "left_semi"))
 
     def spread(self, table: DataFrame) -> DataFrame:
         """Copy each row of a per-series table to all blocks of its series, which salts a join with the rows."""
         if not self.is_split:
-            return table.withColumn("block", F.lit(0).cast("bigint"))
-        blocks = self.rows.select(self.block_keys).distinct()
-        return blocks.join(table.hint("shuffle_hash"), list(self.keys))
+            return table.withColumn("block", first_block())
+        return table.join(self._lookup(self.sizes.block_table()), list(self.keys))
 
     def attach(self, statistics: DataFrame, how: str = "inner") -> Series:
         """Add columns of numbers from a table with at most one row for each of these series, or of their blocks."""
         per_block = statistics if "block" in statistics.columns else self.spread(statistics)
-        lookup = as_lookup(per_block, known_bytes=self.blocks * STATISTICS_ROW_BYTES)
-        return self.with_rows(self.rows.join(lookup, self.block_keys, how))
+        return self.with_rows(self.rows.join(self._lookup(per_block), self.block_keys, how))
+
+    def _lookup(self, per_block: DataFrame) -> DataFrame:
+        return as_lookup(per_block, known_bytes=self.sizes.statistics_bytes(self.sizes.blocks))
 
     def with_running_sum(self, name: str, value: Column, total: str | None = None) -> Series:
         """Add the sum of ``value`` up to and including each row and, if named, its ``total`` over the series."""
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        local = F.sum(value).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        so_far = F.sum(value).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         if self.is_split:
-            series, overall = self._with_other_blocks(F.sum, value), F.col("_all_blocks")
-            local = local + F.coalesce("_earlier_blocks", F.lit(0))
+            series, overall = self._with_other_blocks(F.sum, value), F.col("all_blocks")
+            so_far = so_far + F.zeroifnull("earlier_blocks")
         else:
-            series, overall = self, F.sum(value).over(self.window.rowsBetween(*whole))
-        return series.with_columns(**{name: local}, **({total: overall} if total else {}))._without_other_blocks()
+            series, overall = self, F.sum(value).over(whole(self.window))
+        columns = {name: so_far, total: overall} if total else {name: so_far}
+        return series.with_columns(**columns).drop("earlier_blocks", "all_blocks")
 
     def with_earlier_max(self, name: str, value: Column) -> Series:
         """Add the greatest ``value`` of the series' earlier rows; of a rising column, that is the previous one."""
-        local = F.max(value).over(self.window.rowsBetween(Window.unboundedPreceding, -1))
+        so_far = F.max(value).over(self.window.rowsBetween(Window.unboundedPreceding, -1))
         if not self.is_split:
-            return self.with_columns(**{name: local})
+            return self.with_columns(**{name: so_far})
         series = self._with_other_blocks(F.max, value)
-        return series.with_columns(**{name: F.greatest(local, F.col("_earlier_blocks"))})._without_other_blocks()
+        return series.with_columns(**{name: F.greatest(so_far, "earlier_blocks")}).drop("earlier_blocks", "all_blocks")
 
     def _with_other_blocks(self, aggregate: Callable[[Column | str], Column], value: Column) -> Series:
         stored = self.materialize()
         along = Window.partitionBy(*self.keys).orderBy("block")
-        frames = {"_earlier_blocks": -1, "_all_blocks": Window.unboundedFollowing}
         summaries = stored.rows.groupBy(self.block_keys).agg(aggregate(value).alias("own"))
-        carried = (
-            aggregate("own").over(along.rowsBetween(Window.unboundedPreceding, end)).alias(name)
-            for name, end in frames.items()
-        )
-        return stored.attach(summaries.select(*self.block_keys, *carried))
-
-    def _without_other_blocks(self) -> Series:
-        return self.with_rows(self.rows.drop("_earlier_blocks", "_all_blocks"))
-
-    def reordered(self, *order: str) -> Series:
-        """The same series, cut into blocks along another order, which must be unique within a series."""
-        if not self.is_split:
-            return replace(self, order=order)
-        return in_order(materialize(self.rows.drop("block")), self.keys, order, self.block_rows)
+        earlier = aggregate("own").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_blocks")
+        overall = aggregate("own").over(whole(along)).alias("all_blocks")
+        return stored.attach(summaries.select(*self.block_keys, earlier, overall))
 
     def with_margins(self, before: int, after: int) -> Series:
         """Lend each block the rows up to ``before`` and ``after`` places of ``seq`` around it."""
         if not self.is_split:
             return self
-        return self.with_columns(block=blocks_that_see(F.lit(before), F.lit(after), F.lit(self.longest), self.block_rows))
+        return self.with_columns(block=blocks_that_see(before, after, F.lit(self.sizes.longest), self.block_rows))
 
     def without_margins(self) -> Series:
         return self.where(F.col("block") == block_of(F.col("seq"), self.block_rows)) if self.is_split else self
 
 
-def blocks_that_see(before: Column, after: Column, last_seq: Column, block_rows: int) -> Column:
+def first_block() -> Column:
+    return F.lit(0).cast("bigint")
+
+
+def blocks_that_see(before: int | Column, after: int | Column, last_seq: Column, block_rows: int) -> Column:
     """Explode a row into its own block and each block whose margins reach it."""
     seq = F.col("seq")
     reach = (F.greatest(seq - after, F.lit(1)), F.least(seq + before, last_seq))
     return F.explode(F.sequence(*(block_of(end, block_rows) for end in reach)))
-
-
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> Series:
-    """Cut any keyed table into blocks along ``order``, which must be unique within a key. Reads ``rows`` repeatedly."""
-    groups = split_by_size(rows, keys, block_rows)
-    blocked, blocks = groups.short.withColumn("block", F.lit(0).cast("bigint")), groups.blocks
-    if groups.long is not None:
-        placed = with_positions(groups.long, keys, order)
-        long = placed.select(*rows.columns, block_of(F.col("position") + 1, block_rows).alias("block"))
-        blocked, blocks = blocked.unionByName(long), blocks + long.select(*keys, "block").distinct().count()
-    return Series(blocked, tuple(keys), block_rows, groups.longest, blocks, tuple(order))

@@ -35,7 +35,7 @@ def with_roles(series: Series, validation_share: float) -> Series:
     last_fit = training.rows.where(F.col("place") == fit_rows)
     cuts = materialize(last_fit.select(*series.keys, F.col("place").alias("fit_rows"), F.col("seq").alias("last_fit")))
     role = F.when(~F.col("is_train"), EXCLUDED).when(F.col("seq") <= F.col("last_fit"), FIT).otherwise(VALIDATION)
-    return series.with_rows(series.attach(cuts, "left").rows.withColumn("role", role).drop("last_fit"))
+    return series.attach(cuts, "left").with_columns(role=role).drop("last_fit")
 
 
 def train_networks(vectors: Series, width: int, params: TrainingParams, start: DataFrame | None = None) -> DataFrame:

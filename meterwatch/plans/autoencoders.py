@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwatch.operators.ordering import whole
 from meterwatch.operators.scaling import fit_scalers, standardise
 from meterwatch.operators.scoring import fit_thresholds, with_alarms, with_own_errors
 from meterwatch.operators.series import Series
@@ -40,12 +41,12 @@ class Fitted:
             *(F.sum(errors[role]).alias(f"{role}_sum") for role in roles),
         )
         # Blocks are added in their own order, so that every run reports the same last digit.
-        whole = Window.partitionBy(*points.keys).orderBy("block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        counts = {role: F.sum(f"{role}_rows").over(whole) for role in roles}
+        in_order = whole(Window.partitionBy(*points.keys).orderBy("block"))
+        counts = {role: F.sum(f"{role}_rows").over(in_order) for role in roles}
         return blocks.select(
             *points.keys,
             *(counts[role].alias(f"{role}_rows") for role in roles),
-            *(F.try_divide(F.sum(f"{role}_sum").over(whole), counts[role]).alias(f"{role}_loss") for role in roles),
+            *(F.try_divide(F.sum(f"{role}_sum").over(in_order), counts[role]).alias(f"{role}_loss") for role in roles),
         ).distinct()
 
 

@@ -45,7 +45,7 @@ def scaled_vectors(features: Series, names: Sequence[str]) -> Series:
 
 def with_errors(vectors: Series, network: Network) -> Series:
     """Replace ``features`` by the ``ae_error`` under ``network``."""
-    return vectors.with_rows(vectors.rows.withColumn("ae_error", reconstruction_error(network)).drop("features"))
+    return vectors.with_columns(ae_error=reconstruction_error(network)).drop("features")
 
 
 def calibrated(errors: Series, percentile: float | Column = TrainingParams.percentile) -> Series:

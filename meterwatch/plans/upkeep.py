@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from meterwatch.operators.events import EVENT_COLUMNS, group_events
 from meterwatch.operators.joins import as_lookup
-from meterwatch.operators.ordering import configured_block_rows
 from meterwatch.operators.readings import Readings
 from meterwatch.operators.series import Series
 from meterwatch.operators.zscore import SCORE_COLUMNS, score_readings
@@ -142,7 +141,7 @@ class IncrementalScores:
         meters = touched.select("meter_id")
         stored = self.points.read().join(as_lookup(meters), "meter_id", "left_semi")
         needed = materialize(stored.select("meter_id", "seq", "ts", "kw", "gap_us", "robust_z", "is_anom"))
-        series = Series.from_numbered(needed, ["meter_id"], configured_block_rows(self.folder.spark))
+        series = Series.from_numbered(needed, ["meter_id"])
         self.events.replace(name, meters, group_events(series))
 
     def _rescored(self, readings: Readings, touched: DataFrame) -> DataFrame:

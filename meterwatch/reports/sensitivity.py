@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.operators.cadence import with_cadence
 from meterwatch.operators.events import with_event_starts
+from meterwatch.operators.ordering import whole
 from meterwatch.operators.readings import Readings, apply_steps, cut_series, roll
 from meterwatch.operators.runs import with_persistence
 from meterwatch.operators.series import Series
@@ -69,7 +70,7 @@ def recall_by_fault_size(readings: Readings, levels: Sequence[int], params: ZSco
     """Scale short stretches of each series to ``level_percent`` of their load, and count how many are detected."""
     series = cut_series(readings, params.rows_before, params.rows_after + FAULT_ROWS - 1)
     into_fault = (F.col("seq") - 1) % FAULT_PERIOD - FAULT_OFFSET
-    last_seq = F.max("seq").over(series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    last_seq = F.max("seq").over(whole(series.window))
     is_whole_fault = into_fault.between(0, FAULT_ROWS - 1) & (F.col("seq") - into_fault + FAULT_ROWS - 1 <= last_seq)
     marked = series.keep("kw", F.when(is_whole_fault, F.col("seq") - into_fault).alias("fault"))
     factor = F.when(F.col("fault").isNotNull(), F.col("level_percent") / 100).otherwise(1.0)

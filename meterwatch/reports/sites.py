@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from meterwatch.functions.clock import quarter_hour
 from meterwatch.operators.joins import as_lookup
-from meterwatch.operators.ordering import configured_block_rows
+from meterwatch.operators.ordering import GroupSizes
 from meterwatch.operators.readings import Readings
-from meterwatch.operators.series import in_order
+from meterwatch.operators.series import Series
 from meterwatch.storage.workspace import materialize
 
 
@@ -45,7 +45,7 @@ def worst_events(events: DataFrame, meters: DataFrame, per_site: int) -> DataFra
 def incidents(events: DataFrame, meters: DataFrame) -> DataFrame:
     """Chains of a site's overlapping events. An incident opens with an event that starts after all earlier ones ended."""
     spans = materialize(at_sites(events.select("meter_id", "event_id", "start_time", "end_time", "max_abs_z"), meters))
-    by_start = in_order(spans, ["site_id"], ["start_time", "meter_id", "event_id"], configured_block_rows(spans.sparkSession))
+    by_start = Series.in_order(spans, GroupSizes.of(spans, ["site_id"]), ["start_time", "meter_id", "event_id"])
     opens = F.coalesce(F.col("start_time") > F.col("busy_until"), F.lit(False)).cast("int")
     numbered = by_start.with_earlier_max("busy_until", F.col("end_time")).with_running_sum("incident_id", opens)
     return numbered.rows.groupBy("site_id", "incident_id").agg(

@@ -51,7 +51,7 @@ class ModelScores(OrderedJob):
         rows = feature_rows(history, self.features).with_columns(is_train=F.lit(True)).materialize()
         scalers = materialize(fit_scalers(rows, self.features.names))
         errors = with_errors(standardise(rows, scalers, self.features.names), self.network)
-        thresholds = fit_thresholds(errors, self.percentile)
+        thresholds = fit_thresholds(errors.keep("is_train", "ae_error").materialize(), self.percentile)
         (self.folder / "calibration").write_table(scalers.join(thresholds.hint("shuffle_hash"), "meter_id"))
 
     @property
@@ -134,7 +134,8 @@ class OnlineHybrid(LiveZScore):
         scalers = materialize(pool_scalers(both, ["meter_id"], "age"))
         vectors = standardise(sized, scalers, names)
         taught = train_networks(vectors, len(names), self.training, start=earlier)
-        thresholds = fit_thresholds(with_own_errors(vectors, taught).with_columns(is_train=F.lit(True)), self.training.percentile)
+        errors = with_own_errors(vectors.keep("features"), taught).with_columns(is_train=F.lit(True))
+        thresholds = fit_thresholds(errors.materialize(), self.training.percentile)
         for part in (scalers, thresholds, earlier.select("meter_id", "model_version")):
             taught = taught.join(part.hint("shuffle_hash"), "meter_id", "left")
         unchanged = models.join(parts.select("meter_id").hint("shuffle_hash"), "meter_id", "left_anti")
