@@ -49,14 +49,15 @@ class GroupSizes:
         return cls(table, tuple(keys), block_rows, *(total or 0 for total in totals.first()))
 
     def short_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._long(), list(self.keys), "left_anti") if self.long_groups else rows
+        return self._match_long(rows, "left_anti") if self.long_groups else rows
 
     def long_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._long(), list(self.keys), "left_semi")
+        return self._match_long(rows, "left_semi")
 
-    def _long(self) -> DataFrame:
+    def _match_long(self, rows: DataFrame, how: str) -> DataFrame:
         long = self.table.where(F.col("group_rows") > self.block_rows).select(*self.keys)
-        return as_lookup(long, known_bytes=self.statistics_bytes(self.long_groups))
+        lookup = as_lookup(long, known_bytes=self.statistics_bytes(self.long_groups))
+        return rows.join(lookup, list(self.keys), how).select(rows.columns)
 
     def statistics_bytes(self, rows: int) -> int:
         """An upper bound on the size of so many rows of statistics."""

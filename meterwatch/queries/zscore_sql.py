@@ -14,13 +14,16 @@ FLAG_RUNS = f"""
            bool_or(is_anom) AS confirmed
     FROM {POINTS} GROUP BY meter_id, run_id, is_point_anom"""
 
+_NAN_AS_NULL = ", ".join(
+    f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}"
+    for name in ("z_thresh", "max_gap_minutes", "freq_minutes", "ae_percentile")
+)
 _CONFIGURED_READINGS = f"""(
-    SELECT r.*, coalesce(window_rows, 672) AS window_rows, coalesce(nullif(z_thresh, 'nan'), 5) AS z_thresh,
-           coalesce(min_consecutive, 3) AS min_consecutive, nullif(max_gap_minutes, 'nan') * 6e7 AS given_limit_us,
-           nullif(freq_minutes, 'nan') * 6e7 AS given_cadence_us,
-           coalesce(nullif(ae_percentile, 'nan'), 95) AS ae_percentile, combine_mode
+    SELECT r.*, coalesce(window_rows, 672) AS window_rows, coalesce(z_thresh, 5) AS z_thresh,
+           coalesce(min_consecutive, 3) AS min_consecutive, max_gap_minutes * 6e7 AS given_limit_us,
+           freq_minutes * 6e7 AS given_cadence_us, coalesce(ae_percentile, 95) AS ae_percentile, combine_mode
     FROM {READINGS} r LEFT JOIN (
-        SELECT * FROM detector_settings
+        SELECT * REPLACE ({_NAN_AS_NULL}) FROM detector_settings
         QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY changed_at DESC, setting_id DESC) = 1
     ) USING (meter_id)
     WHERE coalesce(window_rows, 672) >= 20)"""

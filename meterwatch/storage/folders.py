@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from meterwatch.session import map_concurrently
 
-UNFINISHED = "_unfinished"
 SETTINGS_NOTE = "_SETTINGS"
 
 
@@ -31,13 +31,17 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @property
-    def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-
-    @property
+    @cached_property
     def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._given_location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _given_location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _location(self):
+        return self._file_system.makeQualified(self._given_location)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
@@ -63,7 +67,7 @@ class Folder:
         """Have ``write`` fill a draft and make that this folder, unless an earlier attempt already finished."""
         if self.exists():
             return
-        draft = Folder(self.spark, self._location.getParent().toString() or ".") / UNFINISHED / uuid.uuid4().hex
+        draft = Folder(self.spark, self._location.getParent().toString()) / f"_unfinished-{uuid.uuid4().hex}"
         write(draft)
         draft.move_to(self)
 
@@ -74,7 +78,8 @@ class Folder:
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish several tables in this folder, side by side, and return them."""
-        return dict(zip(tables, map_concurrently(self.spark, lambda name: (self / name).write_table(tables[name]), tables)))
+        written = map_concurrently(self.spark, lambda name: (self / name).write_table(tables[name]), tables)
+        return dict(zip(tables, written))
 
     def read_table(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

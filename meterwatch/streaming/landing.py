@@ -21,6 +21,9 @@ from meterwatch.streaming.job import StreamJob
 # How far out of ``received_at`` order the collector's files may be picked up.
 ARRIVAL_DISORDER = "1 day"
 
+# A meter and a time, as an entry of a join's hash table.
+SLOT_KEY_BYTES = 80
+
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each reading of a streamed feed once, with state for only the latest arrivals.
@@ -69,17 +72,20 @@ class QuarterHourPeaks(StreamJob):
         return first_deliveries(usable_readings(stream, "received_at").rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(self.slots.key)
-        arrived = materialize(
-            batch.groupBy("meter_id", quarter_hour(F.col("ts")).alias("slot_start")).agg(
-                F.count("*").alias("readings"), F.max("kw").alias("peak_kw"), F.sum("kw").alias("total_kw")
-            )
+        key, kw = list(self.slots.key), F.col("kw")
+        singles = {"slot_start": quarter_hour(F.col("ts")), "readings": F.lit(1), "peak_kw": kw, "total_kw": kw}
+        arrived = materialize(self._add_up(batch.withColumns(singles)))
+        slot_count, earliest = arrived.agg(F.count("*"), F.min("slot_start")).first()
+        if slot_count:
+            # The bound reaches the Parquet scan, which skips the old slots that make up most of the table.
+            recent = self.slots.read().where(F.col("slot_start") >= wall_clock(earliest))
+            changed = recent.join(as_lookup(arrived.select(key), slot_count * SLOT_KEY_BYTES), key, "left_semi")
+            self.slots.merge(f"batch-{batch_id}", self._add_up(arrived.unionByName(changed)))
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self.slots.key).agg(
+            F.sum("readings").alias("readings"), F.max("peak_kw").alias("peak_kw"), F.sum("total_kw").alias("total_kw")
         )
-        if arrived.isEmpty():
-            return
-        stored = self.slots.read().join(as_lookup(arrived.select(key)), key, "left_semi")
-        totals = (F.sum("readings").alias("readings"), F.max("peak_kw").alias("peak_kw"), F.sum("total_kw").alias("total_kw"))
-        self.slots.merge(f"batch-{batch_id}", arrived.unionByName(stored).groupBy(key).agg(*totals))
 
     def peaks(self) -> DataFrame:
         return self.slots.read().withColumn("mean_kw", F.col("total_kw") / F.col("readings")).drop("total_kw")

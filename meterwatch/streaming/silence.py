@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.clock import wall_clock
+from meterwatch.operators.ordering import whole
 from meterwatch.storage.keyed_table import KeyedTable
 from meterwatch.storage.workspace import materialize
 from meterwatch.streaming.job import StreamJob
@@ -24,25 +25,31 @@ class SilentMeters(StreamJob):
 
     @property
     def silences(self) -> KeyedTable:
-        return KeyedTable(self.folder / "silences", f"{LAST_HEARD_COLUMNS}, resumed_at timestamp_ntz", ("meter_id", "last_heard"))
+        columns = f"{LAST_HEARD_COLUMNS}, resumed_at timestamp_ntz"
+        return KeyedTable(self.folder / "silences", columns, ("meter_id", "last_heard"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = self.remembered("last_heard", batch_id, f"{LAST_HEARD_COLUMNS}, is_silent boolean")
-        signs = batch.select("meter_id", F.col("received_at").alias("last_heard"), F.lit(False).alias("is_silent"))
+        signs = batch.select("meter_id", F.col("received_at").alias("last_heard"))
+        pauses = materialize(self._pauses(signs.unionByName(known, allowMissingColumns=True)))
+        now = pauses.agg(F.max("last_heard")).first()[0] or datetime.min
+        is_silent = F.coalesce("resumed_at", wall_clock(now)) > F.col("last_heard") + F.lit(self.patience)
+        judged, is_open = pauses.withColumn("is_silent", is_silent), F.col("resumed_at").isNull()
+        is_published = is_open & F.col("was_silent").eqNullSafe(True)
+        self.silences.merge(f"batch-{batch_id}", judged.where(F.col("is_silent") & ~is_published))
+        self.append(batch_id, last_heard=judged.where(is_open).select(known.columns))
 
+    def _pauses(self, signs: DataFrame) -> DataFrame:
+        """The pauses between a meter's signs of life that may be silences, and the one that still lasts."""
         # No silence fits into a period as long as the patience, so a meter's rows shrink to two times per period.
         period = F.window("last_heard", f"{self.patience // timedelta(microseconds=1)} microseconds")
-        periods = (
-            signs.unionByName(known)
-            .groupBy("meter_id", period)
-            .agg(F.min("last_heard").alias("first"), F.max("last_heard").alias("last_heard"), F.min("is_silent").alias("was_silent"))
+        periods = signs.groupBy("meter_id", period).agg(
+            F.min("last_heard").alias("first_heard"),
+            F.max("last_heard").alias("last_heard"),
+            F.max("is_silent").alias("was_silent"),
         )
-        resumed_at = F.lead("first").over(Window.partitionBy("meter_id").orderBy("first"))
-        pauses = materialize(periods.select("meter_id", "last_heard", "was_silent", resumed_at.alias("resumed_at")))
-
-        now = pauses.agg(F.max("last_heard")).first()[0]
-        until = F.coalesce("resumed_at", wall_clock(now)) if now else F.col("resumed_at")
-        judged = pauses.withColumn("is_silent", until > F.col("last_heard") + F.lit(self.patience))
-        is_open = F.col("resumed_at").isNull()
-        self.silences.merge(f"batch-{batch_id}", judged.where(F.col("is_silent") & ~(is_open & F.col("was_silent"))))
-        self.append(batch_id, last_heard=judged.where(is_open).select(known.columns))
+        along = Window.partitionBy("meter_id").orderBy("first_heard")
+        # Periods before the remembered one hold only redeliveries.
+        is_current = F.count("was_silent").over(along) == F.count("was_silent").over(whole(along))
+        paired = periods.withColumns({"resumed_at": F.lead("first_heard").over(along), "is_current": is_current})
+        return paired.where("is_current").select("meter_id", "last_heard", "resumed_at", "was_silent")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -18,6 +20,7 @@ from meterwatch.operators.ordering import BLOCK_ROWS_SETTING
 from meterwatch.operators.readings import Readings
 from meterwatch.session import small_table
 from meterwatch.sources.feed import FEED_SCHEMA, usable_readings
+from meterwatch.storage.folders import Folder
 
 MONDAY = datetime(2024, 1, 1)
 QUARTER_HOUR = timedelta(minutes=15)
@@ -102,3 +105,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             assert left.equals(right), f"{name} differs"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def failing_write(table: str):
+    """Stop a job just before it publishes anything in a folder called ``table``, when the data is already written."""
+    move_to = Folder.move_to
+
+    def move_or_stop(draft: Folder, target: Folder) -> None:
+        if table in target.path.split("/")[-2:]:
+            raise InterruptedError(f"stopped before publishing {table}")
+        move_to(draft, target)
+
+    return mock.patch.object(Folder, "move_to", move_or_stop)
