@@ -42,7 +42,12 @@ FEED_JOBS = {
     "events": ZScoreEvents,
     "online": OnlineHybrid,
 }
-OPTION_TYPES = {"int": {"type": int}, "float": {"type": float}, "str": {}, "tuple[int, ...]": {"type": int, "nargs": "+"}}
+OPTION_TYPES = {
+    "int": {"type": int},
+    "float": {"type": float},
+    "str": {"type": str},
+    "tuple[int, ...]": {"type": int, "nargs": "+"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -67,7 +72,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("meterwatch", description="Find anomalies in the power demand of a fleet of meters.")
+    parser = argparse.ArgumentParser("meterwatch", description="Find anomalies in the demand of a fleet of meters.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, summary: str, source: str, *option_groups: type) -> argparse.ArgumentParser:
@@ -79,15 +84,15 @@ def _parser() -> argparse.ArgumentParser:
             group = subparser.add_argument_group(description=params.__doc__)
             for field in fields(params):
                 kind = OPTION_TYPES[field.type.removesuffix(" | None")]
-                group.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s", **kind)
+                option = "--" + field.name.replace("_", "-")
+                group.add_argument(option, default=field.default, help="default: %(default)s", **kind)
         return subparser
 
     files = "an export file, a folder of them, or an archive that ends in .parquet"
     feed = "Parquet files with the feed's columns"
     for detector, groups in DETECTOR_OPTIONS.items():
-        command(detector.name, _score_exports, detector.__doc__, files, ExportLayout, *groups, EventParams).add_argument(
-            "--stamp", help="finish the stopped run with this stamp instead of starting a new one"
-        )
+        job = command(detector.name, _score_exports, detector.__doc__, files, ExportLayout, *groups, EventParams)
+        job.add_argument("--stamp", help="finish the stopped run with this stamp instead of starting a new one")
     all_options = (*DETECTOR_OPTIONS[HybridDetector], EventParams)
     fleet = command("fleet", _score_fleet, "Scores a stored feed in parts that survive a stop.", feed, *all_options)
     fleet.add_argument("--stamp", required=True, help="YYYYMMDD_HHMMSS; give the same one again to resume")

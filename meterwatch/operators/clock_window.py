@@ -84,7 +84,9 @@ def _tiles(series: Series, span: timedelta) -> DataFrame:
     )
 
 
-def _with_median(series: Series, tiles: DataFrame, value: Column, name: str, span: timedelta, min_values: int) -> Series:
+def _with_median(
+    series: Series, tiles: DataFrame, value: Column, name: str, span: timedelta, min_values: int
+) -> Series:
     """Add the median of the non-null ``value`` over each row's span."""
     tile_keys, columns = [*series.keys, *TILE], series.rows.columns
     valued = series.with_columns(value=value)

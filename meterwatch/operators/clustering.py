@@ -17,7 +17,9 @@ ROWS_PER_TASK = 250_000
 STARTS = 3
 
 
-def cluster_rows(rows: DataFrame, identity: Sequence[str], columns: Sequence[str], clusters: int, seed: int) -> DataFrame:
+def cluster_rows(
+    rows: DataFrame, identity: Sequence[str], columns: Sequence[str], clusters: int, seed: int
+) -> DataFrame:
     """Add a ``cluster_id`` from 0 and the ``distance`` to that cluster's mean, in standardised units.
 
     No cluster is empty, and there are fewer than ``clusters`` only if there are fewer distinct vectors. The result
@@ -29,7 +31,8 @@ def cluster_rows(rows: DataFrame, identity: Sequence[str], columns: Sequence[str
         return rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     centred = [F.col(name) - mean for name, mean in zip(columns, means)]
     deviations = rows.agg(*(F.sqrt(_mean(column * column)) for column in centred)).first()
-    vector = F.array(*(column / (size if size >= CONSTANT_DEVIATION else 1) for column, size in zip(centred, deviations)))
+    scales = [deviation if deviation >= CONSTANT_DEVIATION else 1 for deviation in deviations]
+    vector = F.array(*(column / scale for column, scale in zip(centred, scales)))
 
     # The random start draws per partition, so the layout is made a function of the rows alone.
     laid_out = rows.repartition(count // ROWS_PER_TASK + 1, *identity).sortWithinPartitions(*identity)
@@ -38,7 +41,8 @@ def cluster_rows(rows: DataFrame, identity: Sequence[str], columns: Sequence[str
     def fit(start: int):
         return KMeans(k=clusters, seed=seed + start, maxIter=100, tol=1e-6, predictionCol="label").fit(points)
 
-    best = min(map_concurrently(rows.sparkSession, fit, range(STARTS)), key=lambda model: round(model.summary.trainingCost / count, 9))
+    models = map_concurrently(rows.sparkSession, fit, range(STARTS))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
     assigned, found = _measured(best.transform(points), len(columns))
     while found < clusters:
         farthest = assigned.orderBy(F.desc("distance"), *identity).first()

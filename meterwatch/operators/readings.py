@@ -105,7 +105,7 @@ def cut_for(readings: Readings, *steps: Rolling) -> Series:
 
 
 def apply_steps(series: Series, *steps: Rolling) -> Series:
-    """Run ``steps`` on every block in one trip to Python, and drop the margins. A step sees the earlier ones' columns."""
+    """Run ``steps`` in turn on every block, in one trip to Python, and drop the margins."""
     block_rows = series.block_rows
     work = [(step.compute, list(step.columns)) for step in steps]
 

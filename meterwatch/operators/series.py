@@ -20,7 +20,7 @@ from meterwatch.storage.workspace import materialize
 
 @dataclass(frozen=True)
 class Series:
-    """``rows`` with the key columns of ``sizes``, a ``block`` that rises along each series, and the ``order`` columns."""
+    """``rows`` with the keys of ``sizes``, a ``block`` that rises along each series, and the ``order`` columns."""
 
     rows: DataFrame
     sizes: GroupSizes

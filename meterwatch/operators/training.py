@@ -29,7 +29,7 @@ EPOCHS_BETWEEN_AVERAGES = 5
 
 
 def with_roles(series: Series, validation_share: float) -> Series:
-    """Add each row's ``role`` and its series' ``fit_rows``: the latest ``is_train`` rows are held out for validation."""
+    """Add each row's ``role`` and its series' ``fit_rows``. The latest ``is_train`` rows are held out."""
     training = series.where("is_train").keep().with_running_sum("place", F.lit(1), total="training_rows")
     fit_rows = F.floor(F.col("training_rows") * F.lit(1 - Decimal(str(validation_share))))
     last_fit = training.rows.where(F.col("place") == fit_rows)

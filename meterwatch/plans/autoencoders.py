@@ -87,7 +87,7 @@ def series_without(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> D
 def vote_by_seed(
     features: Series, names: Sequence[str], seeds: Sequence[int], params: TrainingParams = TrainingParams()
 ) -> DataFrame:
-    """Train once per seed. Each row gets its ``ae_errors`` in seed order, its ``votes``, and ``is_anom`` by majority."""
+    """Train once per seed. A row gets its ``ae_errors`` in seed order, its ``votes``, and ``is_anom`` by majority."""
     carried = [name for name in features.rows.columns if name not in names]
     vectors, scalers = training_vectors(features, names, params.validation_share)
     points = _train_and_score(vectors.fan_out("seed", seeds), scalers, len(names), params).points

@@ -22,7 +22,8 @@ def peel(readings: Readings, most_passes: int, params: ZScoreParams = ZScorePara
     columns, removed = readings.rows.columns, []
     for number in range(1, most_passes + 1):
         points = roll(readings, zscore_step(params).only("robust_z", "is_anom")).materialize()
-        found = materialize(points.rows.where("is_anom").select(*columns, F.lit(number).alias("found_round"), "robust_z"))
+        this_pass = F.lit(number).alias("found_round")
+        found = materialize(points.rows.where("is_anom").select(*columns, this_pass, "robust_z"))
         removed.append(found)
         if found.isEmpty():
             break

@@ -112,7 +112,7 @@ def compare_models(vectors: Series, models: Iterable[StoredModel]) -> DataFrame:
     models, passes = iter(models), []
     while some := list(islice(models, MODELS_PER_PASS)):
         ids = F.array(*(F.lit(model.model_id).cast("bigint") for model in some)).alias("model_id")
-        scored = vectors.rows.select(*vectors.keys, reconstruction_errors([model.network for model in some]).alias("error"))
+        scored = vectors.rows.withColumn("error", reconstruction_errors([model.network for model in some]))
         errors = scored.select(*vectors.keys, F.inline(F.arrays_zip(ids, "error")))
         summary = (F.count("*").alias("validation_rows"), F.avg("error").alias("validation_loss"))
         passes.append(materialize(errors.groupBy(*vectors.keys, "model_id").agg(*summary)))

@@ -20,6 +20,9 @@ from meterwatch.storage.keyed_table import KeyedTable, latest_per_key
 from meterwatch.storage.workspace import materialize
 
 READING_COLUMNS = "reading_id bigint, meter_id bigint, ts timestamp_ntz, kw double"
+HISTORY_COLUMNS = (
+    "meter_id bigint, ts timestamp_ntz, kw double, file_id bigint, row_no bigint, uploaded_at timestamp_ntz"
+)
 
 
 def event_store(folder: Folder) -> KeyedTable:
@@ -34,14 +37,14 @@ class ExportHistory:
 
     @property
     def table(self) -> KeyedTable:
-        columns = "meter_id bigint, ts timestamp_ntz, kw double, file_id bigint, row_no bigint, uploaded_at timestamp_ntz"
-        return KeyedTable(self.folder, columns, ("file_id", "row_no"))
+        return KeyedTable(self.folder, HISTORY_COLUMNS, ("file_id", "row_no"))
 
     def merge(self, load: str, rows: DataFrame) -> None:
         """Merge the readings of some export files, which may be older or newer than those stored."""
         slot, upload = ["meter_id", "ts"], ["uploaded_at", "file_id"]
         rivals = self.table.read().join(rows.select(slot).distinct().hint("shuffle_hash"), slot, "left_semi")
-        contest = materialize(rows.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False))))
+        new, stored = rows.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))
+        contest = materialize(new.unionByName(stored))
         winners = latest_per_key(contest.select(*slot, *upload), slot, upload).withColumn("wins", F.lit(True))
         decided = materialize(contest.join(winners.hint("shuffle_hash"), [*slot, *upload], "left"))
         self.table.merge(load, decided.where("is_new and wins"), deletes=decided.where("not is_new and wins is null"))
@@ -93,7 +96,7 @@ class RevisedReadings:
 
 
 def restate(events: KeyedTable, store: RevisedReadings, load: str, detector: ZScoreDetector = ZScoreDetector()) -> None:
-    """Recompute the stored events of the meters that one load of ``store`` touched. Other meters' are left as they are."""
+    """Recompute the stored events of the meters that one load of ``store`` touched, and of no others."""
     if load in events.loads():
         return
     touched, readings = store.meters_touched(load), store.readings()
@@ -123,7 +126,8 @@ class IncrementalScores:
     @property
     def points(self) -> KeyedTable:
         scores = ", ".join(f"{name} {kind}" for name, kind in SCORE_COLUMNS.items())
-        return KeyedTable(self.folder / "points", f"{READING_COLUMNS}, seq bigint, gap_us bigint, {scores}", ("reading_id",))
+        columns = f"{READING_COLUMNS}, seq bigint, gap_us bigint, {scores}"
+        return KeyedTable(self.folder / "points", columns, ("reading_id",))
 
     @property
     def events(self) -> KeyedTable:

@@ -63,7 +63,9 @@ def labelled(points: str, key: str = "meter_id", limit_us: str = "1.5e0 * cadenc
               FROM {with_cadence(points, key)} WHERE is_anom))"""
 
 
-def events(points: str, key: str = "meter_id", limit_us: str = "1.5e0 * cadence_us", cadence_us: str = "cadence_us") -> str:
+def events(
+    points: str, key: str = "meter_id", limit_us: str = "1.5e0 * cadence_us", cadence_us: str = "cadence_us"
+) -> str:
     """One row per event."""
     return f"""(
         SELECT {key}, event_id, min(ts) AS start_time, max(ts) AS end_time, count(*) AS points,

@@ -70,5 +70,5 @@ def _run(spark: SparkSession, tables: str, detector: Detector) -> Run:
 
 def _load(spark: SparkSession, tables: str, is_wanted: Column) -> DataFrame:
     exports = load_exports(_files(spark, tables).where(is_wanted))
-    written = fresh_folder(spark, "exports").write_tables(readings=exports.rows.drop("uploaded_at"), rejected=exports.rejected)
-    return written["readings"]
+    outputs = {"readings": exports.rows.drop("uploaded_at"), "rejected": exports.rejected}
+    return fresh_folder(spark, "exports").write_tables(**outputs)["readings"]

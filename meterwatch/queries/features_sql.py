@@ -29,7 +29,7 @@ def _scale(deviation: str) -> str:
 def with_vectors(features: str) -> str:
     """Add ``features``, standardised on each meter's ``is_train`` rows. Meters without any drop out."""
     training = "FILTER (is_train) OVER (PARTITION BY meter_id)"
-    values = (f"({name} - avg({name}) {training}) / {_scale(f'stddev_pop({name}) {training}')}" for name in FEATURE_NAMES)
+    values = (f"({x} - avg({x}) {training}) / {_scale(f'stddev_pop({x}) {training}')}" for x in FEATURE_NAMES)
     return f"(SELECT *, [{', '.join(values)}] AS features FROM {features} QUALIFY count(*) {training} > 0)"
 
 

@@ -75,8 +75,8 @@ def event_energy_impact(spark: SparkSession, tables: str) -> DataFrame:
 def event_context(spark: SparkSession, tables: str) -> DataFrame:
     """The readings of each event and the 8 before and after it, for an engineer to look at."""
     context = event_details.surroundings(_detect(spark, tables).points, rows=8)
-    value = F.col("kw").alias("value")
-    return context.select("meter_id", "event_id", "reading_id", "offset_rows", "phase", "ts", value, "median", "robust_z")
+    place = ("meter_id", "event_id", "reading_id", "offset_rows", "phase")
+    return context.select(*place, "ts", F.col("kw").alias("value"), "median", "robust_z")
 
 
 def cluster_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,7 +45,7 @@ def approx_error_thresholds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def configured_hybrid_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Both detectors, by each meter's own settings and combine mode. Meters with invalid ones are written to a report."""
+    """Both detectors, by each meter's own settings and combine mode. Meters with invalid ones go to a report."""
     network, history = _newest(spark, tables), read_table(spark, tables, "detector_settings")
     fleet = ConfiguredFleet.of(read_fleet(spark, tables), history, with_autoencoder=True)
     fresh_folder(spark, "rejected-settings").write_table(fleet.rejected)
@@ -66,7 +66,8 @@ def stored_model_autoencoder_events(spark: SparkSession, tables: str) -> DataFra
 def error_attribution(spark: SparkSession, tables: str) -> DataFrame:
     """Each autoencoder alarm, explained by the feature that was reconstructed worst."""
     network = _newest(spark, tables)
-    alarms = stored_model.explain_alarms(stored_model.scaled_vectors(_screened(spark, tables), FEATURES), network, FEATURES)
+    vectors = stored_model.scaled_vectors(_screened(spark, tables), FEATURES)
+    alarms = stored_model.explain_alarms(vectors, network, FEATURES)
     return alarms.select(*READING, "ae_error", "top_feature", "top_share")
 
 

@@ -1,7 +1,13 @@
 """The results of scoring with stored autoencoders, in DuckDB's SQL. The network's layers are joins."""
 
 from meterwatch.queries.common_sql import EVENT_FIELDS, READINGS, events
-from meterwatch.queries.features_sql import FEATURE_NAMES, SCREENED_FEATURES, TRAINING_SPLIT, with_features, with_vectors
+from meterwatch.queries.features_sql import (
+    FEATURE_NAMES,
+    SCREENED_FEATURES,
+    TRAINING_SPLIT,
+    with_features,
+    with_vectors,
+)
 from meterwatch.queries.zscore_sql import CONFIGURED_POINTS
 
 _LAYERS = 6
@@ -12,9 +18,10 @@ def with_errors(features: str, models: str = _NEWEST_MODEL) -> str:
     """Per feature row and model, the squared differences as ``parts`` and their mean as ``ae_error``."""
     signals = f"(SELECT reading_id, model_id, features AS x FROM vectors, {models})"
     for layer in range(1, _LAYERS + 1):
-        output = "bias + list_dot_product(x, inputs)"
+        total = "bias + list_dot_product(x, inputs)"
+        output = total if layer == _LAYERS else f"greatest({total}, 0)"
         signals = f"""(
-            SELECT reading_id, model_id, list({output if layer == _LAYERS else f"greatest({output}, 0)"} ORDER BY unit) AS x
+            SELECT reading_id, model_id, list({output} ORDER BY unit) AS x
             FROM {signals} JOIN units USING (model_id) WHERE layer = {layer} GROUP BY reading_id, model_id)"""
     return f"""(
         WITH vectors AS MATERIALIZED {with_vectors(features)},

@@ -24,8 +24,8 @@ from meterwatch.storage.workspace import fresh_folder
 
 def zscore_points(spark: SparkSession, tables: str) -> DataFrame:
     """Write every reading with its rolling median, deviation, robust z-score and flags."""
-    points = score_readings(read_fleet(spark, tables)).rows
-    return fresh_folder(spark, "points").write_table(points.select(*READING, "kw", F.col("kw").alias("value"), *SCORE_COLUMNS))
+    points = score_readings(read_fleet(spark, tables)).rows.withColumn("value", F.col("kw"))
+    return fresh_folder(spark, "points").write_table(points.select(*READING, "kw", "value", *SCORE_COLUMNS))
 
 
 def zscore_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,7 +34,7 @@ def zscore_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def flag_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """Each series cut into normal and flagged runs, which shows the short spikes that the persistence rule suppresses."""
+    """Each series cut into normal and flagged runs, showing the short spikes that the persistence rule suppresses."""
     return point_anomaly_runs(read_fleet(spark, tables))
 
 

@@ -33,7 +33,8 @@ def surroundings(points: Series, rows: int) -> DataFrame:
     equi-join whose work is the size of the result, however long or close together the events are.
     """
     keys, seq, size = points.keys, F.col("seq"), points.block_rows
-    extents = label_events(points).rows.groupBy(*keys, "event_id").agg(F.min(seq).alias("first"), F.max(seq).alias("last"))
+    events = label_events(points).rows.groupBy(*keys, "event_id")
+    extents = events.agg(F.min(seq).alias("first"), F.max(seq).alias("last"))
     low, high = F.greatest(F.col("first") - rows, F.lit(1)), F.col("last") + rows
     pieces = extents.withColumn("block", F.explode(F.sequence(block_of(low, size), block_of(high, size))))
     block_start = F.col("block") * size

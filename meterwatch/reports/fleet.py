@@ -38,7 +38,9 @@ def by_day_and_load_kind(points: Series, meters: DataFrame) -> DataFrame:
     meter_days = (
         readings.unionByName(starts, allowMissingColumns=True)
         .groupBy("meter_id", F.col("ts").cast("date").alias("reading_date"))
-        .agg(F.count("is_anom").alias("rows"), F.count_if("is_anom").alias("flagged"), F.count("event_id").alias("begun"))
+        .agg(
+            F.count("is_anom").alias("rows"), F.count_if("is_anom").alias("flagged"), F.count("event_id").alias("begun")
+        )
     )
     kind = F.coalesce(F.nullif(F.lower(F.trim("load_kind")), F.lit("")), F.lit("unknown"))
     described = meter_days.join(as_lookup(meters.select("meter_id", "load_kind")), "meter_id", "left")

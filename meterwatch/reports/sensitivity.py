@@ -31,13 +31,18 @@ def alarms_by_rule(points: Series, thresholds: Sequence[int], run_lengths: Seque
     size = F.abs("robust_z")
     candidates = with_cadence(points).where(size >= min(thresholds)).keep("ts", "robust_z", "cadence_us")
     strays = candidates.fan_out("z_thresh", thresholds).where(size >= F.col("z_thresh"))
-    judged = with_persistence(strays.fan_out("min_consecutive", run_lengths), F.col("min_consecutive"), max(run_lengths))
+    by_rule = strays.fan_out("min_consecutive", run_lengths)
+    judged = with_persistence(by_rule, F.col("min_consecutive"), max(run_lengths))
     found = with_event_starts(judged.where("is_anom")).per_series(points=F.count("*"), events=F.count_if("opens_event"))
     rules = small_table(found.sparkSession, product(thresholds, run_lengths), "z_thresh int, min_consecutive int")
     return (
         rules.unionByName(found, allowMissingColumns=True)
         .groupBy(rules.columns)
-        .agg(F.sum("points").alias("anomalous_points"), F.sum("events").alias("events"), F.count("points").alias("meters_affected"))
+        .agg(
+            F.sum("points").alias("anomalous_points"),
+            F.sum("events").alias("events"),
+            F.count("points").alias("meters_affected"),
+        )
         .fillna(0)
     )
 

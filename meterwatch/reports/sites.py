@@ -43,7 +43,7 @@ def worst_events(events: DataFrame, meters: DataFrame, per_site: int) -> DataFra
 
 
 def incidents(events: DataFrame, meters: DataFrame) -> DataFrame:
-    """Chains of a site's overlapping events. An incident opens with an event that starts after all earlier ones ended."""
+    """Chains of a site's overlapping events. An event that starts after all earlier ones ended opens a new one."""
     spans = materialize(at_sites(events.select("meter_id", "event_id", "start_time", "end_time", "max_abs_z"), meters))
     by_start = Series.in_order(spans, GroupSizes.of(spans, ["site_id"]), ["start_time", "meter_id", "event_id"])
     opens = F.coalesce(F.col("start_time") > F.col("busy_until"), F.lit(False)).cast("int")

@@ -59,7 +59,8 @@ def csv_records(content: bytes, time_col: str, value_col: str) -> Iterator[Recor
         raise Rejected(UNREADABLE)
     time_at, value_at = _find_columns(dict(enumerate(header)), time_col, value_col, rows)
     for row_no, row in enumerate(rows, start=1):
-        yield Record(row_no, row[time_at] if time_at < len(row) else None, None, row[value_at] if value_at < len(row) else None)
+        cells = dict(enumerate(row))
+        yield Record(row_no, cells.get(time_at), None, cells.get(value_at))
 
 
 def _until_end_mark(rows: Iterator[list[str]]) -> Iterator[list[str]]:
@@ -78,11 +79,13 @@ def workbook_records(content: bytes, sheet_name: str | None, time_col: str, valu
             raise Rejected(UNREADABLE)
         book_part = _links(archive, "")["officeDocument"]
         book, links = ElementTree.fromstring(archive.read(book_part)), _links(archive, book_part)
-        sheet = next((tab for tab in book.iterfind("{*}sheets/{*}sheet") if sheet_name in (None, tab.get("name"))), None)
+        tabs = book.iterfind("{*}sheets/{*}sheet")
+        sheet = next((tab for tab in tabs if sheet_name in (None, tab.get("name"))), None)
         if sheet is None:
             raise Rejected("missing_sheet")
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
-        shared = [_text(item) for item in _elements(archive, links["sharedStrings"], "si")] if "sharedStrings" in links else []
+        strings_part = links.get("sharedStrings")
+        shared = [_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
 
         link = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
         rows = _sheet_rows(archive, links[link], shared)

@@ -156,7 +156,10 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _file_cells(file: dict) -> Iterator[tuple]:
     content, columns, flaw = file["file_bytes"], (file["time_col"], file["value_col"]), None
     try:
-        records = workbook_records(content, file["sheet_name"], *columns) if file["is_workbook"] else csv_records(content, *columns)
+        if file["is_workbook"]:
+            records = workbook_records(content, file["sheet_name"], *columns)
+        else:
+            records = csv_records(content, *columns)
         for record in records:
             yield file["file_id"], *record, None
     except Rejected as rejection:

@@ -105,7 +105,7 @@ class Folder:
             stream.close()
 
     def claim(self, settings: str) -> None:
-        """Record the ``settings`` of the job that works here. A restart must bring the same, or its output would not fit."""
+        """Record the ``settings`` of the job that works here. A restart must bring the same ones."""
         self.write_note(SETTINGS_NOTE, settings)
         began_with = self.read_note(SETTINGS_NOTE)
         if began_with != settings:

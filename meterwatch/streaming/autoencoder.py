@@ -65,9 +65,10 @@ class ModelScores(OrderedJob):
         live = points.where(F.col("is_new") & has_features(self.features) & (F.col("ts") >= wall_clock(self.live_from)))
         calibration = live.matching((self.folder / "calibration").read_table())
         errors = with_errors(standardise(live, calibration, self.features.names), self.network)
-        scores = with_alarms(errors, calibration, TIE_TOLERANCE).rows
+        judged = with_alarms(errors, calibration, TIE_TOLERANCE).rows
+        scores = judged.withColumnsRenamed({"kw": "value", "ae_anom": "is_anom"})
         return {
-            "scores": scores.select(*READING, F.col("kw").alias("value"), "ae_error", "threshold", F.col("ae_anom").alias("is_anom")),
+            "scores": scores.select(*READING, "value", "ae_error", "threshold", "is_anom"),
             "uncalibrated": series_without(live.rows, calibration, live.keys),
         }
 
@@ -91,7 +92,8 @@ class OnlineHybrid(LiveZScore):
         return max(self.zscore.rows_before, self.features.rows_before)
 
     def score(self, readings: Readings) -> Series:
-        return with_features(readings, self.features, zscore_step(self.zscore).only("robust_z", "is_point_anom", "is_anom"))
+        screen = zscore_step(self.zscore).only("robust_z", "is_point_anom", "is_anom")
+        return with_features(readings, self.features, screen)
 
     def models(self) -> DataFrame:
         """Each meter's latest model."""

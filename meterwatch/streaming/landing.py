@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.cells import is_finite
-from meterwatch.functions.clock import epoch_micros, quarter_hour
+from meterwatch.functions.clock import epoch_micros, quarter_hour, wall_clock
 from meterwatch.operators.joins import as_lookup
 from meterwatch.sources.feed import FEED_COLUMNS, ON_TIME, route, usable_readings
 from meterwatch.storage.keyed_table import KeyedTable
@@ -48,7 +48,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ingest(StreamJob):
-    """Appends on-time readings to the table ``clean``, and late and blank ones to ``quarantine``, with their ``route``."""
+    """Appends on-time readings to the table ``clean``, and late and blank ones to ``quarantine``, with their route."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         finite_kw = F.when(is_finite(F.col("kw")), F.col("kw"))

@@ -7,16 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.plans.detectors import Detector, ZScoreDetector
+from meterwatch.plans.detectors import ZScoreDetector
+from meterwatch.reports.quality import output_counts
 from meterwatch.sources.exports import ExportLayout, load_exports
 from meterwatch.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class UploadWatcher(StreamJob):
-    """Appends each file's ``points`` and ``events``, its verdict to ``files`` and, if rejected, itself to ``quarantine``."""
+    """Appends a file's ``points`` and ``events``, its verdict to ``files`` and, if rejected, itself to quarantine."""
 
-    detector: Detector = ZScoreDetector()
+    detector: ZScoreDetector = ZScoreDetector()
     layout: ExportLayout = ExportLayout()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -32,8 +33,7 @@ class UploadWatcher(StreamJob):
 
     def summary(self) -> DataFrame:
         """Per file its status and what was written for it."""
-        points = self.read("points").groupBy("file_id").agg(F.count("*").alias("point_rows"), F.count_if("is_anom").alias("anomalous_points"))
-        events = self.read("events").groupBy("file_id").agg(F.count("*").alias("events"), F.max("max_abs_z").alias("max_abs_z"))
-        files = self.read("files").select("file_id", "status")
-        written = files.join(points, "file_id", "left").join(events, "file_id", "left")
-        return written.fillna(0, ["point_rows", "anomalous_points", "events"])
+        counts = ["point_rows", "anomalous_points", "events"]
+        written = output_counts(self.read("points"), self.read("events"), ["file_id"])
+        files = self.read("files").select("file_id", "status").join(written, "file_id", "left").fillna(0, counts)
+        return files.select("file_id", "status", *counts, F.col("max_event_z").alias("max_abs_z"))

@@ -22,13 +22,15 @@ def write_awkward_tables(folder: Path) -> str:
     generator = np.random.default_rng(7)
     feed = _feed(generator)
     sizes = TrainingParams().layer_sizes(13)
+    two_equal_models_of_three = [(n, *Network.random(sizes, seed=n % 2).to_lists().values()) for n in (1, 2, 3)]
+    log = [(reading % 7, LOG_TYPES.get(meter), ts, kw) for reading, meter, ts, kw, _ in feed]
     tables = {
         "meter_readings": ("reading_id meter_id ts kw received_at", feed),
         "reading_revisions": ("revision_id reading_id meter_id ts kw withdrawn issued_at", _revisions(feed)),
         "meters": ("meter_id site_id meter_name load_kind", METERS),
         "detector_settings": (SETTING_NAMES, SETTINGS),
-        "stored_models": ("model_id weights biases", [(n, *Network.random(sizes, n % 2).to_lists().values()) for n in (3, 1, 2)]),
-        "events": ("event_id event_type ts value", [(row[0] % 7, LOG_TYPES.get(row[1]), row[2], row[3]) for row in feed]),
+        "stored_models": ("model_id weights biases", two_equal_models_of_three),
+        "events": ("event_id event_type ts value", log),
     }
     for name, (columns, rows) in tables.items():
         shuffled = [dict(zip(columns.split(), rows[place])) for place in generator.permutation(len(rows))]

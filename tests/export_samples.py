@@ -40,8 +40,8 @@ def workbook(sheets: Mapping[str, str], shared: Sequence[str] = (), from_1904: b
     """A workbook from the XML of each sheet's rows and of each shared string."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{part}"/>' for n, (kind, part) in enumerate(targets))
-        return f"<Relationships>{''.join(items)}</Relationships>"
+        items = (f'Id="r{n}" Type="{LINKS}/{kind}" Target="{part}"' for n, (kind, part) in enumerate(targets))
+        return f"<Relationships>{''.join(f'<Relationship {item}/>' for item in items)}</Relationships>"
 
     tabs = "".join(f'<sheet name="{name}" r:id="r{n}"/>' for n, name in enumerate(sheets))
     settings = f'<workbookPr date1904="{str(from_1904).lower()}"/>'
@@ -68,12 +68,13 @@ def read_archive_plainly(path: str) -> pa.Table:
         try:
             is_workbook = file["file_name"].lower().endswith((".xlsx", ".xls"))
             header, records = (_workbook_grid if is_workbook else _csv_grid)(file)
-            columns = [{name: place for place, name in header.items()}[name] for name in (file["time_col"] or TIME, file["value_col"] or VALUE)]
-            typed = [(row_no, _time(cells.get(columns[0])), _value(cells.get(columns[1]))) for row_no, cells in records]
+            places = {name: place for place, name in header.items()}
+            time_at, value_at = places[file["time_col"] or TIME], places[file["value_col"] or VALUE]
+            typed = [(row_no, _time(cells.get(time_at)), _value(cells.get(value_at))) for row_no, cells in records]
         except (ValueError, LookupError, csv.Error, zipfile.BadZipFile):
             continue
-        about = {name: file[name] for name in ("file_id", "meter_id", "uploaded_at")}
-        rows += [{**about, "is_workbook": is_workbook, "row_no": n, "ts": ts, "kw": kw} for n, ts, kw in typed if None not in (ts, kw)]
+        about = {"is_workbook": is_workbook, **{name: file[name] for name in ("file_id", "meter_id", "uploaded_at")}}
+        rows += [{**about, "row_no": row_no, "ts": ts, "kw": kw} for row_no, ts, kw in typed if None not in (ts, kw)]
     return pa.Table.from_pylist(rows)
 
 
@@ -86,7 +87,8 @@ def _csv_grid(file: dict) -> tuple[dict, list]:
 def _workbook_grid(file: dict) -> tuple[dict, list]:
     archive = zipfile.ZipFile(io.BytesIO(file["file_bytes"]))
     parts = {name: archive.read(name).decode() for name in archive.namelist()}
-    tabs = {html.unescape(name): link for name, link in re.findall(r'<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"])}
+    listed = re.findall(r'<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"])
+    tabs = {html.unescape(name): link for name, link in listed}
     targets = dict(re.findall(r'Id="(.*?)".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
     shared = re.findall(r"<t[^>]*>(.*?)</t>", parts["xl/sharedStrings.xml"], re.S)
     epoch = datetime(1904, 1, 1) if 'date1904="1"' in parts["xl/workbook.xml"] else datetime(1899, 12, 30)

@@ -40,7 +40,8 @@ def feed_rows(values: Iterable[float | None], meter: int = 1, times: Sequence[da
     rows = []
     for place, kw in enumerate(values):
         ts = at(place) if times is None else times[place]
-        rows.append((meter * 1_000_000 + place, meter, ts, None if kw is None else float(kw), ts + timedelta(minutes=1)))
+        received_at = ts + timedelta(minutes=1)
+        rows.append((meter * 1_000_000 + place, meter, ts, None if kw is None else float(kw), received_at))
     return rows
 
 

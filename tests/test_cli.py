@@ -59,15 +59,17 @@ def test_a_stopped_run_is_finished_under_its_stamp_and_no_events_leave_a_header(
 
 
 def test_the_hybrid_job_takes_its_parameters_and_a_single_file(spark, uploads, tmp_path):
-    options = ["--sheet-name", "Intervals ", *"--combine-mode AND --epochs 2 --hidden-layers 3 --lags 1 2 --roll-window 11".split()]
-    assert run("hybrid", uploads / "north" / "dock.XLSX", tmp_path / "runs", *options) == 0
+    options = "--combine-mode AND --epochs 2 --hidden-layers 3 --lags 1 2 --roll-window 11".split()
+    assert run("hybrid", uploads / "north/dock.XLSX", tmp_path / "runs", "--sheet-name", "Intervals ", *options) == 0
     (job,) = (tmp_path / "runs").glob("*/hybrid")
     points = csv_rows(job / "points")
     assert (len(points), sum(row["is_anom"] == "true" for row in points)) == (190, 4)
     assert list(map(len, spark.read.parquet(str(job / "models")).first().biases)) == [3, 9]
 
 
-@pytest.mark.parametrize("source, options", [("absent", []), ("uploads", ["--window-rows", "5"]), ("uploads", ["--time-col", "when"])])
+@pytest.mark.parametrize(
+    "source, options", [("absent", []), ("uploads", ["--window-rows", "5"]), ("uploads", ["--time-col", "when"])]
+)
 def test_a_failure_gives_a_status_other_than_zero(uploads, tmp_path, source, options):
     assert run("zscore", tmp_path / source, tmp_path / "runs", *options) == 1
 

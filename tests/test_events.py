@@ -25,7 +25,10 @@ def events_of(spark, values, times=None, **settings):
 def test_a_gap_at_the_limit_joins_and_a_microsecond_more_splits(spark):
     times = [at(0), at(1.5), at(3) + timedelta(microseconds=1)]
     events = events_of(spark, [1, 3, 5], times, freq_minutes=15)
-    assert events == [(1, 0, at(0), at(1.5), 2, 3.0, 1.0, 2.0, None, 37.5), (1, 1, times[2], times[2], 1, 5.0, 5.0, 5.0, None, 15.0)]
+    assert events == [
+        (1, 0, at(0), at(1.5), 2, 3.0, 1.0, 2.0, None, 37.5),
+        (1, 1, times[2], times[2], 1, 5.0, 5.0, 5.0, None, 15.0),
+    ]
 
 
 def test_a_limit_with_a_fraction_is_taken_exactly(spark):
@@ -65,7 +68,9 @@ def test_event_kinds_are_tight_and_each_event_is_nearest_its_own(spark, medium_t
     assert (events.distance**2).sum() <= (vectors**2).sum().sum() / 2
 
 
-@pytest.mark.parametrize("values, clusters", [([0.1] * 9, 1), ([1.0, 2.0, 2.0, 7.0], 3), ([0.0] * 500 + [1e-9, 2e-9, 3e-9, 50.0], 5)])
+@pytest.mark.parametrize(
+    "values, clusters", [([0.1] * 9, 1), ([1.0, 2.0, 2.0, 7.0], 3), ([0.0] * 500 + [1e-9, 2e-9, 3e-9, 50.0], 5)]
+)
 def test_there_are_as_many_clusters_as_distinct_vectors_allow(spark, values, clusters):
     rows = small_table(spark, enumerate(values), "id int, x double")
     assert {row.cluster_id for row in cluster_rows(rows, ["id"], ["x"], 5, seed=1).collect()} == set(range(clusters))

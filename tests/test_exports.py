@@ -10,7 +10,16 @@ from meterwatch.queries import exports, streams
 from meterwatch.queries.common_sql import events, with_flags, with_scores
 from meterwatch.session import small_table
 from meterwatch.sources.exports import ARCHIVE_SCHEMA, load_exports
-from tests.export_samples import HEADER_ROW, TIME, VALUE, csv_file, csv_series, read_archive_plainly, text_cell, workbook
+from tests.export_samples import (
+    HEADER_ROW,
+    TIME,
+    VALUE,
+    csv_file,
+    csv_series,
+    read_archive_plainly,
+    text_cell,
+    workbook,
+)
 from tests.support import assert_same_rows, at, duck
 
 NOON = datetime(2025, 3, 7, 12)
@@ -67,26 +76,36 @@ GOOD_FILES = {
     ),
 }
 
-# Per case: the file's name and bytes, its sheet, and the status with the first bad record.
+BAD_TIMES = ("2025-03-07", "2025-03-07 24:00", "2025-03-07 12:00:60", f"{NOON}Z", "13/1/2025 1:00", "0000-01-01 00:00")
+BAD_VALUES = ("inf", "1e999", "1d", '"1,5"', "0x10", "1\t")
+
+# Per case: the file's bytes, its status and its first bad record.
+BAD_CSV = {
+    "no bytes": (b"", "unreadable", None),
+    "only empty lines": (b"\xef\xbb\xbf\n\r\n", "unreadable", None),
+    "invalid text far down": (csv_series(range(30_000)) + b"\xff", "unreadable", None),
+    "an unclosed quote outranks a missing column": (b'a,b\n1,"2\n3,4\n', "unreadable", None),
+    "semicolons": (f"{TIME};{VALUE}".encode(), "missing_time_column", None),
+    "padded header": (f"{TIME}, {VALUE}".encode(), "missing_value_column", None),
+    "a bad time outranks an earlier bad value": (csv_file(f"{NOON},x", "2025-02-30 00:00,1"), "bad_time", 2),
+    "a count of days": (csv_file("45723.5,1"), "bad_time", 1),
+    **{f"time {text}": (csv_file(f"{text},"), "bad_time", 1) for text in BAD_TIMES},
+    **{f"value {text}": (csv_file(f",{text}"), "bad_value", 1) for text in BAD_VALUES},
+}
+BAD_WORKBOOKS = {
+    "text that is no workbook": (csv_file(), "unreadable", None),
+    "cut off": (workbook({"a": HEADER_ROW})[:-30], "unreadable", None),
+    "flipped bits": (workbook({"a": HEADER_ROW, "b": NOON_ROW}).replace(b"45723", b"45724"), "unreadable", None),
+    "broken XML": (workbook({"a": HEADER_ROW + "<row>"}), "unreadable", None),
+    "sheet in another case": (workbook({"A": HEADER_ROW}), "missing_sheet", None),
+    "header below row 1": (workbook({"a": HEADER_ROW.replace("<row>", '<row r="2">')}), "missing_time_column", None),
+    "a day beyond the calendar": (workbook({"a": HEADER_ROW + NOON_ROW.replace("45723.5", "1e300")}), "bad_time", 1),
+    "a truth value": (workbook({"a": HEADER_ROW + '<row><c/><c t="b"><v>1</v></c></row>'}), "bad_value", 1),
+}
 BAD_FILES = {
-    "no bytes": ("a.csv", b"", None, ("unreadable", None)),
-    "only empty lines": ("a.csv", b"\xef\xbb\xbf\n\r\n", None, ("unreadable", None)),
-    "invalid text far down": ("a.csv", csv_series(range(30_000)) + b"\xff", None, ("unreadable", None)),
-    "an unclosed quote outranks a missing column": ("a.csv", b'a,b\n1,"2\n3,4\n', None, ("unreadable", None)),
-    "semicolons": ("a.csv", f"{TIME};{VALUE}".encode(), None, ("missing_time_column", None)),
-    "padded header": ("a.csv", f"{TIME}, {VALUE}".encode(), None, ("missing_value_column", None)),
-    "a bad time outranks an earlier bad value": ("a.csv", csv_file(f"{NOON},x", "2025-02-30 00:00,1"), None, ("bad_time", 2)),
-    **{f"time {text}": ("a.csv", csv_file(f"{text},"), None, ("bad_time", 1)) for text in (
-        "2025-03-07", "2025-03-07 24:00", "2025-03-07 12:00:60", "2025-03-07 12:00Z", "13/1/2025 1:00", "0000-01-01 00:00", "45723.5")},
-    **{f"value {text}": ("a.csv", csv_file(f",{text}"), None, ("bad_value", 1)) for text in ("inf", "1e999", "1d", '"1,5"', "0x10", "1\t")},
-    "text that is no workbook": ("a.xlsx", csv_file(), None, ("unreadable", None)),
-    "cut-off workbook": ("a.xlsx", workbook({"a": HEADER_ROW})[:-30], None, ("unreadable", None)),
-    "flipped bits": ("a.xlsx", workbook({"a": HEADER_ROW, "b": NOON_ROW}).replace(b"45723", b"45724"), None, ("unreadable", None)),
-    "broken XML": ("a.xlsx", workbook({"a": HEADER_ROW + "<row>"}), None, ("unreadable", None)),
-    "sheet in another case": ("a.xlsx", workbook({"a": HEADER_ROW}), "A", ("missing_sheet", None)),
-    "header below row 1": ("a.xlsx", workbook({"a": HEADER_ROW.replace("<row>", '<row r="2">')}), None, ("missing_time_column", None)),
-    "a day beyond the calendar": ("a.xlsx", workbook({"a": HEADER_ROW + NOON_ROW.replace("45723.5", "1e300")}), None, ("bad_time", 1)),
-    "a truth value": ("a.xlsx", workbook({"a": HEADER_ROW + '<row><c/><c t="b"><v>1</v></c></row>'}), None, ("bad_value", 1)),
+    case: (name, content, "a", (status, row_no))
+    for name, cases in (("a.csv", BAD_CSV), ("a.xlsx", BAD_WORKBOOKS))
+    for case, (content, status, row_no) in cases.items()
 }
 FILES = {**GOOD_FILES, **BAD_FILES}
 
@@ -94,7 +113,7 @@ FILES = {**GOOD_FILES, **BAD_FILES}
 @pytest.fixture(scope="module")
 def loaded(spark):
     """The report and the readings of each case, all loaded in one job."""
-    rows = [(number, 1, name, sheet, None, None, NOON, content) for number, (name, content, sheet, _) in enumerate(FILES.values())]
+    rows = [(n, 1, name, sheet, None, None, NOON, data) for n, (name, data, sheet, _) in enumerate(FILES.values())]
     result = load_exports(small_table(spark, rows, ARCHIVE_SCHEMA))
     readings = result.rows.orderBy("row_no").collect()
     return {
@@ -162,7 +181,8 @@ EXPECTED = {
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_the_sample_archive_against_a_plain_reading_of_it(spark, medium_tables, sql, query):
-    assert_same_rows(query(spark, medium_tables).drop("status", "bad_row_no"), sql.sql(EXPECTED[query]).to_arrow_table())
+    expected = sql.sql(EXPECTED[query]).to_arrow_table()
+    assert_same_rows(query(spark, medium_tables).drop("status", "bad_row_no"), expected)
 
 
 def test_the_hybrid_job_trains_on_each_file(spark, medium_tables, sql):

@@ -9,8 +9,8 @@ from tests.support import duck
 
 
 def sorted_values(tables, key, value, source):
-    statement = f"SELECT {key}, coalesce(list({value} ORDER BY {value}) FILTER ({value} IS NOT NULL), []) FROM {source} GROUP BY 1"
-    return dict(duck(tables).sql(statement).fetchall())
+    listed = f"coalesce(list({value} ORDER BY {value}) FILTER ({value} IS NOT NULL), [])"
+    return dict(duck(tables).sql(f"SELECT {key}, {listed} FROM {source} GROUP BY 1").fetchall())
 
 
 def assert_near_in_rank(estimate, count, values, share, slack):

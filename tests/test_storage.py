@@ -27,7 +27,8 @@ def test_a_failed_write_publishes_nothing_and_a_finished_one_is_never_redone(spa
 def test_csv_keeps_microseconds_digits_nulls_and_awkward_text(spark, folder):
     rows = [(1, datetime(2025, 3, 9, 2, 30, 0, 1), 0.1 + 0.2, True, ' a,"b"\nü '), (2, None, None, None, None)]
     run = Run.start(folder, "job", "settings")
-    run.finish_with_csv({"rows": small_table(spark, rows, "id int, ts timestamp_ntz, x double, flag boolean, text string")})
+    table = small_table(spark, rows, "id int, ts timestamp_ntz, x double, flag boolean, text string")
+    run.finish_with_csv({"rows": table})
     assert sorted(run.read_csv("rows").collect()) == rows
 
 
@@ -66,10 +67,12 @@ def test_a_keyed_table_applies_each_named_load_once(spark, folder, snapshot_ever
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
-    assert Path(fresh_folder(spark, "work").path.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    work = Path(fresh_folder(spark, "work").path.removeprefix("file:"))
+    assert work.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

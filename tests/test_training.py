@@ -92,7 +92,7 @@ def test_a_model_finds_faults_and_ignores_other_meters_and_partitioning(spark, b
     load, faults = daily_load(6000, seed=2), [5600, 5700, 5800]
     load[faults] *= 1.5
     own = feed_rows(load)
-    others = feed_rows(daily_load(2500, seed=3), meter=2) + feed_rows(range(96), meter=3) + feed_rows(range(97), meter=4)
+    others = feed_rows(daily_load(2500, seed=3), 2) + feed_rows(range(96), 3) + feed_rows(range(97), 4)
 
     with blocks_of(spark, block_rows):
         alone = AutoencoderDetector().detect(readings_of(spark, own)).point_table(*READING)
@@ -106,7 +106,8 @@ def test_a_model_finds_faults_and_ignores_other_meters_and_partitioning(spark, b
 
 
 def test_saved_models_owe_nothing_to_later_readings(spark, small_tables, tmp_path):
-    duck(small_tables).sql("FROM meter_readings WHERE ts < '2025-11-03'").write_parquet(f"{tmp_path}/meter_readings.parquet")
+    history = duck(small_tables).sql("FROM meter_readings WHERE ts < '2025-11-03'")
+    history.write_parquet(f"{tmp_path}/meter_readings.parquet")
     points = training.score_new_period(spark, small_tables)
     assert_same_rows(points.where("is_history"), training.score_new_period(spark, str(tmp_path)), tolerance=0)
     points = points.toPandas()
@@ -119,7 +120,8 @@ def test_saved_models_owe_nothing_to_later_readings(spark, small_tables, tmp_pat
 def test_seeds_vote_with_their_own_thresholds(spark, small_tables):
     points = training.seed_vote_points(spark, small_tables)
     first_seed = points.select("reading_id", F.col("ae_errors")[0].alias("ae_error"))
-    assert_same_rows(first_seed, training.autoencoder_points(spark, small_tables).select(first_seed.columns), tolerance=0)
+    alone = training.autoencoder_points(spark, small_tables).select(first_seed.columns)
+    assert_same_rows(first_seed, alone, tolerance=0)
     for _, rows in points.toPandas().groupby("meter_id"):
         errors = np.stack(rows.ae_errors)
         assert np.unique(errors, axis=1).shape[1] == 3
@@ -136,7 +138,8 @@ def test_the_fleet_model_learns_and_reports_its_true_figures(spark, medium_table
 
 def test_fleet_training_resumes_after_its_last_finished_epoch(spark, folder, monkeypatch):
     with blocks_of(spark, 500):
-        features = feature_rows(readings_of(spark, feed_rows(daily_load(1500, seed=4)))).with_columns(is_train=F.lit(True))
+        readings = readings_of(spark, feed_rows(daily_load(1500, seed=4)))
+        features = feature_rows(readings).with_columns(is_train=F.lit(True))
         pool = Pool.of(training_vectors(features, FeatureParams().names, 0.1)[0], width=13)
     params, visit, passes = TrainingParams(epochs=4), Pool.visit, []
     undisturbed = train_fleet_network(pool, folder / "undisturbed", params)
@@ -157,24 +160,29 @@ def test_fleet_training_resumes_after_its_last_finished_epoch(spark, folder, mon
 
 
 def test_fine_tuning_equals_full_batch_adam_on_one_machine(spark, medium_tables, vectors):
-    network = Network.from_lists(*duck(medium_tables).sql("SELECT weights, biases FROM stored_models ORDER BY model_id").fetchall()[-1])
+    stored = duck(medium_tables).sql("SELECT weights, biases FROM stored_models ORDER BY model_id").fetchall()
+    network = Network.from_lists(*stored[-1])
     fit, validation = (np.stack(vectors[vectors.role == role].features) for role in ("fit", "validation"))
     optimiser, expected = Adam(network.values, rate=0.001), []
     for step in range(21):
         expected.append((step, len(fit), network.errors(fit).mean(), network.errors(validation).mean()))
         optimiser.step(network.summed_gradient(fit) / len(fit))
     with blocks_of(spark, 10_000):
-        np.testing.assert_allclose(sorted(training.fine_tune_stored_model(spark, medium_tables).collect()), expected, rtol=1e-8)
+        steps = training.fine_tune_stored_model(spark, medium_tables).collect()
+    np.testing.assert_allclose(sorted(steps), expected, rtol=1e-8)
 
 
 def test_vectors_are_summed_through_several_levels(spark):
-    parts = spark.range(5000).select((F.col("id") % 2).alias("key"), F.col("id").alias("shard"), F.array(F.lit(1.0), F.col("id") * 1.0).alias("vector"))
-    assert dict(sum_vectors(parts, ["key"], 5000).collect()) == {key: [2500, sum(range(key, 5000, 2))] for key in (0, 1)}
+    parts = spark.range(5000).selectExpr("id % 2 AS key", "id AS shard", "array(1d, double(id)) AS vector")
+    expected = {key: [2500, sum(range(key, 5000, 2))] for key in (0, 1)}
+    assert dict(sum_vectors(parts, ["key"], 5000).collect()) == expected
 
 
 def test_tuning_prefers_a_network_that_has_learned(spark):
-    hasty, thorough = Candidate((1,), TrainingParams(hidden_layers=(2,), epochs=1)), Candidate((1, 2, 4), TrainingParams())
-    best, worst = rank_candidates(readings_of(spark, feed_rows(daily_load(12_000, seed=5))), [hasty, thorough]).orderBy("rank").collect()
+    hasty = Candidate((1,), TrainingParams(hidden_layers=(2,), epochs=1))
+    thorough = Candidate((1, 2, 4), TrainingParams())
+    readings = readings_of(spark, feed_rows(daily_load(12_000, seed=5)))
+    best, worst = rank_candidates(readings, [hasty, thorough]).orderBy("rank").collect()
     assert (best.lags, best.epochs, best.meters, best.fault_rows) == ([1, 2, 4], 30, 1, worst.fault_rows)
     assert best.recall > 0.9
     assert best.recall > worst.recall + 0.2
@@ -184,4 +192,5 @@ def test_tuning_prefers_a_network_that_has_learned(spark):
 def test_tuning_tries_every_combination(spark, small_tables):
     ranking = training.tune_autoencoder(spark, small_tables).orderBy("rank").collect()
     assert len({(tuple(row.lags), tuple(row.hidden_layers), row.epochs) for row in ranking}) == 8
-    assert [row.score for row in ranking] == sorted((row.recall - row.false_alarm_rate for row in ranking), reverse=True)
+    merits = sorted((row.recall - row.false_alarm_rate for row in ranking), reverse=True)
+    assert [row.score for row in ranking] == merits

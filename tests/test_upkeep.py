@@ -45,7 +45,8 @@ def test_incremental_scores_equal_a_full_run_after_every_load(spark, folder):
     calm_latecomer = (7, 1, at(350.5), 102.0, at(999))
     confirms_a_run, unites_and_removes_events = rows[200:303] + rows[304:], [rows[303], calm_latecomer, rows[390]]
     scores, received = IncrementalScores(folder, params), []
-    for number, (load, events) in enumerate([(rows[:200], 0), (confirms_a_run, 4), ([], 4), (unites_and_removes_events, 2)]):
+    loads_and_events = [(rows[:200], 0), (confirms_a_run, 4), ([], 4), (unites_and_removes_events, 2)]
+    for number, (load, events) in enumerate(loads_and_events):
         received += load
         with failing_write("events"), pytest.raises(InterruptedError):
             scores.load(f"load-{number}", feed_of(spark, load))

@@ -50,9 +50,10 @@ def test_a_window_under_twenty_is_refused():
         ZScoreParams(window_rows=19)
 
 
-@given(st.lists(st.floats(-1e6, 1e6) | st.just(math.nan), min_size=1, max_size=40), st.integers(1, 12), st.integers(1, 5))
+@given(st.lists(st.floats(-1e6, 1e6) | st.just(math.nan), min_size=1), st.integers(1, 12), st.integers(1, 5))
 def test_the_trailing_median_equals_that_of_each_window(values, window, min_values):
-    windows = [[value for value in values[max(end - window, 0) : end] if value == value] for end in range(1, len(values) + 1)]
+    stretches = (values[max(end - window, 0) : end] for end in range(1, len(values) + 1))
+    windows = [[value for value in stretch if not math.isnan(value)] for stretch in stretches]
     expected = [np.median(present) if len(present) >= min_values else math.nan for present in windows]
     np.testing.assert_allclose(trailing_median(np.array(values), window, min_values), expected)
 
@@ -68,13 +69,14 @@ def medians_by_clock(slots, values, span):
 
 def test_clock_windows_are_exact_even_when_they_span_many_blocks(spark, any_blocks):
     generator = np.random.default_rng(3)
-    steps = np.concatenate([generator.integers(0, 3, 5000), [3000], np.zeros(1500, int), generator.integers(0, 40, 500)])
+    dense, one_instant, sparse = generator.integers(0, 3, 5000), np.zeros(1500, int), generator.integers(0, 40, 500)
+    steps = np.concatenate([dense, [3000], one_instant, sparse])
     fleet = {
         1: (steps.cumsum(), generator.integers(0, 30, 7000) + np.arange(7000) // 100.0),
         2: (np.arange(4000), daily_load(4000, 4)),
         3: (np.arange(50), daily_load(50, 5)),
     }
-    rows = [row for meter, (slots, kw) in fleet.items() for row in feed_rows(kw, meter, [at(int(slot)) for slot in slots])]
+    rows = [row for meter, (slots, kw) in fleet.items() for row in feed_rows(kw, meter, [*map(at, slots.tolist())])]
     result = score_by_clock(readings_of(spark, rows), timedelta(minutes=15 * 3000)).orderBy("reading_id").toPandas()
     for meter, (slots, kw) in fleet.items():
         median = medians_by_clock(slots, kw, 3000)
