@@ -11,7 +11,6 @@ is smaller than the series, and no task holds more than about six blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -113,7 +112,7 @@ def _with_median(
         result = np.delete(result, at + np.arange(len(band)))
         return fringe.select(columns).append_column(name, pa.array(result, from_pandas=True)).filter(in_tile)
 
-    both = cogroup(fringes, _bands(valued, tiles), tile_keys)
+    both = cogroup(fringes, _bands(valued, tiles), tile_keys, series.sizes.tasks(copies=4))
     return series.with_rows(both.applyInArrow(medians, StructType([*series.rows.schema]).add(name, "double")))
 
 
@@ -134,7 +133,7 @@ def _bands(series: Series, tiles: DataFrame) -> DataFrame:
     core_rows = F.sum("rows").over(whole(by_tier))
     dropped = F.greatest(F.floor(core_rows / 2) - series.block_rows - 1, F.lit(0))
     band_tiers = (
-        _core_histograms(cored, cells, keys)
+        _core_histograms(cored, cells, series.sizes)
         .withColumns({"skip": dropped - (reached - F.col("rows")), "band_rows": core_rows - 2 * dropped})
         .where((F.col("skip") < F.col("rows")) & (F.col("skip") + F.col("band_rows") > 0))
     )
@@ -143,8 +142,9 @@ def _bands(series: Series, tiles: DataFrame) -> DataFrame:
     return cells.join(wanted, [*keys, "block", "tier"]).select(*keys, *TILE, "skip", "band_rows", "values")
 
 
-def _core_histograms(tiles: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _core_histograms(tiles: DataFrame, cells: DataFrame, sizes: GroupSizes) -> DataFrame:
     """The ``rows`` of each tile's core in each tier: the tier's running count at one end less that at the other."""
+    keys = sizes.keys
     tiers = cells.groupBy(*keys).agg(F.max("tier").alias("last_tier"))
     ends = F.array(
         F.struct(F.col("opening_block").alias("block"), F.lit(-1).alias("sign")),
@@ -152,7 +152,7 @@ def _core_histograms(tiles: DataFrame, cells: DataFrame, keys: Sequence[str]) ->
     )
     probes = (
         tiles.join(tiers.hint("shuffle_hash"), list(keys))
-        .repartition(tiles.sparkSession.sparkContext.defaultParallelism, *keys, *TILE)
+        .repartition(sizes.tasks(), *keys, *TILE)
         .withColumn("tier", F.explode(F.sequence(F.lit(0), "last_tier")))
         .select(*keys, *TILE, "tier", F.inline(ends))
     )

@@ -32,6 +32,9 @@ def as_lookup(table: DataFrame, known_bytes: int | None = None) -> DataFrame:
     return F.broadcast(table) if known_bytes <= limit else table.hint("shuffle_hash")
 
 
-def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> PandasCogroupedOps:
     """Group both tables by ``keys``. The right one gets new column identities, as it may be derived from the left."""
-    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+    left_groups, right_groups = (
+        side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right.toDF(*right.columns))
+    )
+    return left_groups.cogroup(right_groups)

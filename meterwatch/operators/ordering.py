@@ -17,6 +17,10 @@ DEFAULT_BLOCK_ROWS = 1 << 16
 # Room, besides the key, for the numbers in one row of statistics about a group.
 STATISTICS_BYTES = 400
 
+# Rows that are worth a task of their own, and rows that a task is given once every core has one.
+FEWEST_TASK_ROWS, USUAL_TASK_ROWS = 5_000, 100_000
+MOST_TASKS_PER_CORE = 16
+
 
 def block_of(seq: Column, block_rows: int) -> Column:
     """The block, from 0, that holds the row numbered ``seq``, from 1."""
@@ -33,6 +37,7 @@ class GroupSizes:
     table: DataFrame
     keys: tuple[str, ...]
     block_rows: int
+    total_rows: int
     longest: int
     long_groups: int
     blocks: int
@@ -44,10 +49,26 @@ class GroupSizes:
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         table, size = materialize(rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))), F.col("group_rows")
         totals = table.agg(
-            F.max(size), F.count_if(size > block_rows), F.sum(F.ceil(size / block_rows)), F.max(size_in_bytes(*keys))
+            F.sum(size),
+            F.max(size),
+            F.count_if(size > block_rows),
+            F.sum(F.ceil(size / block_rows)),
+            F.max(size_in_bytes(*keys)),
         )
         return cls(table, tuple(keys), block_rows, *(total or 0 for total in totals.first()))
 
+    def tasks(self, copies: int = 1) -> int:
+        """How many tasks to deal the blocks to, if each row is worked on ``copies`` times.
+
+        Adaptive execution goes by bytes, but work on blocks is dear per byte and comes in lumps. So small inputs still
+        use all cores, and large ones get several waves of tasks, or ``spark.sql.shuffle.partitions`` if that is more.
+        """
+        spark, rows = self.table.sparkSession, self.total_rows * copies
+        cores = spark.sparkContext.defaultParallelism
+        most = max(cores * MOST_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        waves = rows // (cores * USUAL_TASK_ROWS) + 1
+        return min(rows // FEWEST_TASK_ROWS + 1, cores * waves, most)
+
     def short_rows(self, rows: DataFrame) -> DataFrame:
         return self._match_long(rows, "left_anti") if self.long_groups else rows
 
@@ -70,7 +91,7 @@ class GroupSizes:
 
     def fan_out(self, name: str, values: Sequence) -> GroupSizes:
         table = self.table.withColumn(name, F.explode(F.lit(list(values))))
-        totals = {"long_groups": self.long_groups * len(values), "blocks": self.blocks * len(values)}
+        totals = {total: getattr(self, total) * len(values) for total in ("total_rows", "long_groups", "blocks")}
         return replace(self, table=table, keys=(*self.keys, name), **totals)
 
     def number_long(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

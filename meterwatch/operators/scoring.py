@@ -81,7 +81,8 @@ def with_own_errors(vectors: Series, networks: DataFrame) -> Series:
 
     copies = vectors.spread(networks.select(*vectors.keys, "weights", "biases"))
     schema = StructType([*vectors.rows.drop("features").schema, StructField("ae_error", DoubleType())])
-    return vectors.with_rows(cogroup(vectors.rows, copies, vectors.block_keys).applyInArrow(score, schema))
+    pairs = cogroup(vectors.rows, copies, vectors.block_keys, vectors.sizes.tasks())
+    return vectors.with_rows(pairs.applyInArrow(score, schema))
 
 
 def fit_thresholds(errors: Series, percentile: float | Column) -> DataFrame:

@@ -57,7 +57,7 @@ def train_networks(vectors: Series, width: int, params: TrainingParams, start: D
 
 
 def _train_whole(vectors: Series, width: int, params: TrainingParams, start: DataFrame | None) -> DataFrame:
-    keys, sizes = list(vectors.keys), params.layer_sizes(width)
+    keys, sizes, tasks = list(vectors.keys), params.layer_sizes(width), vectors.sizes.tasks()
 
     def train(rows: pa.Table, earlier: pa.Table | None) -> pa.Table:
         if not rows.num_rows:
@@ -72,8 +72,8 @@ def _train_whole(vectors: Series, width: int, params: TrainingParams, start: Dat
     needed = vectors.rows.select(*dict.fromkeys([*keys, "seed", "seq", "features"]))
     schema = StructType([*vectors.rows.select(keys).schema, *StructType.fromDDL(NETWORK_COLUMNS)])
     if start is None:
-        return needed.groupBy(keys).applyInArrow(lambda rows: train(rows, None), schema)
-    return cogroup(needed, start, keys).applyInArrow(train, schema)
+        return needed.repartition(tasks, *keys).groupBy(keys).applyInArrow(lambda rows: train(rows, None), schema)
+    return cogroup(needed, start, keys, tasks).applyInArrow(train, schema)
 
 
 def _train_sharded(vectors: Series, width: int, params: TrainingParams, start: DataFrame | None) -> DataFrame | None:

@@ -69,7 +69,7 @@ def fit_autoencoders(features: Series, names: Sequence[str], params: TrainingPar
 
 def _train_and_score(vectors: Series, scalers: DataFrame, width: int, params: TrainingParams) -> Fitted:
     networks = train_networks(vectors.where(F.col("role") == FIT), width, params)
-    errors = with_own_errors(vectors, networks).materialize()
+    errors = with_own_errors(vectors.drop("fit_rows"), networks).materialize()
     thresholds = fit_thresholds(errors, params.percentile)
     return Fitted(with_alarms(errors, thresholds), scalers, networks, thresholds)
 
