@@ -93,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     for detector, groups in DETECTOR_OPTIONS.items():
         job = command(detector.name, _score_exports, detector.__doc__, files, ExportLayout, *groups, EventParams)
         job.add_argument("--stamp", help="finish the stopped run with this stamp instead of starting a new one")
+        job.add_argument("--draw", action="store_true", help="also write a picture of each file's curve and anomalies")
     all_options = (*DETECTOR_OPTIONS[HybridDetector], EventParams)
     fleet = command("fleet", _score_fleet, "Scores a stored feed in parts that survive a stop.", feed, *all_options)
     fleet.add_argument("--stamp", required=True, help="YYYYMMDD_HHMMSS; give the same one again to resume")
@@ -126,7 +127,7 @@ def _detector(name: str, args: argparse.Namespace) -> Detector:
 
 def _score_exports(root: Folder, args: argparse.Namespace) -> Folder:
     events, layout = _params(EventParams, args), _params(ExportLayout, args)
-    run = run_on_exports(args.input, root, _detector(args.command, args), events, layout, args.stamp)
+    run = run_on_exports(args.input, root, _detector(args.command, args), events, layout, args.stamp, args.draw)
     files, rejected = run.read_csv("files").count(), run.read_csv("rejected").count()
     if rejected == files:
         raise ValueError(f"none of the {files} files could be loaded; see {(run.folder / 'rejected').path}")

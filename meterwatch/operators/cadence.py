@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.clock import MICROS_PER_MINUTE
-from meterwatch.operators.percentiles import median_of_repeating
+from meterwatch.operators.percentiles import median_from_counts
 from meterwatch.operators.series import Series
 
 # The cadence of a series too short to show one, and how many cadences apart two readings still count as adjacent.
@@ -19,35 +19,35 @@ ADJACENT_CADENCES = 1.5
 SKETCH_ACCURACY = 1000
 
 
-def median_gaps(series: Series) -> DataFrame:
-    """``cadence_us``, the median time between consecutive rows, for each series with two rows or more."""
-    return median_of_repeating(series, "gap_us", "cadence_us")
+def chosen_with_cadence(series: Series, is_chosen: Column) -> Series:
+    """The chosen rows with their series' ``cadence_us``, the median gap between all its rows, chosen or not.
 
-
-def with_cadence(series: Series) -> Series:
-    """Add the ``cadence_us`` of each row's series."""
-    default = F.lit(DEFAULT_CADENCE_MINUTES * MICROS_PER_MINUTE)
-    return series.attach(median_gaps(series), "left").with_columns(cadence_us=F.coalesce("cadence_us", default))
+    The series is computed once and never stored: one aggregate keeps the chosen rows and counts the others by gap.
+    """
+    details = [name for name in series.rows.columns if name not in (*series.keys, "gap_us")]
+    counts = _gap_counts(series, F.when(is_chosen, F.struct(*details)).alias("chosen"))
+    chosen = counts.rows.where(F.col("chosen").isNotNull()).select(*series.keys, "gap_us", "chosen.*")
+    return _with_cadence(series.with_rows(chosen), counts)
 
 
 def cadence_table(series: Series) -> DataFrame:
     """Per series the number of ``readings`` and the exact cadence as ``freq_minutes``."""
-    counts = series.per_series(readings=F.count("gap_us") + 1)
-    minutes = F.coalesce(F.col("cadence_us") / MICROS_PER_MINUTE, F.lit(DEFAULT_CADENCE_MINUTES))
-    both = counts.join(median_gaps(series).hint("shuffle_hash"), list(series.keys), "left")
-    return both.select(*series.keys, "readings", minutes.alias("freq_minutes"))
+    counts = _gap_counts(series)
+    medians = median_from_counts(counts, "gap_us", "cadence_us")
+    both = counts.per_series(readings=F.sum("count")).join(medians.hint("merge"), list(series.keys), "left")
+    return both.select(*series.keys, "readings", (_or_default("cadence_us") / MICROS_PER_MINUTE).alias("freq_minutes"))
 
 
 def approximate_cadence_table(series: Series) -> DataFrame:
     """Per series the number of ``gaps`` and ``freq_minutes`` from a sketch whose size does not depend on them."""
-    minutes = F.percentile_approx("gap_us", 0.5, SKETCH_ACCURACY) / MICROS_PER_MINUTE
-    return series.per_series(gaps=F.count("gap_us"), freq_minutes=F.coalesce(minutes, F.lit(DEFAULT_CADENCE_MINUTES)))
+    estimate = _or_default(F.percentile_approx("gap_us", 0.5, SKETCH_ACCURACY))
+    return series.per_series(gaps=F.count("gap_us"), freq_minutes=estimate / MICROS_PER_MINUTE)
 
 
 def holes(series: Series) -> DataFrame:
     """One row for each pair of consecutive readings that are not adjacent in time."""
-    gap = F.col("gap_us")
-    after_hole = with_cadence(series).where(gap > ADJACENT_CADENCES * F.col("cadence_us"))
+    stored, gap = series.keep("ts", "gap_us").materialize(), F.col("gap_us")
+    after_hole = _with_cadence(stored, _gap_counts(stored)).where(gap > ADJACENT_CADENCES * F.col("cadence_us"))
     return after_hole.rows.select(
         *series.keys,
         (F.col("ts") - F.lit(timedelta(microseconds=1)) * gap).alias("gap_start"),
@@ -55,3 +55,16 @@ def holes(series: Series) -> DataFrame:
         (gap / MICROS_PER_MINUTE).alias("gap_minutes"),
         (F.col("cadence_us") / MICROS_PER_MINUTE).alias("freq_minutes"),
     )
+
+
+def _gap_counts(series: Series, *more_groups: Column) -> Series:
+    return series.with_rows(series.rows.groupBy(*series.keys, "gap_us", *more_groups).count()).materialize()
+
+
+def _with_cadence(series: Series, gap_counts: Series) -> Series:
+    medians = median_from_counts(gap_counts, "gap_us", "cadence_us")
+    return series.attach(medians, "left").with_columns(cadence_us=_or_default("cadence_us"))
+
+
+def _or_default(cadence_us: Column | str) -> Column:
+    return F.coalesce(cadence_us, F.lit(DEFAULT_CADENCE_MINUTES * MICROS_PER_MINUTE))

@@ -90,7 +90,7 @@ def _with_median(
     tile_keys, columns = [*series.keys, *TILE], series.rows.columns
     valued = series.with_columns(value=value)
     outer_blocks = tiles.withColumn("block", F.explode(F.array_distinct(F.array(*TILE))))
-    fringes = valued.rows.join(outer_blocks.hint("shuffle_hash"), series.block_keys)
+    fringes = valued.rows.join(outer_blocks.hint("merge"), series.block_keys)
 
     def medians(fringe: pa.Table, cells: pa.Table) -> pa.Table:
         fringe = fringe.sort_by("seq")
@@ -138,7 +138,7 @@ def _bands(series: Series, tiles: DataFrame) -> DataFrame:
         .where((F.col("skip") < F.col("rows")) & (F.col("skip") + F.col("band_rows") > 0))
     )
     core_blocks = F.explode(F.sequence(F.col("opening_block") + 1, F.col("closing_block") - 1))
-    wanted = band_tiers.withColumn("block", core_blocks).hint("shuffle_hash")
+    wanted = band_tiers.withColumn("block", core_blocks).hint("merge")
     return cells.join(wanted, [*keys, "block", "tier"]).select(*keys, *TILE, "skip", "band_rows", "values")
 
 
@@ -151,7 +151,7 @@ def _core_histograms(tiles: DataFrame, cells: DataFrame, sizes: GroupSizes) -> D
         F.struct((F.col("closing_block") - 1).alias("block"), F.lit(1).alias("sign")),
     )
     probes = (
-        tiles.join(tiers.hint("shuffle_hash"), list(keys))
+        tiles.join(tiers.hint("merge"), list(keys))
         .repartition(sizes.tasks(), *keys, *TILE)
         .withColumn("tier", F.explode(F.sequence(F.lit(0), "last_tier")))
         .select(*keys, *TILE, "tier", F.inline(ends))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.clock import MICROS_PER_MINUTE, micros_between
-from meterwatch.operators.cadence import ADJACENT_CADENCES, with_cadence
+from meterwatch.operators.cadence import ADJACENT_CADENCES, chosen_with_cadence
 from meterwatch.operators.series import Series
 
 Minutes = float | Column | None
 
+EVENT_INPUTS = ("ts", "gap_us", "kw", "robust_z", "is_anom")
 EVENT_COLUMNS = (
     "start_time timestamp_ntz, end_time timestamp_ntz, points bigint, max_value double, min_value double, "
     "mean_value double, max_abs_z double, duration_minutes double"
@@ -25,12 +26,12 @@ def label_events(
     A new event starts where a flagged row is more than ``max_gap_minutes`` after the one before. Both settings may
     be columns. Where they are None or null, the cadence comes from all ``points`` and the limit is 1.5 cadences.
     """
-    given = _micros(freq_minutes)
+    given, is_flagged = _micros(freq_minutes), F.col(flag) if isinstance(flag, str) else flag
     if isinstance(freq_minutes, (int, float)):
-        timed = points.with_columns(cadence_us=given)
+        flagged = points.where(is_flagged).with_columns(cadence_us=given)
     else:
-        timed = with_cadence(points).with_columns(cadence_us=F.coalesce(given, "cadence_us"))
-    return number_events(timed.where(flag), max_gap_minutes)
+        flagged = chosen_with_cadence(points, is_flagged).with_columns(cadence_us=F.coalesce(given, "cadence_us"))
+    return number_events(flagged, max_gap_minutes)
 
 
 def number_events(flagged: Series, max_gap_minutes: Minutes = None) -> Series:
@@ -66,7 +67,7 @@ def summarise_events(labelled: Series, *more: Column) -> DataFrame:
 def group_events(
     points: Series, flag: Column | str = "is_anom", freq_minutes: Minutes = None, max_gap_minutes: Minutes = None
 ) -> DataFrame:
-    """The events table of ``points``. They are read twice, so materialize them if they are dear to compute."""
+    """The events table of ``points``. These are read once, and only the flagged ones are shuffled."""
     return summarise_events(label_events(points, flag, freq_minutes, max_gap_minutes))
 
 

@@ -19,17 +19,17 @@ def size_in_bytes(*columns: str) -> Column:
 
 
 def as_lookup(table: DataFrame, known_bytes: int | None = None) -> DataFrame:
-    """Prepare ``table`` as the small side of a join: broadcast if it is within the limit, else shuffled.
+    """Prepare ``table`` as the small side of a join: broadcast if it is within the limit, else merged.
 
     Unless an upper bound is known, the table is computed once and measured. Catalyst's own estimate is not used,
-    because it is far off after joins, explodes and Python steps. A shuffled join stays open to adaptive execution,
-    which splits the partitions of a hot key.
+    because it is far off after joins, explodes and Python steps. The sort-merge join can spill, and adaptive
+    execution splits its partitions that hold a hot key.
     """
     if known_bytes is None:
         table = materialize(table)
         known_bytes = table.agg(F.sum(size_in_bytes("*"))).first()[0] or 0
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(table) if known_bytes <= limit else table.hint("shuffle_hash")
+    return F.broadcast(table) if known_bytes <= limit else table.hint("merge")
 
 
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> PandasCogroupedOps:

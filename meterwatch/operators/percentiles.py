@@ -1,5 +1,7 @@
-"""Exact percentiles per series. The built-in aggregate holds all distinct values of a series in one task, so long
-series are ranked across the cluster instead."""
+"""Exact percentiles per series.
+
+The built-in aggregate holds all distinct values of a series in one task, so long series are ranked across the cluster.
+"""
 
 from __future__ import annotations
 
@@ -23,14 +25,16 @@ def exact_percentile(series: Series, value: str, percent: float | Column, name:
     return _interpolate(series.with_rows(ranked), value, F.col("percent"), F.lit(1), name)
 
 
-def median_of_repeating(series: Series, value: str, name: str) -> DataFrame:
-    """Per series that has a non-null ``value`` its exact median. Only counts of equal values are shuffled."""
-    series = series.where(F.col(value).isNotNull())
-    if not series.is_split:
-        return series.per_series(**{name: F.median(value)})
-    counts = materialize(series.rows.groupBy(*series.keys, value).count())
-    sizes = GroupSizes.of(counts, series.keys)
-    ranked = Series.in_order(counts, sizes, [value]).with_running_sum("rank", F.col("count"), total="group_rows")
+def median_from_counts(counts: Series, value: str, name: str) -> DataFrame:
+    """Per series that has a non-null ``value`` its exact median, each row standing for ``count`` equal values."""
+    counts = counts.where(F.col(value).isNotNull())
+    if counts.is_split:
+        merged = materialize(counts.rows.groupBy(*counts.keys, value).agg(F.sum("count").alias("count")))
+        counts = Series.in_order(merged, GroupSizes.of(merged, counts.keys), [value])
+    # Even a long series rarely has more distinct values than fit a block.
+    if not counts.is_split:
+        return counts.per_series(**{name: F.percentile(value, 0.5, F.col("count"))})
+    ranked = counts.with_running_sum("rank", F.col("count"), total="group_rows")
     return _interpolate(ranked, value, F.lit(50), F.col("count"), name)
 
 

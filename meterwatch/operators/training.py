@@ -88,7 +88,7 @@ def _train_sharded(vectors: Series, width: int, params: TrainingParams, start: D
     shards = pack_shards(dealt, list(dict.fromkeys([*keys, "seed", "fit_rows"])), ["seq"], width, all_shards)
     averaged = long_series.select(*keys, F.lit(None).cast("array<double>").alias("vector"))
     if start is not None:
-        averaged = long_series.join(start.hint("shuffle_hash"), keys, "left").select(*keys, _flat().alias("vector"))
+        averaged = long_series.join(start.hint("merge"), keys, "left").select(*keys, _flat().alias("vector"))
     network_bytes = Network.random(sizes, params.seed).values.nbytes
     for done in range(0, params.epochs, EPOCHS_BETWEEN_AVERAGES):
         paired = shards.join(as_lookup(averaged, known_bytes=series_count * network_bytes), keys)

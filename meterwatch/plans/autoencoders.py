@@ -30,7 +30,7 @@ class Fitted:
         """One row per trained series, with all that is needed to score more of it, and its losses."""
         table = self.networks
         for part in (self._losses(), self.thresholds, self.scalers):
-            table = table.join(part.hint("shuffle_hash"), list(self.points.keys))
+            table = table.join(part.hint("merge"), list(self.points.keys))
         return table
 
     def _losses(self) -> DataFrame:
@@ -81,7 +81,7 @@ def apply_models(features: Series, models: DataFrame, names: Sequence[str]) -> S
 
 def series_without(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys in ``rows`` for which there is no model."""
-    return rows.select(*keys).distinct().join(models.select(*keys).hint("shuffle_hash"), list(keys), "left_anti")
+    return rows.select(*keys).distinct().join(models.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
 def vote_by_seed(

@@ -40,8 +40,7 @@ class ConfiguredFleet:
     def events(self) -> DataFrame:
         """The z-score events."""
         points = roll(self.readings, per_series_zscore_step().only("robust_z", "is_anom"))
-        stored = points.keep("ts", "kw", "gap_us", "robust_z", "is_anom").materialize()
-        timed = self._with_settings(stored, "freq_minutes", "max_gap_minutes")
+        timed = self._with_settings(points, "freq_minutes", "max_gap_minutes")
         return group_events(timed, "is_anom", F.col("freq_minutes"), F.col("max_gap_minutes"))
 
     def hybrid_points(self, network: Network, params: FeatureParams = FeatureParams()) -> Series:

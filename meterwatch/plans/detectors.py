@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -22,12 +22,16 @@ COMBINE_MODES = ("or", "and")
 
 @dataclass(frozen=True)
 class Detection:
-    """A detector's materialized ``points``, the ``columns`` it reports of them, and its models if it trained any."""
+    """A detector's ``points``, the ``columns`` it reports of them, and its models if it trained any."""
 
     points: Series
     columns: tuple[str, ...]
     fitted: Fitted | None = None
 
+    def reusable(self) -> Detection:
+        """The same detection, fit to be read more than once. Training has already stored its points."""
+        return self if self.fitted else replace(self, points=self.points.materialize())
+
     def point_table(self, *identity: str, in_order: bool = False) -> DataFrame:
         """Every scored reading, led by the ``identity`` columns."""
         rows = self.points.sorted_rows() if in_order else self.points.rows
@@ -45,7 +49,7 @@ class ZScoreDetector:
     zscore: ZScoreParams = ZScoreParams()
 
     def detect(self, readings: Readings) -> Detection:
-        return Detection(score_readings(readings, self.zscore).materialize(), ("kw", "value", *SCORE_COLUMNS))
+        return Detection(score_readings(readings, self.zscore), ("kw", "value", *SCORE_COLUMNS))
 
 
 @dataclass(frozen=True)

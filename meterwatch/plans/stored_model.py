@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterwatch.functions.clock import week_start
 from meterwatch.functions.network import Network
-from meterwatch.operators.cadence import with_cadence
+from meterwatch.operators.cadence import chosen_with_cadence
 from meterwatch.operators.events import number_events, summarise_events
 from meterwatch.operators.scaling import fit_scalers, standardise
 from meterwatch.operators.scoring import (
@@ -78,7 +78,7 @@ def approximate_thresholds(errors: Series, percentiles: Sequence[int]) -> DataFr
 
 def events_by_combine_mode(points: Series) -> DataFrame:
     """The events of points with ``z_anom`` and ``ae_anom``, once per way of combining the two."""
-    either = with_cadence(points).where(combined_flag(F.lit(False))).fan_out("combine_mode", COMBINE_MODES)
+    either = chosen_with_cadence(points, combined_flag(F.lit(False))).fan_out("combine_mode", COMBINE_MODES)
     events = summarise_events(number_events(either.where(combined_flag(F.col("combine_mode") == "and"))))
     return events.select("combine_mode", *events.drop("combine_mode").columns)
 
@@ -111,15 +111,19 @@ def compare_models(vectors: Series, models: Iterable[StoredModel]) -> DataFrame:
     """Per series and model the mean error of ``vectors``. The least ``is_best``; a tie goes to the newer model."""
     models, passes = iter(models), []
     while some := list(islice(models, MODELS_PER_PASS)):
-        ids = F.array(*(F.lit(model.model_id).cast("bigint") for model in some)).alias("model_id")
-        scored = vectors.rows.withColumn("error", reconstruction_errors([model.network for model in some]))
-        errors = scored.select(*vectors.keys, F.inline(F.arrays_zip(ids, "error")))
-        summary = (F.count("*").alias("validation_rows"), F.avg("error").alias("validation_loss"))
-        passes.append(materialize(errors.groupBy(*vectors.keys, "model_id").agg(*summary)))
+        errors = vectors.with_columns(errors=reconstruction_errors([model.network for model in some]))
+        table = errors.per_series(
+            validation_rows=F.count("*"),
+            model_id=F.lit([model.model_id for model in some]).cast("array<bigint>"),
+            validation_loss=F.array(*(F.avg(F.col("errors")[place]) for place in range(len(some)))),
+        )
+        by_model = F.inline(F.arrays_zip("model_id", "validation_loss"))
+        passes.append(materialize(table).select(*vectors.keys, "validation_rows", by_model))
     if not passes:
         raise ValueError("the model table is empty")
     ranking = Window.partitionBy(*vectors.keys).orderBy("validation_loss", F.desc("model_id"))
-    return reduce(DataFrame.unionByName, passes).withColumn("is_best", F.row_number().over(ranking) == 1)
+    table = reduce(DataFrame.unionByName, passes).withColumn("is_best", F.row_number().over(ranking) == 1)
+    return table.select(*vectors.keys, "model_id", "validation_rows", "validation_loss", "is_best")
 
 
 def weekly_drift(points: Series) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.operators.events import EVENT_COLUMNS, group_events
+from meterwatch.operators.events import EVENT_COLUMNS, EVENT_INPUTS, group_events
 from meterwatch.operators.joins import as_lookup
 from meterwatch.operators.readings import Readings
 from meterwatch.operators.series import Series
@@ -42,11 +42,11 @@ class ExportHistory:
     def merge(self, load: str, rows: DataFrame) -> None:
         """Merge the readings of some export files, which may be older or newer than those stored."""
         slot, upload = ["meter_id", "ts"], ["uploaded_at", "file_id"]
-        rivals = self.table.read().join(rows.select(slot).distinct().hint("shuffle_hash"), slot, "left_semi")
+        rivals = self.table.read().join(rows.select(slot).distinct().hint("merge"), slot, "left_semi")
         new, stored = rows.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))
         contest = materialize(new.unionByName(stored))
         winners = latest_per_key(contest.select(*slot, *upload), slot, upload).withColumn("wins", F.lit(True))
-        decided = materialize(contest.join(winners.hint("shuffle_hash"), [*slot, *upload], "left"))
+        decided = materialize(contest.join(winners.hint("merge"), [*slot, *upload], "left"))
         self.table.merge(load, decided.where("is_new and wins"), deletes=decided.where("not is_new and wins is null"))
 
     def read(self) -> DataFrame:
@@ -69,7 +69,7 @@ class RevisedReadings:
 
     def add_feed(self, load: str, feed: DataFrame) -> None:
         """Insert the readings that are not known yet."""
-        known = self.table.read().select("reading_id").hint("shuffle_hash")
+        known = self.table.read().select("reading_id").hint("merge")
         new = feed.select(*READING, "kw").distinct().join(known, "reading_id", "left_anti")
         self.table.merge(load, new.withColumn("withdrawn", F.lit(False)))
 
@@ -77,7 +77,7 @@ class RevisedReadings:
         """Apply each reading's latest revision, unless a later one was applied before."""
         issue = ("issued_at", "revision_id")
         revised = self.table.read().where(F.col("revision_id").isNotNull())
-        applied = revised.select("reading_id", F.struct(*issue).alias("applied")).hint("shuffle_hash")
+        applied = revised.select("reading_id", F.struct(*issue).alias("applied")).hint("merge")
         latest = latest_per_key(revisions, ["reading_id"], issue).join(applied, "reading_id", "left")
         self.table.merge(load, latest.where(F.col("applied").isNull() | (F.struct(*issue) > F.col("applied"))))
 
@@ -144,7 +144,7 @@ class IncrementalScores:
             self.points.merge(name, self._rescored(readings, touched))
         meters = touched.select("meter_id")
         stored = self.points.read().join(as_lookup(meters), "meter_id", "left_semi")
-        needed = materialize(stored.select("meter_id", "seq", "ts", "kw", "gap_us", "robust_z", "is_anom"))
+        needed = materialize(stored.select("meter_id", "seq", *EVENT_INPUTS))
         series = Series.from_numbered(needed, ["meter_id"])
         self.events.replace(name, meters, group_events(series))
 

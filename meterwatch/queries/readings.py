@@ -43,7 +43,7 @@ def approx_meter_cadence(spark: SparkSession, tables: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The holes of more than 1.5 cadences in each series. They split events and stretch the detector's history."""
-    return holes(ordered_series(read_fleet(spark, tables)).keep("ts", "gap_us").materialize())
+    return holes(ordered_series(read_fleet(spark, tables)))
 
 
 def stuck_meter_runs(spark: SparkSession, tables: str) -> DataFrame:

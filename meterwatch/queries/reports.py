@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwatch.operators.events import group_events
+from meterwatch.operators.series import Series
 from meterwatch.operators.zscore import score_readings
-from meterwatch.plans.detectors import Detection, ZScoreDetector
 from meterwatch.reports import charts, event_details, fleet, sites
 from meterwatch.sources.feed import READING, read_fleet
 from meterwatch.sources.tables import read_table
@@ -15,34 +16,39 @@ from meterwatch.storage.workspace import fresh_folder
 
 def anomaly_overlay(spark: SparkSession, tables: str) -> DataFrame:
     """Each meter's whole curve, with a marker and the event's number at every anomalous reading."""
-    numbered = charts.with_event_numbers(_detect(spark, tables).points)
+    numbered = charts.with_event_numbers(_points(spark, tables))
     curve = charts.curve_with_markers(numbered, "reading_id", "meter_id", "event_id")
     return curve.select(*READING, "value", "anomaly_value", "event_id")
 
 
 def chart_envelope(spark: SparkSession, tables: str) -> DataFrame:
     """Each meter's curve reduced to 2,100 pixel columns without hiding a peak, a dip or an anomaly."""
-    return charts.pixel_envelope(_detect(spark, tables).points)
+    return charts.pixel_envelope(_points(spark, tables))
+
+
+def anomaly_charts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each meter's curve drawn as an SVG picture, with its anomalies marked in red."""
+    return charts.pictures(_points(spark, tables))
 
 
 def meter_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """Each meter's anomaly record, also for meters that are silent or too new to be scored."""
-    return fleet.scorecard(_detect(spark, tables).points, _meters(spark, tables))
+    return fleet.scorecard(_points(spark, tables), _meters(spark, tables))
 
 
 def daily_fleet_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Readings, anomalies and new events per day and kind of load, for a fleet dashboard."""
-    return fleet.by_day_and_load_kind(_detect(spark, tables).points, _meters(spark, tables))
+    return fleet.by_day_and_load_kind(_points(spark, tables), _meters(spark, tables))
 
 
 def recurring_anomaly_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Hours of the day at which a meter is flagged on three or more dates, hinting at a schedule such as defrosting."""
-    return fleet.recurring_hours(score_readings(read_fleet(spark, tables)), min_days=3)
+    return fleet.recurring_hours(_points(spark, tables), min_days=3)
 
 
 def monthly_peak_demand(spark: SparkSession, tables: str) -> DataFrame:
     """Whether an anomaly set a meter's monthly demand peak, and what the peak would otherwise have been."""
-    return fleet.monthly_peaks(score_readings(read_fleet(spark, tables)))
+    return fleet.monthly_peaks(_points(spark, tables))
 
 
 def site_peak_demand(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,38 +60,38 @@ def site_peak_demand(spark: SparkSession, tables: str) -> DataFrame:
 def site_demand_events(spark: SparkSession, tables: str) -> DataFrame:
     """Events in each facility's total demand, rather than in its single meters."""
     demand = sites.site_demand(read_fleet(spark, tables), _meters(spark, tables))
-    return ZScoreDetector().detect(sites.site_series(demand)).event_table()
+    return group_events(score_readings(sites.site_series(demand)))
 
 
 def top_site_events(spark: SparkSession, tables: str) -> DataFrame:
     """The three most severe events of each facility, to be looked into first."""
-    return sites.worst_events(_detect(spark, tables).event_table(), _meters(spark, tables), per_site=3)
+    return sites.worst_events(group_events(_points(spark, tables)), _meters(spark, tables), per_site=3)
 
 
 def site_incidents(spark: SparkSession, tables: str) -> DataFrame:
     """Overlapping events of a facility's meters merged into incidents, which tells a power cut from one bad machine."""
-    return sites.incidents(_detect(spark, tables).event_table(), _meters(spark, tables))
+    return sites.incidents(group_events(_points(spark, tables)), _meters(spark, tables))
 
 
 def event_energy_impact(spark: SparkSession, tables: str) -> DataFrame:
     """Each event as a surge, a drop or a mix, with the energy in kWh above and below normal."""
-    return event_details.energy_impact(_detect(spark, tables).points)
+    return event_details.energy_impact(_points(spark, tables))
 
 
 def event_context(spark: SparkSession, tables: str) -> DataFrame:
     """The readings of each event and the 8 before and after it, for an engineer to look at."""
-    context = event_details.surroundings(_detect(spark, tables).points, rows=8)
+    context = event_details.surroundings(_points(spark, tables), rows=8)
     place = ("meter_id", "event_id", "reading_id", "offset_rows", "phase")
     return context.select(*place, "ts", F.col("kw").alias("value"), "median", "robust_z")
 
 
 def cluster_events(spark: SparkSession, tables: str) -> DataFrame:
     """The fleet's events sorted into five kinds by length, severity and direction, to be dealt with in bulk."""
-    return event_details.event_kinds(_detect(spark, tables).points, clusters=5, seed=42)
+    return event_details.event_kinds(_points(spark, tables), clusters=5, seed=42)
 
 
-def _detect(spark: SparkSession, tables: str) -> Detection:
-    return ZScoreDetector().detect(read_fleet(spark, tables))
+def _points(spark: SparkSession, tables: str) -> Series:
+    return score_readings(read_fleet(spark, tables))
 
 
 def _meters(spark: SparkSession, tables: str) -> DataFrame:

@@ -75,7 +75,7 @@ def peel_masked_anomalies(spark: SparkSession, tables: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """How many alarms the fleet would raise for each of five thresholds with each of five minimum runs."""
-    points = ZScoreDetector().detect(read_fleet(spark, tables)).points
+    points = score_readings(read_fleet(spark, tables))
     return alarms_by_rule(points, thresholds=(3, 4, 5, 6, 8), run_lengths=(1, 2, 3, 4, 6))
 
 

@@ -32,6 +32,7 @@ def surroundings(points: Series, rows: int) -> DataFrame:
     Events are unrolled into the positions they need, first by block and then by row. That turns a range join into an
     equi-join whose work is the size of the result, however long or close together the events are.
     """
+    points = points.materialize()
     keys, seq, size = points.keys, F.col("seq"), points.block_rows
     events = label_events(points).rows.groupBy(*keys, "event_id")
     extents = events.agg(F.min(seq).alias("first"), F.max(seq).alias("last"))
@@ -41,7 +42,7 @@ def surroundings(points: Series, rows: int) -> DataFrame:
     positions = F.explode(F.sequence(F.greatest(low, block_start + 1), F.least(high, block_start + size)))
     wanted = pieces.repartition(*points.block_keys).withColumn("seq", positions).drop("block")
     phase = F.when(seq < F.col("first"), "before").when(seq > F.col("last"), "after").otherwise("during")
-    context = points.rows.join(wanted.hint("shuffle_hash"), [*keys, "seq"])
+    context = points.rows.join(wanted.hint("merge"), [*keys, "seq"])
     return context.withColumns({"offset_rows": seq - F.col("first"), "phase": phase})
 
 

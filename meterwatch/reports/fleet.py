@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.clock import month_start
-from meterwatch.operators.events import group_events
+from meterwatch.operators.events import EVENT_INPUTS, group_events
 from meterwatch.operators.joins import as_lookup
 from meterwatch.operators.series import Series
 
 
 def scorecard(points: Series, meters: DataFrame) -> DataFrame:
     """The anomaly record of every meter that is registered or has a reading."""
+    points = points.keep(*EVENT_INPUTS).materialize()
     scores = points.per_series(
         readings=F.count("*"), scored_rows=F.count("robust_z"), anomalous_points=F.count_if("is_anom")
     )
@@ -26,13 +27,14 @@ def scorecard(points: Series, meters: DataFrame) -> DataFrame:
         )
     )
     shares = scores.withColumn("anomaly_share", F.try_divide("anomalous_points", "scored_rows"))
-    records = shares.join(events.hint("shuffle_hash"), "meter_id", "left")
+    records = shares.join(events.hint("merge"), "meter_id", "left")
     everyone = meters.select("meter_id", "site_id").join(records, "meter_id", "full")
     return everyone.fillna(0, ["readings", "scored_rows", "anomalous_points", "events", "anomaly_minutes"])
 
 
 def by_day_and_load_kind(points: Series, meters: DataFrame) -> DataFrame:
     """Readings, anomalies and the events begun, per day and kind of load. An unstated kind is "unknown"."""
+    points = points.keep(*EVENT_INPUTS).materialize()
     readings = points.rows.select("meter_id", "ts", "is_anom")
     starts = group_events(points).select("meter_id", F.col("start_time").alias("ts"), "event_id")
     meter_days = (

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.operators.cadence import with_cadence
+from meterwatch.operators.cadence import chosen_with_cadence
 from meterwatch.operators.events import with_event_starts
 from meterwatch.operators.ordering import whole
 from meterwatch.operators.readings import Readings, apply_steps, cut_series, roll
@@ -29,7 +31,7 @@ def alarms_by_rule(points: Series, thresholds: Sequence[int], run_lengths: Seque
     Neither parameter changes a score, so the scores are reused and only rows beyond the lowest threshold go on.
     """
     size = F.abs("robust_z")
-    candidates = with_cadence(points).where(size >= min(thresholds)).keep("ts", "robust_z", "cadence_us")
+    candidates = chosen_with_cadence(points.keep("ts", "gap_us", "robust_z"), size >= min(thresholds))
     strays = candidates.fan_out("z_thresh", thresholds).where(size >= F.col("z_thresh"))
     by_rule = strays.fan_out("min_consecutive", run_lengths)
     judged = with_persistence(by_rule, F.col("min_consecutive"), max(run_lengths))
@@ -64,11 +66,12 @@ def alarms_by_window(readings: Readings, windows: Sequence[int], baseline: ZScor
     counts = points.fan_out("window_rows", windows).per_series(
         scored_rows=F.count(of_own_window("robust_z")), anomalous_points=F.count_if(of_own_window("is_anom"))
     )
-    flagged = with_cadence(points).fan_out("window_rows", windows).where(of_own_window("is_anom"))
+    in_any_window = reduce(operator.or_, (F.col(f"is_anom_{window}") for window in windows))
+    flagged = chosen_with_cadence(points, in_any_window).fan_out("window_rows", windows).where(of_own_window("is_anom"))
     found = with_event_starts(flagged).per_series(
         events=F.count_if("opens_event"), shared_points=F.count_if(f"is_anom_{baseline.window_rows}")
     )
-    return counts.join(found.hint("shuffle_hash"), list(flagged.keys), "left").fillna(0, ["events", "shared_points"])
+    return counts.join(found.hint("merge"), list(flagged.keys), "left").fillna(0, ["events", "shared_points"])
 
 
 def recall_by_fault_size(readings: Readings, levels: Sequence[int], params: ZScoreParams = ZScoreParams()) -> DataFrame:

@@ -130,7 +130,7 @@ def load_exports(files: DataFrame, layout: ExportLayout = ExportLayout()) -> Loa
         *(F.when(status == OK, F.col(name)).alias(name) for name in ("first_ts", "last_ts")),
     )
     described = files.select("file_id", "meter_id", "file_name", "uploaded_at")
-    report = materialize(described.join(verdicts.hint("shuffle_hash"), "file_id"))
+    report = materialize(described.join(verdicts.hint("merge"), "file_id"))
     accepted = as_lookup(report.where(F.col("status") == OK).select("file_id", "meter_id", "uploaded_at"))
     rows = records.where(is_reading).join(accepted, "file_id")
     return LoadedExports(report, rows.select("file_id", "row_no", "meter_id", "ts", "kw", "uploaded_at"))

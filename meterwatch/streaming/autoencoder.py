@@ -52,7 +52,7 @@ class ModelScores(OrderedJob):
         scalers = materialize(fit_scalers(rows, self.features.names))
         errors = with_errors(standardise(rows, scalers, self.features.names), self.network)
         thresholds = fit_thresholds(errors.keep("is_train", "ae_error").materialize(), self.percentile)
-        (self.folder / "calibration").write_table(scalers.join(thresholds.hint("shuffle_hash"), "meter_id"))
+        (self.folder / "calibration").write_table(scalers.join(thresholds.hint("merge"), "meter_id"))
 
     @property
     def history_rows(self) -> int:
@@ -131,7 +131,7 @@ class OnlineHybrid(LiveZScore):
         parts = materialize(fit_scalers(rows, names).where(F.col("training_rows") >= self.lesson_rows))
         sized = rows.attach(parts.select("meter_id", F.col("training_rows").alias("fit_rows")), "left")
 
-        earlier = materialize(models.join(parts.select("meter_id").hint("shuffle_hash"), "meter_id", "left_semi"))
+        earlier = materialize(models.join(parts.select("meter_id").hint("merge"), "meter_id", "left_semi"))
         both = earlier.select(*parts.columns, F.lit(0).alias("age")).unionByName(parts.withColumn("age", F.lit(1)))
         scalers = materialize(pool_scalers(both, ["meter_id"], "age"))
         vectors = standardise(sized, scalers, names)
@@ -139,8 +139,8 @@ class OnlineHybrid(LiveZScore):
         errors = with_own_errors(vectors.keep("features"), taught).with_columns(is_train=F.lit(True))
         thresholds = fit_thresholds(errors.materialize(), self.training.percentile)
         for part in (scalers, thresholds, earlier.select("meter_id", "model_version")):
-            taught = taught.join(part.hint("shuffle_hash"), "meter_id", "left")
-        unchanged = models.join(parts.select("meter_id").hint("shuffle_hash"), "meter_id", "left_anti")
+            taught = taught.join(part.hint("merge"), "meter_id", "left")
+        unchanged = models.join(parts.select("meter_id").hint("merge"), "meter_id", "left_anti")
         return {
             "models": unchanged.unionByName(taught.withColumn("model_version", F.zeroifnull("model_version") + 1)),
             "unlearned": sized.rows.where(F.col("fit_rows").isNull()).select(fresh.columns),

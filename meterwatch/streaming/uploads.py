@@ -22,7 +22,7 @@ class UploadWatcher(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         exports = load_exports(batch, self.layout)
-        detection = self.detector.detect(exports.readings)
+        detection = self.detector.detect(exports.readings).reusable()
         self.append(
             batch_id,
             points=detection.point_table("file_id", "row_no", "ts"),

@@ -3,6 +3,7 @@
 import csv
 import os
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 
@@ -35,7 +36,7 @@ def csv_rows(folder: Path) -> list[dict]:
 
 
 def test_the_z_score_job_writes_a_stamped_run_and_reports_bad_files(uploads, tmp_path):
-    assert run("zscore", uploads, tmp_path / "runs") == 0
+    assert run("zscore", uploads, tmp_path / "runs", "--draw") == 0
     (job,) = (tmp_path / "runs").glob("????????_??????/zscore")
     events = [(row["start_time"], row["points"], row["duration_minutes"]) for row in csv_rows(job / "events")]
     assert events == [("2024-01-02 13:30:00.000000", "4", "60.0")] * 2
@@ -43,6 +44,7 @@ def test_the_z_score_job_writes_a_stamped_run_and_reports_bad_files(uploads, tmp
     assert rejected == {"no bytes.csv": "unreadable", "other.csv": "missing_time_column"}
     assert [int(row["row_no"]) for row in csv_rows(job / "points")] == [*range(1, 201)] * 2
     assert sum(bool(row["anomaly_value"]) for row in csv_rows(job / "chart")) == 8
+    assert [len(ElementTree.parse(path).findall(".//{*}circle")) for path in job.glob("pictures/*/*.svg")] == [4, 4]
 
 
 def test_a_stopped_run_is_finished_under_its_stamp_and_no_events_leave_a_header(uploads, tmp_path):

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, at, duck, feed_rows, readings_of
 
 def events_of(spark, values, times=None, **settings):
     """The events of the readings above 0."""
-    points = ordered_series(readings_of(spark, feed_rows(values, times=times))).materialize()
+    points = ordered_series(readings_of(spark, feed_rows(values, times=times)))
     return group_events(points, F.col("kw") > 0, **settings).orderBy("event_id").collect()
 
 
