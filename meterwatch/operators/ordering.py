@@ -57,6 +57,11 @@ class GroupSizes:
         )
         return cls(table, tuple(keys), block_rows, *(total or 0 for total in totals.first()))
 
+    @property
+    def shuffle_keys(self) -> tuple[str, ...]:
+        """What tells blocks apart. A constant ``block`` is left out: Catalyst would fold it, and shuffle once more."""
+        return (*self.keys, "block") if self.long_groups else self.keys
+
     def tasks(self, copies: int = 1) -> int:
         """How many tasks to deal the blocks to, if each row is worked on ``copies`` times.
 

@@ -69,7 +69,7 @@ def cut_series(readings: Readings, before: int | Column = 0, after: int | Column
         blocks = blocks_that_see(F.greatest(F.lit(before), F.lit(1)), after, F.col("group_rows"), sizes.block_rows)
         rows = rows.unionByName(_number_long(readings, sizes, order).withColumn("block", blocks).drop("group_rows"))
 
-    rows = rows.repartition(sizes.tasks(), *keys, "block")
+    rows = rows.repartition(sizes.tasks(), *sizes.shuffle_keys)
     window = Window.partitionBy(*keys, "block").orderBy(*order)
     if not readings.repeats_stay:
         identity = F.struct(*order)

@@ -81,7 +81,7 @@ def with_own_errors(vectors: Series, networks: DataFrame) -> Series:
 
     copies = vectors.spread(networks.select(*vectors.keys, "weights", "biases"))
     schema = StructType([*vectors.rows.drop("features").schema, StructField("ae_error", DoubleType())])
-    pairs = cogroup(vectors.rows, copies, vectors.block_keys, vectors.sizes.tasks())
+    pairs = cogroup(vectors.rows, copies, vectors.sizes.shuffle_keys, vectors.sizes.tasks())
     return vectors.with_rows(pairs.applyInArrow(score, schema))
 
 
