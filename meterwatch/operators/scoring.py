@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from meterwatch.functions.network import Network
 from meterwatch.operators.joins import cogroup
@@ -28,11 +28,14 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def first_network(models: pa.Table) -> Network:
-    """The network in the first row of a model table."""
-    sizes = [len(models["weights"][0][0]), *map(len, models["biases"][0])]
-    weights = [as_matrix(layer.values, size) for layer, size in zip(models["weights"][0], sizes[1:])]
-    return Network.from_lists(weights, [bias.values.to_numpy() for bias in models["biases"][0]])
+def networks_in(models: pa.Table) -> list[Network]:
+    """The network in each row of a model table."""
+
+    def network(weights: pa.ListScalar, biases: pa.ListScalar) -> Network:
+        matrices = [as_matrix(layer.values, len(bias)) for layer, bias in zip(weights, biases)]
+        return Network.from_lists(matrices, [bias.values.to_numpy() for bias in biases])
+
+    return list(map(network, models["weights"], models["biases"]))
 
 
 def reconstruction_error(network: Network) -> Column:
@@ -67,20 +70,29 @@ def squared_differences(network: Network) -> Column:
 
 
 def with_own_errors(vectors: Series, networks: DataFrame) -> Series:
-    """Replace ``features`` by the ``ae_error`` under each series' own network. Series without one drop out.
+    """Replace ``features`` by the ``ae_error`` under each series' own network. Series without one drop out."""
+    scored = with_ensemble_errors(vectors, networks, F.lit(0))
+    return scored.with_columns(ae_error=F.col("ae_errors")[0]).drop("ae_errors")
+
+
+def with_ensemble_errors(vectors: Series, networks: DataFrame, member: Column) -> Series:
+    """Replace ``features`` by the ``ae_errors`` under each series' own networks, taken in the order of ``member``.
 
     A fleet's networks are too many to broadcast and too large to join to every row, so each block meets one copy.
     """
 
     def score(block: pa.Table, models: pa.Table) -> pa.Table:
-        if not models.num_rows:
-            return block[:0].drop_columns("features").append_column("ae_error", pa.array([], pa.float64()))
-        network, block = first_network(models), block.sort_by("seq")
-        errors = network.errors(as_matrix(block["features"], network.sizes[0]))
-        return block.drop_columns("features").append_column("ae_error", pa.array(errors))
-
-    copies = vectors.spread(networks.select(*vectors.keys, "weights", "biases"))
-    schema = StructType([*vectors.rows.drop("features").schema, StructField("ae_error", DoubleType())])
+        ensemble = networks_in(models.sort_by("member"))
+        if not ensemble:
+            block, errors = block[:0], np.empty((0, 0))
+        else:
+            block = block.sort_by("seq")
+            matrix = as_matrix(block["features"], ensemble[0].sizes[0])
+            errors = np.column_stack([network.errors(matrix) for network in ensemble])
+        return block.drop_columns("features").append_column("ae_errors", as_vectors(errors))
+
+    copies = vectors.spread(networks.select(*vectors.keys, member.alias("member"), "weights", "biases"))
+    schema = StructType([*vectors.rows.drop("features").schema, *StructType.fromDDL("ae_errors array<double>")])
     pairs = cogroup(vectors.rows, copies, vectors.sizes.shuffle_keys, vectors.sizes.tasks())
     return vectors.with_rows(pairs.applyInArrow(score, schema))
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from meterwatch.functions.network import Network
 from meterwatch.operators.joins import as_lookup, cogroup
-from meterwatch.operators.scoring import as_matrix, first_network
+from meterwatch.operators.scoring import as_matrix, networks_in
 from meterwatch.operators.series import Series
 from meterwatch.operators.shards import pack_shards, sum_vectors, unpack
 from meterwatch.parameters import TrainingParams
@@ -63,7 +63,7 @@ def _train_whole(vectors: Series, width: int, params: TrainingParams, start: Dat
         if not rows.num_rows:
             return earlier[:0]
         seed = rows["seed"][0].as_py()
-        network = first_network(earlier) if earlier else Network.random(sizes, seed)
+        network = networks_in(earlier)[0] if earlier else Network.random(sizes, seed)
         matrix = as_matrix(rows.sort_by("seq")["features"], width)
         trained = network.trained(matrix, params.epochs, params.batch_size, params.learning_rate, [seed])
         numbers = {name: pa.array([lists]) for name, lists in trained.to_lists().items()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterwatch.operators.ordering import whole
 from meterwatch.operators.scaling import fit_scalers, standardise
-from meterwatch.operators.scoring import fit_thresholds, with_alarms, with_own_errors
+from meterwatch.operators.scoring import fit_thresholds, with_alarms, with_ensemble_errors, with_own_errors
 from meterwatch.operators.series import Series
 from meterwatch.operators.training import FIT, VALIDATION, train_networks, with_roles
 from meterwatch.parameters import TrainingParams
@@ -64,11 +64,7 @@ def fit_autoencoders(features: Series, names: Sequence[str], params: TrainingPar
     gets no model and no points.
     """
     vectors, scalers = training_vectors(features, names, params.validation_share)
-    return _train_and_score(vectors, scalers, len(names), params)
-
-
-def _train_and_score(vectors: Series, scalers: DataFrame, width: int, params: TrainingParams) -> Fitted:
-    networks = train_networks(vectors.where(F.col("role") == FIT), width, params)
+    networks = train_networks(vectors.where(F.col("role") == FIT), len(names), params)
     errors = with_own_errors(vectors.drop("fit_rows"), networks).materialize()
     thresholds = fit_thresholds(errors, params.percentile)
     return Fitted(with_alarms(errors, thresholds), scalers, networks, thresholds)
@@ -88,12 +84,13 @@ def vote_by_seed(
     features: Series, names: Sequence[str], seeds: Sequence[int], params: TrainingParams = TrainingParams()
 ) -> DataFrame:
     """Train once per seed. A row gets its ``ae_errors`` in seed order, its ``votes``, and ``is_anom`` by majority."""
-    carried = [name for name in features.rows.columns if name not in names]
-    vectors, scalers = training_vectors(features, names, params.validation_share)
-    points = _train_and_score(vectors.fan_out("seed", seeds), scalers, len(names), params).points
-    place = F.array_position(F.array(*map(F.lit, seeds)), F.col("seed"))
-    votes = points.rows.groupBy(carried).agg(
-        F.sort_array(F.collect_list(F.struct(place, "ae_error")))["ae_error"].alias("ae_errors"),
-        F.count_if("ae_anom").cast("int").alias("votes"),
-    )
-    return votes.withColumn("is_anom", 2 * F.col("votes") > len(seeds))
+    vectors, _ = training_vectors(features, names, params.validation_share)
+    networks = train_networks(vectors.where(F.col("role") == FIT).fan_out("seed", seeds), len(names), params)
+    member = F.array_position(F.lit(list(seeds)), F.col("seed")) - 1
+    points = with_ensemble_errors(vectors, networks, member).materialize()
+
+    by_seed = points.fan_out("seed", seeds).with_columns(ae_error=F.col("ae_errors")[member])
+    levels = F.array(*(F.max(F.when(F.col("seed") == seed, F.col("threshold"))) for seed in seeds))
+    thresholds = fit_thresholds(by_seed, params.percentile).groupBy(*points.keys).agg(levels.alias("thresholds"))
+    votes = sum((F.col("ae_errors")[place] >= F.col("thresholds")[place]).cast("int") for place in range(len(seeds)))
+    return points.attach(thresholds).with_columns(votes=votes, is_anom=2 * votes > len(seeds)).rows

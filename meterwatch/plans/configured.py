@@ -22,35 +22,36 @@ from meterwatch.sources.settings import DEFAULTS, current_settings, rejection
 
 @dataclass(frozen=True)
 class ConfiguredFleet:
-    """The ``readings`` of the meters with valid settings, and why the others are ``rejected``."""
+    """The fleet's ``readings``, and each meter's current ``settings`` with the ``reason`` if they are invalid."""
 
     readings: Readings
     settings: DataFrame
-    rejected: DataFrame
 
     @classmethod
     def of(cls, readings: Readings, history: DataFrame, with_autoencoder: bool) -> ConfiguredFleet:
-        settings = current_settings(history).withColumn("reason", rejection(with_autoencoder))
-        names = [field.name for field in fields(ZScoreParams)]
-        rows = readings.rows.join(as_lookup(settings.select("meter_id", "reason", *names)), "meter_id", "left")
-        accepted = rows.where(F.col("reason").isNull()).drop("reason").fillna({name: DEFAULTS[name] for name in names})
-        rejected = settings.where(F.col("reason").isNotNull()).select("meter_id", "setting_id", "reason")
-        return cls(readings.with_rows(accepted), settings, rejected)
+        return cls(readings, current_settings(history).withColumn("reason", rejection(with_autoencoder)))
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The meters that are not scored, and why."""
+        return self.settings.where(F.col("reason").isNotNull()).select("meter_id", "setting_id", "reason")
 
     def events(self) -> DataFrame:
         """The z-score events."""
-        points = roll(self.readings, per_series_zscore_step().only("robust_z", "is_anom"))
-        timed = self._with_settings(points, "freq_minutes", "max_gap_minutes")
-        return group_events(timed, "is_anom", F.col("freq_minutes"), F.col("max_gap_minutes"))
+        readings = self._accepted("freq_minutes", "max_gap_minutes")
+        points = roll(readings, per_series_zscore_step().only("robust_z", "is_anom"))
+        return group_events(points, "is_anom", F.col("freq_minutes"), F.col("max_gap_minutes"))
 
     def hybrid_points(self, network: Network, params: FeatureParams = FeatureParams()) -> Series:
         """The feature rows, judged by the z-score, by a stored ``network``, and by both together."""
-        features = screened_feature_rows(self.readings, per_series_zscore_step(), params)
-        errors = with_errors(scaled_vectors(features, params.names), network)
-        points = calibrated(self._with_settings(errors, "ae_percentile", "both_needed"), F.col("ae_percentile"))
+        readings = self._accepted("ae_percentile", "both_needed")
+        features = screened_feature_rows(readings, per_series_zscore_step(), params)
+        points = calibrated(with_errors(scaled_vectors(features, params.names), network), F.col("ae_percentile"))
         return points.with_columns(is_anom=combined_flag(F.col("both_needed")))
 
-    def _with_settings(self, series: Series, *names: str) -> Series:
-        rows = series.rows.join(as_lookup(self.settings.select("meter_id", *names)), "meter_id", "left")
-        defaults = {name: F.coalesce(name, F.lit(DEFAULTS[name])) for name in names if name in DEFAULTS}
-        return series.with_rows(rows.withColumns(defaults))
+    def _accepted(self, *more_settings: str) -> Readings:
+        """The readings of the meters that are not rejected, with the z-score's settings and ``more_settings``."""
+        names = [*(field.name for field in fields(ZScoreParams)), *more_settings]
+        lookup = as_lookup(self.settings.select("meter_id", "reason", *names))
+        rows = self.readings.rows.join(lookup, "meter_id", "left").where(F.col("reason").isNull()).drop("reason")
+        return self.readings.with_rows(rows.fillna({name: DEFAULTS[name] for name in names if name in DEFAULTS}))

@@ -22,8 +22,9 @@ def at_sites(rows: DataFrame, meters: DataFrame, *details: str) -> DataFrame:
 def site_demand(readings: Readings, meters: DataFrame) -> DataFrame:
     """Per site and quarter hour the sum of its meters' peaks. Copies of a reading cannot move a peak, so they stay."""
     slot = quarter_hour(F.col("ts")).alias("slot_start")
-    peaks = at_sites(readings.rows, meters).groupBy("site_id", slot, "meter_id").agg(F.max("kw").alias("peak"))
-    return peaks.groupBy("site_id", "slot_start").agg(
+    peaks = readings.rows.groupBy("meter_id", slot).agg(F.max("kw").alias("peak"))
+    placed = at_sites(peaks, meters)
+    return placed.groupBy("site_id", "slot_start").agg(
         F.round(F.sum("peak"), 6).alias("kw"), F.count("*").alias("meters_reporting")
     )
 

@@ -18,7 +18,11 @@ from itertools import chain
 from typing import NamedTuple
 from xml.etree import ElementTree
 
-UNREADABLE = "unreadable"
+UNREADABLE, MISSING_SHEET = "unreadable", "missing_sheet"
+MISSING_TIME_COLUMN, MISSING_VALUE_COLUMN = "missing_time_column", "missing_value_column"
+FILE_FLAWS = (UNREADABLE, MISSING_SHEET, MISSING_TIME_COLUMN, MISSING_VALUE_COLUMN)
+
+# What the standard library's decoders raise on damaged input.
 BROKEN_FILE_ERRORS = (
     csv.Error,
     zipfile.BadZipFile,
@@ -49,7 +53,15 @@ class Record(NamedTuple):
     value_cell: str | None
 
 
-def csv_records(content: bytes, time_col: str, value_col: str) -> Iterator[Record]:
+def file_records(content: bytes, is_workbook: bool, sheet_name: str | None, *columns: str) -> Iterator[Record]:
+    """The records of a file, given its time and value ``columns``. Raises ``Rejected``, possibly after some records."""
+    try:
+        yield from _workbook_records(content, sheet_name, *columns) if is_workbook else _csv_records(content, *columns)
+    except BROKEN_FILE_ERRORS as error:
+        raise Rejected(UNREADABLE) from error
+
+
+def _csv_records(content: bytes, time_col: str, value_col: str) -> Iterator[Record]:
     """The data records of an RFC 4180 file in UTF-8. Empty lines are no records."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
     lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
@@ -72,7 +84,7 @@ def _until_end_mark(rows: Iterator[list[str]]) -> Iterator[list[str]]:
     raise csv.Error("an unclosed quote swallowed the end of the file")
 
 
-def workbook_records(content: bytes, sheet_name: str | None, time_col: str, value_col: str) -> Iterator[Record]:
+def _workbook_records(content: bytes, sheet_name: str | None, time_col: str, value_col: str) -> Iterator[Record]:
     """The rows below the header of one sheet of a zipped XML workbook; the first sheet if none is named."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if archive.testzip() is not None:
@@ -82,7 +94,7 @@ def workbook_records(content: bytes, sheet_name: str | None, time_col: str, valu
         tabs = book.iterfind("{*}sheets/{*}sheet")
         sheet = next((tab for tab in tabs if sheet_name in (None, tab.get("name"))), None)
         if sheet is None:
-            raise Rejected("missing_sheet")
+            raise Rejected(MISSING_SHEET)
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         strings_part = links.get("sharedStrings")
         shared = [_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
@@ -100,7 +112,7 @@ def workbook_records(content: bytes, sheet_name: str | None, time_col: str, valu
 
 def _find_columns(header: Mapping[int, str | None], time_col: str, value_col: str, rest: Iterator) -> list[int]:
     places = {name: place for place, name in reversed(header.items())}
-    for name, status in ((time_col, "missing_time_column"), (value_col, "missing_value_column")):
+    for name, status in ((time_col, MISSING_TIME_COLUMN), (value_col, MISSING_VALUE_COLUMN)):
         if name not in places:
             # Damage further down outranks a missing column, so the rest is read first.
             for _ in rest:

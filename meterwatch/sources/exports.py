@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from meterwatch.functions.cells import cell_text, parse_number, parse_serial_time, parse_time
 from meterwatch.operators.joins import as_lookup
 from meterwatch.operators.readings import Readings
-from meterwatch.sources.export_cells import BROKEN_FILE_ERRORS, UNREADABLE, Rejected, csv_records, workbook_records
+from meterwatch.sources.export_cells import FILE_FLAWS, Rejected, file_records
 from meterwatch.storage.workspace import materialize
 
 OK = "ok"
@@ -28,7 +28,8 @@ ARCHIVE_SCHEMA = (
 )
 LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# One row per record, and a last one per file that has no ``row_no`` and says what is wrong with the file, if anything.
+# One row per record, and a last one per file that has no ``row_no`` but may have a flaw. That is a position in
+# ``FILE_FLAWS``, because an aggregate over text would make Spark sort all records.
 CELLS = pa.schema(
     {
         "file_id": pa.int64(),
@@ -36,7 +37,7 @@ CELLS = pa.schema(
         "time_cell": pa.string(),
         "date_system": pa.int32(),
         "value_cell": pa.string(),
-        "file_flaw": pa.string(),
+        "file_flaw": pa.int32(),
     }
 )
 CELL_BATCH_ROWS = 20_000
@@ -121,7 +122,7 @@ def load_exports(files: DataFrame, layout: ExportLayout = ExportLayout()) -> Loa
         F.max(F.when(is_reading, F.col("ts"))).alias("last_ts"),
     )
     cell_flaws = (F.when(F.col(flaw).isNotNull(), flaw) for flaw in ("bad_time", "bad_value"))
-    status = F.coalesce("file_flaw", *cell_flaws, F.lit(OK))
+    status = F.coalesce(F.get(F.lit(list(FILE_FLAWS)), "file_flaw"), *cell_flaws, F.lit(OK))
     verdicts = findings.select(
         "file_id",
         status.alias("status"),
@@ -154,18 +155,12 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _file_cells(file: dict) -> Iterator[tuple]:
-    content, columns, flaw = file["file_bytes"], (file["time_col"], file["value_col"]), None
+    where, flaw = (file["sheet_name"], file["time_col"], file["value_col"]), None
     try:
-        if file["is_workbook"]:
-            records = workbook_records(content, file["sheet_name"], *columns)
-        else:
-            records = csv_records(content, *columns)
-        for record in records:
+        for record in file_records(file["file_bytes"], file["is_workbook"], *where):
             yield file["file_id"], *record, None
     except Rejected as rejection:
-        flaw = rejection.args[0]
-    except BROKEN_FILE_ERRORS:
-        flaw = UNREADABLE
+        flaw = FILE_FLAWS.index(rejection.args[0])
     yield file["file_id"], None, None, None, None, flaw
 
 
