@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.storage.workspace import materialize
@@ -18,6 +18,10 @@ def size_in_bytes(*columns: str) -> Column:
     return F.octet_length(F.to_json(F.struct(*columns)))
 
 
+def may_broadcast(spark: SparkSession, table_bytes: int) -> bool:
+    return table_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def as_lookup(table: DataFrame, known_bytes: int | None = None) -> DataFrame:
     """Prepare ``table`` as the small side of a join: broadcast if it is within the limit, else merged.
 
@@ -28,8 +32,12 @@ def as_lookup(table: DataFrame, known_bytes: int | None = None) -> DataFrame:
     if known_bytes is None:
         table = materialize(table)
         known_bytes = table.agg(F.sum(size_in_bytes("*"))).first()[0] or 0
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(table) if known_bytes <= limit else table.hint("merge")
+    return F.broadcast(table) if may_broadcast(table.sparkSession, known_bytes) else table.hint("merge")
+
+
+def join_in_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int, how: str = "inner") -> DataFrame:
+    """A sort-merge join whose result lies in just so many ``tasks``, for work that follows on the same keys."""
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys), how)
 
 
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> PandasCogroupedOps:

@@ -21,6 +21,9 @@ STATISTICS_BYTES = 400
 FEWEST_TASK_ROWS, USUAL_TASK_ROWS = 5_000, 100_000
 MOST_TASKS_PER_CORE = 16
 
+# One row is copied to at most this many blocks at once; for more, the copying is itself shared out.
+COPIES_PER_STEP = 1024
+
 
 def block_of(seq: Column, block_rows: int) -> Column:
     """The block, from 0, that holds the row numbered ``seq``, from 1."""
@@ -82,17 +85,28 @@ class GroupSizes:
 
     def _match_long(self, rows: DataFrame, how: str) -> DataFrame:
         long = self.table.where(F.col("group_rows") > self.block_rows).select(*self.keys)
-        lookup = as_lookup(long, known_bytes=self.statistics_bytes(self.long_groups))
+        lookup = as_lookup(long, known_bytes=self.long_groups * self.key_bytes)
         return rows.join(lookup, list(self.keys), how).select(rows.columns)
 
     def statistics_bytes(self, rows: int) -> int:
         """An upper bound on the size of so many rows of statistics."""
         return rows * (self.key_bytes + STATISTICS_BYTES)
 
-    def block_table(self) -> DataFrame:
-        """One row per group and ``block``."""
+    def lookup(self) -> DataFrame:
+        """The ``table``, as the small side of a join."""
+        return as_lookup(self.table, known_bytes=self.statistics_bytes(self.blocks))
+
+    def spread(self, table: DataFrame) -> DataFrame:
+        """Give a per-group table the ``shuffle_keys``, by a copy of each row per block. That salts a join with it."""
+        if not self.long_groups:
+            return table
         last = block_of(F.col("group_rows"), self.block_rows)
-        return self.table.select(*self.keys, F.explode(F.sequence(F.lit(0), last)).alias("block"))
+        starts = F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_STEP)))
+        stretches = table.join(self.lookup(), list(self.keys)).withColumn("start", starts)
+        if self.longest > COPIES_PER_STEP * self.block_rows:
+            stretches = stretches.repartition(self.tasks(), *self.keys, "start")
+        blocks = F.explode(F.sequence("start", F.least(F.col("start") + COPIES_PER_STEP - 1, last)))
+        return stretches.select(*table.columns, blocks.alias("block"))
 
     def fan_out(self, name: str, values: Sequence) -> GroupSizes:
         table = self.table.withColumn(name, F.explode(F.lit(list(values))))

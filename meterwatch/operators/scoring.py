@@ -91,7 +91,7 @@ def with_ensemble_errors(vectors: Series, networks: DataFrame, member: Column) -
             errors = np.column_stack([network.errors(matrix) for network in ensemble])
         return block.drop_columns("features").append_column("ae_errors", as_vectors(errors))
 
-    copies = vectors.spread(networks.select(*vectors.keys, member.alias("member"), "weights", "biases"))
+    copies = vectors.sizes.spread(networks.select(*vectors.keys, member.alias("member"), "weights", "biases"))
     schema = StructType([*vectors.rows.drop("features").schema, *StructType.fromDDL("ae_errors array<double>")])
     pairs = cogroup(vectors.rows, copies, vectors.sizes.shuffle_keys, vectors.sizes.tasks())
     return vectors.with_rows(pairs.applyInArrow(score, schema))

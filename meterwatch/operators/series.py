@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterwatch.operators.joins import as_lookup
+from meterwatch.operators.joins import join_in_tasks, may_broadcast
 from meterwatch.operators.ordering import GroupSizes, block_of, whole
 from meterwatch.storage.workspace import materialize
 
@@ -99,21 +99,19 @@ class Series:
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of a per-series table that belong to these series, which makes it fit for ``attach``."""
-        return materialize(table.join(self._lookup(self.sizes.table), list(self.keys), "left_semi"))
-
-    def spread(self, table: DataFrame) -> DataFrame:
-        """Copy each row of a per-series table to all blocks of its series, which salts a join with the rows."""
-        if not self.is_split:
-            return table.withColumn("block", first_block())
-        return table.join(self._lookup(self.sizes.block_table()), list(self.keys))
+        return materialize(table.join(self.sizes.lookup(), list(self.keys), "left_semi"))
 
     def attach(self, statistics: DataFrame, how: str = "inner") -> Series:
-        """Add columns of numbers from a table with at most one row for each of these series, or of their blocks."""
-        per_block = statistics if "block" in statistics.columns else self.spread(statistics)
-        return self.with_rows(self.rows.join(self._lookup(per_block), self.block_keys, how))
-
-    def _lookup(self, per_block: DataFrame) -> DataFrame:
-        return as_lookup(per_block, known_bytes=self.sizes.statistics_bytes(self.sizes.blocks))
+        """Add columns of numbers from a table with at most one row for each of these series, or of their blocks.
+
+        If that is too much to broadcast, the rows are shuffled just as the work on blocks needs them, so that further
+        joins and such work follow without another shuffle.
+        """
+        sizes, keys = self.sizes, list(self.sizes.shuffle_keys)
+        table = statistics if "block" in statistics.columns else sizes.spread(statistics)
+        if may_broadcast(table.sparkSession, sizes.statistics_bytes(sizes.blocks)):
+            return self.with_rows(self.rows.join(F.broadcast(table), keys, how))
+        return self.with_rows(join_in_tasks(self.rows, table, keys, sizes.tasks(), how))
 
     def with_running_sum(self, name: str, value: Column, total: str | None = None) -> Series:
         """Add the sum of ``value`` up to and including each row and, if named, its ``total`` over the series."""

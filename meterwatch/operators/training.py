@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwatch.functions.network import Network
-from meterwatch.operators.joins import as_lookup, cogroup
+from meterwatch.operators.joins import cogroup, join_in_tasks, may_broadcast
 from meterwatch.operators.scoring import as_matrix, networks_in
 from meterwatch.operators.series import Series
 from meterwatch.operators.shards import pack_shards, sum_vectors, unpack
@@ -79,7 +79,7 @@ def _train_whole(vectors: Series, width: int, params: TrainingParams, start: Dat
 def _train_sharded(vectors: Series, width: int, params: TrainingParams, start: DataFrame | None) -> DataFrame | None:
     keys, sizes = list(vectors.keys), params.layer_sizes(width)
     shard_count = F.ceil(F.col("fit_rows") / vectors.block_rows)
-    long_series = vectors.per_series(shards=F.max(shard_count))
+    long_series = materialize(vectors.per_series(shards=F.max(shard_count)))
     series_count, all_shards, most_shards = long_series.agg(F.count("*"), F.sum("shards"), F.max("shards")).first()
     if not series_count:
         return None
@@ -89,9 +89,14 @@ def _train_sharded(vectors: Series, width: int, params: TrainingParams, start: D
     averaged = long_series.select(*keys, F.lit(None).cast("array<double>").alias("vector"))
     if start is not None:
         averaged = long_series.join(start.hint("merge"), keys, "left").select(*keys, _flat().alias("vector"))
-    network_bytes = Network.random(sizes, params.seed).values.nbytes
+    all_networks_bytes = series_count * Network.random(sizes, params.seed).values.nbytes
     for done in range(0, params.epochs, EPOCHS_BETWEEN_AVERAGES):
-        paired = shards.join(as_lookup(averaged, known_bytes=series_count * network_bytes), keys)
+        if may_broadcast(shards.sparkSession, all_networks_bytes):
+            paired = shards.join(F.broadcast(averaged), keys)
+        else:
+            # A series has no more shards than blocks, so a copy per block serves every shard.
+            copies = vectors.sizes.spread(averaged).withColumnRenamed("block", "shard")
+            paired = join_in_tasks(shards, copies, [*keys, "shard"], shards.rdd.getNumPartitions())
         parts = paired.select(*keys, "shard", _trained_share(sizes, params, done).alias("vector"))
         averaged = materialize(sum_vectors(parts, keys, most_shards))
     return averaged.select(*keys, *_nested(sizes))

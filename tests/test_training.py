@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from meterwatch.functions.network import Adam, Network
 from meterwatch.operators.features import feature_rows
+from meterwatch.operators.joins import BROADCAST_BYTES_SETTING
+from meterwatch.operators.scoring import with_own_errors
 from meterwatch.operators.shards import sum_vectors
+from meterwatch.operators.training import train_networks
 from meterwatch.parameters import FeatureParams, TrainingParams
 from meterwatch.plans.autoencoders import training_vectors
 from meterwatch.plans.detectors import AutoencoderDetector, HybridDetector
@@ -17,8 +20,8 @@ from meterwatch.plans.tuning import Candidate, rank_candidates
 from meterwatch.queries import training
 from meterwatch.queries.common_sql import POINTS, events
 from meterwatch.queries.features_sql import SCALED_FEATURES, TRAINING_SPLIT
-from meterwatch.sources.feed import READING
-from tests.support import assert_same_rows, blocks_of, daily_load, duck, feed_rows, readings_of, setting
+from meterwatch.sources.feed import READING, read_fleet
+from tests.support import assert_same_rows, blocks_of, daily_load, duck, feed_rows, physical_plan, readings_of, setting
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +99,7 @@ def test_a_model_finds_faults_and_ignores_other_meters_and_partitioning(spark, b
 
     with blocks_of(spark, block_rows):
         alone = AutoencoderDetector().detect(readings_of(spark, own)).point_table(*READING)
-        with setting(spark, "spark.sql.shuffle.partitions", 3):
+        with setting(spark, "spark.sql.shuffle.partitions", 3), setting(spark, BROADCAST_BYTES_SETTING, -1):
             together = AutoencoderDetector().detect(readings_of(spark, others + own[::-1])).point_table(*READING)
     assert_same_rows(together.where("meter_id = 1"), alone, tolerance=0)
     assert dict(together.groupBy("meter_id").count().collect()) == {1: 5905, 2: 2405, 4: 2}
@@ -105,6 +108,14 @@ def test_a_model_finds_faults_and_ignores_other_meters_and_partitioning(spark, b
     assert points.is_anom[[own[place][0] for place in faults]].all()
 
 
+def test_a_fleet_too_large_for_broadcasts_is_scaled_and_scored_after_one_shuffle(spark, medium_tables):
+    with setting(spark, BROADCAST_BYTES_SETTING, -1):
+        features = feature_rows(read_fleet(spark, medium_tables)).with_columns(is_train=F.lit(True))
+        vectors, _ = training_vectors(features, FeatureParams().names, 0.1)
+        plan = physical_plan(with_own_errors(vectors, train_networks(vectors, 13, TrainingParams(epochs=1))).rows)
+    assert plan.count("Exchange") == len(["features", "hold-out cuts", "scalers", "networks"])
+
+
 def test_saved_models_owe_nothing_to_later_readings(spark, small_tables, tmp_path):
     history = duck(small_tables).sql("FROM meter_readings WHERE ts < '2025-11-03'")
     history.write_parquet(f"{tmp_path}/meter_readings.parquet")
