@@ -16,7 +16,7 @@ CONSTANT_DEVIATION = 1e-9
 
 def fit_scalers(training: Series, names: Sequence[str]) -> DataFrame:
     """Per series its ``training_rows``, and per feature the ``mean``, population ``variance`` and ``scale``."""
-    # Adding up equal values rounds, which would make a constant feature differ from block to block.
+    # A sum of equal values is inexact, which would make a constant feature differ from block to block.
     means = (F.when(F.var_pop(name) == 0, F.min(name)).otherwise(F.avg(name)) for name in names)
     parts = training.rows.groupBy(training.block_keys).agg(
         F.count("*").alias("training_rows"),

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
@@ -27,16 +29,20 @@ BROKEN_FILE_ERRORS = (
     csv.Error,
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
 # No UTF-8 file can hold this character, so it marks the end of the input beyond doubt.
 END_MARK = "\ud800"
+ROW_NUMBER_LIMIT = 1 << 63
 CELL_ADDRESS = re.compile(r"[A-Z]*")
 
 
@@ -65,7 +71,7 @@ def _csv_records(content: bytes, time_col: str, value_col: str) -> Iterator[Reco
     """The data records of an RFC 4180 file in UTF-8. Empty lines are no records."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
     lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    rows = _until_end_mark(csv.reader(chain(lines, [END_MARK])))
+    rows = _until_end_mark(csv.reader(chain(lines, ["\n", END_MARK])))
     header = next(rows, None)
     if header is None:
         raise Rejected(UNREADABLE)
@@ -76,12 +82,13 @@ def _csv_records(content: bytes, time_col: str, value_col: str) -> Iterator[Reco
 
 
 def _until_end_mark(rows: Iterator[list[str]]) -> Iterator[list[str]]:
-    for row in rows:
+    """The non-empty rows. An unclosed quote shows by swallowing the line break and the mark after the last line."""
+    for row in filter(None, rows):
         if row == [END_MARK]:
-            return
-        if row:
-            yield row
-    raise csv.Error("an unclosed quote swallowed the end of the file")
+            break
+        if END_MARK in row[-1]:
+            raise Rejected(UNREADABLE)
+        yield row
 
 
 def _workbook_records(content: bytes, sheet_name: str | None, time_col: str, value_col: str) -> Iterator[Record]:
@@ -144,7 +151,9 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Itera
     """Each row's number and its cells by column. A row or cell without an address follows the one before."""
     number = 0
     for row in _elements(archive, part, "row"):
-        number, column, cells = int(row.get("r", number + 1)), 0, {}
+        previous, number, column, cells = number, int(row.get("r", number + 1)), 0, {}
+        if not previous < number < ROW_NUMBER_LIMIT:
+            raise Rejected(UNREADABLE)
         for cell in row:
             letters = CELL_ADDRESS.match(cell.get("r", ""))[0]
             column = reduce(lambda total, letter: total * 26 + ord(letter) - ord("@"), letters, 0) or column + 1

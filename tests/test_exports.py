@@ -85,6 +85,7 @@ BAD_CSV = {
     "only empty lines": (b"\xef\xbb\xbf\n\r\n", "unreadable", None),
     "invalid text far down": (csv_series(range(30_000)) + b"\xff", "unreadable", None),
     "an unclosed quote outranks a missing column": (b'a,b\n1,"2\n3,4\n', "unreadable", None),
+    "cut off inside a quoted value": (csv_file(f"{NOON},1", f'{NOON},"2'), "unreadable", None),
     "semicolons": (f"{TIME};{VALUE}".encode(), "missing_time_column", None),
     "padded header": (f"{TIME}, {VALUE}".encode(), "missing_value_column", None),
     "a bad time outranks an earlier bad value": (csv_file(f"{NOON},x", "2025-02-30 00:00,1"), "bad_time", 2),
@@ -97,6 +98,8 @@ BAD_WORKBOOKS = {
     "cut off": (workbook({"a": HEADER_ROW})[:-30], "unreadable", None),
     "flipped bits": (workbook({"a": HEADER_ROW, "b": NOON_ROW}).replace(b"45723", b"45724"), "unreadable", None),
     "broken XML": (workbook({"a": HEADER_ROW + "<row>"}), "unreadable", None),
+    "an absurd row number": (workbook({"a": f'{HEADER_ROW}<row r="{10**30}"/>'}), "unreadable", None),
+    "a row number used twice": (workbook({"a": HEADER_ROW + '<row r="2"/>' * 2}), "unreadable", None),
     "sheet in another case": (workbook({"A": HEADER_ROW}), "missing_sheet", None),
     "header below row 1": (workbook({"a": HEADER_ROW.replace("<row>", '<row r="2">')}), "missing_time_column", None),
     "a day beyond the calendar": (workbook({"a": HEADER_ROW + NOON_ROW.replace("45723.5", "1e300")}), "bad_time", 1),
@@ -136,6 +139,16 @@ def test_a_bad_file_gives_its_first_flaw_and_no_readings(loaded, case):
     assert (readings, report.loaded_rows, report.first_ts, report.last_ts) == ([], 0, None, None)
 
 
+def test_no_random_damage_to_a_file_stops_the_job(spark):
+    generator, rows = np.random.default_rng(0), []
+    for name, content, sheet, _ in [file for file in GOOD_FILES.values() if len(file[1]) < 10_000] * 400:
+        damaged = bytearray(content)
+        for place in generator.integers(0, len(damaged), 2):
+            damaged[place] = generator.choice([generator.integers(256), *b'",\n\x00\xff'])
+        rows.append((len(rows), 1, name, sheet, None, None, NOON, bytes(damaged)))
+    assert load_exports(small_table(spark, rows, ARCHIVE_SCHEMA)).report.count() == len(rows)
+
+
 @pytest.mark.parametrize("loads", [[[1], [2], [3]], [[3], [1, 2], [1, 3]]], ids=["in order", "shuffled and repeated"])
 def test_the_newest_upload_wins_in_any_order_of_merging(spark, folder, loads):
     files = {
