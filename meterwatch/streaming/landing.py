@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,11 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch["reading_id"].to_numpy(), return_index=True)[1])
 
+    # The watermark starts at 1970, so a collector whose clock is not yet set would lose its rows.
+    arrival = F.greatest(F.col("received_at"), wall_clock(datetime(1970, 1, 2)))
     return (
         feed.mapInArrow(collapse, feed.schema)
-        .withColumn("arrival", F.timestamp_micros(epoch_micros(F.col("received_at"))))
+        .withColumn("arrival", F.timestamp_micros(epoch_micros(arrival)))
         .withWatermark("arrival", ARRIVAL_DISORDER)
         .dropDuplicates(["reading_id", "arrival"])
         .drop("arrival")

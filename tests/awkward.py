@@ -69,7 +69,8 @@ def _feed(generator: np.random.Generator) -> list[tuple]:
     delays = [timedelta(hours=2), timedelta(hours=2, microseconds=1), timedelta(days=6), timedelta(hours=-30)]
     for number, place in enumerate(range(0, len(rows), 41)):
         rows[place] = (*rows[place][:4], rows[place][2] + delays[number % len(delays)])
-    return [*rows, *rows[::17], *[rows[3100]] * 1500, (99, 1, None, 5.0, START), (98, 11, None, None, START)]
+    blanks = [(99, 1, None, 5.0, START), (98, 11, None, None, datetime(1970, 1, 1))]
+    return [*rows, *rows[::17], *[rows[3100]] * 1500, *blanks]
 
 
 def _revisions(feed: list[tuple]) -> list[tuple]:
