@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -79,13 +80,16 @@ class OnlineHybrid(LiveZScore):
 
     Each batch is first judged by the models as they were, and appended to ``points``; no reading is ever scored by a
     model that has seen it. The readings that the z-score finds normal are then saved up until a meter has
-    ``lesson_rows`` of them. They are pooled into its scaler, its network trains on from its present weights, and its
-    threshold becomes the percentile of their new errors. Until its first lesson a meter has the z-score alone.
+    ``lesson_rows`` of them. They are pooled into its scaler, and its network trains on from its present weights. Its
+    threshold becomes the percentile of their errors before that training: like the readings it will judge, they are
+    then still unseen. A young model finds every new weekday strange, so until it has learned from ``trusted_rows``
+    its errors are reported but raise no alarm.
     """
 
     training: TrainingParams = TrainingParams(epochs=10)
     features: FeatureParams = FeatureParams()
     lesson_rows: int = 96
+    trusted_rows: int = 672
 
     @property
     def history_rows(self) -> int:
@@ -107,10 +111,11 @@ class OnlineHybrid(LiveZScore):
 
     def _verdicts(self, new: Series, models: DataFrame) -> DataFrame:
         models = new.matching(models)
-        versioned = new.attach(models.select("meter_id", "model_version"), "left")
+        versioned = new.attach(models.select("meter_id", "model_version", "training_rows"), "left")
         untaught = versioned.rows.where(F.col("model_version").isNull())
         rows = apply_models(versioned, models, self.features.names).rows.unionByName(untaught, allowMissingColumns=True)
-        ae_anom = F.coalesce("ae_anom", F.lit(False))
+        is_trusted = F.col("training_rows") >= self.trusted_rows
+        ae_anom = F.coalesce(F.col("ae_anom") & is_trusted, F.lit(False))
         return rows.select(
             *READING,
             F.col("kw").alias("value"),
@@ -118,30 +123,41 @@ class OnlineHybrid(LiveZScore):
             F.col("is_anom").alias("z_anom"),
             F.zeroifnull("model_version").alias("model_version"),
             "ae_error",
-            "threshold",
+            F.when(is_trusted, F.col("threshold")).alias("threshold"),
             ae_anom.alias("ae_anom"),
             (F.col("is_anom") | ae_anom).alias("is_anom"),
         )
 
     def _learn(self, normal: Series, models: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        """All models after this batch, and the normal readings that do not make up a lesson yet."""
         names = self.features.names
         fresh = normal.rows.select(*READING, *names)
         saved = fresh.unionByName(self.remembered("unlearned", batch_id, fresh.schema.toDDL()))
         rows = ordered_series(usable_readings(saved, *names[1:])).materialize()
-        parts = materialize(fit_scalers(rows, names).where(F.col("training_rows") >= self.lesson_rows))
-        sized = rows.attach(parts.select("meter_id", F.col("training_rows").alias("fit_rows")), "left")
-
-        earlier = materialize(models.join(parts.select("meter_id").hint("merge"), "meter_id", "left_semi"))
-        both = earlier.select(*parts.columns, F.lit(0).alias("age")).unionByName(parts.withColumn("age", F.lit(1)))
-        scalers = materialize(pool_scalers(both, ["meter_id"], "age"))
-        vectors = standardise(sized, scalers, names)
-        taught = train_networks(vectors, len(names), self.training, start=earlier)
-        errors = with_own_errors(vectors.keep("features"), taught).with_columns(is_train=F.lit(True))
-        thresholds = fit_thresholds(errors.materialize(), self.training.percentile)
-        for part in (scalers, thresholds, earlier.select("meter_id", "model_version")):
-            taught = taught.join(part.hint("merge"), "meter_id", "left")
-        unchanged = models.join(parts.select("meter_id").hint("merge"), "meter_id", "left_anti")
+        moments = materialize(fit_scalers(rows, names).where(F.col("training_rows") >= self.lesson_rows))
+        sized = rows.attach(moments.select("meter_id", F.col("training_rows").alias("fit_rows")), "left")
+        unchanged = models.join(moments.select("meter_id").hint("merge"), "meter_id", "left_anti")
         return {
-            "models": unchanged.unionByName(taught.withColumn("model_version", F.zeroifnull("model_version") + 1)),
+            "models": unchanged.unionByName(self._taught(models, sized, moments)),
             "unlearned": sized.rows.where(F.col("fit_rows").isNull()).select(fresh.columns),
         }
+
+    def _taught(self, models: DataFrame, lessons: Series, moments: DataFrame) -> DataFrame:
+        """The next model of each meter in ``moments``, which are the scalers of the lessons alone."""
+        names = self.features.names
+        untrained = Network.random(self.training.layer_sizes(len(names)), self.training.seed)
+        blank = F.from_json(F.lit(json.dumps({"model_version": 0, **untrained.to_lists()})), MODEL_COLUMNS)
+        defaults = {name: F.coalesce(name, blank[name]) for name in ("model_version", "weights", "biases")}
+        pupils = moments.select("meter_id").join(models.hint("merge"), "meter_id", "left")
+        before = materialize(pupils.withColumns(defaults))
+
+        known = before.where(F.col("model_version") > 0).select(*moments.columns, F.lit(False).alias("is_new"))
+        both = known.unionByName(moments.withColumn("is_new", F.lit(True)))
+        scalers = materialize(pool_scalers(both, ["meter_id"], "is_new"))
+        vectors = standardise(lessons, scalers, names)
+        unseen_errors = with_own_errors(vectors.keep("features"), before).with_columns(is_train=F.lit(True))
+        thresholds = fit_thresholds(unseen_errors.materialize(), self.training.percentile)
+        taught = train_networks(vectors, len(names), self.training, start=before)
+        for part in (scalers, thresholds, before.select("meter_id", "model_version")):
+            taught = taught.join(part.hint("merge"), "meter_id")
+        return taught.withColumn("model_version", F.col("model_version") + 1)
