@@ -87,10 +87,12 @@ class Series:
         return self.rows.groupBy(*self.keys).agg(*(column.alias(name) for name, column in aggregates.items()))
 
     def sorted_rows(self) -> DataFrame:
-        """The rows arranged for writing: part files, read in name order, list each series in order."""
-        if self.is_split:
-            return self.rows.orderBy(*self.keys, *self.order)
-        return self.rows.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
+        """Scored rows arranged for writing: part files, read in name order, list each series in order.
+
+        Scoring leaves every block in one partition, so only split series have to be shuffled for that.
+        """
+        sort = self.rows.orderBy if self.is_split else self.rows.sortWithinPartitions
+        return sort(*self.keys, *self.order)
 
     def fan_out(self, name: str, values: Sequence) -> Series:
         """One copy of every series per value, told apart by the new key ``name``."""

@@ -69,7 +69,8 @@ def _train_whole(vectors: Series, width: int, params: TrainingParams, start: Dat
         numbers = {name: pa.array([lists]) for name, lists in trained.to_lists().items()}
         return pa.table({**{key: rows[key][:1] for key in keys}, **numbers})
 
-    needed = vectors.rows.select(*dict.fromkeys([*keys, "seed", "seq", "features"]))
+    # Training is in single precision anyway, and that halves the shuffle.
+    needed = vectors.rows.select(*dict.fromkeys([*keys, "seed", "seq"]), F.col("features").cast("array<float>"))
     schema = StructType([*vectors.rows.select(keys).schema, *StructType.fromDDL(NETWORK_COLUMNS)])
     if start is None:
         return needed.repartition(tasks, *keys).groupBy(keys).applyInArrow(lambda rows: train(rows, None), schema)

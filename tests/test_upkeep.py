@@ -2,11 +2,12 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
-from meterwatch.parameters import ZScoreParams
-from meterwatch.plans.detectors import ZScoreDetector
-from meterwatch.plans.stamped_runs import FleetRun
+from meterwatch.parameters import TrainingParams, ZScoreParams
+from meterwatch.plans.detectors import AutoencoderDetector, ZScoreDetector
+from meterwatch.plans.stamped_runs import FleetRun, run_on_readings
 from meterwatch.plans.upkeep import IncrementalScores, RevisedReadings, event_store, restate
 from meterwatch.session import small_table
 from tests.support import assert_same_rows, at, failing_write, feed_of, feed_rows, readings_of, saw
@@ -39,6 +40,15 @@ def test_a_fleet_run_keeps_finished_parts_and_redoes_half_written_ones(spark, fo
     assert_same_rows(run.read("events"), ZScoreDetector().detect(readings).event_table())
 
 
+@pytest.mark.parametrize("detector", [ZScoreDetector(), AutoencoderDetector(TrainingParams(epochs=1))])
+def test_a_runs_csv_files_list_each_meter_in_time_order(spark, folder, any_blocks, detector):
+    rows = [row for meter in range(40) for row in feed_rows(saw(300), meter)]
+    run = run_on_readings(readings_of(spark, rows[::-1]), folder, detector)
+    parts = sorted(Path(run.folder.path).glob("points/*.csv"))
+    points = pd.concat(map(pd.read_csv, parts)).groupby("meter_id").ts
+    assert points.ngroups == 40 and points.is_monotonic_increasing.all()
+
+
 def test_incremental_scores_equal_a_full_run_after_every_load(spark, folder):
     params = ZScoreParams(window_rows=20)
     rows = feed_rows(saw(400, dict.fromkeys([*range(198, 203), *range(300, 307), *range(350, 353)], 50)))
