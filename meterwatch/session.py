@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -32,6 +33,19 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("meterwatch").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting this value for a while, if the user has not chosen one."""
+    is_free = spark.conf.get(name, None) is None
+    if is_free:
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if is_free:
+            spark.conf.unset(name)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item, a few at a time, so that the tail of one job overlaps the start of the next."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
