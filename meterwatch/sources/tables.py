@@ -33,12 +33,13 @@ def as_readings(
     """Treat any table as time series. ``keys`` maps each key's name in the results to its column in ``table``.
 
     Rows without a key, a time or a finite value are dropped; text that is neither fails the job. Repeated rows all
-    stay. Rows of one series at one time are ordered by the ``tie_break`` columns, then by value.
+    stay. Rows of one series at one time are ordered by the ``tie_break`` columns, then by value. Without any
+    ``keys`` the table is a single series, whose ``series_id`` is 0.
     """
     ts = required_column(table, time_col, "time").cast("timestamp_ntz").alias("ts")
     kw = required_column(table, value_col, "value").cast("double").alias("kw")
-    series = [required_column(table, column, "key").alias(name) for name, column in keys.items()]
+    series = {name: required_column(table, column, "key") for name, column in keys.items()} or {"series_id": F.lit(0)}
     ties = {f"tie_{place}": required_column(table, name, "tie-break") for place, name in enumerate(tie_break)}
-    rows = table.select(*series, ts, *(column.alias(name) for name, column in ties.items()), kw)
-    usable = rows.dropna(subset=[*keys, "ts"]).where(is_finite(F.col("kw")))
-    return Readings(usable, tuple(keys), (*ties, "kw"), repeats_stay=True)
+    rows = table.select(*(column.alias(name) for name, column in {**series, **ties}.items()), ts, kw)
+    usable = rows.dropna(subset=[*series, "ts"]).where(is_finite(F.col("kw")))
+    return Readings(usable, tuple(series), (*ties, "kw"), repeats_stay=True)

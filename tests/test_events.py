@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from meterwatch.operators.clustering import cluster_rows
 from meterwatch.operators.events import group_events
 from meterwatch.operators.readings import ordered_series
+from meterwatch.plans.detectors import ZScoreDetector
 from meterwatch.queries.common_sql import POINTS, labelled
 from meterwatch.queries.reports import cluster_events
 from meterwatch.queries.zscore_sql import ZSCORE_EVENTS
 from meterwatch.session import small_table
-from tests.support import assert_same_rows, at, duck, feed_rows, readings_of
+from meterwatch.sources.tables import as_readings
+from tests.support import assert_same_rows, at, duck, feed_of, feed_rows, readings_of, saw
 
 
 def events_of(spark, values, times=None, **settings):
@@ -45,6 +47,12 @@ def test_an_event_may_span_many_blocks(spark, any_blocks):
     assert [(event.event_id, event.points) for event in events] == [(0, 200), (1, 1), (2, 2)]
 
 
+def test_a_table_without_keys_is_one_series(spark, any_blocks):
+    table = feed_of(spark, feed_rows(saw(200, dict.fromkeys(range(150, 154), 50))))
+    (event,) = ZScoreDetector().detect(as_readings(table, {}, "ts", "kw")).event_table().collect()
+    assert (event.series_id, event.start_time, event.points) == (0, at(150), 4)
+
+
 def test_no_flags_give_no_events(spark):
     assert events_of(spark, [0, 0]) == []
 
