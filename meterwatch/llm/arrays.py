@@ -88,12 +88,16 @@ def _fused_from_last(columns: Columns, room: int) -> list[tuple[np.ndarray, int]
 
 def distinct(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct records in sorted order, and for each given record its place among them."""
-    order = sort_order(columns)
+    return merge_neighbours(columns, sort_order(columns))
+
+
+def merge_neighbours(columns: Columns, order: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The records in ``order`` without immediate repeats, and for each given record its place among them."""
     ordered = [column[order] for column in columns]
     is_new = starts_run(ordered)
-    places = np.empty(len(order), np.int64)
-    places[order] = np.cumsum(is_new) - 1
-    firsts = np.flatnonzero(is_new)
+    firsts, ranks, places = np.flatnonzero(is_new), is_new.astype(np.int32), np.empty(len(order), np.int32)
+    ranks[:1] = 0
+    places[order] = np.cumsum(ranks, out=ranks)
     return [column[firsts] for column in ordered], places
 
 
@@ -116,18 +120,20 @@ def look_up(keys: Columns, values: Columns, wanted: Columns) -> list[np.ndarray]
     if not len(keys[0]):
         return [np.zeros(len(wanted[0]), column.dtype) for column in values]
     held, sought = keys[0].astype(np.uint64), wanted[0].astype(np.uint64)
-    found = np.ones(len(sought), bool)
+    places, found = np.zeros(len(sought), np.int64), np.ones(len(sought), bool)
 
-    def search() -> np.ndarray:
-        places = np.minimum(np.searchsorted(held, sought), len(held) - 1)
-        np.logical_and(found, held[places] == sought, out=found)
-        return places
+    def search() -> None:
+        """Move on to the first record that is equal in the columns so far. Mostly the last search found it already."""
+        moving = np.flatnonzero(found & (held[places] != sought))
+        places[moving] = np.minimum(np.searchsorted(held, sought[moving]), len(held) - 1)
+        found[moving] = held[places[moving]] == sought[moving]
 
     for key, part in zip(keys[1:], wanted[1:]):
         bits = int(max(key.max(), part.max(initial=0))).bit_length()
         if int(max(held[-1], sought.max(initial=0))).bit_length() + bits > 64:
-            ranks = np.cumsum(starts_run([held]), dtype=np.uint64)
-            held, sought = ranks, ranks[search()]
+            search()
+            held = np.cumsum(starts_run([held]), dtype=np.uint64)
+            sought = held[places]
         held, sought = held << bits | key, sought << bits | part
-    places = search()
+    search()
     return [column[places] * found for column in values]

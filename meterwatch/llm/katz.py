@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterwatch.llm.arrays import Columns, distinct, hash_rows, look_up, offsets_of, sum_by
+from meterwatch.llm.arrays import Columns, distinct, hash_rows, look_up, merge_neighbours, offsets_of, sort_order, sum_by
 from meterwatch.llm.parcels import PARCELS, Record, Route, Sizes, answers, contents, pack, shard_of, unpack
 from meterwatch.llm.rows import unwrap
 from meterwatch.llm.scratch import Scratch, parts_for
@@ -177,9 +177,16 @@ def _grams(chunk: Record, order: int, training_only: bool = False) -> list[np.nd
 
 
 def _addressed(grams: Columns, shards: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The shard of each distinct n-gram, those n-grams, and each given n-gram's place among them."""
-    (to, *unique), places = distinct([shard_of(hash_rows(grams), shards), *grams])
-    return to, unique, places
+    """Merge equal n-grams for sending. Returns their shards, the n-grams, and each given one's place among them.
+
+    Sorting by shard, first word and a few bits of the hash takes one pass. The rare repeat that it leaves does no harm.
+    """
+    words = pa.array(grams[0]).dictionary_encode() if len(grams) == 1 else None
+    grams = grams if words is None else [words.dictionary.to_numpy()]
+    hashes = hash_rows(grams)
+    order = sort_order([shard_of(hashes, shards), grams[0], (hashes >> 32).astype(np.uint16) >> 4])
+    merged, places = merge_neighbours(grams, order)
+    return shard_of(hash_rows(merged), shards), merged, places if words is None else places[words.indices.to_numpy()]
 
 
 def _count(corpus: Corpus, order: int, params: KatzParams, sizes: Sizes) -> Level:
