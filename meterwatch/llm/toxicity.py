@@ -32,8 +32,8 @@ STEM_MARK = "-"
 CHUNK_BYTES = 2_000_000
 LABEL_BYTES = 32
 SENTENCE = re.compile(r"[^.!?\n]+")
-# The chi-squared value that chance exceeds once in a hundred times, with one degree of freedom.
-SIGNIFICANT = 6.63
+# The chi-squared value that chance exceeds once in a thousand times, with one degree of freedom.
+SIGNIFICANT = 10.83
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class ToxicityParams:
 
     pairing: float = 10.0
     identity_terms: Families = IDENTITY_TERMS
-    sparsity: float = 1.0
+    sparsity: float = 0.5
     sweeps: int = 60
     max_labels: int = 200_000
     max_candidates: int = 100_000
