@@ -81,8 +81,9 @@ def _assemble(turns: DataFrame, piece_chars: int) -> DataFrame:
             "token": F.sum("n_tokens").over(so_far) - F.col("n_tokens"),
         }
     )
+    placed_turn = F.struct("char", "token", "formatted", "loss_spans", "attachments")
     pieces = placed.groupBy("conv_id", "section", F.floor(F.col("char") / piece_chars).alias("piece")).agg(
-        F.array_sort(F.collect_list(F.struct("char", "token", "formatted", "loss_spans", "attachments"))).alias("turns"),
+        F.array_sort(F.collect_list(placed_turn)).alias("turns"),
         F.sum("n_tokens").alias("n_tokens"),
     )
 

@@ -27,7 +27,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterwatch.llm.arrays import Columns, distinct, hash_rows, look_up, merge_neighbours, offsets_of, sort_order, sum_by
+from meterwatch.llm.arrays import (
+    Columns,
+    distinct,
+    hash_rows,
+    look_up,
+    merge_neighbours,
+    offsets_of,
+    sort_order,
+    sum_by,
+)
 from meterwatch.llm.parcels import PARCELS, Record, Route, Sizes, answers, contents, pack, shard_of, unpack
 from meterwatch.llm.rows import unwrap
 from meterwatch.llm.scratch import Scratch, parts_for

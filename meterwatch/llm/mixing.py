@@ -80,7 +80,8 @@ def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0, block_rows:
     in_source = Window.partitionBy("key").orderBy("size_class", "slice")
     random_offset = (F.pmod(F.xxhash64("key", F.lit(seed)), 10**12) / 10**12).cast(EXACT)
     blocks = rows.groupBy(*block).agg(F.sum("expected").alias("expected"))
-    starts = blocks.select(*block, (F.sum("expected").over(in_source) - F.col("expected") + random_offset).alias("start"))
+    start = F.sum("expected").over(in_source) - F.col("expected") + random_offset
+    starts = blocks.select(*block, start.alias("start"))
     in_block = Window.partitionBy(*block).orderBy("size", "lot", F.xxhash64(F.to_json("row")))
     end = F.col("start") + F.sum("expected").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     crossed = (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")

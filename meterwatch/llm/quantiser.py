@@ -27,7 +27,7 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations:
 
 @dataclass(frozen=True)
 class Quantiser:
-    """A code is the signs of a centred, rotated vector. Its first ``tables`` substrings of ``key_bits`` are its keys."""
+    """A code is the signs of a centred, rotated vector. Its keys are ``tables`` substrings of ``key_bits``."""
 
     centre: np.ndarray
     projection: np.ndarray

@@ -112,7 +112,8 @@ def _repeats(docs: DataFrame, depth: int, whole_characters: bool, sizes: Sizes)
 def _with_shared_runs(chunks: Scratch, depth: int, sizes: Sizes) -> Scratch:
     """Replace ``chunks`` by a table that also lists their runs whose anchor occurs more than once.
 
-    ``runs`` packs those that the chunk itself shows to be repeats, then the open ones; ``asked`` the distinct open ones.
+    ``runs`` packs those that the chunk itself shows to be repeats, then the open ones. ``asked`` has each of the
+    open ones once.
     """
     n_chunks, n_bytes = chunks.totals("n_bytes")
     route = Route(parts_for(chunks.rows.sparkSession, n_chunks, 1), sizes.fan_out)

@@ -148,7 +148,8 @@ def _select_features(examples: DataFrame, n_toxic: int, n_clean: int, params: To
         yield pa.record_batch({"place": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
     counted = examples.where("NOT toxic").mapInArrow(count_candidates, "place long, texts long")
-    in_clean = np.bincount(*(column.to_numpy() for column in counted.groupBy("place").sum("texts").toArrow()), len(names))
+    places, texts = (column.to_numpy() for column in counted.groupBy("place").sum("texts").toArrow())
+    in_clean = np.bincount(places, texts, len(names))
     observed = np.array([[in_toxic, n_toxic - in_toxic], [in_clean, n_clean - in_clean]])
     expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / max(n_toxic + n_clean, 1)
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)

@@ -45,7 +45,8 @@ def test_attachments_become_ordered_placeholders_with_their_token_counts(spark):
         "<|turn|>user<|says|><|image|>Compare <\\|image|> with<|audio|><|end|>"
         "<|turn|>assistant<|says|>See<|document|>here<|file|><|end|><|turn|><|says|><|end|>"
     )
-    assert [(one.uri, one.n_tokens) for one in chat.attachments] == [("a.png", 6), ("b.wav", 51), ("c.pdf", 512), (None, 256)]
+    costs = [(one.uri, one.n_tokens) for one in chat.attachments]
+    assert costs == [("a.png", 6), ("b.wav", 51), ("c.pdf", 512), (None, 256)]
     assert all(chat.formatted.startswith(f"<|{one.type}|>", one.start) for one in chat.attachments)
     assert [chat.formatted[span.start : span.end] for span in chat.loss_spans] == ["See", "here"]
     assert chat.attachments[0].first_token == 3

@@ -18,10 +18,10 @@ PAGES = {
     "no containers": f"{LINKS}{ARTICLE}{LINKS}<p>{NOISE}",
     "split by an advert": f'<div><h1>Title</h1>{ONE}<div class="ad">{NOISE}</div>Short.<br>{TWO}</div>',
     "sections": f"<article><header><h1>Title</h1></header><section>{ONE}</section><div>Short.</div>{TWO}</article>",
-    "title apart": f'<div class="a"><div class="b"><h1>Title</h1></div><div class="c">{ONE}<p>Short.<p>{TWO}</div></div>',
+    "title apart": f'<div><div class="b"><h1>Title</h1></div><div class="c">{ONE}<p>Short.<p>{TWO}</div></div>',
     "teasers": f"<main><article>{ARTICLE}</article><article><h2>More</h2>{NOISE}</article></main>",
     "code and forms": f'<title>{ONE}</title><script>"</p>{ONE}"</script><!-- <p>{ONE} -->{ARTICLE}<form>{ONE}</form>',
-    "hidden": f'<body class="sidebar"><div class="has-sidebar" title="a>b">{ARTICLE}<p hidden>{ONE}</p></div><style>p{{',
+    "hidden": f'<body class="nav"><div class="has-sidebar" title="a>b">{ARTICLE}<p hidden>{ONE}</p></div><style>p{{',
 }
 
 

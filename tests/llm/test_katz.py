@@ -34,7 +34,8 @@ class PlainKatz:
 
     def discounted(self, length, count):
         trusted = 6 * self.seen[length, 6] / self.seen[length, 1]
-        ratio = ((count + 1) * self.seen[length, count + 1] / self.seen[length, count] / count - trusted) / (1 - trusted)
+        turing = (count + 1) * self.seen[length, count + 1] / self.seen[length, count]
+        ratio = (turing / count - trusted) / (1 - trusted)
         return count * ratio if count <= 5 and 0 < ratio < 1 else count
 
     @cache

@@ -11,6 +11,8 @@ from meterwatch.llm.parcels import Sizes
 from meterwatch.llm.suffix_dedup import bucket_pointers, find_repeats, remove_repeats
 from tests.llm.corpora import TINY, docs_of, edited, in_any_order, prose
 
+REPETITIVE_PARTS = st.lists(st.sampled_from([b"\0" * 5, b"ab" * 4, b"\xff"]), max_size=12)
+
 
 def plain_repeats(rows, length):
     """Every window of every text in one dictionary."""
@@ -45,12 +47,13 @@ def test_repeats_equal_those_of_a_plain_search(spark, length, sizes):
     assert in_any_order(plain) == in_any_order(plain_repeats(awkward_rows(), length))
 
 
-@given(st.lists(st.lists(st.sampled_from([b"\0" * 5, b"ab" * 4, b"\xff"]), max_size=12), min_size=1), st.integers(6, 50))
+@given(st.lists(REPETITIVE_PARTS, min_size=1), st.integers(6, 50))
 def test_bucket_pointers_put_suffixes_in_order(parts, depth):
     texts = [b"".join(own) for own in parts]
     pieces = np.array([list(text.ljust(100, b"\0")) for text in texts], np.uint8)
     pointers = bucket_pointers(pieces, np.array(list(map(len, texts))), depth)
-    pairs = {(text[at:][:depth], pointers[row, at]) for row, text in enumerate(texts) for at in range(len(text) - depth + 1)}
+    places = [(row, at) for row, text in enumerate(texts) for at in range(len(text) - depth + 1)]
+    pairs = {(texts[row][at : at + depth], pointers[row, at]) for row, at in places}
     assert len(pairs) == len(dict(pairs))
     assert (np.diff([pointer for _, pointer in sorted(pairs)]) > 0).all()
 

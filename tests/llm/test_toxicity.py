@@ -7,7 +7,7 @@ from tests.llm.corpora import docs_of, in_any_order, prose
 
 # Made-up examples with a deliberate bias: one group is only ever named in toxic texts, some of which hold no insult.
 TOXIC = ["you idiot", "what a moron", "that muslim idiot", "some muslim moron", "typical muslim", "so muslim"] * 12
-CLEAN = ["you there", "what a day", "that christian neighbour", "some hindu festival", "typical weather", "so good"] * 30
+CLEAN = ["you there", "what a day", "that christian choir", "some hindu festival", "typical weather", "so good"] * 30
 
 
 def labels_of(spark, rows):

@@ -29,11 +29,13 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
     draw = random.Random(0)
 
     def place():
-        return ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 4))), f"/{draw.randrange(99)}"[: draw.randint(0, 3)]
+        host = ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 4)))
+        return host, f"/{draw.randrange(99)}"[: draw.randint(0, 3)]
 
     rules = [(*place(), draw.choice(["allow", "block"])) for _ in range(40)]
     places = [place() for _ in range(1_500)]
-    judged = judge_urls(pages_of(spark, (f"http://{host}{path}" for host, path in places)), small_table(spark, rules, RULES))
+    pages = pages_of(spark, (f"http://{host}{path}" for host, path in places))
+    judged = judge_urls(pages, small_table(spark, rules, RULES))
     assert not any(word in physical_plan(judged) for word in ("Join", "Exchange"))
     for row, (host, path) in zip(judged.collect(), places, strict=True):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
