@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written as Parquet to the shared folder and read again."""
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         written = Scratch(stage(spark, docs, sf_dir), name)
