@@ -91,7 +91,7 @@ DETECTOR_AGREEMENT = f"""
 
 STORED_MODEL_LOSSES = f"""
     SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY validation_loss, model_id DESC) = 1 AS is_best
-    FROM (SELECT meter_id, model_id, count(*) AS validation_rows, avg(ae_error) AS validation_loss
+    FROM (SELECT meter_id, model_id, count(*) AS validation_rows, avg(ae_error ORDER BY reading_id) AS validation_loss
           FROM {with_errors(SCREENED_FEATURES, "stored_models")}
           SEMI JOIN (FROM ({TRAINING_SPLIT}) WHERE role = 'validation') USING (reading_id)
           GROUP BY meter_id, model_id)"""
