@@ -11,7 +11,7 @@ from meterwatch.plans.upkeep import ExportHistory
 from meterwatch.sources.exports import is_workbook, load_exports, read_exports
 from meterwatch.sources.tables import table_path
 from meterwatch.storage.runs import Run
-from meterwatch.storage.workspace import fresh_folder
+from meterwatch.storage.workspace import output_folder
 from meterwatch.streaming.inputs import arrival_group
 
 HISTORY_LOADS = 2
@@ -46,14 +46,14 @@ def validate_export_files(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for each export whether it loads, or why and at which record it fails. Rejected files are quarantined."""
     files = _files(spark, tables)
     exports = load_exports(files)
-    (fresh_folder(spark, "validation") / "quarantine").write_table(exports.quarantine(files))
+    (output_folder(spark, "validation") / "quarantine").write_table(exports.quarantine(files))
     return exports.report.select("file_id", "status", "bad_row_no", "loaded_rows", "first_ts", "last_ts")
 
 
 def merge_overlapping_exports(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the older and then the newer uploads into one stored history per meter, in which the newest upload wins."""
     files = _files(spark, tables)
-    history, period = ExportHistory(fresh_folder(spark, "history")), arrival_group(files, "uploaded_at", HISTORY_LOADS)
+    history, period = ExportHistory(output_folder(spark, "history")), arrival_group(files, "uploaded_at", HISTORY_LOADS)
     rows = load_exports(files).rows
     for load in range(HISTORY_LOADS):
         history.merge(f"uploads-{load}", rows.where(period == F.lit(load)))
@@ -65,10 +65,10 @@ def _files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables: str, detector: Detector) -> Run:
-    return run_on_exports(table_path(tables, "export_files"), fresh_folder(spark, "runs"), detector)
+    return run_on_exports(table_path(tables, "export_files"), output_folder(spark, "runs"), detector)
 
 
 def _load(spark: SparkSession, tables: str, is_wanted: Column) -> DataFrame:
     exports = load_exports(_files(spark, tables).where(is_wanted))
     outputs = {"readings": exports.rows.drop("uploaded_at"), "rejected": exports.rejected}
-    return fresh_folder(spark, "exports").write_tables(**outputs)["readings"]
+    return output_folder(spark, "exports").write_tables(**outputs)["readings"]

@@ -12,7 +12,7 @@ from meterwatch.operators.zscore import score_readings, zscore_step
 from meterwatch.parameters import FeatureParams, TrainingParams
 from meterwatch.plans.stored_model import scaled_vectors
 from meterwatch.sources.feed import READING, read_fleet
-from meterwatch.storage.workspace import fresh_folder
+from meterwatch.storage.workspace import output_folder
 
 FEATURES = FeatureParams().names
 
@@ -20,7 +20,7 @@ FEATURES = FeatureParams().names
 def demand_features(spark: SparkSession, tables: str) -> DataFrame:
     """Write the 13 lag, rolling and calendar features of every reading that has a day of readings before it."""
     rows = feature_rows(read_fleet(spark, tables)).rows
-    return fresh_folder(spark, "features").write_table(rows.select(*READING, *FEATURES))
+    return output_folder(spark, "features").write_table(rows.select(*READING, *FEATURES))
 
 
 def training_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,7 +34,7 @@ def scaler_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Write each meter's mean and scale per feature, fitted on the readings that the z-score finds normal."""
     training = screened_feature_rows(read_fleet(spark, tables), zscore_step()).where("is_train")
     scalers = scalers_by_feature(fit_scalers(training, FEATURES), training.keys, FEATURES)
-    return fresh_folder(spark, "scalers").write_table(scalers)
+    return output_folder(spark, "scalers").write_table(scalers)
 
 
 def scaled_features(spark: SparkSession, tables: str) -> DataFrame:

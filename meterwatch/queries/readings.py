@@ -12,7 +12,7 @@ from meterwatch.operators.runs import flat_runs
 from meterwatch.reports.quality import quality_by_meter, unusable_rows
 from meterwatch.reports.quantiles import daily_sketches, monthly_quantiles
 from meterwatch.sources.feed import READING, read_feed, read_fleet, usable_readings
-from meterwatch.storage.workspace import fresh_folder
+from meterwatch.storage.workspace import output_folder
 
 STUCK_READINGS = 8
 LOAD_PERCENTS = (5, 25, 50, 75, 95, 99)
@@ -23,7 +23,7 @@ def clean_readings(spark: SparkSession, tables: str) -> DataFrame:
     feed = read_feed(spark, tables)
     gap_minutes = (F.col("gap_us") / MICROS_PER_MINUTE).alias("gap_minutes")
     clean = ordered_series(usable_readings(feed)).rows.select(*READING, "kw", "seq", gap_minutes)
-    return fresh_folder(spark, "readings").write_tables(clean=clean, quarantine=unusable_rows(feed))["clean"]
+    return output_folder(spark, "readings").write_tables(clean=clean, quarantine=unusable_rows(feed))["clean"]
 
 
 def reading_quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,5 +53,5 @@ def stuck_meter_runs(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_demand_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Store a sketch per meter and day, and from those alone estimate each month's base, typical and near-peak load."""
-    sketches = fresh_folder(spark, "daily-sketches").write_table(daily_sketches(read_fleet(spark, tables)))
+    sketches = output_folder(spark, "daily-sketches").write_table(daily_sketches(read_fleet(spark, tables)))
     return monthly_quantiles(sketches, ["meter_id"], LOAD_PERCENTS)

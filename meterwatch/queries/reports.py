@@ -11,7 +11,7 @@ from meterwatch.operators.zscore import score_readings
 from meterwatch.reports import charts, event_details, fleet, sites
 from meterwatch.sources.feed import READING, read_fleet
 from meterwatch.sources.tables import read_table
-from meterwatch.storage.workspace import fresh_folder
+from meterwatch.storage.workspace import output_folder
 
 
 def anomaly_overlay(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +54,7 @@ def monthly_peak_demand(spark: SparkSession, tables: str) -> DataFrame:
 def site_peak_demand(spark: SparkSession, tables: str) -> DataFrame:
     """Write each facility's quarter-hourly peak demand, summed over meters that report at different rates."""
     demand = sites.site_demand(read_fleet(spark, tables), _meters(spark, tables))
-    return fresh_folder(spark, "site-demand").write_table(demand)
+    return output_folder(spark, "site-demand").write_table(demand)
 
 
 def site_demand_events(spark: SparkSession, tables: str) -> DataFrame:

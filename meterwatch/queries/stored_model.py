@@ -22,7 +22,7 @@ from meterwatch.queries.features import FEATURES
 from meterwatch.sources.feed import READING, read_fleet
 from meterwatch.sources.models import all_models, newest_model
 from meterwatch.sources.tables import read_table
-from meterwatch.storage.workspace import fresh_folder
+from meterwatch.storage.workspace import output_folder
 
 # Readings before this time are the history that models are trained and calibrated on.
 HISTORY_END = datetime(2025, 11, 3)
@@ -36,7 +36,7 @@ def reconstruction_errors(spark: SparkSession, tables: str) -> DataFrame:
 def error_thresholds(spark: SparkSession, tables: str) -> DataFrame:
     """Write each meter's alarm level: the 95th percentile of the errors of its normal readings."""
     table = stored_model.threshold_table(stored_model.calibrated(_errors(spark, tables)))
-    return fresh_folder(spark, "thresholds").write_table(table)
+    return output_folder(spark, "thresholds").write_table(table)
 
 
 def approx_error_thresholds(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +48,7 @@ def configured_hybrid_points(spark: SparkSession, tables: str) -> DataFrame:
     """Both detectors, by each meter's own settings and combine mode. Meters with invalid ones go to a report."""
     network, history = _newest(spark, tables), read_table(spark, tables, "detector_settings")
     fleet = ConfiguredFleet.of(read_fleet(spark, tables), history, with_autoencoder=True)
-    fresh_folder(spark, "rejected-settings").write_table(fleet.rejected)
+    output_folder(spark, "rejected-settings").write_table(fleet.rejected)
     verdicts = ("robust_z", "z_anom", "ae_error", "ae_anom", "is_anom")
     return fleet.hybrid_points(network).rows.select(*READING, F.col("kw").alias("value"), *verdicts)
 

@@ -19,18 +19,18 @@ from meterwatch.plans.peeling import peel
 from meterwatch.reports.sensitivity import alarms_by_rule, alarms_by_window, recall_by_fault_size
 from meterwatch.sources.feed import READING, read_fleet
 from meterwatch.sources.tables import as_readings, read_table
-from meterwatch.storage.workspace import fresh_folder
+from meterwatch.storage.workspace import output_folder
 
 
 def zscore_points(spark: SparkSession, tables: str) -> DataFrame:
     """Write every reading with its rolling median, deviation, robust z-score and flags."""
     points = score_readings(read_fleet(spark, tables)).rows.withColumn("value", F.col("kw"))
-    return fresh_folder(spark, "points").write_table(points.select(*READING, "kw", "value", *SCORE_COLUMNS))
+    return output_folder(spark, "points").write_table(points.select(*READING, "kw", "value", *SCORE_COLUMNS))
 
 
 def zscore_events(spark: SparkSession, tables: str) -> DataFrame:
     """Write when each meter behaved abnormally, for how long and how badly."""
-    return fresh_folder(spark, "events").write_table(ZScoreDetector().detect(read_fleet(spark, tables)).event_table())
+    return output_folder(spark, "events").write_table(ZScoreDetector().detect(read_fleet(spark, tables)).event_table())
 
 
 def flag_runs(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,7 +47,7 @@ def configured_events(spark: SparkSession, tables: str) -> DataFrame:
     """Each meter's events under its own current settings. Meters with invalid ones are written to a report."""
     history = read_table(spark, tables, "detector_settings")
     fleet = ConfiguredFleet.of(read_fleet(spark, tables), history, with_autoencoder=False)
-    fresh_folder(spark, "rejected-settings").write_table(fleet.rejected)
+    output_folder(spark, "rejected-settings").write_table(fleet.rejected)
     return fleet.events()
 
 

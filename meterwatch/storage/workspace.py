@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwatch.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.meterwatch.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -34,6 +35,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str) -> Folder:
+    """Where a query keeps something it writes: ``name`` under ``spark.meterwatch.outputDir``, else a fresh folder."""
+    root = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    folder = fresh_folder(spark, name) if root is None else Folder(spark, root) / name
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)

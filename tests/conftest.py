@@ -7,8 +7,9 @@ import pytest
 
 from meterwatch.session import start_session
 from meterwatch.storage.folders import Folder
+from meterwatch.storage.workspace import OUTPUT_FOLDER_SETTING
 from tests.awkward import write_awkward_tables
-from tests.support import blocks_of, sample_tables
+from tests.support import blocks_of, sample_tables, setting
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,13 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def outputs(spark, folder):
+    """The folder in which the queries of this test keep what they write."""
+    with setting(spark, OUTPUT_FOLDER_SETTING, folder.path):
+        yield folder
+
+
 @pytest.fixture(params=[100_000, 64], ids=["whole", "split"])
 def any_blocks(request, spark):
     """Run a test once with each series in one block, and once with series cut into many."""

@@ -27,6 +27,7 @@ QUARTER_HOUR = timedelta(minutes=15)
 
 
 def sample_tables(scale: str) -> str:
+    assert "TEST_DATA_DIR" in os.environ, "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
