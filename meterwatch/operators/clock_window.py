@@ -1,4 +1,4 @@
-"""The robust z-score against a span of clock time instead of a count of readings.
+"""The robust z-score against a span of clock time, or a count of readings too large for margins.
 
 A span can hold any number of readings, so no margin around a block covers it. Long series therefore get their exact
 medians in tiles. A tile is the readings of one block whose windows open in the same earlier block. The blocks between
@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterwatch.functions.clock import epoch_micros
 from meterwatch.functions.rolling import median_since
 from meterwatch.operators.joins import cogroup
 from meterwatch.operators.ordering import GroupSizes, block_of, whole
 from meterwatch.operators.readings import Readings, Rolling, ordered_series, roll
-from meterwatch.operators.runs import with_persistence
+from meterwatch.operators.runs import with_long_persistence
 from meterwatch.operators.series import Series
 from meterwatch.operators.zscore import SCORE_COLUMNS, robust_z, score_block
 from meterwatch.parameters import ZScoreParams
@@ -47,32 +48,40 @@ def score_by_clock(readings: Readings, span: timedelta, params: ZScoreParams = Z
     points = roll(readings.with_rows(sizes.short_rows(readings.rows)), Rolling(score_whole, SCORE_COLUMNS)).rows
     if sizes.long_groups:
         long = ordered_series(readings.with_rows(sizes.long_rows(readings.rows)))
-        points = points.unionByName(_score_in_tiles(long, span, params))
+        rules = {name: F.lit(getattr(params, name)) for name in ("min_values", "z_thresh", "min_consecutive")}
+        clock = dict(clock=epoch_micros(F.col("ts")), tick=F.col("gap_us"), span=F.lit(span // timedelta.resolution))
+        points = points.unionByName(score_in_tiles(long.with_columns(**rules, **clock)).select(points.columns))
     return points.drop("block")
 
 
-def _score_in_tiles(series: Series, span: timedelta, params: ZScoreParams) -> DataFrame:
-    block_rows = max(series.block_rows, 4 * math.isqrt(series.sizes.longest), params.min_values)
+def score_in_tiles(series: Series) -> DataFrame:
+    """Add the score columns to long series, whatever the length of their windows.
+
+    Rows have a rising ``clock`` and the ``tick`` since the row before. Their window is the rows less than ``span``
+    earlier on that clock. ``span``, ``min_values``, ``z_thresh`` and ``min_consecutive`` may differ by series.
+    """
+    block_rows = max(series.block_rows, 4 * math.isqrt(series.sizes.longest))
     rows = series.rows.withColumn("block", block_of(F.col("seq"), block_rows))
     series = Series(materialize(rows), replace(series.sizes, block_rows=block_rows))
-    tiles = materialize(_tiles(series, span))
+    tiles = materialize(_tiles(series))
     residual = F.col("kw") - F.col("median")
     for name, value in (("median", F.col("kw")), ("mad", F.abs(residual))):
-        series = _with_median(series, tiles, value, name, span, params.min_values).materialize()
+        series = _with_median(series, tiles, value, name).materialize()
     z = robust_z(residual, F.col("mad"))
-    scored = series.with_columns(robust_z=z, is_point_anom=F.coalesce(F.abs(z) >= params.z_thresh, F.lit(False)))
-    strays = with_persistence(scored.where("is_point_anom"), params.min_consecutive, params.min_consecutive)
+    scored = series.with_columns(robust_z=z, is_point_anom=F.coalesce(F.abs(z) >= F.col("z_thresh"), F.lit(False)))
+    strays = with_long_persistence(scored.where("is_point_anom"), F.col("min_consecutive"))
     return strays.rows.unionByName(scored.rows.where("not is_point_anom").withColumn("is_anom", F.lit(False)))
 
 
-def _tiles(series: Series, span: timedelta) -> DataFrame:
+def _tiles(series: Series) -> DataFrame:
     """For each block, the blocks that its readings' windows open in: fewer than two tiles per block on average."""
     keys = series.keys
-    extents = series.rows.groupBy(series.block_keys).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    endings = extents.select(*keys, F.col("last").alias("ts"))
-    cutoff = F.explode(F.array(F.col("first") - F.lit(span), F.col("last") - F.lit(span)))
-    cutoffs = extents.select(*keys, F.col("block").alias("closing_block"), cutoff.alias("ts"))
-    ended_blocks = F.count_if(F.col("closing_block").isNull()).over(Window.partitionBy(*keys).orderBy("ts"))
+    blocks = series.rows.groupBy(*series.block_keys, "span")
+    extents = blocks.agg(F.min("clock").alias("first"), F.max("clock").alias("last"))
+    endings = extents.select(*keys, F.col("last").alias("clock"))
+    cutoff = F.explode(F.array(F.col("first") - F.col("span"), F.col("last") - F.col("span")))
+    cutoffs = extents.select(*keys, F.col("block").alias("closing_block"), cutoff.alias("clock"))
+    ended_blocks = F.count_if(F.col("closing_block").isNull()).over(Window.partitionBy(*keys).orderBy("clock"))
     return (
         cutoffs.unionByName(endings, allowMissingColumns=True)
         .withColumn("ended", ended_blocks)
@@ -83,9 +92,7 @@ def _tiles(series: Series, span: timedelta) -> DataFrame:
     )
 
 
-def _with_median(
-    series: Series, tiles: DataFrame, value: Column, name: str, span: timedelta, min_values: int
-) -> Series:
+def _with_median(series: Series, tiles: DataFrame, value: Column, name: str) -> Series:
     """Add the median of the non-null ``value`` over each row's span."""
     tile_keys, columns = [*series.keys, *TILE], series.rows.columns
     valued = series.with_columns(value=value)
@@ -94,18 +101,19 @@ def _with_median(
 
     def medians(fringe: pa.Table, cells: pa.Table) -> pa.Table:
         fringe = fringe.sort_by("seq")
-        ts, values = fringe["ts"].to_numpy(), fringe["value"].to_numpy()
-        cutoffs = ts - np.timedelta64(span)
+        clock, values = fringe["clock"].to_numpy(), fringe["value"].to_numpy()
+        cutoffs, min_values = clock - fringe["span"][0].as_py(), fringe["min_values"][0].as_py()
         closes = pc.equal(fringe["block"], fringe["closing_block"]).to_numpy()
         opening_rows = pc.sum(pc.equal(fringe["block"], fringe["opening_block"])).as_py()
-        starts = ts.searchsorted(cutoffs, "right")
+        starts = clock.searchsorted(cutoffs, "right")
         in_tile = closes & (starts < opening_rows)
-        if fringe["gap_us"][0].is_valid:
-            in_tile &= cutoffs >= ts[0] - np.timedelta64(fringe["gap_us"][0].as_py(), "us")
+        if fringe["tick"][0].is_valid:
+            in_tile &= cutoffs >= clock[0] - fringe["tick"][0].as_py()
 
         band = np.sort(pc.list_flatten(cells["values"]).to_numpy())
         if cells.num_rows:
             band = band[pc.max(cells["skip"]).as_py() :][: cells["band_rows"][0].as_py()]
+            min_values = max(min_values - (cells["core_rows"][0].as_py() - len(band)), 1)
         at = np.full(len(band), opening_rows)
         starts = np.minimum(starts, opening_rows - 1)
         result = median_since(np.insert(values, at, band), np.insert(starts, at, starts[opening_rows - 1]), min_values)
@@ -134,12 +142,13 @@ def _bands(series: Series, tiles: DataFrame) -> DataFrame:
     dropped = F.greatest(F.floor(core_rows / 2) - series.block_rows - 1, F.lit(0))
     band_tiers = (
         _core_histograms(cored, cells, series.sizes)
+        .withColumn("core_rows", core_rows)
         .withColumns({"skip": dropped - (reached - F.col("rows")), "band_rows": core_rows - 2 * dropped})
         .where((F.col("skip") < F.col("rows")) & (F.col("skip") + F.col("band_rows") > 0))
     )
     core_blocks = F.explode(F.sequence(F.col("opening_block") + 1, F.col("closing_block") - 1))
     wanted = band_tiers.withColumn("block", core_blocks).hint("merge")
-    return cells.join(wanted, [*keys, "block", "tier"]).select(*keys, *TILE, "skip", "band_rows", "values")
+    return cells.join(wanted, [*keys, "block", "tier"]).select(*keys, *TILE, "skip", "band_rows", "core_rows", "values")
 
 
 def _core_histograms(tiles: DataFrame, cells: DataFrame, sizes: GroupSizes) -> DataFrame:

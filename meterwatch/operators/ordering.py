@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterwatch.operators.joins import as_lookup, size_in_bytes
@@ -19,12 +19,15 @@ STATISTICS_BYTES = 400
 
 # Rows that are worth a task of their own, and rows that a task is given once every core has one.
 FEWEST_TASK_ROWS, USUAL_TASK_ROWS = 5_000, 100_000
-MOST_TASKS_PER_CORE = 16
 
 # One row is copied to at most this many blocks at once; for more, the copying is itself shared out.
 COPIES_PER_STEP = 1024
 
 
+def block_rows_of(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 def block_of(seq: Column, block_rows: int) -> Column:
     """The block, from 0, that holds the row numbered ``seq``, from 1."""
     return F.call_function("div", seq - 1, F.lit(block_rows))
@@ -49,7 +52,7 @@ class GroupSizes:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
         """Count the rows. The counts are combined before their shuffle, so a hot key costs no more than another."""
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        block_rows = block_rows_of(rows.sparkSession)
         table, size = materialize(rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))), F.col("group_rows")
         totals = table.agg(
             F.sum(size),
@@ -69,13 +72,12 @@ class GroupSizes:
         """How many tasks to deal the blocks to, if each row is worked on ``copies`` times.
 
         Adaptive execution goes by bytes, but work on blocks is dear per byte and comes in lumps. So small inputs still
-        use all cores, and large ones get several waves of tasks, or ``spark.sql.shuffle.partitions`` if that is more.
+        use all cores, and large ones get as many waves of tasks as keep each task small.
         """
         spark, rows = self.table.sparkSession, self.total_rows * copies
         cores = spark.sparkContext.defaultParallelism
-        most = max(cores * MOST_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
         waves = rows // (cores * USUAL_TASK_ROWS) + 1
-        return min(rows // FEWEST_TASK_ROWS + 1, cores * waves, most)
+        return min(rows // FEWEST_TASK_ROWS + 1, cores * waves)
 
     def short_rows(self, rows: DataFrame) -> DataFrame:
         return self._match_long(rows, "left_anti") if self.long_groups else rows

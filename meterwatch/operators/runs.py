@@ -50,6 +50,16 @@ def with_persistence(strays: Series, min_points: int | Column, reach: int) -> Se
     return judged.drop("run").without_margins()
 
 
+def with_long_persistence(strays: Series, min_points: Column) -> Series:
+    """Like ``with_persistence``, for a ``min_points`` too large for margins. Runs are measured block by block."""
+    numbered = strays.with_running_sum("run", F.lit(1)).with_columns(run=F.col("seq") - F.col("run")).materialize()
+    piece = [*strays.block_keys, "run"]
+    length = F.sum("count").over(Window.partitionBy(*strays.keys, "run")).alias("run_points")
+    lengths = numbered.rows.groupBy(piece).count().select(*piece, length)
+    judged = numbered.rows.join(lengths.hint("merge"), piece).withColumn("is_anom", F.col("run_points") >= min_points)
+    return strays.with_rows(judged.drop("run", "run_points"))
+
+
 def _runs_from_ends(marked: Series, *aggregates: Column) -> DataFrame:
     """Describe each run by its first and last row alone, so that the rows between are never shuffled."""
     ends = marked.where(F.col("opens_run") | F.col("closes_run"))

@@ -68,14 +68,20 @@ def zscore_step(params: ZScoreParams = ZScoreParams()) -> Rolling:
 
 
 def per_series_zscore_step() -> Rolling:
-    """Score each series by its own ``window_rows``, ``z_thresh`` and ``min_consecutive`` columns."""
+    """Score each series by its own ``window_rows``, ``z_thresh`` and ``min_consecutive`` columns.
+
+    A series that brings a ``given_z`` and ``given_anom`` keeps those.
+    """
     names = [field.name for field in fields(ZScoreParams)]
 
     def compute(block: pa.Table) -> dict[str, np.ndarray]:
+        if "given_anom" in block.column_names and block["given_anom"][0].is_valid:
+            return {"robust_z": block["given_z"].to_numpy(), "is_anom": block["given_anom"].to_numpy()}
         return _score_exactly(block, ZScoreParams(**{name: block[name][0].as_py() for name in names}))
 
     after = F.greatest(F.col("min_consecutive").cast("bigint") - 1, F.lit(0))
-    return Rolling(compute, SCORE_COLUMNS, 2 * (F.col("window_rows").cast("bigint") - 1) + after, after)
+    before = 2 * (F.col("window_rows").cast("bigint") - 1) + after
+    return Rolling(compute, SCORE_COLUMNS, before, after).only("robust_z", "is_anom")
 
 
 def approximate_zscore_step(params: ZScoreParams = ZScoreParams()) -> Rolling:

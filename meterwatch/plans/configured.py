@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.network import Network
+from meterwatch.operators.clock_window import score_in_tiles
 from meterwatch.operators.events import group_events
 from meterwatch.operators.features import screened_feature_rows
 from meterwatch.operators.joins import as_lookup
-from meterwatch.operators.readings import Readings, roll
+from meterwatch.operators.ordering import GroupSizes, block_rows_of
+from meterwatch.operators.readings import Readings, ordered_series, roll
 from meterwatch.operators.scoring import combined_flag
 from meterwatch.operators.series import Series
 from meterwatch.operators.zscore import per_series_zscore_step
-from meterwatch.parameters import FeatureParams, ZScoreParams
+from meterwatch.parameters import SMALLEST_WINDOW, FeatureParams, ZScoreParams
 from meterwatch.plans.stored_model import calibrated, scaled_vectors, with_errors
 from meterwatch.sources.settings import DEFAULTS, current_settings, rejection
+from meterwatch.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -38,20 +41,42 @@ class ConfiguredFleet:
 
     def events(self) -> DataFrame:
         """The z-score events."""
-        readings = self._accepted("freq_minutes", "max_gap_minutes")
-        points = roll(readings, per_series_zscore_step().only("robust_z", "is_anom"))
+        readings = self.accepted("freq_minutes", "max_gap_minutes")
+        points = roll(readings, per_series_zscore_step())
         return group_events(points, "is_anom", F.col("freq_minutes"), F.col("max_gap_minutes"))
 
     def hybrid_points(self, network: Network, params: FeatureParams = FeatureParams()) -> Series:
         """The feature rows, judged by the z-score, by a stored ``network``, and by both together."""
-        readings = self._accepted("ae_percentile", "both_needed")
+        readings = self.accepted("ae_percentile", "both_needed")
         features = screened_feature_rows(readings, per_series_zscore_step(), params)
         points = calibrated(with_errors(scaled_vectors(features, params.names), network), F.col("ae_percentile"))
         return points.with_columns(is_anom=combined_flag(F.col("both_needed")))
 
-    def _accepted(self, *more_settings: str) -> Readings:
+    def accepted(self, *more_settings: str) -> Readings:
         """The readings of the meters that are not rejected, with the z-score's settings and ``more_settings``."""
         names = [*(field.name for field in fields(ZScoreParams)), *more_settings]
         lookup = as_lookup(self.settings.select("meter_id", "reason", *names))
         rows = self.readings.rows.join(lookup, "meter_id", "left").where(F.col("reason").isNull()).drop("reason")
-        return self.readings.with_rows(rows.fillna({name: DEFAULTS[name] for name in names if name in DEFAULTS}))
+        defaults = {name: DEFAULTS[name] for name in names if name in DEFAULTS}
+        readings = self.readings.with_rows(rows.fillna(defaults))
+        widest_margin = max(block_rows_of(rows.sparkSession), ZScoreParams().rows_before)
+        is_wide = per_series_zscore_step().before > widest_margin
+        return readings if self.settings.fillna(defaults).where(is_wide).isEmpty() else _score_wide(readings, is_wide)
+
+
+def _score_wide(readings: Readings, is_wide: Column) -> Readings:
+    """Score in tiles the long series whose settings would need margins of many blocks. They then need none."""
+    wide = readings.rows.where(is_wide)
+    sizes = GroupSizes.of(wide, readings.keys)
+    if not sizes.long_groups:
+        return readings
+    long = ordered_series(readings.with_rows(sizes.long_rows(wide))).with_columns(
+        clock=F.col("seq"),
+        tick=F.when(F.col("seq") > 1, 1),
+        span=F.col("window_rows"),
+        min_values=F.greatest(F.floor(F.col("window_rows") / 10), F.lit(SMALLEST_WINDOW)),
+    )
+    given = (F.col("robust_z").alias("given_z"), F.col("is_anom").alias("given_anom"))
+    scored = materialize(score_in_tiles(long).select(*wide.columns, *given))
+    scored = scored.withColumns({"window_rows": F.lit(1), "min_consecutive": F.lit(1)})
+    return readings.with_rows(sizes.short_rows(readings.rows).unionByName(scored, allowMissingColumns=True))
