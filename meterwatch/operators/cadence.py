@@ -27,7 +27,7 @@ def chosen_with_cadence(series: Series, is_chosen: Column) -> Series:
     details = [name for name in series.rows.columns if name not in (*series.keys, "gap_us")]
     counts = _gap_counts(series, F.when(is_chosen, F.struct(*details)).alias("chosen"))
     chosen = counts.rows.where(F.col("chosen").isNotNull()).select(*series.keys, "gap_us", "chosen.*")
-    return _with_cadence(series.with_rows(chosen), counts)
+    return with_cadence(series.with_rows(chosen), counts)
 
 
 def cadence_table(series: Series) -> DataFrame:
@@ -47,7 +47,7 @@ def approximate_cadence_table(series: Series) -> DataFrame:
 def holes(series: Series) -> DataFrame:
     """One row for each pair of consecutive readings that are not adjacent in time."""
     stored, gap = series.keep("ts", "gap_us").materialize(), F.col("gap_us")
-    after_hole = _with_cadence(stored, _gap_counts(stored)).where(gap > ADJACENT_CADENCES * F.col("cadence_us"))
+    after_hole = with_cadence(stored, _gap_counts(stored)).where(gap > ADJACENT_CADENCES * F.col("cadence_us"))
     return after_hole.rows.select(
         *series.keys,
         (F.col("ts") - F.lit(timedelta(microseconds=1)) * gap).alias("gap_start"),
@@ -61,7 +61,8 @@ def _gap_counts(series: Series, *more_groups: Column) -> Series:
     return series.with_rows(series.rows.groupBy(*series.keys, "gap_us", *more_groups).count()).materialize()
 
 
-def _with_cadence(series: Series, gap_counts: Series) -> Series:
+def with_cadence(series: Series, gap_counts: Series) -> Series:
+    """Add ``cadence_us``, given the ``count`` of each ``gap_us`` of these series."""
     medians = median_from_counts(gap_counts, "gap_us", "cadence_us")
     return series.attach(medians, "left").with_columns(cadence_us=_or_default("cadence_us"))
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwatch.operators.events import EVENT_COLUMNS, EVENT_INPUTS, group_events
+from meterwatch.operators.cadence import with_cadence
+from meterwatch.operators.events import EVENT_COLUMNS, number_events, summarise_events
 from meterwatch.operators.joins import as_lookup
+from meterwatch.operators.ordering import GroupSizes
 from meterwatch.operators.readings import Readings
 from meterwatch.operators.series import Series
 from meterwatch.operators.zscore import SCORE_COLUMNS, score_readings
@@ -23,6 +25,8 @@ READING_COLUMNS = "reading_id bigint, meter_id bigint, ts timestamp_ntz, kw doub
 HISTORY_COLUMNS = (
     "meter_id bigint, ts timestamp_ntz, kw double, file_id bigint, row_no bigint, uploaded_at timestamp_ntz"
 )
+BY_METER_AND_TIME = {"bucket_by": "meter_id", "dated_by": "ts"}
+NO_GAP = -1
 
 
 def event_store(folder: Folder) -> KeyedTable:
@@ -37,12 +41,12 @@ class ExportHistory:
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.folder, HISTORY_COLUMNS, ("file_id", "row_no"))
+        return KeyedTable(self.folder, HISTORY_COLUMNS, ("file_id", "row_no"), period_days=91, **BY_METER_AND_TIME)
 
     def merge(self, load: str, rows: DataFrame) -> None:
         """Merge the readings of some export files, which may be older or newer than those stored."""
         slot, upload = ["meter_id", "ts"], ["uploaded_at", "file_id"]
-        rivals = self.table.read().join(rows.select(slot).distinct().hint("merge"), slot, "left_semi")
+        rivals = self.table.read(near=rows).join(rows.select(slot).distinct().hint("merge"), slot, "left_semi")
         new, stored = rows.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))
         contest = materialize(new.unionByName(stored))
         winners = latest_per_key(contest.select(*slot, *upload), slot, upload).withColumn("wins", F.lit(True))
@@ -69,14 +73,14 @@ class RevisedReadings:
 
     def add_feed(self, load: str, feed: DataFrame) -> None:
         """Insert the readings that are not known yet."""
-        known = self.table.read().select("reading_id").hint("merge")
+        known = self.table.read(near=feed).select("reading_id").hint("merge")
         new = feed.select(*READING, "kw").distinct().join(known, "reading_id", "left_anti")
         self.table.merge(load, new.withColumn("withdrawn", F.lit(False)))
 
     def add_revisions(self, load: str, revisions: DataFrame) -> None:
         """Apply each reading's latest revision, unless a later one was applied before."""
         issue = ("issued_at", "revision_id")
-        revised = self.table.read().where(F.col("revision_id").isNotNull())
+        revised = self.table.read(near=revisions).where(F.col("revision_id").isNotNull())
         applied = revised.select("reading_id", F.struct(*issue).alias("applied")).hint("merge")
         latest = latest_per_key(revisions, ["reading_id"], issue).join(applied, "reading_id", "left")
         self.table.merge(load, latest.where(F.col("applied").isNull() | (F.struct(*issue) > F.col("applied"))))
@@ -127,7 +131,15 @@ class IncrementalScores:
     def points(self) -> KeyedTable:
         scores = ", ".join(f"{name} {kind}" for name, kind in SCORE_COLUMNS.items())
         columns = f"{READING_COLUMNS}, seq bigint, gap_us bigint, {scores}"
-        return KeyedTable(self.folder / "points", columns, ("reading_id",))
+        return KeyedTable(self.folder / "points", columns, ("reading_id",), **BY_METER_AND_TIME)
+
+    @property
+    def digests(self) -> KeyedTable:
+        """What events are made of: per meter and period its anomalous points, and as ``seq`` 0 the others by gap."""
+        key = ("meter_id", "period", "gap_us", "seq")
+        counted = ", ".join(f"{name} bigint" for name in (*key, "count"))
+        columns = f"{counted}, ts timestamp_ntz, kw double, robust_z double"
+        return KeyedTable(self.folder / "digests", columns, key)
 
     @property
     def events(self) -> KeyedTable:
@@ -142,17 +154,42 @@ class IncrementalScores:
         touched = materialize(readings.rows.groupBy("meter_id").agg(F.min("ts").alias("since")))
         if name not in self.points.loads():
             self.points.merge(name, self._rescored(readings, touched))
+        if name not in self.digests.loads():
+            self._digest(name)
         meters = touched.select("meter_id")
-        stored = self.points.read().join(as_lookup(meters), "meter_id", "left_semi")
-        needed = materialize(stored.select("meter_id", "seq", *EVENT_INPUTS))
-        series = Series.from_numbered(needed, ["meter_id"])
-        self.events.replace(name, meters, group_events(series))
+        digests = materialize(self.digests.read(near=meters).join(meters, "meter_id", "left_semi"))
+        sizes = GroupSizes.of(digests, ["meter_id"])
+        gap_counts = Series(digests.where(F.col("gap_us") != NO_GAP), sizes)
+        anomalies = with_cadence(Series.in_order(digests.where("seq > 0"), sizes, ["seq"]), gap_counts)
+        self.events.replace(name, meters, summarise_events(number_events(anomalies)))
+
+    def _digest(self, name: str) -> None:
+        """Digest anew the periods in which a load wrote points of a meter."""
+        period, is_anom = self.points.period("ts"), F.col("is_anom")
+        changed = materialize(self.points.written_by(name).select("meter_id", period.alias("period")).distinct())
+        points = self.points.read(near=changed).withColumn("period", period)
+        groups = points.join(as_lookup(changed), changed.columns, "left_semi").groupBy(
+            *changed.columns,
+            F.coalesce("gap_us", F.lit(NO_GAP)).alias("gap_us"),
+            F.when(is_anom, F.col("seq")).otherwise(0).alias("seq"),
+            *(F.when(is_anom, F.col(detail)).alias(detail) for detail in ("ts", "kw", "robust_z")),
+        )
+        self.digests.replace(name, changed, groups.count())
+
+    def _periods_to_rescore(self, touched: DataFrame) -> DataFrame:
+        """Each meter's periods from its earliest new reading on, and as many before as hold the history of that one."""
+        counted = self.digests.read(near=touched).join(touched, "meter_id").groupBy("meter_id", "since", "period")
+        rows_before = F.when(F.col("period") < self.points.period("since"), F.col("rows")).otherwise(0)
+        later = Window.partitionBy("meter_id").orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
+        periods = counted.agg(F.sum("count").alias("rows")).withColumn("found", F.sum(rows_before).over(later))
+        return periods.where(F.zeroifnull("found") <= self.params.rows_before + self.params.rows_after)
 
     def _rescored(self, readings: Readings, touched: DataFrame) -> DataFrame:
         """The points that new readings add or may change. Only the history that these rest on is scored again."""
         if not self.points.loads():
             return score_readings(readings, self.params).rows
-        stored = self.points.read().join(as_lookup(touched), "meter_id")
+        recent = self.points.read(near=self._periods_to_rescore(touched)).select(*READING, "kw", "seq")
+        stored = materialize(recent.join(as_lookup(touched), "meter_id"))
         settled = F.max("seq") - self.params.rows_after
         cuts = as_lookup(
             stored.where(F.col("ts") < F.col("since"))

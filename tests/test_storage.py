@@ -66,6 +66,20 @@ def test_a_keyed_table_applies_each_named_load_once(spark, folder, snapshot_ever
     assert sorted(table.read("b-1").collect()) == [(2, None), (3, "three"), (4, "four")]
 
 
+def test_a_load_leaves_the_partitions_it_does_not_touch_alone(spark, folder):
+    table = KeyedTable(folder, "id int, day timestamp_ntz, n int", ("id", "day"), snapshot_every=2, dated_by="day")
+    rows = [(number, datetime(1969 + year, 1, 1), 0) for number in range(20) for year in range(2)]
+    table.merge("all", small_table(spark, rows, table.schema))
+    first_files = set(table.read().inputFiles())
+    for count in range(1, 4):
+        change = small_table(spark, [(*rows[0][:2], count)], table.schema)
+        assert len(table.read(near=change).inputFiles()) <= 2
+        table.merge(f"change-{count}", change)
+    assert len(first_files) > 8 and len(first_files - set(table.read().inputFiles())) == 1
+    assert sorted(table.read().collect()) == [(*rows[0][:2], 3), *rows[1:]]
+    assert min(table.read_before("change-3").collect()).n == 2
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     work = Path(fresh_folder(spark, "work").path.removeprefix("file:"))
     assert work.is_relative_to(spark.conf.get("spark.checkpoint.dir"))

@@ -69,6 +69,19 @@ def test_incremental_scores_equal_a_full_run_after_every_load(spark, folder):
     assert scores.points.written_by("load-3").count() == 100
 
 
+def test_a_small_load_does_not_read_old_points(spark, folder):
+    daily = feed_rows(saw(200, {**SURGE, 197: 50, 198: 50, 199: 50}), times=[at(96 * day) for day in range(200)])
+    scores = IncrementalScores(folder, ZScoreParams(window_rows=20))
+    scores.load("first", feed_of(spark, daily[:199]))
+    for path in scores.points.read(near=feed_of(spark, daily[:100])).inputFiles():
+        # Deliberately corrupted for this test: reading the file would fail the load.
+        Path(path.removeprefix("file:")).write_bytes(b"unreadable")
+    scores.load("second", feed_of(spark, daily[199:]))
+    full = ZScoreDetector(scores.params).detect(readings_of(spark, daily))
+    assert_same_rows(scores.events.read(), full.event_table())
+    assert scores.events.read().count() == 2
+
+
 def test_an_older_revision_that_arrives_later_changes_nothing(spark, folder):
     store, feed = RevisedReadings(folder), feed_of(spark, feed_rows([1, 2]))
     newer = [(1, 1_000_000, 1, at(0), 1.0, True, at(20)), (2, 1_000_001, 1, at(1), 22.0, False, at(20))]
