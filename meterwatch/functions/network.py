@@ -14,6 +14,9 @@ ADAM_EPSILON = 1e-7
 # Vectors are scored this many at a time, which keeps the layers' outputs in the processor's cache.
 SCORING_ROWS = 512
 
+# Inputs and differences count as at most this large, so that the error of an absurd reading is huge but finite.
+LARGEST_DIFFERENCE = 1e140
+
 
 class Network:
     """Dense layers with ReLU between them and a linear output.
@@ -58,10 +61,11 @@ class Network:
         The last batch is filled up, so that not even the last digit of a result depends on the vectors after it.
         """
         buffers = _Pass(self, SCORING_ROWS)
-        filled = np.pad(vectors, ((0, -len(vectors) % SCORING_ROWS), (0, 0)))
+        bounded = vectors.clip(-LARGEST_DIFFERENCE, LARGEST_DIFFERENCE)
+        filled = np.pad(bounded, ((0, -len(vectors) % SCORING_ROWS), (0, 0)))
         for batch in _batches(filled):
             batch[:] = buffers.forward(batch).T
-        return filled[: len(vectors)] ** 2
+        return filled[: len(vectors)].clip(-LARGEST_DIFFERENCE, LARGEST_DIFFERENCE) ** 2
 
     def errors(self, vectors: np.ndarray) -> np.ndarray:
         return self.squared_differences(vectors).mean(axis=1)
@@ -73,17 +77,36 @@ class Network:
         return sum((passes[len(batch)].gradient(batch) * len(batch) for batch in batches), np.zeros_like(self.values))
 
     def trained(self, vectors: np.ndarray, epochs: int, batch_size: int, rate: float, seed: Sequence[int]) -> Network:
-        """A copy after some epochs of Adam on reshuffled batches, computed in single precision."""
-        network = Network(self.sizes, self.values.astype(np.float32))
-        vectors = vectors.astype(np.float32, copy=False)
-        optimiser = Adam(network.values, rate)
-        passes = {rows: _Pass(network, rows) for rows in set(map(len, _batches(vectors, batch_size)))}
-        generator = np.random.default_rng(seed)
-        for _ in range(epochs):
-            for batch in _batches(vectors.take(generator.permutation(len(vectors)), axis=0), batch_size):
-                optimiser.step(passes[len(batch)].gradient(batch))
-            optimiser.drop_vanished_moments()
-        return Network(self.sizes, network.values.astype(np.float64))
+        """A copy after some epochs of Adam on reshuffled batches."""
+        state = train_epochs(self.sizes, self.untrained_state(), vectors, range(epochs), batch_size, rate, seed)
+        return Network(self.sizes, state[: len(self.values)])
+
+    def untrained_state(self) -> np.ndarray:
+        """Where ``train_epochs`` starts: the ``values``, and Adam's two moments at 0."""
+        return np.concatenate([self.values, np.zeros(2 * len(self.values))])
+
+
+def train_epochs(
+    sizes: Sequence[int],
+    state: np.ndarray,
+    vectors: np.ndarray,
+    epochs: range,
+    batch_size: int,
+    rate: float,
+    seed: Sequence[int],
+) -> np.ndarray:
+    """The ``state`` after these ``epochs``, computed in single precision. Stopping between epochs changes nothing."""
+    state, vectors = state.astype(np.float32).reshape(3, -1), vectors.astype(np.float32, copy=False)
+    network, batches = Network(sizes, state[0]), _batches(vectors, batch_size)
+    optimiser = Adam(network.values, rate)
+    optimiser.mean, optimiser.square, optimiser.steps = state[1], state[2], epochs.start * len(batches)
+    passes = {rows: _Pass(network, rows) for rows in set(map(len, batches))}
+    for epoch in epochs:
+        order = np.random.default_rng([*seed, epoch]).permutation(len(vectors))
+        for batch in _batches(vectors.take(order, axis=0), batch_size):
+            optimiser.step(passes[len(batch)].gradient(batch))
+        optimiser.drop_vanished_moments()
+    return state.ravel().astype(np.float64)
 
 
 class Adam:

@@ -14,6 +14,9 @@ from pandas.api.indexers import BaseIndexer
 # Windows are evaluated in slabs of about this many values, which fit the processor's cache.
 SLAB_VALUES = 1 << 16
 
+# Larger values are divided by a power of two before they are squared, which changes no digit and cannot overflow.
+SAFE_TO_SQUARE = 1e100
+
 
 class _GivenWindows(BaseIndexer):
     def get_window_bounds(self, num_values=0, min_periods=None, center=None, closed=None, step=None):
@@ -48,6 +51,11 @@ def held_median(values: np.ndarray, first_seq: int, window: int, min_values: int
     return np.concatenate([filling, np.repeat(taken, hold)])[: len(values)]
 
 
+def units_for(magnitudes: np.ndarray) -> np.ndarray:
+    """What to divide values of up to these magnitudes by, before they are squared."""
+    return np.where(magnitudes > SAFE_TO_SQUARE, np.ldexp(0.5, np.frexp(magnitudes)[1]), 1.0)
+
+
 def trailing_moments(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Mean and sample deviation of the last ``window`` values.
 
@@ -57,12 +65,16 @@ def trailing_moments(values: np.ndarray, window: int) -> tuple[np.ndarray, np.nd
     warm_up = np.full(min(window - 1, len(values)), np.nan)
     means, deviations = [warm_up], [warm_up]
     if len(values) >= window:
+        has_huge = np.abs(values).max() > SAFE_TO_SQUARE
         for slab in _slabs(sliding_window_view(values, window)):
+            unit = units_for(np.abs(slab).max(axis=1)) if has_huge else 1.0
+            slab = slab / unit[:, None] if has_huge else slab
             offsets = slab - slab[:, -1:]
             centre = offsets.mean(axis=1)
             offsets -= centre[:, None]
-            means.append(slab[:, -1] + centre)
-            deviations.append(np.sqrt(np.square(offsets, out=offsets).sum(axis=1) / (window - 1)))
+            means.append((slab[:, -1] + centre) * unit)
+            deviation = np.sqrt(np.square(offsets, out=offsets).sum(axis=1) / (window - 1)) * unit
+            deviations.append(np.minimum(deviation, np.finfo(float).max))
     return np.concatenate(means), np.concatenate(deviations)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -16,6 +17,9 @@ from meterwatch.storage.workspace import materialize
 ROWS_PER_TASK = 250_000
 STARTS = 3
 
+# Larger columns are scaled down to this first, so that their squares fit the decimals in which they are summed.
+LARGEST_VALUE = 1e3
+
 
 def cluster_rows(
     rows: DataFrame, identity: Sequence[str], columns: Sequence[str], clusters: int, seed: int
@@ -26,12 +30,16 @@ def cluster_rows(
     does not depend on how ``rows`` are partitioned; ``identity`` must tell them apart.
     """
     rows = materialize(rows)
-    count, *means = rows.agg(F.count("*"), *(_mean(F.col(name)) for name in columns)).first()
+    limit = F.lit(sys.float_info.max)
+    finite = [F.greatest(F.least(F.col(name), limit), -limit) for name in columns]
+    count, *largest = rows.agg(F.count("*"), *(F.max(F.abs(value)) for value in finite)).first()
     if not count:
         return rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    centred = [F.col(name) - mean for name, mean in zip(columns, means)]
+    units = [max(magnitude / LARGEST_VALUE, 1) for magnitude in largest]
+    values = [value / unit for value, unit in zip(finite, units)]
+    centred = [value - mean for value, mean in zip(values, rows.agg(*map(_mean, values)).first())]
     deviations = rows.agg(*(F.sqrt(_mean(column * column)) for column in centred)).first()
-    scales = [deviation if deviation >= CONSTANT_DEVIATION else 1 for deviation in deviations]
+    scales = [deviation if deviation * unit >= CONSTANT_DEVIATION else 1 for deviation, unit in zip(deviations, units)]
     vector = F.array(*(column / scale for column, scale in zip(centred, scales)))
 
     # The random start draws per partition, so the layout is made a function of the rows alone.
@@ -66,4 +74,4 @@ def _measured(labelled: DataFrame, width: int) -> tuple[DataFrame, int]:
 
 def _mean(value: Column) -> Column:
     # Decimals add up exactly, in whatever order the partial sums arrive.
-    return F.sum(value.try_cast("decimal(28,20)")).cast("double") / F.count("*")
+    return F.sum(value.cast("decimal(28,20)")).cast("double") / F.count("*")

@@ -11,7 +11,7 @@ from meterwatch.functions.clock import calendar_features
 from meterwatch.functions.rolling import trailing_moments
 from meterwatch.operators.readings import Readings, Rolling, apply_steps, cut_for
 from meterwatch.operators.series import Series
-from meterwatch.parameters import FeatureParams
+from meterwatch.parameters import CALENDAR_FEATURES, FeatureParams
 
 
 def with_features(readings: Readings, params: FeatureParams = FeatureParams(), *alongside: Rolling) -> Series:
@@ -29,6 +29,11 @@ def with_features(readings: Readings, params: FeatureParams = FeatureParams(), *
     return apply_steps(series.with_columns(**lags), *steps).with_columns(**calendar_features(F.col("ts")))
 
 
+def materialize_features(features: Series) -> Series:
+    """Compute feature rows once. The calendar features follow from ``ts`` and are not stored."""
+    return features.drop(*CALENDAR_FEATURES).materialize().with_columns(**calendar_features(F.col("ts")))
+
+
 def has_features(params: FeatureParams) -> Column:
     return F.col("seq") > params.rows_before
 

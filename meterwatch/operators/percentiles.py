@@ -5,6 +5,9 @@ The built-in aggregate holds all distinct values of a series in one task, so lon
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,13 @@ from meterwatch.operators.series import Series
 from meterwatch.storage.workspace import materialize
 
 
+def percentile_of(values: np.ndarray, percent: float) -> float:
+    """What ``exact_percentile`` gives, to the last digit, for values that are already in one task."""
+    place = percent * (len(values) - 1) / 100
+    low, high = np.sort(values)[[math.floor(place), math.ceil(place)]]
+    return low + (high - low) * (place - math.floor(place))
+
+
 def exact_percentile(series: Series, value: str, percent: float | Column, name: str) -> DataFrame:
     """Per materialized series the linearly interpolated percentile of ``value``. ``percent`` may differ by series."""
     sizes, order = series.sizes, (value, *series.order)

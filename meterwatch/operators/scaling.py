@@ -4,52 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwatch.functions.cells import is_finite
+from meterwatch.functions.rolling import SAFE_TO_SQUARE, units_for
 from meterwatch.operators.ordering import whole
 from meterwatch.operators.series import Series
+from meterwatch.storage.workspace import materialize
 
 # A feature that deviates less than this is constant, and is only centred.
 CONSTANT_DEVIATION = 1e-9
+SCALER_COLUMNS = "training_rows bigint, mean array<double>, scale array<double>"
+
+
+def scaler_of(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``mean`` and ``scale`` that ``fit_scalers`` gives, for rows that are already in one task."""
+    unit = units_for(np.abs(vectors).max(axis=0))
+    offsets = vectors / unit - vectors[0] / unit
+    deviation = offsets.std(axis=0) * unit
+    return (vectors[0] / unit + offsets.mean(axis=0)) * unit, np.where(deviation < CONSTANT_DEVIATION, 1.0, deviation)
 
 
 def fit_scalers(training: Series, names: Sequence[str]) -> DataFrame:
-    """Per series its ``training_rows``, and per feature the ``mean``, population ``variance`` and ``scale``."""
-    # A sum of equal values is inexact, which would make a constant feature differ from block to block.
-    means = (F.when(F.var_pop(name) == 0, F.min(name)).otherwise(F.avg(name)) for name in names)
-    parts = training.rows.groupBy(training.block_keys).agg(
-        F.count("*").alias("training_rows"),
-        F.array(*means).alias("mean"),
-        F.array(*map(F.var_pop, names)).alias("variance"),
+    """Per series its ``training_rows``, and per feature the ``mean`` and the population deviation as ``scale``.
+
+    The table is materialized. If a square overflowed, the rows are measured again in units of their largest value.
+    """
+    parts = materialize(_block_moments(training, names, [F.lit(1.0)] * len(names)))
+    if not parts.where(F.exists(F.concat("mean", "deviation"), lambda value: ~is_finite(value))).isEmpty():
+        units = training.per_series(units=F.array(*(_unit(F.max(F.abs(name))) for name in names)))
+        own_units = [F.col("units")[place] for place in range(len(names))]
+        parts = materialize(_block_moments(training.attach(units), names, own_units, "units"))
+    scalers = materialize(_pooled(parts, training.keys)) if training.is_split else parts
+    scale = F.transform("deviation", lambda deviation: F.when(deviation < CONSTANT_DEVIATION, 1.0).otherwise(deviation))
+    return scalers.select(*training.keys, "training_rows", "mean", scale.alias("scale"))
+
+
+def _unit(magnitude: Column) -> Column:
+    return F.when(magnitude > SAFE_TO_SQUARE, magnitude).otherwise(1.0)
+
+
+def _block_moments(training: Series, names: Sequence[str], units: Sequence[Column], *more_groups: str) -> DataFrame:
+    means, deviations = [], []
+    for name, unit in zip(names, units):
+        value = F.col(name) / unit
+        # A sum of equal values is inexact, which would make a constant feature differ from block to block.
+        means.append(F.when(F.var_pop(value) == 0, F.min(name)).otherwise(F.avg(value) * unit))
+        deviations.append(F.sqrt(F.var_pop(value)) * unit)
+    return training.rows.groupBy(*training.block_keys, *more_groups).agg(
+        F.count("*").alias("training_rows"), F.array(*means).alias("mean"), F.array(*deviations).alias("deviation")
     )
-    if training.is_split:
-        return pool_scalers(parts, training.keys, "block")
-    return _with_scale(parts.drop("block"))
 
 
-def pool_scalers(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Combine scalers of parts of a series into that of the whole (Chan, Golub and LeVeque, 1983).
+def _pooled(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine the moments of a series' blocks into those of the whole (Chan, Golub and LeVeque, 1983).
 
-    Training magnifies the last digit of a scaler, so the parts are added in ``order`` and not as they arrive.
+    Training magnifies the last digit of a scaler, so the blocks are added in order and not as they arrive.
     """
-    in_order = whole(Window.partitionBy(*keys, "feature").orderBy(order))
+    in_order = whole(Window.partitionBy(*keys, "feature").orderBy("block"))
 
     def weighted(value: Column) -> Column:
         return F.sum(F.col("training_rows") * value).over(in_order) / F.sum("training_rows").over(in_order)
 
-    moments = F.posexplode(F.arrays_zip("mean", "variance")).alias("feature", "part")
+    moments = F.posexplode(F.arrays_zip("mean", "deviation")).alias("feature", "part")
+    unit, origin, centre = F.col("unit"), F.col("origin"), F.col("centre")
+    mean, deviation = F.col("part.mean") / unit, F.col("part.deviation") / unit
     pooled = (
-        parts.select(*keys, order, "training_rows", moments)
-        .withColumn("origin", F.first("part.mean").over(in_order))
-        .withColumn("mean", F.col("origin") + weighted(F.col("part.mean") - F.col("origin")))
-        .withColumn("variance", weighted(F.col("part.variance") + (F.col("part.mean") - F.col("mean")) ** 2))
-        .groupBy(*keys, "feature", "mean", "variance")
+        parts.select(*keys, "block", "training_rows", moments)
+        .withColumn("unit", _unit(F.max(F.greatest(F.abs("part.mean"), "part.deviation")).over(in_order)))
+        .withColumn("origin", F.first(mean).over(in_order))
+        .withColumn("centre", origin + weighted(mean - origin))
+        .withColumns({"mean": centre * unit, "deviation": F.sqrt(weighted(deviation**2 + (mean - centre) ** 2)) * unit})
+        .groupBy(*keys, "feature", "mean", "deviation")
         .agg(F.sum("training_rows").alias("training_rows"))
     )
-    in_feature_order = F.sort_array(F.collect_list(F.struct("feature", "mean", "variance"))).alias("features")
+    in_feature_order = F.sort_array(F.collect_list(F.struct("feature", "mean", "deviation"))).alias("features")
     scalers = pooled.groupBy(*keys, "training_rows").agg(in_feature_order)
-    return _with_scale(scalers.select(*keys, "training_rows", "features.mean", "features.variance"))
+    return scalers.select(*keys, "training_rows", "features.mean", "features.deviation")
 
 
 def standardise(series: Series, scalers: DataFrame, names: Sequence[str]) -> Series:
@@ -68,10 +101,3 @@ def scalers_by_feature(scalers: DataFrame, keys: Sequence[str], names: Sequence[
     features = F.arrays_zip(F.array(*map(F.lit, names)).alias("feature"), "mean", "scale")
     long = scalers.select(*keys, "training_rows", F.inline(features))
     return long.select(*keys, "feature", "training_rows", "mean", "scale")
-
-
-def _with_scale(scalers: DataFrame) -> DataFrame:
-    def scale(variance: Column) -> Column:
-        return F.when(F.sqrt(variance) < CONSTANT_DEVIATION, 1.0).otherwise(F.sqrt(variance))
-
-    return scalers.withColumn("scale", F.transform("variance", scale))

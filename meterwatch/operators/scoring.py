@@ -70,29 +70,20 @@ def squared_differences(network: Network) -> Column:
 
 
 def with_own_errors(vectors: Series, networks: DataFrame) -> Series:
-    """Replace ``features`` by the ``ae_error`` under each series' own network. Series without one drop out."""
-    scored = with_ensemble_errors(vectors, networks, F.lit(0))
-    return scored.with_columns(ae_error=F.col("ae_errors")[0]).drop("ae_errors")
-
-
-def with_ensemble_errors(vectors: Series, networks: DataFrame, member: Column) -> Series:
-    """Replace ``features`` by the ``ae_errors`` under each series' own networks, taken in the order of ``member``.
+    """Replace ``features`` by the ``ae_error`` under each series' own network. Series without one drop out.
 
     A fleet's networks are too many to broadcast and too large to join to every row, so each block meets one copy.
     """
 
     def score(block: pa.Table, models: pa.Table) -> pa.Table:
-        ensemble = networks_in(models.sort_by("member"))
-        if not ensemble:
-            block, errors = block[:0], np.empty((0, 0))
-        else:
-            block = block.sort_by("seq")
-            matrix = as_matrix(block["features"], ensemble[0].sizes[0])
-            errors = np.column_stack([network.errors(matrix) for network in ensemble])
-        return block.drop_columns("features").append_column("ae_errors", as_vectors(errors))
-
-    copies = vectors.sizes.spread(networks.select(*vectors.keys, member.alias("member"), "weights", "biases"))
-    schema = StructType([*vectors.rows.drop("features").schema, *StructType.fromDDL("ae_errors array<double>")])
+        if not models.num_rows:
+            return pa.table({})
+        (network,), block = networks_in(models), block.sort_by("seq")
+        errors = network.errors(as_matrix(block["features"], network.sizes[0]))
+        return block.drop_columns("features").append_column("ae_error", pa.array(errors))
+
+    copies = vectors.sizes.spread(networks.select(*vectors.keys, "weights", "biases"))
+    schema = StructType([*vectors.rows.drop("features").schema]).add("ae_error", "double")
     pairs = cogroup(vectors.rows, copies, vectors.sizes.shuffle_keys, vectors.sizes.tasks())
     return vectors.with_rows(pairs.applyInArrow(score, schema))
 

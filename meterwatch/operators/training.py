@@ -1,7 +1,8 @@
 """Training one autoencoder per series.
 
-A series that fits a block is trained in one task. A longer one is dealt into shards, which train side by side from
-the same weights and are averaged every few epochs (McMahan et al., 2017). Every row counts in every epoch.
+A series' fit rows are dealt into shards of ``TrainingParams.shard_rows``. The shards train side by side, and every few
+epochs their weights and Adam's moments are averaged (McMahan et al., 2017). For a single shard that is plain Adam, and
+needs no rounds. Every row counts in every epoch, and the size of blocks plays no part.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterwatch.functions.network import Network
-from meterwatch.operators.joins import cogroup, join_in_tasks, may_broadcast
-from meterwatch.operators.scoring import as_matrix, networks_in
+from meterwatch.functions.network import Network, train_epochs
+from meterwatch.operators.joins import join_in_tasks, may_broadcast
+from meterwatch.operators.scoring import as_matrix
 from meterwatch.operators.series import Series
 from meterwatch.operators.shards import pack_shards, sum_vectors, unpack
 from meterwatch.parameters import TrainingParams
@@ -28,91 +29,88 @@ NETWORK_COLUMNS = "weights array<array<array<double>>>, biases array<array<doubl
 EPOCHS_BETWEEN_AVERAGES = 5
 
 
+def fit_share(validation_share: float) -> Decimal:
+    """The share of training rows that update the weights, free of binary rounding."""
+    return 1 - Decimal(str(validation_share))
+
+
+def train_one_shard(vectors: np.ndarray, params: TrainingParams, seed: int) -> Network:
+    start = Network.random(params.layer_sizes(vectors.shape[1]), seed)
+    return start.trained(vectors, params.epochs, params.batch_size, params.learning_rate, [seed, 0])
+
+
 def with_roles(series: Series, validation_share: float) -> Series:
     """Add each row's ``role`` and its series' ``fit_rows``. The latest ``is_train`` rows are held out."""
     training = series.where("is_train").keep().with_running_sum("place", F.lit(1), total="training_rows")
-    fit_rows = F.floor(F.col("training_rows") * F.lit(1 - Decimal(str(validation_share))))
+    fit_rows = F.floor(F.col("training_rows") * F.lit(fit_share(validation_share)))
     last_fit = training.rows.where(F.col("place") == fit_rows)
     cuts = materialize(last_fit.select(*series.keys, F.col("place").alias("fit_rows"), F.col("seq").alias("last_fit")))
     role = F.when(~F.col("is_train"), EXCLUDED).when(F.col("seq") <= F.col("last_fit"), FIT).otherwise(VALIDATION)
     return series.attach(cuts, "left").with_columns(role=role).drop("last_fit")
 
 
-def train_networks(vectors: Series, width: int, params: TrainingParams, start: DataFrame | None = None) -> DataFrame:
+def train_networks(vectors: Series, width: int, params: TrainingParams) -> DataFrame:
     """Per series the ``weights`` and ``biases`` of a network trained on its ``features`` arrays of length ``width``.
 
     Rows carry their series' count as ``fit_rows``, and may carry a ``seed`` to use in place of the one in ``params``.
-    A series with a row in the model table ``start`` goes on from there; the others begin at random.
     """
     if "seed" not in vectors.rows.columns:
         vectors = vectors.with_columns(seed=F.lit(params.seed))
-    if start is not None:
-        start = start.select(*vectors.keys, "weights", "biases")
-    is_long = F.col("fit_rows") > vectors.block_rows
-    networks = _train_whole(vectors.where(~is_long), width, params, start)
-    if vectors.is_split:
-        sharded = _train_sharded(vectors.where(is_long), width, params, start)
+    is_long = F.col("fit_rows") > params.shard_rows
+    networks = _train_whole(vectors.where(~is_long), width, params)
+    if vectors.sizes.longest > params.shard_rows:
+        sharded = _train_sharded(vectors.where(is_long), width, params)
         networks = networks if sharded is None else networks.unionByName(sharded)
     return materialize(networks)
 
 
-def _train_whole(vectors: Series, width: int, params: TrainingParams, start: DataFrame | None) -> DataFrame:
-    keys, sizes, tasks = list(vectors.keys), params.layer_sizes(width), vectors.sizes.tasks()
+def _train_whole(vectors: Series, width: int, params: TrainingParams) -> DataFrame:
+    keys = list(vectors.keys)
 
-    def train(rows: pa.Table, earlier: pa.Table | None) -> pa.Table:
-        if not rows.num_rows:
-            return earlier[:0]
-        seed = rows["seed"][0].as_py()
-        network = networks_in(earlier)[0] if earlier else Network.random(sizes, seed)
-        matrix = as_matrix(rows.sort_by("seq")["features"], width)
-        trained = network.trained(matrix, params.epochs, params.batch_size, params.learning_rate, [seed])
+    def train(rows: pa.Table) -> pa.Table:
+        trained = train_one_shard(as_matrix(rows.sort_by("seq")["features"], width), params, rows["seed"][0].as_py())
         numbers = {name: pa.array([lists]) for name, lists in trained.to_lists().items()}
         return pa.table({**{key: rows[key][:1] for key in keys}, **numbers})
 
     # Training is in single precision anyway, and that halves the shuffle.
     needed = vectors.rows.select(*dict.fromkeys([*keys, "seed", "seq"]), F.col("features").cast("array<float>"))
     schema = StructType([*vectors.rows.select(keys).schema, *StructType.fromDDL(NETWORK_COLUMNS)])
-    if start is None:
-        return needed.repartition(tasks, *keys).groupBy(keys).applyInArrow(lambda rows: train(rows, None), schema)
-    return cogroup(needed, start, keys, tasks).applyInArrow(train, schema)
+    return needed.repartition(vectors.sizes.tasks(), *keys).groupBy(keys).applyInArrow(train, schema)
 
 
-def _train_sharded(vectors: Series, width: int, params: TrainingParams, start: DataFrame | None) -> DataFrame | None:
+def _train_sharded(vectors: Series, width: int, params: TrainingParams) -> DataFrame | None:
     keys, sizes = list(vectors.keys), params.layer_sizes(width)
-    shard_count = F.ceil(F.col("fit_rows") / vectors.block_rows)
-    long_series = materialize(vectors.per_series(shards=F.max(shard_count)))
+    shard_count = F.ceil(F.col("fit_rows") / params.shard_rows)
+    long_series = vectors.per_series(shards=F.max(shard_count))
     series_count, all_shards, most_shards = long_series.agg(F.count("*"), F.sum("shards"), F.max("shards")).first()
     if not series_count:
         return None
 
     dealt = vectors.rows.withColumn("shard", F.pmod(F.xxhash64("seq"), shard_count))
     shards = pack_shards(dealt, list(dict.fromkeys([*keys, "seed", "fit_rows"])), ["seq"], width, all_shards)
-    averaged = long_series.select(*keys, F.lit(None).cast("array<double>").alias("vector"))
-    if start is not None:
-        averaged = long_series.join(start.hint("merge"), keys, "left").select(*keys, _flat().alias("vector"))
-    all_networks_bytes = series_count * Network.random(sizes, params.seed).values.nbytes
+    all_states_bytes = series_count * Network.random(sizes, params.seed).untrained_state().nbytes
+    paired = shards.withColumn("vector", F.lit(None).cast("array<double>"))
     for done in range(0, params.epochs, EPOCHS_BETWEEN_AVERAGES):
-        if may_broadcast(shards.sparkSession, all_networks_bytes):
+        parts = paired.select(*keys, "shard", _trained_share(sizes, params, done).alias("vector"))
+        averaged = materialize(sum_vectors(parts, keys, most_shards))
+        if may_broadcast(shards.sparkSession, all_states_bytes):
             paired = shards.join(F.broadcast(averaged), keys)
         else:
-            # A series has no more shards than blocks, so a copy per block serves every shard.
-            copies = vectors.sizes.spread(averaged).withColumnRenamed("block", "shard")
+            copies = shards.select(*keys, "shard").join(averaged.hint("merge"), keys)
             paired = join_in_tasks(shards, copies, [*keys, "shard"], shards.rdd.getNumPartitions())
-        parts = paired.select(*keys, "shard", _trained_share(sizes, params, done).alias("vector"))
-        averaged = materialize(sum_vectors(parts, keys, most_shards))
     return averaged.select(*keys, *_nested(sizes))
 
 
 def _trained_share(sizes: tuple[int, ...], params: TrainingParams, done: int) -> Column:
-    """A shard's network after its next epochs, weighted by the shard's share of its series."""
-    epochs = min(EPOCHS_BETWEEN_AVERAGES, params.epochs - done)
+    """A shard's training state after its next epochs, weighted by the shard's share of its series."""
+    epochs = range(done, min(done + EPOCHS_BETWEEN_AVERAGES, params.epochs))
 
     def train(shard: pa.StructScalar) -> np.ndarray:
         seed, matrix, vector = shard["seed"].as_py(), unpack(shard["matrix"], sizes[0]), shard["vector"]
-        network = Network(sizes, vector.values.to_numpy()) if vector.is_valid else Network.random(sizes, seed)
-        shuffle = [seed, shard["shard"].as_py(), done]
-        trained = network.trained(matrix, epochs, params.batch_size, params.learning_rate, shuffle)
-        return trained.values * (len(matrix) / shard["fit_rows"].as_py())
+        state = vector.values.to_numpy() if vector.is_valid else Network.random(sizes, seed).untrained_state()
+        shuffle = [seed, shard["shard"].as_py()]
+        state = train_epochs(sizes, state, matrix, epochs, params.batch_size, params.learning_rate, shuffle)
+        return state * (len(matrix) / shard["fit_rows"].as_py())
 
     @F.arrow_udf("array<double>")
     def train_shards(shards: pa.Array) -> pa.Array:
@@ -121,13 +119,8 @@ def _trained_share(sizes: tuple[int, ...], params: TrainingParams, done: int) ->
     return train_shards(F.struct("seed", "shard", "fit_rows", "matrix", "vector"))
 
 
-def _flat() -> Column:
-    """``weights`` and ``biases`` in the layout of ``Network.values``."""
-    return F.flatten(F.zip_with("weights", "biases", lambda weights, biases: F.concat(F.flatten(weights), biases)))
-
-
 def _nested(sizes: tuple[int, ...]) -> list[Column]:
-    """A ``vector`` in the layout of ``Network.values`` as ``weights`` and ``biases``."""
+    """A ``vector`` that begins with ``Network.values`` as ``weights`` and ``biases``."""
     layers, offset = [], 1
     for inputs, outputs in pairwise(sizes):
         layers.append([F.slice("vector", offset + row * outputs, outputs) for row in range(inputs + 1)])

@@ -78,7 +78,10 @@ class FeatureParams:
 
 @dataclass(frozen=True)
 class TrainingParams:
-    """The autoencoder's shape and training, and the percentile of its training errors that raises an alarm."""
+    """The autoencoder's shape and training, and the percentile of its training errors that raises an alarm.
+
+    Fit rows are dealt into shards of about ``shard_rows``, each of which takes its own batches.
+    """
 
     hidden_layers: tuple[int, ...] = (32, 16, 8, 16, 32)
     epochs: int = 30
@@ -87,10 +90,11 @@ class TrainingParams:
     validation_share: float = 0.1
     seed: int = 42
     percentile: float = 95.0
+    shard_rows: int = 65_536
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size, *self.hidden_layers) < 1:
-            raise ValueError("epochs, batch_size and hidden_layers must be positive")
+        if min(self.epochs, self.batch_size, self.shard_rows, *self.hidden_layers) < 1:
+            raise ValueError("epochs, batch_size, shard_rows and hidden_layers must be positive")
         if not 0 <= self.validation_share < 1:
             raise ValueError(f"validation_share must be at least 0 and below 1, got {self.validation_share}")
         if not 0 <= self.percentile <= 100:
@@ -99,3 +103,16 @@ class TrainingParams:
     def layer_sizes(self, features: int) -> tuple[int, ...]:
         """Units per layer, input and output included."""
         return (features, *self.hidden_layers, features)
+
+
+@dataclass(frozen=True)
+class OnlineParams:
+    """When a meter's live model is learned anew, and from how many of its latest readings, counted in feature rows."""
+
+    first_lesson_rows: int = 96
+    lesson_rows: int = 288
+    memory_rows: int = 768
+
+    def __post_init__(self) -> None:
+        if min(self.first_lesson_rows, self.lesson_rows, self.memory_rows) < 1:
+            raise ValueError("all counts of rows must be positive")

@@ -5,55 +5,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from meterwatch.operators.features import materialize_features
 from meterwatch.operators.ordering import whole
-from meterwatch.operators.scaling import fit_scalers, standardise
-from meterwatch.operators.scoring import fit_thresholds, with_alarms, with_ensemble_errors, with_own_errors
+from meterwatch.operators.percentiles import percentile_of
+from meterwatch.operators.scaling import SCALER_COLUMNS, fit_scalers, scaler_of, standardise
+from meterwatch.operators.scoring import fit_thresholds, with_alarms, with_own_errors
 from meterwatch.operators.series import Series
-from meterwatch.operators.training import FIT, VALIDATION, train_networks, with_roles
+from meterwatch.operators.training import (
+    FIT,
+    NETWORK_COLUMNS,
+    VALIDATION,
+    fit_share,
+    train_networks,
+    train_one_shard,
+    with_roles,
+)
 from meterwatch.parameters import TrainingParams
 from meterwatch.storage.workspace import materialize
 
+MODEL_COLUMNS = (
+    f"{NETWORK_COLUMNS}, fit_rows bigint, validation_rows bigint, fit_loss double, validation_loss double, "
+    f"threshold double, {SCALER_COLUMNS}"
+)
+
 
 @dataclass(frozen=True)
 class Fitted:
-    """The parts of each series' model, and the rows they were fitted on with ``role``, ``ae_error`` and ``ae_anom``."""
+    """The ``points`` with their ``ae_error`` and ``ae_anom``, and ``models`` with the ``MODEL_COLUMNS`` per series."""
 
     points: Series
-    scalers: DataFrame
-    networks: DataFrame
-    thresholds: DataFrame
-
-    def model_table(self) -> DataFrame:
-        """One row per trained series, with all that is needed to score more of it, and its losses."""
-        table = self.networks
-        for part in (self._losses(), self.thresholds, self.scalers):
-            table = table.join(part.hint("merge"), list(self.points.keys))
-        return table
-
-    def _losses(self) -> DataFrame:
-        points, roles = self.points, (FIT, VALIDATION)
-        errors = {role: F.when(F.col("role") == role, F.col("ae_error")) for role in roles}
-        blocks = points.rows.groupBy(points.block_keys).agg(
-            *(F.count(errors[role]).alias(f"{role}_rows") for role in roles),
-            *(F.sum(errors[role]).alias(f"{role}_sum") for role in roles),
-        )
-        # Blocks are added in their own order, so that every run reports the same last digit.
-        in_order = whole(Window.partitionBy(*points.keys).orderBy("block"))
-        counts = {role: F.sum(f"{role}_rows").over(in_order) for role in roles}
-        return blocks.select(
-            *points.keys,
-            *(counts[role].alias(f"{role}_rows") for role in roles),
-            *(F.try_divide(F.sum(f"{role}_sum").over(in_order), counts[role]).alias(f"{role}_loss") for role in roles),
-        ).distinct()
+    models: DataFrame
 
 
 def training_vectors(features: Series, names: Sequence[str], validation_share: float) -> tuple[Series, DataFrame]:
     """Feature rows as standardised vectors with a ``role``, and the scalers, fitted on the ``is_train`` rows."""
-    features = features.materialize()
-    scalers = materialize(fit_scalers(features.where("is_train"), names))
+    return _vectors_of_stored(materialize_features(features), names, validation_share)
+
+
+def _vectors_of_stored(features: Series, names: Sequence[str], validation_share: float) -> tuple[Series, DataFrame]:
+    scalers = fit_scalers(features.where("is_train"), names)
     return standardise(with_roles(features, validation_share), scalers, names), scalers
 
 
@@ -61,13 +58,77 @@ def fit_autoencoders(features: Series, names: Sequence[str], params: TrainingPar
     """Learn one model per series from its ``is_train`` rows, and score all its rows.
 
     The scaler and the threshold see the validation rows too; the weights do not. A series without a row to fit on
-    gets no model and no points.
+    gets no model and no points. A series of one block and one shard is done in a single pass; a longer one takes the
+    same steps across the cluster. A key called ``seed`` takes the place of the seed in ``params``.
     """
-    vectors, scalers = training_vectors(features, names, params.validation_share)
-    networks = train_networks(vectors.where(F.col("role") == FIT), len(names), params)
+    one_task_rows = min(features.block_rows, params.shard_rows)
+    if features.sizes.longest <= one_task_rows:
+        return _fit_in_one_pass(features, names, params)
+    lengths = features.sizes.table.select(*features.keys, (F.col("group_rows") <= one_task_rows).alias("is_short"))
+    sized = materialize_features(features).attach(lengths)
+    short = _fit_in_one_pass(sized.where("is_short").drop("is_short"), names, params)
+    long = _fit_in_steps(sized.where("not is_short").drop("is_short"), names, params)
+    points = features.with_rows(short.points.rows.unionByName(long.points.rows))
+    return Fitted(points, short.models.unionByName(long.models))
+
+
+def _fit_in_one_pass(features: Series, names: Sequence[str], params: TrainingParams) -> Fitted:
+    """Each series' first row carries its model, so that points and models come from one stored result."""
+    keys, inputs = list(features.keys), [name for name in names if name != "kw"]
+    added = StructType.fromDDL(f"ae_error double, ae_anom boolean, model struct<{MODEL_COLUMNS}>")
+    model_type = to_arrow_type(added["model"].dataType)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("seq")
+        training = np.flatnonzero(rows["is_train"].to_numpy())
+        fit_rows = int(len(training) * fit_share(params.validation_share))
+        roles = {FIT: training[:fit_rows], VALIDATION: training[fit_rows:]}
+        if not fit_rows:
+            return pa.table({})
+        raw = np.column_stack([rows[name].to_numpy() for name in names])
+        mean, scale = scaler_of(raw[training])
+        vectors = (raw - mean) / scale
+        seed = rows["seed"][0].as_py() if "seed" in keys else params.seed
+        network = train_one_shard(vectors[roles[FIT]], params, seed)
+        errors = network.errors(vectors)
+        threshold = percentile_of(errors[training], params.percentile)
+        model = dict(network.to_lists(), threshold=threshold, training_rows=len(training), mean=mean, scale=scale)
+        for role, own in roles.items():
+            model |= {f"{role}_rows": len(own), f"{role}_loss": errors[own].mean() if len(own) else None}
+        carrier = pa.concat_arrays([pa.array([model], model_type), pa.nulls(len(errors) - 1, model_type)])
+        scored = rows.drop_columns(inputs).append_column("ae_error", pa.array(errors))
+        return scored.append_column("ae_anom", pa.array(errors >= threshold)).append_column("model", carrier)
+
+    groups = features.rows.repartition(features.sizes.tasks(), *keys).groupBy(keys)
+    rows = materialize(groups.applyInArrow(fit, StructType([*features.rows.drop(*inputs).schema, *added])))
+    return Fitted(features.with_rows(rows.drop("model")), rows.dropna(subset="model").select(*keys, "model.*"))
+
+
+def _fit_in_steps(features: Series, names: Sequence[str], params: TrainingParams) -> Fitted:
+    vectors, scalers = _vectors_of_stored(features, names, params.validation_share)
+    models = networks = train_networks(vectors.where(F.col("role") == FIT), len(names), params)
     errors = with_own_errors(vectors.drop("fit_rows"), networks).materialize()
     thresholds = fit_thresholds(errors, params.percentile)
-    return Fitted(with_alarms(errors, thresholds), scalers, networks, thresholds)
+    for part in (_losses(errors), thresholds, scalers):
+        models = models.join(part.hint("merge"), list(features.keys))
+    return Fitted(with_alarms(errors, thresholds).drop("role", "threshold"), models)
+
+
+def _losses(points: Series) -> DataFrame:
+    roles = (FIT, VALIDATION)
+    errors = {role: F.when(F.col("role") == role, F.col("ae_error")) for role in roles}
+    blocks = points.rows.groupBy(points.block_keys).agg(
+        *(F.count(errors[role]).alias(f"{role}_rows") for role in roles),
+        *(F.sum(errors[role]).alias(f"{role}_sum") for role in roles),
+    )
+    # Blocks are added in their own order, so that every run reports the same last digit.
+    in_order = whole(Window.partitionBy(*points.keys).orderBy("block"))
+    counts = {role: F.sum(f"{role}_rows").over(in_order) for role in roles}
+    return blocks.select(
+        *points.keys,
+        *(counts[role].alias(f"{role}_rows") for role in roles),
+        *(F.try_divide(F.sum(f"{role}_sum").over(in_order), counts[role]).alias(f"{role}_loss") for role in roles),
+    ).distinct()
 
 
 def apply_models(features: Series, models: DataFrame, names: Sequence[str]) -> Series:
@@ -84,13 +145,8 @@ def vote_by_seed(
     features: Series, names: Sequence[str], seeds: Sequence[int], params: TrainingParams = TrainingParams()
 ) -> DataFrame:
     """Train once per seed. A row gets its ``ae_errors`` in seed order, its ``votes``, and ``is_anom`` by majority."""
-    vectors, _ = training_vectors(features, names, params.validation_share)
-    networks = train_networks(vectors.where(F.col("role") == FIT).fan_out("seed", seeds), len(names), params)
-    member = F.array_position(F.lit(list(seeds)), F.col("seed")) - 1
-    points = with_ensemble_errors(vectors, networks, member).materialize()
-
-    by_seed = points.fan_out("seed", seeds).with_columns(ae_error=F.col("ae_errors")[member])
-    levels = F.array(*(F.max(F.when(F.col("seed") == seed, F.col("threshold"))) for seed in seeds))
-    thresholds = fit_thresholds(by_seed, params.percentile).groupBy(*points.keys).agg(levels.alias("thresholds"))
-    votes = sum((F.col("ae_errors")[place] >= F.col("thresholds")[place]).cast("int") for place in range(len(seeds)))
-    return points.attach(thresholds).with_columns(votes=votes, is_anom=2 * votes > len(seeds)).rows
+    points = fit_autoencoders(features.fan_out("seed", seeds), names, params).points.rows
+    errors = F.array(*(F.max(F.when(F.col("seed") == seed, F.col("ae_error"))) for seed in seeds))
+    readings = points.groupBy(points.drop("seed", "ae_error", "ae_anom").columns)
+    voted = readings.agg(errors.alias("ae_errors"), F.count_if("ae_anom").cast("int").alias("votes"))
+    return voted.withColumn("is_anom", 2 * F.col("votes") > len(seeds))

@@ -13,6 +13,7 @@ from meterwatch.functions.clock import week_start
 from meterwatch.functions.network import Network
 from meterwatch.operators.cadence import chosen_with_cadence
 from meterwatch.operators.events import number_events, summarise_events
+from meterwatch.operators.features import materialize_features
 from meterwatch.operators.scaling import fit_scalers, standardise
 from meterwatch.operators.scoring import (
     combined_flag,
@@ -39,8 +40,8 @@ MODELS_PER_PASS = 16
 
 def scaled_vectors(features: Series, names: Sequence[str]) -> Series:
     """Feature rows as vectors, standardised on the ``is_train`` rows of their series."""
-    features = features.materialize()
-    return standardise(features, materialize(fit_scalers(features.where("is_train"), names)), names)
+    features = materialize_features(features)
+    return standardise(features, fit_scalers(features.where("is_train"), names), names)
 
 
 def with_errors(vectors: Series, network: Network) -> Series:

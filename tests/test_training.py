@@ -1,12 +1,14 @@
 """Trained models are checked by recomputing their figures from their weights, and by what they must achieve."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterwatch.functions.network import Adam, Network
+from meterwatch.functions.network import Adam, Network, train_epochs
+from meterwatch.operators.clustering import cluster_rows
 from meterwatch.operators.features import feature_rows
 from meterwatch.operators.joins import BROADCAST_BYTES_SETTING
 from meterwatch.operators.scoring import with_own_errors
@@ -15,7 +17,7 @@ from meterwatch.operators.training import train_networks
 from meterwatch.parameters import FeatureParams, TrainingParams
 from meterwatch.plans.autoencoders import training_vectors
 from meterwatch.plans.detectors import AutoencoderDetector, HybridDetector
-from meterwatch.plans.fleet_model import Pool, train_fleet_network
+from meterwatch.plans.fleet_model import Pool, fine_tune, train_fleet_network
 from meterwatch.plans.tuning import Candidate, rank_candidates
 from meterwatch.queries import training
 from meterwatch.queries.common_sql import POINTS, events
@@ -50,9 +52,12 @@ def worst_twentieth(rows: int) -> int:
     return rows - math.ceil(95 * (rows - 1) / 100)
 
 
-def test_each_meters_model_learns_and_reports_its_true_figures(spark, medium_tables, vectors):
+def test_each_meters_model_learns_and_reports_its_true_figures(spark, medium_tables, vectors, outputs):
     models = training.fit_meter_autoencoders(spark, medium_tables).collect()
     assert {model.meter_id for model in models} == set(vectors[vectors.role == "fit"].meter_id)
+    reported = [row.meter_id for row in (*models, *(outputs / "models" / "untrained").read_table().collect())]
+    meters = duck(medium_tables).sql("SELECT DISTINCT meter_id FROM meter_readings ORDER BY 1").fetchall()
+    assert sorted(zip(reported)) == meters
     for model in models:
         rows = vectors[(vectors.meter_id == model.meter_id) & vectors.is_train]
         assert_reports_its_own_losses(model, rows)
@@ -90,17 +95,18 @@ def test_both_detectors_must_agree_in_the_and_mode(spark):
         HybridDetector(combine_mode="both")
 
 
-@pytest.mark.parametrize("block_rows", [100_000, 2000], ids=["whole", "sharded"])
-def test_a_model_finds_faults_and_ignores_other_meters_and_partitioning(spark, block_rows):
+@pytest.mark.parametrize("shard_rows", [100_000, 2000], ids=["whole", "sharded"])
+def test_a_model_finds_faults_and_ignores_other_meters_and_partitioning(spark, shard_rows):
     load, faults = daily_load(6000, seed=2), [5600, 5700, 5800]
     load[faults] *= 1.5
     own = feed_rows(load)
     others = feed_rows(daily_load(2500, seed=3), 2) + feed_rows(range(96), 3) + feed_rows(range(97), 4)
 
-    with blocks_of(spark, block_rows):
-        alone = AutoencoderDetector().detect(readings_of(spark, own)).point_table(*READING)
+    detector = AutoencoderDetector(TrainingParams(shard_rows=shard_rows))
+    with blocks_of(spark, shard_rows):
+        alone = detector.detect(readings_of(spark, own)).point_table(*READING)
         with setting(spark, "spark.sql.shuffle.partitions", 3), setting(spark, BROADCAST_BYTES_SETTING, -1):
-            together = AutoencoderDetector().detect(readings_of(spark, others + own[::-1])).point_table(*READING)
+            together = detector.detect(readings_of(spark, others + own[::-1])).point_table(*READING)
     assert_same_rows(together.where("meter_id = 1"), alone, tolerance=0)
     assert dict(together.groupBy("meter_id").count().collect()) == {1: 5905, 2: 2405, 4: 2}
     points = alone.toPandas().set_index("reading_id").sort_index()
@@ -108,6 +114,61 @@ def test_a_model_finds_faults_and_ignores_other_meters_and_partitioning(spark, b
     assert points.is_anom[[own[place][0] for place in faults]].all()
 
 
+def test_the_size_of_blocks_changes_no_alarm(spark):
+    readings = readings_of(spark, feed_rows(daily_load(3000, seed=2)) + feed_rows(daily_load(400, seed=3), 2))
+    whole = AutoencoderDetector().detect(readings)
+    with blocks_of(spark, 700):
+        split = AutoencoderDetector().detect(readings)
+    assert split.points.is_split
+    assert_same_rows(split.point_table(*READING), whole.point_table(*READING))
+    assert_same_rows(split.fitted.models, whole.fitted.models)
+
+
+def test_a_single_shard_that_trains_in_rounds_equals_plain_training():
+    start, vectors = Network.random((5, 3, 5), seed=1), np.random.default_rng(0).normal(size=(700, 5))
+    state = start.untrained_state()
+    for done in (0, 5):
+        state = train_epochs(start.sizes, state, vectors, range(done, done + 5), 256, 0.001, [1, 0])
+    np.testing.assert_array_equal(state[: len(start.values)], start.trained(vectors, 10, 256, 0.001, [1, 0]).values)
+
+
+def test_hybrid_detection_shuffles_the_readings_twice_and_stores_them_once(spark, small_tables, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def recorded(rows):
+        plans.append((rows.columns, physical_plan(rows)))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    points = HybridDetector().detect(read_fleet(spark, small_tables)).point_table(*READING)
+    (plan,) = (plan for columns, plan in plans if "reading_id" in columns)
+    assert plan.count("Exchange") == 2 and "Exchange" not in physical_plan(points)
+
+
+@pytest.mark.parametrize("block_rows", [100_000, 300], ids=["whole", "split"])
+def test_an_absurd_reading_spoils_neither_its_meter_nor_the_fleet(spark, folder, block_rows):
+    load = daily_load(600, seed=1)
+    load[300] = 1e200
+    readings = readings_of(spark, feed_rows(load) + feed_rows(daily_load(200, seed=2), 2))
+    with blocks_of(spark, block_rows):
+        features = feature_rows(readings).with_columns(is_train=F.lit(True)).materialize()
+        points = AutoencoderDetector().detect(readings).point_table(*READING).where("meter_id = 1").toPandas()
+    assert np.isfinite(features.rows.select(*FeatureParams().names).toPandas().to_numpy()).all()
+    assert np.isfinite(points.ae_error).all() and points.is_anom.sum() == worst_twentieth(len(points))
+    vectors, scalers = training_vectors(features, FeatureParams().names, 0.1)
+    assert scalers.where("meter_id = 1").first().scale[0] == pytest.approx(1e200 * math.sqrt(504) / 505)
+    pool = Pool.of(vectors, width=13)
+    assert train_fleet_network(pool, folder, TrainingParams(epochs=1)).first().fit_loss < 2
+    assert np.isfinite(fine_tune(pool, Network.random((13, 4, 13), seed=1), steps=1)[0].values).all()
+
+
+def test_absurd_values_count_in_clusters(spark):
+    rows = spark.createDataFrame(enumerate([1.0, 2.0, 1e308, float("inf")]), "id long, x double")
+    found = [row.cluster_id for row in sorted(cluster_rows(rows, ["id"], ["x"], clusters=2, seed=1).collect())]
+    assert found[0] == found[1] != found[2] == found[3]
+
+
 def test_a_fleet_too_large_for_broadcasts_is_scaled_and_scored_after_one_shuffle(spark, medium_tables):
     with setting(spark, BROADCAST_BYTES_SETTING, -1):
         features = feature_rows(read_fleet(spark, medium_tables)).with_columns(is_train=F.lit(True))
@@ -151,7 +212,7 @@ def test_fleet_training_resumes_after_its_last_finished_epoch(spark, folder, mon
     with blocks_of(spark, 500):
         readings = readings_of(spark, feed_rows(daily_load(1500, seed=4)))
         features = feature_rows(readings).with_columns(is_train=F.lit(True))
-        pool = Pool.of(training_vectors(features, FeatureParams().names, 0.1)[0], width=13)
+        pool = Pool.of(training_vectors(features, FeatureParams().names, 0.1)[0], width=13, shard_rows=500)
     params, visit, passes = TrainingParams(epochs=4), Pool.visit, []
     undisturbed = train_fleet_network(pool, folder / "undisturbed", params)
 
@@ -170,7 +231,7 @@ def test_fleet_training_resumes_after_its_last_finished_epoch(spark, folder, mon
     assert len(losses) == 5 and losses == sorted(losses, reverse=True)
 
 
-def test_fine_tuning_equals_full_batch_adam_on_one_machine(spark, medium_tables, vectors):
+def test_fine_tuning_equals_full_batch_adam_on_one_machine(spark, medium_tables, vectors, outputs, monkeypatch):
     stored = duck(medium_tables).sql("SELECT weights, biases FROM stored_models ORDER BY model_id").fetchall()
     network = Network.from_lists(*stored[-1])
     fit, validation = (np.stack(vectors[vectors.role == role].features) for role in ("fit", "validation"))
@@ -178,9 +239,12 @@ def test_fine_tuning_equals_full_batch_adam_on_one_machine(spark, medium_tables,
     for step in range(21):
         expected.append((step, len(fit), network.errors(fit).mean(), network.errors(validation).mean()))
         optimiser.step(network.summed_gradient(fit) / len(fit))
+    monkeypatch.setattr(Pool, "of", partial(Pool.of, shard_rows=10_000))
     with blocks_of(spark, 10_000):
         steps = training.fine_tune_stored_model(spark, medium_tables).collect()
     np.testing.assert_allclose(sorted(steps), expected, rtol=1e-8)
+    tuned = (outputs / "tuned-model").read_table().first()
+    assert Network.from_lists(tuned.weights, tuned.biases).errors(fit).mean() == pytest.approx(expected[-1][2])
 
 
 def test_vectors_are_summed_through_several_levels(spark):
