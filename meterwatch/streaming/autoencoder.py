@@ -1,8 +1,7 @@
-"""Autoencoders on the live feed: a stored one with a fixed calibration, or each meter's own, which keeps learning."""
+"""A stored autoencoder on the live feed, with a fixed calibration per meter."""
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -12,24 +11,15 @@ from pyspark.sql import functions as F
 from meterwatch.functions.clock import wall_clock
 from meterwatch.functions.network import Network
 from meterwatch.operators.features import feature_rows, has_features, with_features
-from meterwatch.operators.readings import Readings, ordered_series
-from meterwatch.operators.scaling import fit_scalers, pool_scalers, standardise
-from meterwatch.operators.scoring import fit_thresholds, with_alarms, with_own_errors
+from meterwatch.operators.readings import Readings
+from meterwatch.operators.scaling import fit_scalers, standardise
+from meterwatch.operators.scoring import fit_thresholds, with_alarms
 from meterwatch.operators.series import Series
-from meterwatch.operators.training import NETWORK_COLUMNS, train_networks
-from meterwatch.operators.zscore import zscore_step
 from meterwatch.parameters import FeatureParams, TrainingParams
-from meterwatch.plans.autoencoders import apply_models, series_without
+from meterwatch.plans.autoencoders import series_without
 from meterwatch.plans.stored_model import TIE_TOLERANCE, with_errors
 from meterwatch.sources.feed import READING, is_late, usable_readings
-from meterwatch.storage.workspace import materialize
 from meterwatch.streaming.ordered import OrderedJob
-from meterwatch.streaming.zscore import LiveZScore
-
-MODEL_COLUMNS = (
-    "meter_id bigint, model_version int, training_rows bigint, mean array<double>, variance array<double>, "
-    f"scale array<double>, threshold double, {NETWORK_COLUMNS}"
-)
 
 
 @dataclass(frozen=True)
@@ -50,7 +40,7 @@ class ModelScores(OrderedJob):
             return
         history = usable_readings(feed.where(~is_late() & (F.col("ts") < wall_clock(self.live_from))))
         rows = feature_rows(history, self.features).with_columns(is_train=F.lit(True)).materialize()
-        scalers = materialize(fit_scalers(rows, self.features.names))
+        scalers = fit_scalers(rows, self.features.names)
         errors = with_errors(standardise(rows, scalers, self.features.names), self.network)
         thresholds = fit_thresholds(errors.keep("is_train", "ae_error").materialize(), self.percentile)
         (self.folder / "calibration").write_table(scalers.join(thresholds.hint("merge"), "meter_id"))
@@ -72,92 +62,3 @@ class ModelScores(OrderedJob):
             "scores": scores.select(*READING, "value", "ae_error", "threshold", "is_anom"),
             "uncalibrated": series_without(live.rows, calibration, live.keys),
         }
-
-
-@dataclass(frozen=True)
-class OnlineHybrid(LiveZScore):
-    """The hybrid detector, learning as it goes.
-
-    Each batch is first judged by the models as they were, and appended to ``points``; no reading is ever scored by a
-    model that has seen it. The readings that the z-score finds normal are then saved up until a meter has
-    ``lesson_rows`` of them. They are pooled into its scaler, and its network trains on from its present weights. Its
-    threshold becomes the percentile of their errors before that training: like the readings it will judge, they are
-    then still unseen. A young model finds every new weekday strange, so until it has learned from ``trusted_rows``
-    its errors are reported but raise no alarm.
-    """
-
-    training: TrainingParams = TrainingParams(epochs=10)
-    features: FeatureParams = FeatureParams()
-    lesson_rows: int = 96
-    trusted_rows: int = 672
-
-    @property
-    def history_rows(self) -> int:
-        return max(self.zscore.rows_before, self.features.rows_before)
-
-    def score(self, readings: Readings) -> Series:
-        screen = zscore_step(self.zscore).only("robust_z", "is_point_anom", "is_anom")
-        return with_features(readings, self.features, screen)
-
-    def models(self) -> DataFrame:
-        """Each meter's latest model."""
-        return self.remembered("models", self.next_batch_id("models"), MODEL_COLUMNS)
-
-    def outputs(self, points: Series, horizon: Column | None, batch_id: int) -> dict[str, DataFrame]:
-        new = points.where(F.col("is_new") & has_features(self.features))
-        models = self.remembered("models", batch_id, MODEL_COLUMNS)
-        tables = {"points": self._verdicts(new, models)}
-        return tables if horizon is None else {**tables, **self._learn(new.where(~F.col("is_anom")), models, batch_id)}
-
-    def _verdicts(self, new: Series, models: DataFrame) -> DataFrame:
-        models = new.matching(models)
-        versioned = new.attach(models.select("meter_id", "model_version", "training_rows"), "left")
-        untaught = versioned.rows.where(F.col("model_version").isNull())
-        rows = apply_models(versioned, models, self.features.names).rows.unionByName(untaught, allowMissingColumns=True)
-        is_trusted = F.col("training_rows") >= self.trusted_rows
-        ae_anom = F.coalesce(F.col("ae_anom") & is_trusted, F.lit(False))
-        return rows.select(
-            *READING,
-            F.col("kw").alias("value"),
-            "robust_z",
-            F.col("is_anom").alias("z_anom"),
-            F.zeroifnull("model_version").alias("model_version"),
-            "ae_error",
-            F.when(is_trusted, F.col("threshold")).alias("threshold"),
-            ae_anom.alias("ae_anom"),
-            (F.col("is_anom") | ae_anom).alias("is_anom"),
-        )
-
-    def _learn(self, normal: Series, models: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        """All models after this batch, and the normal readings that do not make up a lesson yet."""
-        names = self.features.names
-        fresh = normal.rows.select(*READING, *names)
-        saved = fresh.unionByName(self.remembered("unlearned", batch_id, fresh.schema.toDDL()))
-        rows = ordered_series(usable_readings(saved, *names[1:])).materialize()
-        moments = materialize(fit_scalers(rows, names).where(F.col("training_rows") >= self.lesson_rows))
-        sized = rows.attach(moments.select("meter_id", F.col("training_rows").alias("fit_rows")), "left")
-        unchanged = models.join(moments.select("meter_id").hint("merge"), "meter_id", "left_anti")
-        return {
-            "models": unchanged.unionByName(self._taught(models, sized, moments)),
-            "unlearned": sized.rows.where(F.col("fit_rows").isNull()).select(fresh.columns),
-        }
-
-    def _taught(self, models: DataFrame, lessons: Series, moments: DataFrame) -> DataFrame:
-        """The next model of each meter in ``moments``, which are the scalers of the lessons alone."""
-        names = self.features.names
-        untrained = Network.random(self.training.layer_sizes(len(names)), self.training.seed)
-        blank = F.from_json(F.lit(json.dumps({"model_version": 0, **untrained.to_lists()})), MODEL_COLUMNS)
-        defaults = {name: F.coalesce(name, blank[name]) for name in ("model_version", "weights", "biases")}
-        pupils = moments.select("meter_id").join(models.hint("merge"), "meter_id", "left")
-        before = materialize(pupils.withColumns(defaults))
-
-        known = before.where(F.col("model_version") > 0).select(*moments.columns, F.lit(False).alias("is_new"))
-        both = known.unionByName(moments.withColumn("is_new", F.lit(True)))
-        scalers = materialize(pool_scalers(both, ["meter_id"], "is_new"))
-        vectors = standardise(lessons, scalers, names)
-        unseen_errors = with_own_errors(vectors.keep("features"), before).with_columns(is_train=F.lit(True))
-        thresholds = fit_thresholds(unseen_errors.materialize(), self.training.percentile)
-        taught = train_networks(vectors, len(names), self.training, start=before)
-        for part in (scalers, thresholds, before.select("meter_id", "model_version")):
-            taught = taught.join(part.hint("merge"), "meter_id")
-        return taught.withColumn("model_version", F.col("model_version") + 1)

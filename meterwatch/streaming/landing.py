@@ -2,51 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.cells import is_finite
-from meterwatch.functions.clock import epoch_micros, quarter_hour, wall_clock
-from meterwatch.operators.joins import as_lookup
+from meterwatch.functions.clock import quarter_hour
 from meterwatch.sources.feed import FEED_COLUMNS, ON_TIME, route, usable_readings
 from meterwatch.storage.keyed_table import KeyedTable
 from meterwatch.storage.workspace import materialize
-from meterwatch.streaming.job import StreamJob
-
-# How far out of ``received_at`` order the collector's files may be picked up.
-ARRIVAL_DISORDER = "1 day"
-
-# A meter and a time, as an entry of a join's hash table.
-SLOT_KEY_BYTES = 80
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each reading of a streamed feed once, with state for only the latest arrivals.
-
-    A redelivery carries the ``received_at`` of the first delivery. It is therefore either still known to the state
-    or behind the watermark, and is dropped however long after it comes. Copies that arrive together are collapsed
-    before the shuffle, so that a flood of one reading does not land on one task.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["reading_id"].to_numpy(), return_index=True)[1])
-
-    # The watermark starts at 1970, so a collector whose clock is not yet set would lose its rows.
-    arrival = F.greatest(F.col("received_at"), wall_clock(datetime(1970, 1, 2)))
-    return (
-        feed.mapInArrow(collapse, feed.schema)
-        .withColumn("arrival", F.timestamp_micros(epoch_micros(arrival)))
-        .withWatermark("arrival", ARRIVAL_DISORDER)
-        .dropDuplicates(["reading_id", "arrival"])
-        .drop("arrival")
-    )
+from meterwatch.streaming.job import StreamJob, load_name
 
 
 @dataclass(frozen=True)
@@ -54,11 +20,11 @@ class Ingest(StreamJob):
     """Appends on-time readings to the table ``clean``, and late and blank ones to ``quarantine``, with their route."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        finite_kw = F.when(is_finite(F.col("kw")), F.col("kw"))
-        return first_deliveries(stream.select(*FEED_COLUMNS)).withColumns({"route": route(), "kw": finite_kw})
+        return stream.select(*FEED_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows, is_on_time = materialize(batch), F.col("route") == ON_TIME
+        finite_kw, is_on_time = F.when(is_finite(F.col("kw")), F.col("kw")), F.col("route") == ON_TIME
+        rows = self.first_deliveries(batch, batch_id).withColumns({"route": route(), "kw": finite_kw})
         self.append(batch_id, clean=rows.where(is_on_time), quarantine=rows.where(~is_on_time))
 
 
@@ -69,21 +35,17 @@ class QuarterHourPeaks(StreamJob):
     @property
     def slots(self) -> KeyedTable:
         columns = "meter_id bigint, slot_start timestamp_ntz, readings bigint, peak_kw double, total_kw double"
-        return KeyedTable(self.folder / "slots", columns, ("meter_id", "slot_start"))
+        return KeyedTable(self.folder / "slots", columns, ("meter_id", "slot_start"), dated_by="slot_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(usable_readings(stream, "received_at").rows)
+        return usable_readings(stream, "received_at").rows
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         key, kw = list(self.slots.key), F.col("kw")
         singles = {"slot_start": quarter_hour(F.col("ts")), "readings": F.lit(1), "peak_kw": kw, "total_kw": kw}
-        arrived = materialize(self._add_up(batch.withColumns(singles)))
-        slot_count, earliest = arrived.agg(F.count("*"), F.min("slot_start")).first()
-        if slot_count:
-            # The bound reaches the Parquet scan, which skips the old slots that make up most of the table.
-            recent = self.slots.read().where(F.col("slot_start") >= wall_clock(earliest))
-            changed = recent.join(as_lookup(arrived.select(key), slot_count * SLOT_KEY_BYTES), key, "left_semi")
-            self.slots.merge(f"batch-{batch_id}", self._add_up(arrived.unionByName(changed)))
+        arrived = materialize(self._add_up(self.first_deliveries(batch, batch_id).withColumns(singles)))
+        changed = self.slots.read(near=arrived).join(arrived.select(key), key, "left_semi")
+        self.slots.merge(load_name(batch_id), self._add_up(arrived.unionByName(changed)))
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(*self.slots.key).agg(

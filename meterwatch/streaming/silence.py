@@ -9,47 +9,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.clock import wall_clock
+from meterwatch.operators.joins import as_lookup
 from meterwatch.operators.ordering import whole
 from meterwatch.storage.keyed_table import KeyedTable
 from meterwatch.storage.workspace import materialize
-from meterwatch.streaming.job import StreamJob
+from meterwatch.streaming.job import StreamJob, load_name
 
-LAST_HEARD_COLUMNS = "meter_id bigint, last_heard timestamp_ntz"
+PAUSE_COLUMNS = "meter_id bigint, last_heard timestamp_ntz, resumed_at timestamp_ntz, is_silent boolean"
 
 
 @dataclass(frozen=True)
 class SilentMeters(StreamJob):
-    """Publishes a silence once it has lasted more than ``patience``, and sets its ``resumed_at`` when it ends."""
+    """Publishes a silence once it has lasted more than ``patience``, and sets its ``resumed_at`` when it ends.
+
+    The job keeps each meter's long pauses, among them the endless ones before its first sign and after its last. A
+    batch leaves of them what it does not interrupt, so rows that come out of order shorten or withdraw a silence.
+    """
 
     patience: timedelta = timedelta(hours=2)
 
     @property
-    def silences(self) -> KeyedTable:
-        columns = f"{LAST_HEARD_COLUMNS}, resumed_at timestamp_ntz"
-        return KeyedTable(self.folder / "silences", columns, ("meter_id", "last_heard"))
+    def pauses(self) -> KeyedTable:
+        return KeyedTable(self.folder / "pauses", PAUSE_COLUMNS, ("meter_id", "last_heard"))
+
+    def silences(self) -> DataFrame:
+        """The silences so far. One that still lasts has no ``resumed_at``."""
+        silent = self.pauses.read().where("is_silent").drop("is_silent")
+        return silent.withColumn("resumed_at", F.nullif("resumed_at", wall_clock(datetime.max)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.remembered("last_heard", batch_id, f"{LAST_HEARD_COLUMNS}, is_silent boolean")
-        signs = batch.select("meter_id", F.col("received_at").alias("last_heard"))
-        pauses = materialize(self._pauses(signs.unionByName(known, allowMissingColumns=True)))
-        now = pauses.agg(F.max("last_heard")).first()[0] or datetime.min
-        is_silent = F.coalesce("resumed_at", wall_clock(now)) > F.col("last_heard") + F.lit(self.patience)
-        judged, is_open = pauses.withColumn("is_silent", is_silent), F.col("resumed_at").isNull()
-        is_published = is_open & F.col("was_silent").eqNullSafe(True)
-        self.silences.merge(f"batch-{batch_id}", judged.where(F.col("is_silent") & ~is_published))
-        self.append(batch_id, last_heard=judged.where(is_open).select(known.columns))
-
-    def _pauses(self, signs: DataFrame) -> DataFrame:
-        """The pauses between a meter's signs of life that may be silences, and the one that still lasts."""
+        start, end, patience = F.col("last_heard"), F.col("resumed_at"), F.lit(self.patience)
+        always, forever = wall_clock(datetime.min), wall_clock(datetime.max)
+        heard = materialize(self._pauses_in(batch))
+        first_signs = as_lookup(heard.where(start == always).select("meter_id", end.alias("first_sign")))
+        known = self.pauses.read().join(first_signs, "meter_id", "left")
+        open_to_change = materialize(known.where((end == forever) | (end > F.col("first_sign"))).drop("first_sign"))
+
+        both = open_to_change.unionByName(heard, allowMissingColumns=True)
+        now = wall_clock(both.agg(F.max(start)).first()[0] or datetime.min)
+        along = Window.partitionBy("meter_id").orderBy(start, end)
+        is_stored = F.col("is_silent").isNotNull()
+        has_one_list = F.min(is_stored).over(whole(along)) == F.max(is_stored).over(whole(along))
+        other_list_ends = F.coalesce(F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1)), always)
+        overlaps = both.withColumn("resumed_at", F.when(has_one_list, end).otherwise(F.least(end, other_list_ends)))
+        is_silent = (start > always) & (F.least(end, now) > start + patience)
+        current = materialize(overlaps.where(end > start + patience).withColumn("is_silent", is_silent))
+        self.pauses.merge(load_name(batch_id), current.subtract(open_to_change), open_to_change.subtract(current))
+
+    def _pauses_in(self, batch: DataFrame) -> DataFrame:
+        """The long pauses of the batch's meters, as if there had never been another batch."""
         # No silence fits into a period as long as the patience, so a meter's rows shrink to two times per period.
-        period = F.window("last_heard", f"{self.patience // timedelta(microseconds=1)} microseconds")
-        periods = signs.groupBy("meter_id", period).agg(
-            F.min("last_heard").alias("first_heard"),
-            F.max("last_heard").alias("last_heard"),
-            F.max("is_silent").alias("was_silent"),
+        period = F.window("received_at", f"{self.patience // timedelta(microseconds=1)} microseconds")
+        periods = batch.groupBy("meter_id", period).agg(
+            F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard")
         )
-        along = Window.partitionBy("meter_id").orderBy("first_heard")
-        # Periods before the remembered one hold only redeliveries.
-        is_current = F.count("was_silent").over(along) == F.count("was_silent").over(whole(along))
-        paired = periods.withColumns({"resumed_at": F.lead("first_heard").over(along), "is_current": is_current})
-        return paired.where("is_current").select("meter_id", "last_heard", "resumed_at", "was_silent")
+        beginnings = periods.select("meter_id").distinct().withColumn("last_heard", wall_clock(datetime.min))
+        next_sign = F.lead("first_heard").over(Window.partitionBy("meter_id").orderBy("first_heard"))
+        resumed_at = F.coalesce(next_sign, wall_clock(datetime.max)).alias("resumed_at")
+        pauses = periods.unionByName(beginnings, allowMissingColumns=True).select("meter_id", "last_heard", resumed_at)
+        return pauses.where(F.col("resumed_at") > F.col("last_heard") + F.lit(self.patience))
