@@ -5,23 +5,26 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwatch.parameters import EventParams, FeatureParams, TrainingParams, ZScoreParams
+from meterwatch.parameters import EventParams, FeatureParams, OnlineParams, TrainingParams, ZScoreParams
 from meterwatch.plans.detectors import COMBINE_MODES, AutoencoderDetector, Detector, HybridDetector, ZScoreDetector
 from meterwatch.plans.stamped_runs import FleetRun, run_on_exports
 from meterwatch.queries import exports, features, readings, reports, stored_model, streams, training, upkeep, zscore
-from meterwatch.session import start_session
-from meterwatch.sources.exports import ExportLayout
+from meterwatch.session import start_session, unless_set
+from meterwatch.sources.exports import ExportLayout, is_archive
 from meterwatch.sources.feed import FEED_SCHEMA, usable_readings
+from meterwatch.sources.tables import as_readings
 from meterwatch.storage.folders import Folder
-from meterwatch.streaming.autoencoder import OnlineHybrid
+from meterwatch.storage.workspace import OUTPUT_FOLDER_SETTING
 from meterwatch.streaming.inputs import export_stream, parquet_stream
 from meterwatch.streaming.landing import Ingest, QuarterHourPeaks
+from meterwatch.streaming.online import OnlineHybrid
 from meterwatch.streaming.silence import SilentMeters
 from meterwatch.streaming.uploads import UploadWatcher
 from meterwatch.streaming.zscore import LiveZScore, ZScoreAlerts, ZScoreEvents
@@ -42,11 +45,14 @@ FEED_JOBS = {
     "events": ZScoreEvents,
     "online": OnlineHybrid,
 }
+# Readers of a Parquet folder pass over names that begin with an underscore.
+SIDE_OUTPUTS = "_outputs"
 OPTION_TYPES = {
     "int": {"type": int},
     "float": {"type": float},
     "str": {"type": str},
     "tuple[int, ...]": {"type": int, "nargs": "+"},
+    "tuple[str, ...]": {"type": str, "nargs": "*"},
 }
 
 
@@ -99,11 +105,15 @@ def _parser() -> argparse.ArgumentParser:
     fleet.add_argument("--stamp", required=True, help="YYYYMMDD_HHMMSS; give the same one again to resume")
     fleet.add_argument("--parts", type=int, default=8)
     fleet.add_argument("--detector", choices=[detector.name for detector in DETECTOR_OPTIONS], default="zscore")
+    table = fleet.add_argument_group(description="For a table that is not laid out like the feed. No keys: one series.")
+    table.add_argument("--key-cols", nargs="*", help="default: meter_id")
+    table.add_argument("--time-col", help="default: ts")
+    table.add_argument("--value-col", help="default: kw")
     for subparser in (fleet, commands.choices[HybridDetector.name]):
         subparser.add_argument("--combine-mode", type=str.lower, choices=COMBINE_MODES, default="or")
 
     watch = command("watch", _watch_uploads, "Scores each export as it is uploaded.", files, ExportLayout, ZScoreParams)
-    stream = command("stream", _follow_feed, "Runs a streaming job on the live feed.", feed, ZScoreParams)
+    stream = command("stream", _follow_feed, "Runs a streaming job on the live feed.", feed, ZScoreParams, OnlineParams)
     stream.add_argument("job", choices=FEED_JOBS)
     for subparser in (watch, stream):
         subparser.add_argument("--every", help='such as "1 minute"; without it the job catches up and stops')
@@ -138,19 +148,27 @@ def _score_exports(root: Folder, args: argparse.Namespace) -> Folder:
 
 def _score_fleet(root: Folder, args: argparse.Namespace) -> Folder:
     run = FleetRun(root, args.stamp, args.parts, _detector(args.detector, args), _params(EventParams, args))
-    run.advance(usable_readings(root.spark.read.parquet(args.input)))
+    table = root.spark.read.parquet(args.input)
+    if (args.key_cols, args.time_col, args.value_col) == (None, None, None):
+        run.advance(usable_readings(table))
+    else:
+        columns = ["meter_id"] if args.key_cols is None else args.key_cols
+        keys = {re.sub(r"\W+", "_", column): column for column in columns}
+        run.advance(as_readings(table, keys, args.time_col or "ts", args.value_col or "kw"))
     return run.folder
 
 
 def _watch_uploads(folder: Folder, args: argparse.Namespace) -> Folder:
-    job = UploadWatcher(folder, _detector(ZScoreDetector.name, args), _params(ExportLayout, args))
+    uploads = None if is_archive(args.input) else args.input
+    job = UploadWatcher(folder, _detector(ZScoreDetector.name, args), _params(ExportLayout, args), uploads)
     job.start(export_stream(folder.spark, args.input, args.batch_bytes), args.every).awaitTermination()
     return folder
 
 
 def _follow_feed(folder: Folder, args: argparse.Namespace) -> Folder:
     kind = FEED_JOBS[args.job]
-    job = kind(folder, _params(ZScoreParams, args)) if issubclass(kind, LiveZScore) else kind(folder)
+    online = {"online": _params(OnlineParams, args)} if kind is OnlineHybrid else {}
+    job = kind(folder, _params(ZScoreParams, args), **online) if issubclass(kind, LiveZScore) else kind(folder)
     job.start(parquet_stream(folder.spark, args.input, FEED_SCHEMA, args.batch_bytes), args.every).awaitTermination()
     return folder
 
@@ -158,5 +176,10 @@ def _follow_feed(folder: Folder, args: argparse.Namespace) -> Folder:
 def _write_query(folder: Folder, args: argparse.Namespace) -> Folder:
     if folder.exists():
         raise FileExistsError(folder.path)
-    folder.write_table(named_queries()[args.name](folder.spark, args.input))
+
+    def write(draft: Folder) -> None:
+        with unless_set(folder.spark, OUTPUT_FOLDER_SETTING, (draft / SIDE_OUTPUTS).path):
+            named_queries()[args.name](folder.spark, args.input).write.mode("append").parquet(draft.path)
+
+    folder.publish(write)
     return folder

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from meterwatch.functions.clock import wall_clock
 
 # What exports write for "no reading", in lower case.
-MISSING_MARKS = ("", "na", "n/a", "#n/a", "nan", "null")
+MISSING_MARKS = ("na", "n/a", "#n/a", "nan", "null")
 
 ISO_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 US_TIME = r"\A(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)\z"
@@ -28,10 +29,10 @@ def is_finite(number: Column) -> Column:
     return (number > float("-inf")) & (number < float("inf"))
 
 
-def cell_text(cell: Column) -> Column:
-    """The cell without surrounding spaces, or null if it marks a missing reading."""
+def cell_text(cell: Column, missing_marks: Sequence[str] = MISSING_MARKS) -> Column:
+    """The cell without surrounding spaces, or null if it is empty or, in any case, marks a missing reading."""
     text = F.trim(cell)
-    return F.when(~F.lower(text).isin(*MISSING_MARKS), text)
+    return F.when(~F.lower(text).isin("", *map(str.lower, missing_marks)), text)
 
 
 def parse_number(text: Column) -> Column:
@@ -39,8 +40,14 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER) & is_finite(number), number)
 
 
-def parse_time(text: Column) -> Column:
-    """Read ``2025-03-07 08:15``, optionally with a ``T``, seconds and a fraction, or ``3/7/2025 8:15``."""
+def parse_time(text: Column, pattern: str | None = None) -> Column:
+    """Read a time by a Spark datetime ``pattern`` without a zone, such as ``M/d/yyyy h:mm a``.
+
+    Without one, read ``2025-03-07 08:15``, optionally with a ``T``, seconds and a fraction, or ``3/7/2025 8:15``.
+    """
+    if pattern is not None:
+        in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+        return _within_calendar(wall_clock(datetime(1970, 1, 1)) + F.lit(timedelta.resolution) * F.unix_micros(in_utc))
     iso = F.when(text.rlike(ISO_TIME), text).when(text.rlike(US_TIME), F.regexp_replace(text, US_TIME, "$3-$1-$2 $4"))
     return _within_calendar(iso.try_cast("timestamp_ntz"))
 

@@ -6,6 +6,7 @@ file must be told from an empty one. For workbooks Spark has no source at all.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import lzma
@@ -16,10 +17,14 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+
 UNREADABLE, MISSING_SHEET = "unreadable", "missing_sheet"
 MISSING_TIME_COLUMN, MISSING_VALUE_COLUMN = "missing_time_column", "missing_value_column"
 FILE_FLAWS = (UNREADABLE, MISSING_SHEET, MISSING_TIME_COLUMN, MISSING_VALUE_COLUMN)
@@ -43,8 +48,12 @@ BROKEN_FILE_ERRORS = (
 # No UTF-8 file can hold this character, so it marks the end of the input beyond doubt.
 END_MARK = "\ud800"
 ROW_NUMBER_LIMIT = 1 << 63
+WELL_QUOTED = re.compile(rb'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"(?![^,\r\n]))*+')
 CELL_ADDRESS = re.compile(r"[A-Z]*")
 
+RECORDS = pa.schema(dict(row_no=pa.int64(), time_cell=pa.string(), date_system=pa.int32(), value_cell=pa.string()))
+RECORD_BATCH_ROWS = 20_000
+
 
 class Rejected(Exception):
     """The file gives no readings. The only argument is its status."""
@@ -59,17 +68,44 @@ class Record(NamedTuple):
     value_cell: str | None
 
 
-def file_records(content: bytes, is_workbook: bool, sheet_name: str | None, *columns: str) -> Iterator[Record]:
-    """The records of a file, given its time and value ``columns``. Raises ``Rejected``, possibly after some records."""
+def file_records(content: bytes, is_workbook: bool, sheet_name: str | None, *columns: str) -> Iterator[pa.RecordBatch]:
+    """The ``RECORDS`` of a file, given its time and value ``columns``. Raises ``Rejected``, possibly after some."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
     try:
-        yield from _workbook_records(content, sheet_name, *columns) if is_workbook else _csv_records(content, *columns)
+        if not is_workbook and (table := _regular_csv(content, columns)) is not None:
+            yield from table.to_batches(RECORD_BATCH_ROWS)
+            return
+        records = _workbook_records(content, sheet_name, *columns) if is_workbook else _csv_records(content, *columns)
+        while some := list(islice(records, RECORD_BATCH_ROWS)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=RECORDS)
     except BROKEN_FILE_ERRORS as error:
         raise Rejected(UNREADABLE) from error
 
 
+def _regular_csv(content: bytes, columns: tuple[str, ...]) -> pa.Table | None:
+    """Decode a file by column. None leaves it to ``_csv_records``: it is ragged, oddly quoted or lacks a column."""
+    content = content.removeprefix(codecs.BOM_UTF8)
+    header = next(filter(None, csv.reader(io.StringIO(content.decode(), newline=""))), [])
+    if not set(columns) <= set(header) or not WELL_QUOTED.fullmatch(content):
+        return None
+    names = list(map(str, range(len(header))))
+    time_at, value_at = (names[header.index(column)] for column in columns)
+    as_text = dict.fromkeys((time_at, value_at), pa.string())
+    try:
+        cells = arrow_csv.read_csv(
+            pa.BufferReader(content),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=as_text, include_columns=list(as_text)),
+        )[1:]
+    except pa.ArrowInvalid:
+        return None
+    row_no, date_system = np.arange(len(cells)) + 1, pa.nulls(len(cells), pa.int32())
+    return pa.table([row_no, cells[time_at], date_system, cells[value_at]], schema=RECORDS)
+
+
 def _csv_records(content: bytes, time_col: str, value_col: str) -> Iterator[Record]:
     """The data records of an RFC 4180 file in UTF-8. Empty lines are no records."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
     lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     rows = _until_end_mark(csv.reader(chain(lines, ["\n", END_MARK])))
     header = next(rows, None)

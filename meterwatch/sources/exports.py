@@ -8,17 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterwatch.functions.cells import cell_text, parse_number, parse_serial_time, parse_time
+from meterwatch.functions.cells import MISSING_MARKS, cell_text, parse_number, parse_serial_time, parse_time
 from meterwatch.operators.joins import as_lookup
 from meterwatch.operators.readings import Readings
-from meterwatch.sources.export_cells import FILE_FLAWS, Rejected, file_records
+from meterwatch.sources.export_cells import FILE_FLAWS, RECORDS, Rejected, file_records
 from meterwatch.storage.workspace import materialize
 
 OK = "ok"
@@ -26,30 +25,26 @@ ARCHIVE_SCHEMA = (
     "file_id bigint, meter_id bigint, file_name string, sheet_name string, time_col string, value_col string, "
     "uploaded_at timestamp_ntz, file_bytes binary"
 )
+PLACES = ("sheet_name", "time_col", "value_col")
 LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # One row per record, and a last one per file that has no ``row_no`` but may have a flaw. That is a position in
 # ``FILE_FLAWS``, because an aggregate over text would make Spark sort all records.
-CELLS = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "row_no": pa.int64(),
-        "time_cell": pa.string(),
-        "date_system": pa.int32(),
-        "value_cell": pa.string(),
-        "file_flaw": pa.int32(),
-    }
-)
-CELL_BATCH_ROWS = 20_000
+CELLS = pa.schema([("file_id", pa.int64()), *RECORDS, ("file_flaw", pa.int32())])
 
 
 @dataclass(frozen=True)
 class ExportLayout:
-    """Where to look in a file for which the archive names no sheet or column of its own. No sheet means the first."""
+    """Where to look in a file for which the archive names no sheet or column of its own. No sheet means the first.
+
+    ``time_format`` is a Spark datetime pattern for times written as text. ``missing_marks`` stand for no reading.
+    """
 
     sheet_name: str | None = None
     time_col: str = "time"
     value_col: str = "Aggregated Demand (Peak)"
+    time_format: str | None = None
+    missing_marks: tuple[str, ...] = MISSING_MARKS
 
 
 @dataclass(frozen=True)
@@ -81,12 +76,28 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The exports at ``path`` in the archive's schema. A path that ends in ``.parquet`` is an archive."""
     if is_archive(path):
         return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    # The source gives no row for a file without bytes, although it lists it.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    paths = listed.select(F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B"))).alias("path"))
+    files = _loose_files(spark, path)
+    return describe_loose_files(files).unionByName(_empty_among(files))
+
+
+def empty_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The loose files at ``path`` that have no bytes, in the archive's schema."""
+    return _empty_among(_loose_files(spark, path))
+
+
+def _loose_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+
+def _empty_among(files: DataFrame) -> DataFrame:
+    """The source lists a file without bytes, but gives no row for it. Its listing is read where it is, in the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(strings.toDF(), spark)
+    paths = listed.select(F.url_decode(F.replace(F.col("value"), F.lit("+"), F.lit("%2B"))).alias("path"))
     empty = paths.select(_plain_path()).join(files.select(_plain_path()), "path", "left_anti")
-    return describe_loose_files(files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True))
+    return describe_loose_files(empty.withColumns({"modificationTime": F.lit(None), "content": F.lit(b"")}))
 
 
 def describe_loose_files(files: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def describe_loose_files(files: DataFrame) -> DataFrame:
         F.xxhash64(_plain_path()).alias("file_id"),
         F.lit(None).cast("bigint").alias("meter_id"),
         _plain_path().alias("file_name"),
-        *(F.lit(None).cast("string").alias(name) for name in ("sheet_name", "time_col", "value_col")),
+        *(F.lit(None).cast("string").alias(name) for name in PLACES),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("content").alias("file_bytes"),
     )
@@ -111,7 +122,7 @@ def is_workbook() -> Column:
 
 def load_exports(files: DataFrame, layout: ExportLayout = ExportLayout()) -> LoadedExports:
     """Decode, type and check all files. One malformed time or value rejects its whole file; a blank drops its row."""
-    records = materialize(_typed(_cells(files, layout)))
+    records = materialize(_typed(_cells(files, layout), layout))
     is_reading = F.col("ts").isNotNull() & F.col("kw").isNotNull()
     findings = records.groupBy("file_id").agg(
         F.max("file_flaw").alias("file_flaw"),
@@ -138,8 +149,9 @@ def load_exports(files: DataFrame, layout: ExportLayout = ExportLayout()) -> Loa
 
 
 def _cells(files: DataFrame, layout: ExportLayout) -> DataFrame:
-    chosen = (F.coalesce(name, F.lit(default)).alias(name) for name, default in vars(layout).items())
-    work = files.select("file_id", is_workbook().alias("is_workbook"), *chosen, "file_bytes")
+    chosen = (F.coalesce(name, F.lit(getattr(layout, name))).alias(name) for name in PLACES)
+    content = F.coalesce("file_bytes", F.lit(b"")).alias("file_bytes")
+    work = files.select("file_id", is_workbook().alias("is_workbook"), *chosen, content)
     cores = files.sparkSession.sparkContext.defaultParallelism
     # Decoding is far dearer per byte than a scan, so an input of few splits is worth spreading.
     if work.rdd.getNumPartitions() <= cores:
@@ -149,26 +161,26 @@ def _cells(files: DataFrame, layout: ExportLayout) -> DataFrame:
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(batch.num_rows))
-    rows = (row for file in files for row in _file_cells(file))
-    while some := list(islice(rows, CELL_BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*some)], schema=CELLS)
+    return (cells for file in files for cells in _file_cells(file))
 
 
-def _file_cells(file: dict) -> Iterator[tuple]:
-    where, flaw = (file["sheet_name"], file["time_col"], file["value_col"]), None
+def _file_cells(file: dict) -> Iterator[pa.RecordBatch]:
+    flaw = None
     try:
-        for record in file_records(file["file_bytes"], file["is_workbook"], *where):
-            yield file["file_id"], *record, None
+        for records in file_records(file["file_bytes"], file["is_workbook"], *map(file.get, PLACES)):
+            columns = [pa.repeat(file["file_id"], len(records)), *records.columns, pa.nulls(len(records), pa.int32())]
+            yield pa.record_batch(columns, schema=CELLS)
     except Rejected as rejection:
         flaw = FILE_FLAWS.index(rejection.args[0])
-    yield file["file_id"], None, None, None, None, flaw
+    yield pa.RecordBatch.from_pylist([{"file_id": file["file_id"], "file_flaw": flaw}], CELLS)
 
 
-def _typed(cells: DataFrame) -> DataFrame:
+def _typed(cells: DataFrame, layout: ExportLayout) -> DataFrame:
     time, value, date_system = F.col("time_cell"), F.col("value_cell"), F.col("date_system")
-    ts = F.when(date_system.isNull(), parse_time(time)).otherwise(parse_serial_time(time, date_system == 1904))
+    as_text = parse_time(time, layout.time_format)
+    ts = F.when(date_system.isNull(), as_text).otherwise(parse_serial_time(time, date_system == 1904))
     return (
-        cells.withColumns({"time_cell": cell_text(time), "value_cell": cell_text(value)})
+        cells.withColumns({name: cell_text(F.col(name), layout.missing_marks) for name in ("time_cell", "value_cell")})
         .withColumns({"ts": ts, "kw": parse_number(value)})
         .withColumn("bad_time", time.isNotNull() & F.col("ts").isNull())
         .withColumn("bad_value", value.isNotNull() & F.col("kw").isNull())

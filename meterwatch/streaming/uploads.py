@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from meterwatch.plans.detectors import ZScoreDetector
 from meterwatch.reports.quality import output_counts
-from meterwatch.sources.exports import ExportLayout, load_exports
+from meterwatch.sources.exports import ExportLayout, empty_exports, load_exports
 from meterwatch.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class UploadWatcher(StreamJob):
-    """Appends a file's ``points`` and ``events``, its verdict to ``files`` and, if rejected, itself to quarantine."""
+    """Appends a file's ``points`` and ``events``, its verdict to ``files`` and, if rejected, itself to quarantine.
+
+    Spark starts a batch for a file without bytes but hands over no row, so those are looked up in ``upload_folder``.
+    """
 
     detector: ZScoreDetector = ZScoreDetector()
     layout: ExportLayout = ExportLayout()
+    upload_folder: str | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.upload_folder is not None:
+            batch = batch.unionByName(self._new_empty_files(batch_id))
         exports = load_exports(batch, self.layout)
         detection = self.detector.detect(exports.readings).reusable()
         self.append(
@@ -31,6 +37,12 @@ class UploadWatcher(StreamJob):
             quarantine=exports.quarantine(batch),
         )
 
+    def _new_empty_files(self, batch_id: int) -> DataFrame:
+        found = empty_exports(self.folder.spark, self.upload_folder)
+        self.append(batch_id, empty_files=found)
+        before, now = (self.remembered("empty_files", batch_id + step, found.schema.toDDL()) for step in (0, 1))
+        return now.join(before, "file_id", "left_anti")
+
     def summary(self) -> DataFrame:
         """Per file its status and what was written for it."""
         counts = ["point_rows", "anomalous_points", "events"]

@@ -81,8 +81,8 @@ def test_the_watcher_takes_each_upload_once(spark, uploads, tmp_path):
     (uploads / "later.csv").write_bytes(csv_series(LOAD))
     assert run("watch", uploads, tmp_path / "watched") == 0
     assert spark.read.parquet(str(tmp_path / "watched" / "events")).count() == 3
-    quarantined = spark.read.parquet(str(tmp_path / "watched" / "quarantine")).where("status != 'unreadable'")
-    assert [row.file_bytes for row in quarantined.collect()] == [b"a,b\n1,2"]
+    quarantined = spark.read.parquet(str(tmp_path / "watched" / "quarantine")).select("file_bytes", "status")
+    assert sorted(quarantined.collect()) == [(b"", "unreadable"), (b"a,b\n1,2", "missing_time_column")]
 
 
 def test_the_feed_can_be_run_in_parts_streamed_and_queried(spark, tmp_path):
@@ -94,3 +94,20 @@ def test_the_feed_can_be_run_in_parts_streamed_and_queried(spark, tmp_path):
     for output in ("runs/*/fleet_zscore/part-*/events", "live/alerts", "events"):
         assert spark.read.parquet(f"{tmp_path}/{output}").count() == 1
     assert run("query zscore_events", tmp_path, tmp_path / "events") == 1
+
+
+def test_a_fleet_run_takes_column_names_and_keeps_its_chart_and_models(spark, tmp_path):
+    table = feed_of(spark, feed_rows(LOAD)).select("meter_id", "ts", "kw").toDF("Meter No.", "End", "Demand, kW")
+    table.write.parquet(str(tmp_path / "table"))
+    columns = ("--key-cols", "Meter No.", "--time-col", "End", "--value-col", "Demand, kW")
+    options = "--stamp 20250101_000000 --parts 1 --detector hybrid --epochs 1".split()
+    assert run("fleet", tmp_path / "table", tmp_path / "runs", *columns, *options) == 0
+    chart, models = (spark.read.parquet(f"{tmp_path}/runs/*/*/part-*/{name}") for name in ("chart", "models"))
+    assert (chart.count(), chart.columns, models.count()) == (105, ["Meter_No_", "ts", "value", "anomaly_value"], 1)
+
+
+def test_a_query_keeps_its_side_outputs_beside_its_result(spark, tmp_path):
+    feed_of(spark, feed_rows([1, None, 3])).write.parquet(str(tmp_path / "meter_readings.parquet"))
+    assert run("query clean_readings", tmp_path, tmp_path / "clean") == 0
+    assert spark.read.parquet(f"{tmp_path}/clean").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/clean/_outputs/readings/quarantine").first().reading_id == 1_000_001

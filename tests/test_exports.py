@@ -1,15 +1,20 @@
 """Reading export files, and the jobs that start from them. The damaged files are made up for these tests."""
 
 from datetime import datetime
+from unittest import mock
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from meterwatch.plans.upkeep import ExportHistory
 from meterwatch.queries import exports, streams
 from meterwatch.queries.common_sql import events, with_flags, with_scores
 from meterwatch.session import small_table
-from meterwatch.sources.exports import ARCHIVE_SCHEMA, load_exports
+from meterwatch.sources import export_cells
+from meterwatch.sources.exports import ARCHIVE_SCHEMA, ExportLayout, load_exports
+from meterwatch.storage.runs import read_history
 from tests.export_samples import (
     HEADER_ROW,
     TIME,
@@ -23,6 +28,7 @@ from tests.export_samples import (
 from tests.support import assert_same_rows, at, duck
 
 NOON = datetime(2025, 3, 7, 12)
+CSV_PIECES = ["1,2", ",", "\n", "\r\n", "\r", '"', '"x\r\n"', '""', " ", "NA", "é", "\0"]
 NOON_ROW = "<row><c><v>45723.5</v></c><c><v>7</v></c></row>"
 
 # Per case: the file's name and bytes, its sheet, and the readings as (row_no, ts, kw).
@@ -113,11 +119,15 @@ BAD_FILES = {
 FILES = {**GOOD_FILES, **BAD_FILES}
 
 
+def all_cases(spark):
+    rows = [(n, 1, name, sheet, None, None, NOON, data) for n, (name, data, sheet, _) in enumerate(FILES.values())]
+    return small_table(spark, rows, ARCHIVE_SCHEMA)
+
+
 @pytest.fixture(scope="module")
 def loaded(spark):
     """The report and the readings of each case, all loaded in one job."""
-    rows = [(n, 1, name, sheet, None, None, NOON, data) for n, (name, data, sheet, _) in enumerate(FILES.values())]
-    result = load_exports(small_table(spark, rows, ARCHIVE_SCHEMA))
+    result = load_exports(all_cases(spark))
     readings = result.rows.orderBy("row_no").collect()
     return {
         case: (report, [(row.row_no, row.ts, row.kw) for row in readings if row.file_id == report.file_id])
@@ -139,6 +149,41 @@ def test_a_bad_file_gives_its_first_flaw_and_no_readings(loaded, case):
     assert (readings, report.loaded_rows, report.first_ts, report.last_ts) == ([], 0, None, None)
 
 
+def test_the_queries_report_each_files_status(spark, tmp_path, outputs):
+    all_cases(spark).write.parquet(str(tmp_path / "export_files.parquet"))
+    expected = [FILES[case][-1] if case in BAD_FILES else ("ok", None) for case in FILES]
+    report = sorted(exports.validate_export_files(spark, str(tmp_path)).collect())
+    assert [(row.status, row.bad_row_no) for row in report] == expected
+    assert (outputs / "validation" / "quarantine").read_table().count() == len(BAD_FILES)
+    summary = sorted(streams.stream_export_folder(spark, str(tmp_path)).collect())
+    assert [row.status for row in summary] == [status for status, _ in expected]
+
+
+def test_a_given_time_format_and_missing_marks_are_used(spark):
+    files = [csv_file("3/9/2025 2:15 AM,1", "3/7/2025 12:00 PM,--", "3/7/2025 8:15 PM,3"), csv_file(f"{NOON},1")]
+    rows = [(number, 1, "a.csv", None, None, None, NOON, data) for number, data in enumerate(files)]
+    archive = small_table(spark, rows, ARCHIVE_SCHEMA)
+    result = load_exports(archive, ExportLayout(time_format="M/d/yyyy h:mm a", missing_marks=("--",)))
+    expected = [(datetime(2025, 3, 7, 20, 15), 3), (datetime(2025, 3, 9, 2, 15), 1)]
+    assert sorted(result.rows.select("ts", "kw").collect()) == expected
+    assert result.rejected.select("file_id", "status").collect() == [(1, "bad_time")]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(CSV_PIECES), max_size=8))
+def test_decoding_by_column_and_by_record_agree(pieces):
+    def decoded():
+        try:
+            batches = export_cells.file_records("".join(["t,v\n", *pieces]).encode(), False, None, "t", "v")
+            return [record for batch in batches for record in batch.to_pylist()]
+        except export_cells.Rejected as rejection:
+            return rejection.args
+
+    by_column = decoded()
+    with mock.patch.object(export_cells, "_regular_csv", return_value=None):
+        assert decoded() == by_column
+
+
 def test_no_random_damage_to_a_file_stops_the_job(spark):
     generator, rows = np.random.default_rng(0), []
     for name, content, sheet, _ in [file for file in GOOD_FILES.values() if len(file[1]) < 10_000] * 400:
@@ -211,8 +256,15 @@ def test_the_hybrid_job_trains_on_each_file(spark, medium_tables, sql):
         assert len(fit_errors) < 1000 or fit_errors.mean() < 0.8
 
 
-def test_the_autoencoder_job_flags_each_files_worst_readings(spark, small_tables):
-    points = exports.autoencoder_export_run(spark, small_tables).toPandas()
-    assert len(points)
-    for _, rows in points.groupby("file_id"):
+def test_the_autoencoder_job_learns_and_writes_the_events_of_the_worst_readings(spark, medium_tables, sql, outputs):
+    points = exports.autoencoder_export_run(spark, medium_tables).orderBy("ts", "row_no").toArrow()
+    losses = []
+    for _, rows in points.to_pandas().groupby("file_id"):
         assert rows.is_anom.equals(rows.ae_error >= np.percentile(rows.ae_error, 95))
+        fit_errors = rows.ae_error[: len(rows) * 9 // 10]
+        losses += [fit_errors.mean()] * (len(fit_errors) >= 1000)
+    assert max(losses) < 0.8
+    sql.register("verdicts", points)
+    expected = events("(SELECT *, value AS kw, NULL::DOUBLE AS robust_z, (ts, row_no) AS seq FROM verdicts)", "file_id")
+    written = read_history(outputs / "runs", "autoencoder", "events").drop("run_stamp")
+    assert_same_rows(written, sql.sql(f"FROM {expected}").to_arrow_table())
