@@ -1,5 +1,13 @@
+import pytest
 from hypothesis import settings
 
+from tests.support import sample_tables
+
 # The first example pays for lazy imports, which says nothing about the code under test.
 settings.register_profile("untimed", deadline=None)
 settings.load_profile("untimed")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return sample_tables("sf0.1")
