@@ -29,12 +29,13 @@ LINE_BREAKS = CONTAINERS | set(
 )
 CLOSED_BY_NEXT = set("a dd dt li option p td th tr".split())
 FURNITURE = set("aside button dialog footer form menu nav select svg template".split())
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark page furniture, and those that mark a header as the article's own.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+ARTICLE_WORDS = set("article entry post story".split())
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -50,7 +51,7 @@ STATE_PREFIXES = ("has-", "no-", "with-")
 class LineBlockParams:
     """A surge is ``surge_chars`` in ``window_lines`` lines, or the page's peak if that is lower.
 
-    Of several stretches, those with ``min_share`` of the text of the fullest are kept.
+    A stretch is kept if it has the title, the container of the fullest or ``min_share`` of its text.
     """
 
     window_lines: int = 3
@@ -58,15 +59,6 @@ class LineBlockParams:
     min_share: float = 0.5
 
 
-class Line(NamedTuple):
-    """A block of text. ``length`` counts its characters but for spaces and links; ``rank`` is as in ``Element``."""
-
-    text: str = ""
-    length: int = 0
-    rank: int = 0
-    is_title: bool = False
-
-
 class Element(NamedTuple):
     """An open element. Its ``rank`` is 2 inside an article, 1 elsewhere in the main part, and -1 in furniture."""
 
@@ -75,6 +67,15 @@ class Element(NamedTuple):
     rank: int = 0
 
 
+class Line(NamedTuple):
+    """A block of text. ``length`` counts its characters but for spaces and links. ``home`` is its container."""
+
+    text: str = ""
+    length: int = 0
+    home: Element = Element("")
+    is_title: bool = False
+
+
 def with_main_text(pages: DataFrame, params: LineBlockParams = LineBlockParams()) -> DataFrame:
     """Add the article in each row's ``html`` as ``text``: its blocks in page order, one per line.
 
@@ -92,13 +93,21 @@ def with_main_text(pages: DataFrame, params: LineBlockParams = LineBlockParams()
 
 def main_text(source: str, params: LineBlockParams = LineBlockParams()) -> str:
     lines = list(_lines(source, params.window_lines))
-    top_rank = max((line.rank for line in lines if line.length), default=0)
-    lines = [line if line.rank == top_rank else Line() for line in lines]
+    top_rank = max((line.home.rank for line in lines if line.length), default=0)
+    lines = [line if line.home.rank == top_rank else Line() for line in lines]
     stretches = [lines[start:end] for start, end in surges([line.length for line in lines], params)]
-    masses = [sum(line.length for line in stretch) for stretch in stretches]
-    titled = [mass for mass, own in zip(masses, stretches) if any(line.is_title for line in own[:-1])]
-    enough = min(params.min_share * max(masses, default=0), max(titled, default=np.inf))
-    return "\n".join(line.text for mass, own in zip(masses, stretches) if mass >= enough for line in own if line.text)
+    if not stretches:
+        return ""
+    fullest = max(stretches, key=_mass)
+    titled = [_mass(stretch) for stretch in stretches if any(line.is_title for line in stretch[:-1])]
+    enough = min(params.min_share * _mass(fullest), max(titled, default=np.inf))
+    home = max(fullest, key=lambda line: line.length).home
+    kept = (own for own in stretches if _mass(own) >= enough or (home.tag not in ("", "body") and own[0].home is home))
+    return "\n".join(line.text for stretch in kept for line in stretch if line.text)
+
+
+def _mass(stretch: Sequence[Line]) -> int:
+    return sum(line.length for line in stretch)
 
 
 def surges(lengths: Sequence[int], params: LineBlockParams) -> Iterator[tuple[int, int]]:
@@ -122,7 +131,7 @@ def _lines(source: str, gap: int) -> Iterator[Line]:
             yield from [Line()] * gap
         last_home, follows_title = home, is_title
         length = sum(len("".join(piece.split())) for piece, is_link in pieces if is_title or not is_link)
-        yield Line(text, length, home.rank, is_title)
+        yield Line(text, length, home, is_title)
 
 
 def _blocks(source: str) -> Iterator[tuple[list[tuple[str, bool]], Element, bool]]:
@@ -161,8 +170,11 @@ def _element(tag: str, attribute_text: str, parent: Element) -> Element:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = {word for name in names if not name.startswith(STATE_PREFIXES) for word in re.findall("[a-z]+", name)}
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    is_marked = tag not in ("html", "body", "main") and not words.isdisjoint(FURNITURE_WORDS)
-    if parent.rank < 0 or tag in FURNITURE or (tag == "header" and parent.rank < 1) or is_hidden or is_marked:
+    classes = attributes.get("class") or attributes.get("id", "")
+    if "main" in (tag, attributes.get("role")) and not is_hidden:
+        return Element(tag, classes, max(1, parent.rank))
+    is_page_header = "header" in (tag, *words) and parent.rank < 1 and words.isdisjoint(ARTICLE_WORDS)
+    is_marked = tag not in ("html", "body") and (is_page_header or not words.isdisjoint(FURNITURE_WORDS))
+    if parent.rank < 0 or tag in FURNITURE or is_hidden or is_marked:
         return Element(tag, rank=-1)
-    rank = 2 if tag == "article" else 1 if "main" in (tag, attributes.get("role")) else 0
-    return Element(tag, attributes.get("class") or attributes.get("id", ""), max(rank, parent.rank))
+    return Element(tag, classes, 2 if tag == "article" else parent.rank)
