@@ -93,12 +93,12 @@ def distinct(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
 
 def merge_neighbours(columns: Columns, order: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The records in ``order`` without immediate repeats, and for each given record its place among them."""
-    ordered = [column[order] for column in columns]
+    ordered = [column.take(order) for column in columns]
     is_new = starts_run(ordered)
     firsts, ranks, places = np.flatnonzero(is_new), is_new.astype(np.int32), np.empty(len(order), np.int32)
     ranks[:1] = 0
     places[order] = np.cumsum(ranks, out=ranks)
-    return [column[firsts] for column in ordered], places
+    return [column.take(firsts) for column in ordered], places
 
 
 def sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

@@ -104,13 +104,16 @@ class Discounts:
 
 @dataclass(frozen=True)
 class Level:
-    """The table of one order. A row is a shard, whose ``data`` packs its sorted n-grams and their ``Entries``."""
+    """The table of one order. A row is a shard, whose ``data`` packs its sorted n-grams and ``fields`` of ``Entries``.
+
+    Weights repeat a lot, so they are stored as places in a list of the distinct ones, which begins with 0.
+    """
 
     order: int
     table: Scratch
     shards: int
     discounts: Discounts
-    has_weights: bool = False
+    fields: int = 1
 
 
 @dataclass(frozen=True)
@@ -185,17 +188,20 @@ def _grams(chunk: Record, order: int, training_only: bool = False) -> list[np.nd
     return columns
 
 
-def _addressed(grams: Columns, shards: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Merge equal n-grams for sending. Returns their shards, the n-grams, and each given one's place among them.
+def _merged(grams: Columns, shards: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Merge equal n-grams and order them by shard. Also returns each given one's place among them.
 
     Sorting by shard, first word and a few bits of the hash takes one pass. The rare repeat that it leaves does no harm.
     """
-    words = pa.array(grams[0]).dictionary_encode() if len(grams) == 1 else None
-    grams = grams if words is None else [words.dictionary.to_numpy()]
     hashes = hash_rows(grams)
-    order = sort_order([shard_of(hashes, shards), grams[0], (hashes >> 32).astype(np.uint16) >> 4])
-    merged, places = merge_neighbours(grams, order)
-    return shard_of(hash_rows(merged), shards), merged, places if words is None else places[words.indices.to_numpy()]
+    rest = [(hashes >> 32).astype(np.uint16) >> 4] if len(grams) > 1 else []
+    return merge_neighbours(grams, sort_order([shard_of(hashes, shards), grams[0], *rest]))
+
+
+def _addressed(grams: Columns, shards: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The shard of each merged n-gram, followed by what ``_merged`` returns."""
+    merged, places = _merged(grams, shards)
+    return shard_of(hash_rows(merged), shards), merged, places
 
 
 def _count(corpus: Corpus, order: int, params: KatzParams, sizes: Sizes) -> Level:
@@ -224,71 +230,82 @@ def _count(corpus: Corpus, order: int, params: KatzParams, sizes: Sizes) -> Leve
 
 
 def _fetch(
-    level: Level, route: Route, askers: DataFrame, grams_of: Callable[[Record], Columns]
+    level: Level, route: Route, askers: DataFrame, grams_of: Callable[[Record], Columns], fields: int
 ) -> tuple[DataFrame, Callable[[Record, pa.Table], Entries]]:
-    """Look up each asker's n-grams. Returns the answers, and a function that lines them up with the n-grams."""
-    order, shards = level.order, level.shards
-    types = [np.int64, np.int64, np.float64] if level.has_weights else [np.int64]
+    """Look up the first ``fields`` of the entries of each asker's n-grams.
+
+    Returns the answers, and a function that lines them up with the n-grams.
+    """
+    order, shards, types = level.order, level.shards, [np.int64, np.int64, np.float64][:fields]
 
     def respond(shard: Record, wanted: Columns) -> Columns:
-        if "data" not in shard:
+        if not shard.get("data"):
             return [np.zeros(len(wanted[0]), kind) for kind in types]
         columns = unpack(shard["data"])
-        return look_up(columns[:order], columns[order:], wanted)
+        found = look_up(columns[:order], columns[order : order + fields], wanted)
+        return [*found[:2], *(columns[-1][codes] for codes in found[2:])]
 
     def read(asker: Record, parcels: pa.Table) -> Entries:
-        places = _addressed(grams_of(asker), shards)[2]
-        own = parcels.filter(pc.equal(parcels["order"], order))
-        return Entries(*(column[places] for column in answers(own, len(types))))
+        places = _merged(grams_of(asker), shards)[1]
+        return Entries(*(column.take(places) for column in answers(_of_order(parcels, order), fields)))
 
     answered = route.ask(askers, lambda asker: _addressed(grams_of(asker), shards)[:2], respond, level.table)
     return answered.withColumn("order", F.lit(order)), read
 
 
-def _with_weights(levels: Sequence[Level], longer: Level, sizes: Sizes) -> Level:
-    """Give the last of ``levels`` its totals and backoff weights, from the n-grams that are one word ``longer``."""
-    level = levels[-1]
-    order, shards, discounts, longer_discounts = level.order, level.shards, level.discounts, longer.discounts
-    route = Route(max(shards, longer.shards), sizes.fan_out)
+def _of_order(parcels: pa.Table, order: int) -> pa.Table:
+    return parcels.filter(pc.equal(parcels["order"], order))
+
+
+def _history_sums(level: Level, longer: Level, route: Route) -> DataFrame:
+    """Parcels for ``level`` with, per history: its count, the mass it frees, and ``c*(h' w)`` of the same words."""
+    shards, discounts, longer_discounts = level.shards, level.discounts, longer.discounts
     askers = longer.table.rows.select("key", "data")
-    answered, read_ends = _fetch(level, route, askers, lambda shard: unpack(shard["data"])[1:-1])
-    read_middles = None
-    if order > 1:
-        middles, read_middles = _fetch(levels[-2], route, askers, lambda shard: unpack(shard["data"])[1:-2])
-        answered = answered.unionByName(middles)
+    answered, read = _fetch(level, route, askers, lambda shard: unpack(shard["data"])[1:-1], fields=1)
 
     def sum_by_history(shard: Record, parcels: pa.Table) -> pa.Table:
-        """Per history: its count, the mass it frees, the shorter history's mass for the same words, and its total."""
         *grams, counts = unpack(shard["data"])
         to, histories, places = _addressed(grams[:-1], shards)
-        terms = (counts, longer_discounts.freed_by(counts), discounts.kept_of(read_ends(shard, parcels).count))
-        shorter_total = np.full(len(to), discounts.root_total)
-        if read_middles:
-            middle = read_middles(shard, parcels)
-            shorter_total[places] = middle.count + middle.spare
-        sums = [sum_by(places, term, len(to)) for term in terms]
-        return route.parcels(shard["key"], to, [*histories, *sums, shorter_total])
+        terms = (counts, longer_discounts.freed_by(counts), discounts.kept_of(read(shard, parcels).count))
+        return route.parcels(shard["key"], to, [*histories, *(sum_by(places, term, len(to)) for term in terms)])
+
+    return route.deliver(route.meet(longer.table, answered, sum_by_history, PARCELS))
+
+
+def _with_weights(levels: Sequence[Level], longer: Level, sizes: Sizes) -> Level:
+    """Give the last of ``levels`` its totals and backoff weights, from the n-grams that are one word ``longer``."""
+    level = levels[-1]
+    order, root_total, route = level.order, level.discounts.root_total, Route(longer.shards, sizes.fan_out)
+
+    def histories_of(shard: Record) -> Columns:
+        """The history of a text's first word, which is no n-gram, then the shard's n-grams; and their counts."""
+        columns = unpack(shard["data"]) if shard.get("data") else [np.empty(0, np.uint8)] * (order + 1)
+        return [np.insert(column, 0, first) for column, first in zip(columns, [*[START] * order, 0])]
+
+    sent, read_shorter = _history_sums(level, longer, route).withColumn("order", F.lit(order)), None
+    if order > 1:
+        every_shard = sent.sparkSession.range(level.shards).toDF("key")
+        askers = every_shard.join(level.table.rows.hint("merge"), "key", "left").select("key", "data")
+        answered, read_shorter = _fetch(levels[-2], route, askers, lambda shard: histories_of(shard)[1:-1], fields=2)
+        sent = sent.unionByName(answered)
 
     def weigh(shard: Record, parcels: pa.Table) -> pa.Table:
-        own = unpack(shard["data"]) if "data" in shard else [np.empty(0, np.uint8)] * (order + 1)
-        sent = contents(parcels) or [np.empty(0, np.uint8)] * (order + 4)
-        grams, places = distinct([np.concatenate(pair) for pair in zip(own[:order], sent[:order])])
-        own_places, sent_places = np.split(places, [len(own[0])])
-        count = sum_by(own_places, own[order], len(grams[0]))
-        total, freed, covered = (sum_by(sent_places, column, len(count)) for column in sent[order:-1])
-        shorter_total = np.ones(len(count), np.int64)
-        shorter_total[sent_places] = sent[-1]
+        *grams, count = histories_of(shard)
+        sums = contents(_of_order(parcels, order)) or [np.empty(0, np.uint8)] * (order + 3)
+        places = distinct([np.concatenate(pair) for pair in zip(grams, sums)])[1][len(count) :]
+        total, freed, covered = (sum_by(places, column, len(count)) for column in sums[order:])
         total += (total > 0) & (freed == 0)
+        shorter_total = np.maximum(sum(read_shorter(shard, parcels)[:2]), 1) if read_shorter else root_total
         left_here = np.where(freed > 0, freed, UNIT) / (np.maximum(total, 1) * UNIT)
         left_below = (shorter_total * UNIT - covered) / (shorter_total * UNIT)
-        entries = Entries(count, np.maximum(total - count, 0), np.log10(left_here / left_below))
-        return pa.table({"key": [shard["key"]], "data": [pack([*grams, *entries])]})
+        weights = pa.array(np.append(0.0, np.log10(left_here / left_below))).dictionary_encode()
+        entries = [count.astype(np.int64), np.maximum(total - count, 0), weights.indices.to_numpy()[1:]]
+        return pa.table({"key": [shard["key"]], "data": [pack([*grams, *entries, weights.dictionary.to_numpy()])]})
 
-    sums = route.deliver(route.meet(longer.table, answered, sum_by_history, PARCELS))
-    weighed = route.meet(level.table, sums, weigh, "key long, data binary")
+    weighed = route.meet(level.table, sent, weigh, "key long, data binary")
     table = Scratch(weighed, f"{order}-grams", packed=True, buckets=level.table.buckets)
     level.table.discard()
-    return replace(level, table=table, has_weights=True)
+    return replace(level, table=table, fields=3)
 
 
 def _log_probabilities(entries: Sequence[Entries], discounts: Sequence[Discounts], at: np.ndarray) -> np.ndarray:
@@ -316,12 +333,13 @@ def _score(model: KatzModel, corpus: Corpus, per_token: bool = False) -> DataFra
         for wave in range(waves)
     ]
     corpus.chunks.discard()
-    return unwrap(reduce(DataFrame.unionByName, scores), *schema.names[1:])
+    return unwrap(reduce(DataFrame.unionByName, scores), *schema.names[1:]).drop("text")
 
 
 def _score_wave(model: KatzModel, route: Route, chunks: Scratch, schema: StructType) -> DataFrame:
     askers = chunks.rows.select("key", "tokens")
-    answered, readers = zip(*(_fetch(one, route, askers, partial(_grams, order=one.order)) for one in model.levels))
+    lookups = (_fetch(one, route, askers, partial(_grams, order=one.order), one.fields) for one in model.levels)
+    answered, readers = zip(*lookups)
     discounts = [level.discounts for level in model.levels]
     train_tokens, train_words = discounts[0].n_occurrences, discounts[0].n_grams
 

@@ -7,6 +7,7 @@ Senders aggregate before they send, so even the most frequent n-gram reaches its
 
 from __future__ import annotations
 
+import gc
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
@@ -26,7 +27,8 @@ from meterwatch.operators.joins import cogroup
 Record = dict[str, Any]
 
 PARCELS = "key long, sender long, data binary"
-KEYS_PER_TASK = 3
+KEYS_PER_TASK = 4
+LIBRARY_OBJECTS = 20_000
 # A packed column: type, rows, bytes per row of a matrix, byte planes, whether it holds differences, first value.
 HEADER = "<cIIB?Q"
 
@@ -115,6 +117,7 @@ class Route:
 
     def parcels(self, sender: int, to: np.ndarray, columns: Columns, hop: int = 1) -> pa.Table:
         """The rows that carry each record towards its destination in ``to``."""
+        _shorten_collections()
         if self.fan_out**hop < self.width:
             to, columns = mix(to) % np.uint64(self.fan_out**hop), [to, *columns]
         if (to[1:] < to[:-1]).any():
@@ -225,3 +228,9 @@ def answers(parcels: pa.Table, columns: int = 1) -> list[np.ndarray]:
         order = sort_order([place])
         return [column[order] for column in values]
     return values
+
+
+def _shorten_collections() -> None:
+    """A worker collects garbage after every task. Exempt its libraries, which take as long as a small task."""
+    if len(gc.get_objects(generation=2)) > LIBRARY_OBJECTS:
+        gc.freeze()

@@ -40,7 +40,7 @@ class Corpus:
 def tokenise(docs: DataFrame, is_training: Column, sizes: Sizes) -> Corpus:
     """Split texts into words. Each chunk numbers its own words, and lists their hashes and training counts."""
     rows = wrap(docs, text=text_or_empty(), training=F.coalesce(is_training, F.lit(False)))
-    rows = rows.withColumn("row", F.col("row").dropFields("text"))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, chunk in keyed_chunks(batches, sizes.chunk_bytes):

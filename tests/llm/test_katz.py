@@ -74,9 +74,9 @@ def test_scores_equal_the_textbook_model(spark, order, sizes):
 def test_the_probabilities_after_any_history_sum_to_one(spark):
     texts = [prose(40, seed, vocabulary=60) for seed in range(20)] + ["only this"] * 8
     outcomes = [*sorted({word for text in texts for word in text.split()}), "unknown"]
-    histories = ["", "w0", "w0 w1", "only", "only this", "w9 unknown", "w3a w3b"]
+    histories = ["", "w0", "w0 w1", "w0 w0 w0", "only", "only this", "w9 unknown", "w3a w3b"]
     probes = docs_of(spark, enumerate(f"{history} {word}" for history in histories for word in ["", *outcomes]))
-    model = fit_katz(docs_of(spark, enumerate(texts)))
+    model = fit_katz(docs_of(spark, enumerate(texts)).select("text"), KatzParams(order=4))
     scores = [one.token_scores for one in sorted(model.score(probes, per_token=True).collect())]
     for number, history in enumerate(histories):
         own = scores[number * (len(outcomes) + 1) :][: len(outcomes) + 1]
