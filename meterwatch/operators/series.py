@@ -26,12 +26,6 @@ class Series:
     sizes: GroupSizes
     order: tuple[str, ...] = ("seq",)
 
-    @classmethod
-    def from_numbered(cls, rows: DataFrame, keys: Sequence[str]) -> Series:
-        """Adopt whole series that already have their ``seq``, such as a stored table of points."""
-        sizes = GroupSizes.of(rows, keys)
-        return cls(rows.withColumn("block", block_of(F.col("seq"), sizes.block_rows)), sizes)
-
     @classmethod
     def in_order(cls, rows: DataFrame, sizes: GroupSizes, order: Sequence[str]) -> Series:
         """Cut any keyed table into blocks along ``order``, which must be unique within a key."""
