@@ -173,7 +173,7 @@ def _fit(docs: DataFrame, is_training: Column, params: KatzParams, sizes: Sizes)
 
 
 def _grams(chunk: Record, order: int, training_only: bool = False) -> list[np.ndarray]:
-    """The n-gram that ends at each token. Unless ``training_only``, each text's begin with its empty history."""
+    """The n-gram that ends at each token. For scoring, each text is led by the history of its first token."""
     words, lengths, training = unpack(chunk["tokens"])
     if training_only:
         words, lengths = words[np.repeat(training, lengths)], lengths[training]
