@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.llm.scratch import Scratch
+from meterwatch.llm.scratch import Scratch, join_summary
+from meterwatch.storage.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> Scratch:
-    """For ``links`` between a ``node`` and a ``root``: each linked ``node`` but the least of its component, and that one.
+    """Given ``links`` between a ``node`` and a ``root``, link each node straight to the least of its component.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left, which takes a
     logarithmic number of passes. Minima are aggregated before the shuffle, so no task gathers a node's neighbours.
@@ -37,12 +38,13 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its least neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    moved = join_summary(edges, least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return materialize(moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
+    joined = join_summary(edges, edges.groupBy("node").agg(F.min("root").alias("least")), "node")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 

@@ -24,9 +24,10 @@ from meterwatch.llm.arrays import Columns, hash_rows, mix, offsets_of, sort_orde
 from meterwatch.llm.components import connected_components, with_roots
 from meterwatch.llm.parcels import Record, Route, Sizes, answers
 from meterwatch.llm.rows import document_key, groups_of, unwrap, wrap
-from meterwatch.llm.scratch import Scratch, parts_for
+from meterwatch.llm.scratch import Scratch, join_summary, parts_for
 from meterwatch.llm.text import Words, bytes_of, hash_strings, store_chunks, text_or_empty, thaw
 from meterwatch.operators.joins import as_lookup
+from meterwatch.storage.workspace import materialize
 
 WEIGHTED_SHINGLE = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
 ROUNDING = 1e-7
@@ -129,8 +130,8 @@ def _sketch(docs: DataFrame, params: MinHashParams, sizes: Sizes) -> Scratch:
     """
     text = F.make_valid_utf8(text_or_empty())
     digest = F.unhex(F.sha2(text_or_empty(), 256))
-    chunks = store_chunks(docs.select(document_key(), digest, text).toDF("document", "digest", "text"), sizes.chunk_bytes)
-    n_docs = docs.count()
+    keyed = docs.select(document_key(), digest, text).toDF("document", "digest", "text")
+    chunks, n_docs = store_chunks(keyed, sizes.chunk_bytes), docs.count()
     route = Route(parts_for(docs.sparkSession, chunks.totals()[0], 1), sizes.fan_out)
 
     def count_documents(record: Record) -> Columns:
@@ -174,7 +175,9 @@ def _sketch(docs: DataFrame, params: MinHashParams, sizes: Sizes) -> Scratch:
 
 def _classify(docs: DataFrame, params: MinHashParams, sizes: Sizes) -> DataFrame:
     sketches = _sketch(docs, params, sizes)
-    texts = Scratch(sketches.rows.groupBy("digest").agg(F.min("node").alias("node")), "texts")
+    precedence = F.struct(F.isnull("document.doc_id"), "document.doc_id", "digest", "node")
+    firsts = sketches.rows.groupBy("digest").agg(F.min(precedence).alias("head"))
+    texts = Scratch(firsts.withColumn("node", F.col("head.node")), "texts")
     candidates = sketches.rows.where("buckets IS NOT NULL").join(texts.rows, "node", "left_semi")
     members = Scratch(candidates.select("node", "size", F.explode("buckets").alias("bucket")), "buckets")
     block = max(1, sizes.shard_records // TILES_PER_SHARD)
@@ -182,9 +185,9 @@ def _classify(docs: DataFrame, params: MinHashParams, sizes: Sizes) -> DataFrame
     remaining = _verify(_remaining_tiles(with_roots(members.rows, first), block), sketches, params, sizes)
     components = connected_components(remaining.unionByName(first.rows))
 
-    rows = sketches.rows.select("document", "digest", "node").join(with_roots(texts.rows, components).drop("node"), "digest")
-    precedence = F.struct(F.isnull("document.doc_id"), "document.doc_id", "digest", "node")
-    rows = rows.join(rows.groupBy("root").agg(F.min(precedence).alias("head")), "root")
+    rooted = with_roots(texts.rows, components)
+    headed = join_summary(rooted.drop("head"), rooted.groupBy("root").agg(F.min("head").alias("head")), "root")
+    rows = sketches.rows.select("document", "digest", "node").join(headed.select("digest", "head"), "digest")
     verdict = [F.col("head.doc_id").alias("class_id"), (F.col("node") == F.col("head.node")).alias("kept")]
     classes = Scratch(rows.select("document", *verdict), "classes")
     for table in (sketches, texts, members, first, components):
@@ -199,8 +202,8 @@ def _blocks(size: Column, block: int) -> Column:
 def _pivot_tiles(members: DataFrame, block: int) -> DataFrame:
     """Tiles that set each bucket's least node against the other members, once however many buckets they share."""
     pivots = members.groupBy("bucket").agg(F.min("node").alias("group"))
-    pairs = members.join(pivots, "bucket").where("node <> group").select("group", "node", "size").distinct()
-    groups = pairs.groupBy("group").agg(_blocks(F.sum("size"), block).alias("blocks"))
+    pairs = materialize(join_summary(members, pivots, "bucket").where("node <> group").drop("bucket").distinct())
+    groups = materialize(pairs.groupBy("group").agg(_blocks(F.sum("size"), block).alias("blocks")))
     others = pairs.join(groups, "group").select("group", F.pmod(F.xxhash64("node"), "blocks").alias("tile"), "node")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = others.union(groups.select("group", every_tile, "group"))
@@ -214,6 +217,7 @@ def _remaining_tiles(members: DataFrame, block: int) -> DataFrame:
     The other members fill the first blocks and the largest class the rest. A tile is a pair of blocks, of which the
     first holds other members. Of buckets with the same members, one is enough.
     """
+    members = materialize(members)
     classes = members.groupBy("bucket", "root").agg(
         F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
@@ -223,14 +227,14 @@ def _remaining_tiles(members: DataFrame, block: int) -> DataFrame:
         _blocks(F.sum("size") - F.max("size"), block).alias("outer"),
         F.bit_xor("members").alias("members"),
     )
-    mixed = buckets.where("outer > 0").groupBy("members", "largest", "inner", "outer").agg(F.min("bucket").alias("bucket"))
+    alike = buckets.where("outer > 0").groupBy("members", "largest", "inner", "outer")
     inner, outer, spread = F.col("inner"), F.col("outer"), F.xxhash64("node")
     is_inner = F.col("root") == F.col("largest")
     own = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     partner = F.col("partner")
     return (
-        members.join(mixed, "bucket")
+        join_summary(members, alike.agg(F.min("bucket").alias("bucket")), "bucket")
         .withColumn("partner", F.explode(partners))
         .select(
             F.col("bucket").alias("group"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.session import unless_set
-from meterwatch.storage.workspace import fresh_folder
+from meterwatch.storage.workspace import fresh_folder, materialize
 
 MAX_BUCKETS = 100_000
 
@@ -70,6 +70,14 @@ class Scratch:
         location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with an aggregate that has one row per ``key``, in a way that lets Spark split a hot key.
+
+    Adaptive execution cannot split a join that shares its stage with the aggregate, so that is finished first.
+    """
+    return rows.join(materialize(summary), key, how)
+
+
 def parts_for(spark: SparkSession, amount: int, per_part: int) -> int:
     """Into how many parts to cut so much work: enough to keep them small, and one per core at least."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_part))
