@@ -21,7 +21,7 @@ from meterwatch.llm.arrays import hash_rows
 from meterwatch.llm.components import connected_components, local_roots, with_roots
 from meterwatch.llm.quantiser import Quantiser, unit_vectors
 from meterwatch.llm.rows import groups_of
-from meterwatch.llm.scratch import Scratch, parts_for
+from meterwatch.llm.scratch import Scratch, join_summary, parts_for
 from meterwatch.llm.text import bytes_of, texts_from
 from meterwatch.session import small_table
 
@@ -68,7 +68,7 @@ def embedding_classes(embeddings: DataFrame, params: EmbeddingParams = Embedding
     nodes = with_roots(vectors.rows.drop("vector"), connected_components(findings.rows))
     counts = findings.rows.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     names = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    described = nodes.join(counts, "node", "left").join(names, "root")
+    described = join_summary(nodes.join(counts, "node", "left"), names, "root")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     linked = rows.join(described, "digest").select("vec_id", n_links.alias("n_links"), "component_id")
     alone = rows.where("digest IS NULL").select("vec_id", F.lit(0), "vec_id")
@@ -120,7 +120,7 @@ def _table_entries(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
 def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     """Cut large buckets into blocks, and copy each entry to every pair of blocks that its own is in."""
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    sized = entries.join(sizes.where("blocks > 1"), "bucket", "left").fillna({"blocks": 1})
+    sized = join_summary(entries, sizes.where("blocks > 1"), "bucket", "left").fillna({"blocks": 1})
     copied = sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     copied = copied.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
