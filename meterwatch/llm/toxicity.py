@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.llm.arrays import distinct, offsets_of
+from meterwatch.llm.arrays import distinct, offsets_of, unroll
 from meterwatch.llm.identity_terms import IDENTITY_TERMS, Families, counterfactuals
 from meterwatch.llm.scratch import Scratch
 from meterwatch.llm.text import Words, chunks_of, text_or_empty
@@ -34,6 +34,9 @@ LABEL_BYTES = 32
 SENTENCE = re.compile(r"[^.!?\n]+")
 # The chi-squared value that chance exceeds once in a thousand times, with one degree of freedom.
 SIGNIFICANT = 10.83
+# In a large sample most common words are significant, so a feature must also be this much commoner in toxic texts.
+MIN_LIFT = 3
+VOTES_PER_TEXT = 16
 
 
 @dataclass(frozen=True)
@@ -92,11 +95,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     known = known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic"))
     chosen = as_lookup(known.orderBy(F.xxhash64("doc_id")).limit(params.max_labels), params.max_labels * LABEL_BYTES)
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text")).join(chosen, "doc_id")
-    examples = Scratch(texts.select(F.monotonically_increasing_id().alias("example"), "text", "toxic"), "examples")
+    examples = Scratch(texts.drop("doc_id"), "examples")
     n_examples, n_toxic = examples.rows.agg(F.count("*"), F.count_if("toxic")).first()
     features = _select_features(examples.rows, n_toxic, n_examples - n_toxic, params)
     penalty = params.pairing * n_examples * _pairing_matrix(examples.rows, features, params.identity_terms)
-    weights, bias = _minimise(_training_cells(examples.rows, features), n_toxic, n_examples, penalty, params)
+    weights, bias = _minimise(_training_rows(examples.rows, features), n_toxic, n_examples, penalty, params)
     examples.discard()
     return ToxicityModel({name: float(weight) for name, weight in zip(features, weights) if weight > 0}, bias)
 
@@ -128,7 +131,10 @@ def _cells(texts: pa.Array, features: Sequence[str] | pa.Array) -> tuple[np.ndar
 
 
 def _select_features(examples: DataFrame, n_toxic: int, n_clean: int, params: ToxicityParams) -> list[str]:
-    """The features that toxic texts have more often than chance explains, by a G-test, the most telling first."""
+    """Features that toxic texts have far more often than clean ones, and more often than chance explains (a G-test).
+
+    Each toxic text votes for its few most telling ones, so that many copies of one text cannot crowd out the others.
+    """
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_of(batches, CHUNK_BYTES):
@@ -140,23 +146,31 @@ def _select_features(examples: DataFrame, n_toxic: int, n_clean: int, params: To
     counted = counted.groupBy("feature").agg(F.sum("texts").alias("texts")).where("texts > 1")
     candidates = counted.orderBy(F.desc("texts"), "feature").limit(params.max_candidates).toArrow()
     names, in_toxic = candidates["feature"].combine_chunks(), candidates["texts"].to_numpy()
+    in_clean = _count_texts(examples.where("NOT toxic"), names)
+    observed = np.array([[in_toxic, n_toxic - in_toxic], [in_clean, n_clean - in_clean]])
+    expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / max(n_toxic + n_clean, 1)
+    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
+    is_significant = 2 * (observed * np.log(ratios)).sum(axis=(0, 1)) >= SIGNIFICANT
+    telling = np.flatnonzero(is_significant & (in_toxic * n_clean >= MIN_LIFT * in_clean * n_toxic))
+    telling = telling[np.argsort((in_clean[telling] + 1) / in_toxic[telling], kind="stable")]
+    votes = _count_texts(examples.where("toxic"), names.take(telling), VOTES_PER_TEXT)
+    best = telling[np.argsort(-votes, kind="stable")][: min(params.max_features, np.count_nonzero(votes))]
+    return names.take(best[np.cumsum((in_toxic + in_clean)[best]) <= params.max_cells]).to_pylist()
+
 
-    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(len(names), np.int64)
+def _count_texts(examples: DataFrame, features: pa.Array, per_text: int | None = None) -> np.ndarray:
+    """How many texts have each feature or, with ``per_text``, have it among their first so many."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(len(features), np.int64)
         for chunk in chunks_of(batches, CHUNK_BYTES):
-            texts += np.bincount(_cells(chunk["text"], names)[1], minlength=len(names))
+            row, feature, _ = _cells(chunk["text"], features)
+            counts = feature if per_text is None else feature[unroll(np.bincount(row))[1] < per_text]
+            texts += np.bincount(counts, minlength=len(features))
         yield pa.record_batch({"place": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    counted = examples.where("NOT toxic").mapInArrow(count_candidates, "place long, texts long")
-    places, texts = (column.to_numpy() for column in counted.groupBy("place").sum("texts").toArrow())
-    in_clean = np.bincount(places, texts, len(names))
-    observed = np.array([[in_toxic, n_toxic - in_toxic], [in_clean, n_clean - in_clean]])
-    expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / max(n_toxic + n_clean, 1)
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 1)) * (ratios[0, 0] > 1)
-    best = np.argsort(-evidence, kind="stable")[: params.max_features]
-    fits = np.cumsum((in_toxic + in_clean)[best]) <= params.max_cells
-    return names.take(best[fits & (evidence[best] >= SIGNIFICANT)]).to_pylist()
+    counted = examples.select("text").mapInArrow(count, "place long, texts long").groupBy("place").sum("texts")
+    return np.bincount(*(column.to_numpy() for column in counted.toArrow()), len(features))
 
 
 def _pairing_matrix(examples: DataFrame, features: Sequence[str], families: Families) -> np.ndarray:
@@ -201,28 +215,31 @@ def _sentences_with(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield from (in_order[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
-def _training_cells(examples: DataFrame, features: Sequence[str]) -> pa.Table:
-    def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _training_rows(examples: DataFrame, features: Sequence[str]) -> pa.Table:
+    """The sparse training matrix: per example with any feature, its label, its ``features`` and their ``values``."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_of(batches, CHUNK_BYTES):
             row, feature, value = _cells(chunk["text"], features)
-            owners = {name: chunk[name].take(row) for name in ("example", "toxic")}
-            yield pa.record_batch({**owners, "feature": feature, "value": value})
+            listed, lengths = np.unique(row, return_counts=True)
+            lists = [pa.ListArray.from_arrays(offsets_of(lengths), cells) for cells in (feature, value)]
+            yield pa.record_batch([chunk["toxic"].take(listed), *lists], ["toxic", "features", "values"])
 
-    cells = examples.mapInArrow(list_cells, "example long, toxic boolean, feature int, value double")
-    return cells.toArrow().sort_by("feature")
+    return examples.mapInArrow(describe, "toxic boolean, features array<int>, values array<double>").toArrow()
 
 
 def _minimise(
-    cells: pa.Table, n_toxic: int, n_examples: int, penalty: np.ndarray, params: ToxicityParams
+    matrix: pa.Table, n_toxic: int, n_examples: int, penalty: np.ndarray, params: ToxicityParams
 ) -> tuple[np.ndarray, float]:
     """Coordinate descent on log loss + sparsity * sum(w) + w'(penalty)w, with w >= 0.
 
     The bias sees one further example that is a quarter toxic, which keeps it finite whatever the labels are.
     """
-    example, toxic, feature, value = (column.to_numpy() for column in cells)
-    listed, row = np.unique(example, return_inverse=True)
-    bounds = np.searchsorted(feature, np.arange(len(penalty) + 1))
-    weights, margins, unlisted = np.zeros(len(penalty)), np.zeros(len(listed)), n_examples - len(listed) + 1
+    feature, value = (pc.list_flatten(matrix[name]).to_numpy() for name in ("features", "values"))
+    by_feature, bounds = np.argsort(feature), offsets_of(np.bincount(feature, minlength=len(penalty)))
+    row, value = pc.list_parent_indices(matrix["features"]).to_numpy()[by_feature], value[by_feature]
+    toxic = matrix["toxic"].to_numpy()[row]
+    weights, margins, unlisted = np.zeros(len(penalty)), np.zeros(len(matrix)), n_examples - len(matrix) + 1
     bias = np.log((n_toxic + 0.25) / (n_examples - n_toxic + 0.75))
     for _ in range(params.sweeps):
         for place, own in enumerate(map(slice, bounds, bounds[1:])):
