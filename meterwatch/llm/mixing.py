@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterwatch.llm.rows import unwrap, wrap
 from meterwatch.operators.joins import as_lookup
 from meterwatch.storage.workspace import materialize
 
-BLOCK_ROWS = 20_000
 SIZE_CLASSES_PER_DOUBLING = 8
+UNPLANNED_SLICES = 1024
 # Decimal sums do not depend on the order of addition, so reruns and retried tasks agree to the last copy.
-EXACT = "decimal(24, 12)"
+EXACT = "decimal(26, 12)"
 
 
 def source_sizes(docs: DataFrame) -> DataFrame:
@@ -58,13 +58,13 @@ def with_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = 3.0
         level = raised
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """Add to each row of ``docs`` its source's ``source_size`` and ``target``, and how many ``copies`` the mix takes.
 
     That is ``target / source_size`` rounded down or up. ``docs`` needs ``doc_id``, ``source`` and ``size``, any of
     which may be null; repeated rows are sampled one by one. Sources without a target or without words get no copies.
-    Results replace columns of the same names. The prefix sum runs in blocks of at most about ``block_rows``, so a
-    large source is spread over many tasks.
+    Results replace columns of the same names. The prefix sum runs on three levels, over size classes, their slices
+    and the rows of a slice, so no window holds much more than the square root of a source's rows.
     """
     source = F.struct(F.col("source").alias("name"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(EXACT)
@@ -73,18 +73,21 @@ def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0, block_rows:
     rows = rows.join(as_lookup(plans), "key", "left").withColumns(
         {
             "size_class": F.floor(F.log2(F.col("size") + 1) * SIZE_CLASSES_PER_DOUBLING),
-            "slice": F.pmod("lot", F.coalesce(F.ceil(F.col("n_docs") / block_rows), F.lit(block_rows))),
+            "slice": F.pmod("lot", F.coalesce(F.ceil(F.sqrt("n_docs") / 4), F.lit(UNPLANNED_SLICES))),
         }
     )
     block = ["key", "size_class", "slice"]
-    in_source = Window.partitionBy("key").orderBy("size_class", "slice")
+    in_source = Window.partitionBy("key").orderBy("size_class")
+    in_class = Window.partitionBy("key", "size_class").orderBy("slice")
     random_offset = (F.pmod(F.xxhash64("key", F.lit(seed)), 10**12) / 10**12).cast(EXACT)
-    blocks = rows.groupBy(*block).agg(F.sum("expected").alias("expected"))
-    start = F.sum("expected").over(in_source) - F.col("expected") + random_offset
-    starts = blocks.select(*block, start.alias("start"))
+    blocks = materialize(rows.groupBy(*block).agg(F.sum("expected").cast(EXACT).alias("expected")))
+    classes = blocks.groupBy(*block[:2]).agg(F.sum("expected").cast(EXACT).alias("expected"))
+    classes = classes.select(*block[:2], (_before(in_source) + random_offset).alias("class_start"))
+    slices = blocks.withColumn("slice_start", _before(in_class)).join(classes, block[:2])
+    starts = slices.select(*block, (F.col("class_start") + F.col("slice_start")).alias("start"))
     in_block = Window.partitionBy(*block).orderBy("size", "lot", F.xxhash64(F.to_json("row")))
-    end = F.col("start") + F.sum("expected").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    crossed = (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")
+    start = F.col("start") + _before(in_block)
+    crossed = (F.floor(start + F.col("expected")) - F.floor(start)).cast("long")
     counted = rows.join(as_lookup(starts), block).withColumn("copies", F.coalesce(crossed, F.lit(0)))
     return unwrap(counted, "source_size", "target", "copies")
 
@@ -95,5 +98,10 @@ def emit_copies(counted: DataFrame) -> DataFrame:
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
+def _before(window: WindowSpec) -> Column:
+    """The expected copies of the window's earlier rows."""
+    return (F.sum("expected").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("expected")).cast(EXACT)
+
+
 def _size() -> Column:
     return F.greatest(F.col("size").cast("long"), F.lit(0))
