@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -47,7 +48,7 @@ class ChatParams:
     unknown_tokens: int = 256
 
 
-class PartVisitor:
+class PartVisitor(ABC):
     """Calls the method for each part's ``type``. A part without a type is text, and a null part is skipped."""
 
     def visit(self, part: Part | None) -> None:
@@ -55,10 +56,25 @@ class PartVisitor:
             methods = {"text": self.text, "image": self.image, "audio": self.audio, "document": self.document}
             methods.get((part.get("type") or "text").lower(), self.other)(part)
 
+    @abstractmethod
     def text(self, part: Part) -> None:
-        raise NotImplementedError
+        """A part with a ``text``."""
 
-    image = audio = document = other = text
+    @abstractmethod
+    def image(self, part: Part) -> None:
+        """A picture at a ``uri``, with its ``width`` and ``height`` in pixels."""
+
+    @abstractmethod
+    def audio(self, part: Part) -> None:
+        """A recording at a ``uri`` that lasts so many ``seconds``."""
+
+    @abstractmethod
+    def document(self, part: Part) -> None:
+        """A file at a ``uri`` with so many ``pages``."""
+
+    @abstractmethod
+    def other(self, part: Part) -> None:
+        """A part of an unknown type."""
 
 
 class TurnWriter(PartVisitor):

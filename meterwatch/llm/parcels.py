@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.llm.arrays import Columns, distinct, mix, sort_order, starts_run, sum_by
-from meterwatch.llm.scratch import Scratch, parts_for
+from meterwatch.llm.scratch import MAX_BUCKETS, Scratch, parts_for
 from meterwatch.operators.joins import cogroup
 
 Record = dict[str, Any]
@@ -144,7 +144,8 @@ class Route:
         return self.deliver(groups.applyInArrow(relay, PARCELS), hop + 1)
 
     def tasks(self, spark: SparkSession) -> int:
-        return parts_for(spark, self.width, KEYS_PER_TASK)
+        """A task takes its keys one at a time, so beyond the most buckets a table can have it just takes more."""
+        return min(parts_for(spark, self.width, KEYS_PER_TASK), MAX_BUCKETS)
 
     def send(self, senders: DataFrame, address: Callable[[Record], tuple[np.ndarray, Columns]]) -> DataFrame:
         """The parcels of all ``senders``; ``address`` gives one sender's destinations and records."""

@@ -46,7 +46,7 @@ class Scratch:
                 settings.enter_context(unless_set(spark, name, value))
             if buckets:
                 name = f"scratch_{uuid.uuid4().hex}"
-                writer.bucketBy(min(buckets, MAX_BUCKETS), "key").saveAsTable(name, path=self._path)
+                writer.bucketBy(buckets, "key").saveAsTable(name, path=self._path)
                 self.rows = spark.table(name)
                 spark.sql(f"DROP TABLE {name}")
             else:
