@@ -9,8 +9,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -45,13 +46,15 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 STATE_PREFIXES = ("has-", "no-", "with-")
+MARKED_PART_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class LineBlockParams:
     """A surge is ``surge_chars`` in ``window_lines`` lines, or the page's peak if that is lower.
 
-    A stretch is kept if it has the title, the container of the fullest or ``min_share`` of its text.
+    The article is the stretch with the title, or else the fullest. Another stretch joins it if it is in the same
+    container, or has ``min_share`` of its length in one container.
     """
 
     window_lines: int = 3
@@ -92,22 +95,33 @@ def with_main_text(pages: DataFrame, params: LineBlockParams = LineBlockParams()
 
 
 def main_text(source: str, params: LineBlockParams = LineBlockParams()) -> str:
-    lines = list(_lines(source, params.window_lines))
-    top_rank = max((line.home.rank for line in lines if line.length), default=0)
-    lines = [line if line.home.rank == top_rank else Line() for line in lines]
+    lines = _innermost_part(list(_lines(source, params.window_lines)))
     stretches = [lines[start:end] for start, end in surges([line.length for line in lines], params)]
     if not stretches:
         return ""
-    fullest = max(stretches, key=_mass)
-    titled = [_mass(stretch) for stretch in stretches if any(line.is_title for line in stretch[:-1])]
-    enough = min(params.min_share * _mass(fullest), max(titled, default=np.inf))
-    home = max(fullest, key=lambda line: line.length).home
-    kept = (own for own in stretches if _mass(own) >= enough or (home.tag not in ("", "body") and own[0].home is home))
-    return "\n".join(line.text for stretch in kept for line in stretch if line.text)
+    titled = [stretch for stretch in stretches if any(line.is_title for line in stretch[:-1])]
+    article = max(titled or stretches, key=_mass)
+    home, enough = max(article, key=lambda line: line.length).home, params.min_share * _mass(article)
 
+    def belongs(stretch: Sequence[Line]) -> bool:
+        """A thread of comments may outweigh the article, but is spread over many containers."""
+        fullest = max(_mass(own) for _, own in groupby(stretch, lambda line: id(line.home)))
+        return stretch is article or fullest >= enough or (stretch[0].home is home and home.tag not in ("", "body"))
 
-def _mass(stretch: Sequence[Line]) -> int:
-    return sum(line.length for line in stretch)
+    return "\n".join(line.text for stretch in filter(belongs, stretches) for line in stretch if line.text)
+
+
+def _innermost_part(lines: list[Line]) -> list[Line]:
+    """Blank all that is outside the articles or else the main element, if they hold the title or much of the text."""
+    for rank in (2, 1):
+        inside = [line for line in lines if line.home.rank >= rank]
+        if any(line.is_title for line in inside) or _mass(inside) > MARKED_PART_SHARE * _mass(lines):
+            return [line if line.home.rank >= (1 if line.is_title else rank) else Line() for line in lines]
+    return lines
+
+
+def _mass(lines: Iterable[Line]) -> int:
+    return sum(line.length for line in lines)
 
 
 def surges(lengths: Sequence[int], params: LineBlockParams) -> Iterator[tuple[int, int]]:

@@ -19,6 +19,9 @@ PAGES = {
     "split by an advert": f'<div><h1>Title</h1>{ONE}<div class="ad">{NOISE}</div>Short.<br>{TWO}</div>',
     "split by an inset": f'<div><h1>Title</h1>{ONE}<p>Short.<div class="x">{NOISE[:60]}</div>{TWO}</div>',
     "all in a form": f'<div id="header"><h1>Site</h1></div><form>{NOISE}<main>{ARTICLE}</main></form>',
+    "unmarked comments": f"<div>{ARTICLE}</div>" + f'<div class="c">{NOISE}</div>' * 30,
+    "only a teaser is an article": f"<div>{ARTICLE}</div><article>{NOISE}</article>",
+    "title above the article": f"<main><h1>Title</h1><article>{ONE}<p>Short.<p>{TWO}</article>{NOISE}</main>",
     "sections": f"<article><header><h1>Title</h1></header><section>{ONE}</section><div>Short.</div>{TWO}</article>",
     "title apart": f'<div><div class="b"><h1>Title</h1></div><div class="c">{ONE}<p>Short.<p>{TWO}</div></div>',
     "teasers": f"<main><article>{ARTICLE}</article><article><h2>More</h2>{NOISE}</article></main>",
