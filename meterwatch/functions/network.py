@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 
@@ -101,8 +101,8 @@ def train_epochs(
     optimiser = Adam(network.values, rate)
     optimiser.mean, optimiser.square, optimiser.steps = state[1], state[2], epochs.start * len(batches)
     passes = {rows: _Pass(network, rows) for rows in set(map(len, batches))}
-    for epoch in epochs:
-        order = np.random.default_rng([*seed, epoch]).permutation(len(vectors))
+    orders = map(np.random.default_rng(seed).permutation, repeat(len(vectors)))
+    for order in islice(orders, epochs.start, epochs.stop):
         for batch in _batches(vectors.take(order, axis=0), batch_size):
             optimiser.step(passes[len(batch)].gradient(batch))
         optimiser.drop_vanished_moments()
