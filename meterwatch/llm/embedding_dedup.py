@@ -1,14 +1,14 @@
 """Near-duplicate embeddings: binary codes, multi-index Hamming tables, and a rerank by exact cosine.
 
 Equal vectors are merged first. Each distinct vector enters one table per substring of its code (Norouzi et al., 2012).
-Within a bucket, codes inside the Hamming radius are reranked with the original vectors, and a pair counts only in the
-first table that holds it. Large buckets are cut into tiles, and a tile emits link counts and a spanning forest, never
-its pairs.
+Only codes are shuffled into these tables. A pair within the Hamming radius is a candidate in the first table that holds
+it, and only candidates fetch their original vectors. Large buckets are cut into tiles, and a tile emits its members
+that have a candidate, then link counts and a spanning forest, but never its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,8 @@ from meterwatch.llm.text import bytes_of, texts_from
 from meterwatch.session import small_table
 
 FINDINGS = "node long, root long, n_links long"
-NUMBERS_PER_TASK = 4_000_000
+TILE = ("bucket", "left", "right")
+ENTRIES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -89,18 +90,27 @@ def _search(vectors: DataFrame, params: EmbeddingParams) -> DataFrame:
     sample = sample.orderBy("digest.col2").limit(params.sample_rows).select("vector").toArrow()["vector"]
     quantiser = Quantiser.fit(_matrix(sample.combine_chunks()), n_vectors, params.threshold, params.recall, params.seed)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in groups_of(batches, "bucket", "left", "right"):
-            yield from _compare(tile, quantiser, params.threshold)
+    def retrieve(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        members = np.union1d(*_candidates(tile, quantiser))
+        if len(members):
+            yield tile.drop_columns("code").take(members)
 
-    tiles = _tiles(_table_entries(vectors, quantiser), params.block_rows)
-    tasks = parts_for(spark, n_vectors * length * quantiser.tables, NUMBERS_PER_TASK)
-    dealt = tiles.repartition(tasks, "bucket", "left", "right").sortWithinPartitions("bucket", "left", "right")
-    return dealt.mapInArrow(compare, FINDINGS)
+    coded, tasks = _encode(vectors, quantiser), parts_for(spark, n_vectors * quantiser.tables, ENTRIES_PER_TASK)
+    tiles = _tiles(coded.select("node", "code", F.posexplode("buckets").alias("table", "bucket")), params.block_rows)
+    retrieved = _per_tile(tiles, tasks, retrieve, tiles.drop("code").schema.toDDL())
+    with_vectors = retrieved.join(coded.select("node", "code", "copies", "vector").hint("merge"), "node")
+    return _per_tile(with_vectors, tasks, lambda tile: _rerank(tile, quantiser, params.threshold), FINDINGS)
 
 
-def _table_entries(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Every vector with its ``code``, once for each ``table``, in the ``bucket`` of its length and its key there."""
+def _per_tile(
+    tiles: DataFrame, tasks: int, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    dealt = tiles.repartition(tasks, *TILE).sortWithinPartitions(*TILE)
+    return dealt.mapInArrow(lambda rows: (found for tile in groups_of(rows, *TILE) for found in work(tile)), schema)
+
+
+def _encode(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Every vector with its ``code`` and its ``buckets``: per table, that of its length and its key there."""
     plain = vectors.select("node", "copies", "length", "vector")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +123,7 @@ def _table_entries(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
                 part = part.append_column("code", texts_from(codes.ravel(), bounds * codes.shape[1], pa.binary()))
                 yield part.append_column("buckets", buckets)
 
-    coded = Scratch(plain.mapInArrow(encode, f"{plain.schema.toDDL()}, code binary, buckets array<long>"), "codes")
-    return coded.rows.select("node", "copies", "vector", "code", F.posexplode("buckets").alias("table", "bucket"))
+    return Scratch(plain.mapInArrow(encode, f"{plain.schema.toDDL()}, code binary, buckets array<long>"), "codes").rows
 
 
 def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
@@ -127,22 +136,25 @@ def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     return copied.withColumns(sides).drop("blocks", "partner")
 
 
-def _compare(tile: pa.RecordBatch, quantiser: Quantiser, threshold: float) -> Iterator[pa.RecordBatch]:
+def _candidates(tile: pa.RecordBatch, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the tile's pairs that lie within the Hamming radius and share no earlier table's bucket."""
     block, table = tile["block"].to_numpy(), tile["table"][0].as_py()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
     bits = np.unpackbits(bytes_of(tile["code"])[0].reshape(tile.num_rows, -1), axis=1)
     signs = bits.astype(np.float32) * 2 - 1
-    is_candidate = signs[left] @ signs[right].T >= bits.shape[1] - 2 * quantiser.radius
-    if np.array_equal(left, right):
-        is_candidate = np.triu(is_candidate, 1)
-    if not is_candidate.any():
-        return
-    units = _matrix(tile["vector"])
-    row, column = np.nonzero(is_candidate & (units[left] @ units[right].T >= threshold))
+    is_near = signs[left] @ signs[right].T >= bits.shape[1] - 2 * quantiser.radius
+    row, column = np.nonzero(np.triu(is_near, 1) if np.array_equal(left, right) else is_near)
     left, right = left[row], right[column]
-    for keys in quantiser.keys(bits).T[: table if len(left) else 0]:
+    for keys in quantiser.keys(bits).T[:table] if len(left) else ():
         is_new = keys[left] != keys[right]
         left, right = left[is_new], right[is_new]
+    return left, right
+
+
+def _rerank(tile: pa.RecordBatch, quantiser: Quantiser, threshold: float) -> Iterator[pa.RecordBatch]:
+    (left, right), units = _candidates(tile, quantiser), _matrix(tile["vector"])
+    is_link = (units @ units.T)[left, right] >= threshold
+    left, right = left[is_link], right[is_link]
     if len(left):
         nodes, copies, linked = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.union1d(left, right)
         n_links = np.bincount(np.r_[left, right], copies[np.r_[right, left]]).astype(np.int64)
