@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -17,6 +18,18 @@ ISO_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 US_TIME = r"\A(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)\z"
 DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
+# The pieces of a datetime pattern: quoted text, a run of one letter, or any other character.
+PATTERN_PIECE = re.compile(r"'(?P<quoted>(?:[^']|'')*)'|(?P<field>(?P<letter>[A-Za-z])(?P=letter)*)|.", re.DOTALL)
+# What the numeric fields, the half of the day and the brackets of an optional section stand for.
+PIECE_SHAPES = {
+    "yyyy": r"\d{4}",
+    **{letter: r"\d\d?" for letter in "MdHhms"},
+    **{letter * 2: r"\d\d" for letter in "yMdHhms"},
+    "a": "[AaPp][Mm]",
+    "[": "(?:",
+    "]": ")?",
+}
+
 # Day 0 of the two date systems of workbooks.
 SERIAL_EPOCH_1900 = datetime(1899, 12, 30)
 SERIAL_EPOCH_1904 = datetime(1904, 1, 1)
@@ -46,12 +59,24 @@ def parse_time(text: Column, pattern: str | None = None) -> Column:
     Without one, read ``2025-03-07 08:15``, optionally with a ``T``, seconds and a fraction, or ``3/7/2025 8:15``.
     """
     if pattern is not None:
-        in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+        candidate = F.when(text.rlike(_shape_of(pattern)), F.concat(text, F.lit(" Z")))
+        in_utc = F.try_to_timestamp(candidate, F.lit(f"{pattern} X"))
         return _within_calendar(wall_clock(datetime(1970, 1, 1)) + F.lit(timedelta.resolution) * F.unix_micros(in_utc))
     iso = F.when(text.rlike(ISO_TIME), text).when(text.rlike(US_TIME), F.regexp_replace(text, US_TIME, "$3-$1-$2 $4"))
     return _within_calendar(iso.try_cast("timestamp_ntz"))
 
 
+def _shape_of(pattern: str) -> str:
+    """A regular expression for times in ``pattern``. Spark's parser allows more digits, and is slow to refuse."""
+
+    def shape(piece: re.Match) -> str:
+        if piece["quoted"] is not None:
+            return re.escape(piece["quoted"].replace("''", "'") or "'")
+        return PIECE_SHAPES.get(piece[0], ".*" if piece["field"] else re.escape(piece[0]))
+
+    return rf"\A{PATTERN_PIECE.sub(shape, pattern)}\z"
+
+
 def parse_serial_time(text: Column, from_1904: Column) -> Column:
     """Read a workbook's count of days, to the nearest millisecond."""
     days = text.try_cast("double")

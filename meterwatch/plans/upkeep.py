@@ -47,8 +47,8 @@ class ExportHistory:
         """Merge the readings of some export files, which may be older or newer than those stored."""
         slot, upload = ["meter_id", "ts"], ["uploaded_at", "file_id"]
         rivals = self.table.read(near=rows).join(rows.select(slot).distinct().hint("merge"), slot, "left_semi")
-        new, stored = rows.withColumn("is_new", F.lit(True)), rivals.withColumn("is_new", F.lit(False))
-        contest = materialize(new.unionByName(stored))
+        new = rows.select(*rivals.columns, F.lit(True).alias("is_new"))
+        contest = materialize(new.unionByName(rivals.withColumn("is_new", F.lit(False))))
         winners = latest_per_key(contest.select(*slot, *upload), slot, upload).withColumn("wins", F.lit(True))
         decided = materialize(contest.join(winners.hint("merge"), [*slot, *upload], "left"))
         self.table.merge(load, decided.where("is_new and wins"), deletes=decided.where("not is_new and wins is null"))

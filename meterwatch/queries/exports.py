@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwatch.functions.cells import MISSING_MARKS
 from meterwatch.plans.detectors import AutoencoderDetector, Detector, HybridDetector, ZScoreDetector
 from meterwatch.plans.stamped_runs import run_on_exports
 from meterwatch.plans.upkeep import ExportHistory
-from meterwatch.sources.exports import is_workbook, load_exports, read_exports
+from meterwatch.sources.exports import ExportLayout, is_workbook, load_exports, read_exports
 from meterwatch.sources.tables import table_path
 from meterwatch.storage.runs import Run
 from meterwatch.storage.workspace import output_folder
@@ -16,6 +17,21 @@ from meterwatch.streaming.inputs import arrival_group
 
 HISTORY_LOADS = 2
 
+# How the fleet's various systems write times, in order of preference, and what they write for no reading.
+MIXED_SYSTEMS = ExportLayout(
+    time_formats=(
+        "yyyy-MM-dd HH:mm:ss",
+        "yyyy-MM-dd'T'HH:mm:ss",
+        "yyyy-MM-dd HH:mm",
+        "yyyy-MM-dd",
+        "M/d/yyyy H:mm",
+        "M/d/yyyy H:mm:ss",
+        "M/d/yyyy h:mm a",
+        "d/M/yyyy H:mm",
+    ),
+    missing_marks=(*MISSING_MARKS, "err", "total"),
+)
+
 
 def zscore_export_run(spark: SparkSession, tables: str) -> DataFrame:
     """Run the z-score job on every export file, from input to a stamped run folder, and return the written events."""
@@ -34,12 +50,21 @@ def autoencoder_export_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
     """Write the typed readings of all CSV exports, and a list of the rejected files with the reason."""
-    return _load(spark, tables, ~is_workbook())
+    return _load(_files(spark, tables).where(~is_workbook())).drop("format_no")
 
 
 def load_workbook_exports(spark: SparkSession, tables: str) -> DataFrame:
     """Write the typed readings of the chosen sheet of all workbook exports, and a list of the rejected files."""
-    return _load(spark, tables, is_workbook())
+    return _load(_files(spark, tables).where(is_workbook())).drop("format_no")
+
+
+def load_exports_with_formats(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the typed readings of exports from differing systems, and a list of the rejected files with the reason.
+
+    Each file is read by the first time format of ``MIXED_SYSTEMS`` that fits all its times, so that a day is never
+    taken for a month in part of a file.
+    """
+    return _load(_files(spark, tables), MIXED_SYSTEMS)
 
 
 def validate_export_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,7 +93,7 @@ def _run(spark: SparkSession, tables: str, detector: Detector) -> Run:
     return run_on_exports(table_path(tables, "export_files"), output_folder(spark, "runs"), detector)
 
 
-def _load(spark: SparkSession, tables: str, is_wanted: Column) -> DataFrame:
-    exports = load_exports(_files(spark, tables).where(is_wanted))
+def _load(files: DataFrame, layout: ExportLayout = ExportLayout()) -> DataFrame:
+    exports = load_exports(files, layout)
     outputs = {"readings": exports.rows.drop("uploaded_at"), "rejected": exports.rejected}
-    return output_folder(spark, "exports").write_tables(**outputs)["readings"]
+    return output_folder(files.sparkSession, "exports").write_tables(**outputs)["readings"]

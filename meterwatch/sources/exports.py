@@ -6,7 +6,7 @@ and columns it is about. Either way the files are decoded in parallel, and a bad
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -37,19 +37,23 @@ CELLS = pa.schema([("file_id", pa.int64()), *RECORDS, ("file_flaw", pa.int32())]
 class ExportLayout:
     """Where to look in a file for which the archive names no sheet or column of its own. No sheet means the first.
 
-    ``time_format`` is a Spark datetime pattern for times written as text. ``missing_marks`` stand for no reading.
+    ``time_formats`` are Spark datetime patterns that replace the built-in ones. A file is read by the first that fits
+    all its text times. ``missing_marks`` stand for no reading, in either column and any case.
     """
 
     sheet_name: str | None = None
     time_col: str = "time"
     value_col: str = "Aggregated Demand (Peak)"
-    time_format: str | None = None
+    time_formats: tuple[str, ...] = ()
     missing_marks: tuple[str, ...] = MISSING_MARKS
 
 
 @dataclass(frozen=True)
 class LoadedExports:
-    """``report`` has one row per file. ``rows`` are the readings of the files that are ok."""
+    """``report`` has one row per file. ``rows`` are the readings of the files that are ok.
+
+    In both, ``format_no`` says which of the given time formats the file uses, from 1. It is null if it uses none.
+    """
 
     report: DataFrame
     rows: DataFrame
@@ -121,31 +125,55 @@ def is_workbook() -> Column:
 
 
 def load_exports(files: DataFrame, layout: ExportLayout = ExportLayout()) -> LoadedExports:
-    """Decode, type and check all files. One malformed time or value rejects its whole file; a blank drops its row."""
-    records = materialize(_typed(_cells(files, layout), layout))
-    is_reading = F.col("ts").isNotNull() & F.col("kw").isNotNull()
+    """Decode, type and check all files. One malformed time or value rejects its whole file; a blank drops its row.
+
+    A file that no single time format fits is a ``bad_time`` at the record that rules out the last of them.
+    """
+    patterns = {f"ts_{number}": pattern for number, pattern in enumerate(layout.time_formats or [None], start=1)}
+    records, times = materialize(_typed(_cells(files, layout), patterns, layout.missing_marks)), list(patterns)
+    verdicts = _verdicts(records, times)
+    if not layout.time_formats:
+        verdicts = verdicts.withColumn("format_no", F.lit(None).cast("int"))
+    described = files.select("file_id", "meter_id", "file_name", "uploaded_at")
+    report = materialize(described.join(verdicts.hint("merge"), "file_id"))
+    accepted = as_lookup(report.where(F.col("status") == OK).select("file_id", "meter_id", "uploaded_at", "format_no"))
+    rows = records.where("is_reading").join(accepted, "file_id").withColumn("ts", _by_format(times))
+    return LoadedExports(report, rows.select("file_id", "row_no", "meter_id", "ts", "kw", "uploaded_at", "format_no"))
+
+
+def _verdicts(records: DataFrame, times: Sequence[str]) -> DataFrame:
+    """Each file's status, format and extent, from one aggregate that follows all formats side by side."""
+    row_no, is_reading = F.col("row_no"), F.col("is_reading")
     findings = records.groupBy("file_id").agg(
         F.max("file_flaw").alias("file_flaw"),
-        F.min(F.when(F.col("bad_time"), F.col("row_no"))).alias("bad_time"),
-        F.min(F.when(F.col("bad_value"), F.col("row_no"))).alias("bad_value"),
+        F.min(F.when(F.col("bad_value"), row_no)).alias("bad_value"),
         F.count_if(is_reading).alias("readings"),
-        F.min(F.when(is_reading, F.col("ts"))).alias("first_ts"),
-        F.max(F.when(is_reading, F.col("ts"))).alias("last_ts"),
+        F.max("has_text_time").alias("has_text_time"),
+        *(F.min(F.when(F.col("has_time") & F.isnull(ts), row_no)).alias(f"misfit_{ts}") for ts in times),
+        *(F.min(F.when(is_reading, F.col(ts))).alias(f"first_{ts}") for ts in times),
+        *(F.max(F.when(is_reading, F.col(ts))).alias(f"last_{ts}") for ts in times),
+    )
+    misfits = [F.col(f"misfit_{ts}") for ts in times]
+    first_fit = F.coalesce(*(F.when(misfit.isNull(), number) for number, misfit in enumerate(misfits, start=1)))
+    settled = findings.withColumns(
+        {"format_no": first_fit, "bad_time": F.when(first_fit.isNull(), F.array_max(F.array(*misfits)))}
     )
     cell_flaws = (F.when(F.col(flaw).isNotNull(), flaw) for flaw in ("bad_time", "bad_value"))
     status = F.coalesce(F.get(F.lit(list(FILE_FLAWS)), "file_flaw"), *cell_flaws, F.lit(OK))
-    verdicts = findings.select(
+    is_ok = F.col("status") == OK
+    return settled.withColumn("status", status).select(
         "file_id",
-        status.alias("status"),
+        "status",
         F.when(F.col("file_flaw").isNull(), F.coalesce("bad_time", "bad_value")).alias("bad_row_no"),
-        F.when(status == OK, F.col("readings")).otherwise(0).alias("loaded_rows"),
-        *(F.when(status == OK, F.col(name)).alias(name) for name in ("first_ts", "last_ts")),
+        F.when(is_ok, F.col("readings")).otherwise(0).alias("loaded_rows"),
+        *(F.when(is_ok, _by_format([f"{end}_{ts}" for ts in times])).alias(f"{end}_ts") for end in ("first", "last")),
+        F.when(is_ok & F.col("has_text_time"), F.col("format_no")).alias("format_no"),
     )
-    described = files.select("file_id", "meter_id", "file_name", "uploaded_at")
-    report = materialize(described.join(verdicts.hint("merge"), "file_id"))
-    accepted = as_lookup(report.where(F.col("status") == OK).select("file_id", "meter_id", "uploaded_at"))
-    rows = records.where(is_reading).join(accepted, "file_id")
-    return LoadedExports(report, rows.select("file_id", "row_no", "meter_id", "ts", "kw", "uploaded_at"))
+
+
+def _by_format(columns: Sequence[str]) -> Column:
+    """Of one column per format, that of the row's ``format_no``. Where there is none, they all agree."""
+    return F.get(F.array(*columns), F.coalesce("format_no", F.lit(1)) - 1)
 
 
 def _cells(files: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -175,14 +203,22 @@ def _file_cells(file: dict) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist([{"file_id": file["file_id"], "file_flaw": flaw}], CELLS)
 
 
-def _typed(cells: DataFrame, layout: ExportLayout) -> DataFrame:
+def _typed(cells: DataFrame, patterns: Mapping[str, str | None], missing_marks: Sequence[str]) -> DataFrame:
+    """Each record's ``kw``, and its time as each of the ``patterns`` reads it, under that pattern's name."""
     time, value, date_system = F.col("time_cell"), F.col("value_cell"), F.col("date_system")
-    as_text = parse_time(time, layout.time_format)
-    ts = F.when(date_system.isNull(), as_text).otherwise(parse_serial_time(time, date_system == 1904))
-    return (
-        cells.withColumns({name: cell_text(F.col(name), layout.missing_marks) for name in ("time_cell", "value_cell")})
-        .withColumns({"ts": ts, "kw": parse_number(value)})
-        .withColumn("bad_time", time.isNotNull() & F.col("ts").isNull())
-        .withColumn("bad_value", value.isNotNull() & F.col("kw").isNull())
-        .drop("time_cell", "value_cell", "date_system")
+    texts = cells.withColumns({name: cell_text(F.col(name), missing_marks) for name in ("time_cell", "value_cell")})
+    parsed = texts.withColumns(
+        {
+            "kw": parse_number(value),
+            "text_time": F.when(date_system.isNull(), time),
+            "serial_time": F.when(date_system.isNotNull(), parse_serial_time(time, date_system == 1904)),
+        }
     )
+    times = {name: F.coalesce("serial_time", parse_time(parsed.text_time, form)) for name, form in patterns.items()}
+    checks = {
+        "has_time": time.isNotNull(),
+        "has_text_time": F.isnotnull("text_time"),
+        "bad_value": value.isNotNull() & F.isnull("kw"),
+        "is_reading": time.isNotNull() & F.isnotnull("kw"),
+    }
+    return parsed.withColumns(times | checks).select("file_id", "row_no", "file_flaw", "kw", *times, *checks)

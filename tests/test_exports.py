@@ -163,7 +163,7 @@ def test_a_given_time_format_and_missing_marks_are_used(spark):
     files = [csv_file("3/9/2025 2:15 AM,1", "3/7/2025 12:00 PM,--", "3/7/2025 8:15 PM,3"), csv_file(f"{NOON},1")]
     rows = [(number, 1, "a.csv", None, None, None, NOON, data) for number, data in enumerate(files)]
     archive = small_table(spark, rows, ARCHIVE_SCHEMA)
-    result = load_exports(archive, ExportLayout(time_format="M/d/yyyy h:mm a", missing_marks=("--",)))
+    result = load_exports(archive, ExportLayout(time_formats=("M/d/yyyy h:mm a",), missing_marks=("--",)))
     expected = [(datetime(2025, 3, 7, 20, 15), 3), (datetime(2025, 3, 9, 2, 15), 1)]
     assert sorted(result.rows.select("ts", "kw").collect()) == expected
     assert result.rejected.select("file_id", "status").collect() == [(1, "bad_time")]
