@@ -5,21 +5,20 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import re
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwatch.parameters import EventParams, FeatureParams, OnlineParams, TrainingParams, ZScoreParams
 from meterwatch.plans.detectors import COMBINE_MODES, AutoencoderDetector, Detector, HybridDetector, ZScoreDetector
-from meterwatch.plans.stamped_runs import FleetRun, run_on_exports
+from meterwatch.plans.stamped_runs import DEFAULT_PARTS, run_on_exports, run_on_table
 from meterwatch.queries import exports, features, readings, reports, stored_model, streams, training, upkeep, zscore
 from meterwatch.session import start_session, unless_set
 from meterwatch.sources.exports import ExportLayout, is_archive
-from meterwatch.sources.feed import FEED_SCHEMA, usable_readings
-from meterwatch.sources.tables import as_readings
+from meterwatch.sources.feed import FEED_SCHEMA
+from meterwatch.sources.tables import TableColumns
 from meterwatch.storage.folders import Folder
 from meterwatch.storage.workspace import OUTPUT_FOLDER_SETTING
 from meterwatch.streaming.inputs import export_stream, parquet_stream
@@ -100,15 +99,12 @@ def _parser() -> argparse.ArgumentParser:
         job = command(detector.name, _score_exports, detector.__doc__, files, ExportLayout, *groups, EventParams)
         job.add_argument("--stamp", help="finish the stopped run with this stamp instead of starting a new one")
         job.add_argument("--draw", action="store_true", help="also write a picture of each file's curve and anomalies")
-    all_options = (*DETECTOR_OPTIONS[HybridDetector], EventParams)
-    fleet = command("fleet", _score_fleet, "Scores a stored feed in parts that survive a stop.", feed, *all_options)
-    fleet.add_argument("--stamp", required=True, help="YYYYMMDD_HHMMSS; give the same one again to resume")
-    fleet.add_argument("--parts", type=int, default=8)
+    groups = (TableColumns, *DETECTOR_OPTIONS[HybridDetector], EventParams)
+    table = "a Parquet table; its reading_id, if it has one, is the default --id-col"
+    fleet = command("fleet", _score_fleet, "Scores a stored table in parts that survive a stop.", table, *groups)
+    fleet.add_argument("--stamp", help="YYYYMMDD_HHMMSS, by default now; give that of a stopped run to finish it")
+    fleet.add_argument("--parts", type=int, default=DEFAULT_PARTS)
     fleet.add_argument("--detector", choices=[detector.name for detector in DETECTOR_OPTIONS], default="zscore")
-    table = fleet.add_argument_group(description="For a table that is not laid out like the feed. No keys: one series.")
-    table.add_argument("--key-cols", nargs="*", help="default: meter_id")
-    table.add_argument("--time-col", help="default: ts")
-    table.add_argument("--value-col", help="default: kw")
     for subparser in (fleet, commands.choices[HybridDetector.name]):
         subparser.add_argument("--combine-mode", type=str.lower, choices=COMBINE_MODES, default="or")
 
@@ -147,14 +143,13 @@ def _score_exports(root: Folder, args: argparse.Namespace) -> Folder:
 
 
 def _score_fleet(root: Folder, args: argparse.Namespace) -> Folder:
-    run = FleetRun(root, args.stamp, args.parts, _detector(args.detector, args), _params(EventParams, args))
-    table = root.spark.read.parquet(args.input)
-    if (args.key_cols, args.time_col, args.value_col) == (None, None, None):
-        run.advance(usable_readings(table))
-    else:
-        columns = ["meter_id"] if args.key_cols is None else args.key_cols
-        keys = {re.sub(r"\W+", "_", column): column for column in columns}
-        run.advance(as_readings(table, keys, args.time_col or "ts", args.value_col or "kw"))
+    table, columns = root.spark.read.parquet(args.input), _params(TableColumns, args)
+    if columns.id_col is None and "reading_id" in table.columns:
+        columns = replace(columns, id_col="reading_id")
+    detector, events = _detector(args.detector, args), _params(EventParams, args)
+    run = run_on_table(table, columns, root, detector, events, args.stamp, args.parts)
+    for output, path in run.paths().items():
+        print(f"{output}: {path}")
     return run.folder
 
 

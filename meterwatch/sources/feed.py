@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterwatch.functions.cells import is_finite
 from meterwatch.operators.readings import Readings
-from meterwatch.sources.tables import read_table, required_column
+from meterwatch.sources.tables import flaw, read_table, required_column
 
 FEED_SCHEMA = "reading_id bigint, meter_id bigint, ts timestamp_ntz, kw double, received_at timestamp_ntz"
 FEED_COLUMNS = ("reading_id", "meter_id", "ts", "kw", "received_at")
@@ -36,12 +36,6 @@ def usable_readings(feed: DataFrame, *carried: str) -> Readings:
     return Readings(usable.select(*READING, "kw", *carried), ("meter_id",), ("reading_id",))
 
 
-def flaw() -> Column:
-    """Why a row is no usable reading, ``no_time`` or ``no_value``; null if it is one."""
-    has_value = F.coalesce(is_finite(F.col("kw")), F.lit(False))
-    return F.when(F.col("ts").isNull(), "no_time").when(~has_value, "no_value")
-
-
 def is_late() -> Column:
     return F.col("received_at") > F.col("ts") + F.lit(LATE_AFTER)
 

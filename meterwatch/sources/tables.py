@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from meterwatch.functions.cells import is_finite
 from meterwatch.operators.readings import Readings
 
+# Columns of the jobs' own that a table's key might well be called too.
+TAKEN_NAMES = set("block copy event_id kw model part points reading_id reason role seed seq ts value".split())
+
 
 def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
@@ -36,10 +41,62 @@ def as_readings(
     stay. Rows of one series at one time are ordered by the ``tie_break`` columns, then by value. Without any
     ``keys`` the table is a single series, whose ``series_id`` is 0.
     """
+    ties = {f"tie_{place}": name for place, name in enumerate(tie_break)}
+    rows, series = _renamed(table, keys, time_col, value_col, ties)
+    return Readings(_usable(rows, series), series, (*ties, "kw"), repeats_stay=True)
+
+
+@dataclass(frozen=True)
+class TableColumns:
+    """Which columns of a table hold the series, the time and the value. Without keys, it is a single series.
+
+    ``id_col`` orders the rows of one time, and makes repeated rows count once. Without it they all stay.
+    """
+
+    key_cols: tuple[str, ...] = ("meter_id",)
+    time_col: str = "ts"
+    value_col: str = "kw"
+    id_col: str | None = None
+
+    def split(self, table: DataFrame) -> tuple[Readings, DataFrame]:
+        """The usable readings, and the other rows with the ``reason``: ``no_key``, ``no_time`` or ``no_value``.
+
+        In both, the id is called ``reading_id``. A key keeps its name, with ``_`` for odd characters and with ``key_``
+        before one of the ``TAKEN_NAMES``.
+        """
+        keys = {_key_name(column): column for column in self.key_cols}
+        if len(keys) < len(self.key_cols):
+            raise ValueError(f"the key columns {self.key_cols} cannot be told apart by their letters and digits")
+        identity = {} if self.id_col is None else {"reading_id": self.id_col}
+        rows, series = _renamed(table, keys, self.time_col, self.value_col, identity)
+        lacks_key = F.array_contains(F.array(*map(F.isnull, series)), True)
+        reason = F.when(lacks_key, "no_key").otherwise(flaw())
+        dropped = rows.withColumn("reason", reason).dropna(subset="reason").withColumnRenamed("kw", "value")
+        readings = Readings(_usable(rows, series), series, (*identity, "kw"), repeats_stay=not identity)
+        return readings, dropped.distinct() if identity else dropped
+
+
+def flaw() -> Column:
+    """Why a row is no usable reading, ``no_time`` or ``no_value``; null if it is one."""
+    has_value = F.coalesce(is_finite(F.col("kw")), F.lit(False))
+    return F.when(F.col("ts").isNull(), "no_time").when(~has_value, "no_value")
+
+
+def _key_name(column: str) -> str:
+    name = re.sub(r"\W+", "_", column)
+    return f"key_{name}" if name.lower() in TAKEN_NAMES else name
+
+
+def _renamed(
+    table: DataFrame, keys: Mapping[str, str], time_col: str, value_col: str, ties: Mapping[str, str]
+) -> tuple[DataFrame, tuple[str, ...]]:
+    """The named columns as the detectors call them, and which of them are the keys."""
     ts = required_column(table, time_col, "time").cast("timestamp_ntz").alias("ts")
     kw = required_column(table, value_col, "value").cast("double").alias("kw")
     series = {name: required_column(table, column, "key") for name, column in keys.items()} or {"series_id": F.lit(0)}
-    ties = {f"tie_{place}": required_column(table, name, "tie-break") for place, name in enumerate(tie_break)}
-    rows = table.select(*(column.alias(name) for name, column in {**series, **ties}.items()), ts, kw)
-    usable = rows.dropna(subset=[*series, "ts"]).where(is_finite(F.col("kw")))
-    return Readings(usable, tuple(series), (*ties, "kw"), repeats_stay=True)
+    order = {name: required_column(table, column, "tie-break") for name, column in ties.items()}
+    return table.select(*(column.alias(name) for name, column in (series | order).items()), ts, kw), tuple(series)
+
+
+def _usable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.dropna(subset=[*keys, "ts"]).where(is_finite(F.col("kw")))

@@ -96,13 +96,15 @@ def test_the_feed_can_be_run_in_parts_streamed_and_queried(spark, tmp_path):
     assert run("query zscore_events", tmp_path, tmp_path / "events") == 1
 
 
-def test_a_fleet_run_takes_column_names_and_keeps_its_chart_and_models(spark, tmp_path):
+def test_a_fleet_run_takes_column_names_and_keeps_its_chart_and_models(spark, tmp_path, capsys):
     table = feed_of(spark, feed_rows(LOAD)).select("meter_id", "ts", "kw").toDF("Meter No.", "End", "Demand, kW")
     table.write.parquet(str(tmp_path / "table"))
     columns = ("--key-cols", "Meter No.", "--time-col", "End", "--value-col", "Demand, kW")
     options = "--stamp 20250101_000000 --parts 1 --detector hybrid --epochs 1".split()
     assert run("fleet", tmp_path / "table", tmp_path / "runs", *columns, *options) == 0
-    chart, models = (spark.read.parquet(f"{tmp_path}/runs/*/*/part-*/{name}") for name in ("chart", "models"))
+    paths = dict(line.split(": ") for line in capsys.readouterr().out.splitlines()[:-1])
+    assert sorted(paths) == ["chart", "dropped", "events", "models", "points", "untrained"]
+    chart, models = (spark.read.parquet(paths[name]) for name in ("chart", "models"))
     assert (chart.count(), chart.columns, models.count()) == (105, ["Meter_No_", "ts", "value", "anomaly_value"], 1)
 
 

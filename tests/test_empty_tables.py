@@ -6,10 +6,12 @@ from meterwatch.queries import exports, reports, stored_model, streams, training
 
 QUERIES = (
     exports.hybrid_export_run,
+    exports.load_exports_with_formats,
     exports.merge_overlapping_exports,
     zscore.zscore_events,
     zscore.peel_masked_anomalies,
     reports.cluster_events,
+    upkeep.fleet_table_run,
     upkeep.resume_fleet_run,
     stored_model.compare_stored_models,
     training.fit_fleet_autoencoder,
