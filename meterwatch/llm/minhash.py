@@ -1,9 +1,9 @@
 """Near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
-A shingle is a run of words, weighed by ``tf * (1 + ln((1 + N) / (1 + df)))`` with exact counts over all documents, so
-boilerplate counts for little. Improved consistent weighted sampling (Ioffe, 2010) draws samples on which two documents
-agree with the probability of their weighted Jaccard similarity. Documents that agree on a whole band of samples share
-a bucket, and are linked if their similarity, computed in full, reaches the threshold.
+A shingle is a run of words, weighed by ``tf * idf`` with exact counts over all documents, so that boilerplate counts
+for less. Improved consistent weighted sampling (Ioffe, 2010) draws samples on which two documents agree with the
+probability of their weighted Jaccard similarity. Documents that agree on a whole band of samples share a bucket, and
+are linked if their similarity, computed in full, reaches the threshold.
 
 A bucket is never expanded into pairs. Its members are first compared with one pivot, which settles a group of copies
 in linear time. Where a bucket then still holds several classes, the rest is compared in tiles of bounded size.
@@ -50,10 +50,21 @@ class MinHashParams:
     bands: int = 24
     band_samples: int = 5
     seed: int = 0
+    rare_share: float = 0.01
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples) < 1:
             raise ValueError("threshold must lie in (0, 1], and the counts must be at least 1")
+        if not 0 <= self.rare_share <= 1:
+            raise ValueError(f"rare_share must lie between 0 and 1, got {self.rare_share}")
+
+    def idf(self, holders: np.ndarray, n_docs: int) -> np.ndarray:
+        """``1 + ln((1 + N) / (1 + df))``, where all shingles in under ``rare_share`` of the documents are equally rare.
+
+        A much copied text makes its own shingles common, while each copy's edits stay unique. With a share of 0 the
+        edits outweigh the text more and more as the corpus grows, and the largest groups of copies fall apart.
+        """
+        return 1 + np.log((1 + n_docs) / (1 + np.maximum(holders, self.rare_share * n_docs)))
 
 
 def near_duplicate_classes(
@@ -143,7 +154,7 @@ def _sketch(docs: DataFrame, params: MinHashParams, sizes: Sizes) -> Scratch:
         rows = thaw(record["rows"])
         shingles, text, frequency = _shingles(rows["text"], params.shingle_words)
         holders = answers(parcels)[0][np.cumsum(starts_run([shingles])) - 1]
-        weights = (frequency * (1 + np.log((1 + n_docs) / (1 + holders)))).astype(np.float32)
+        weights = (frequency * params.idf(holders, n_docs)).astype(np.float32)
         total, in_common = np.bincount(text, weights), np.bincount(text, weights * (holders > 1))
         by_text, bounds = sort_order([text]), offsets_of(np.bincount(text))
         sampler = WeightedSampler(params.bands * params.band_samples, params.seed)

@@ -52,6 +52,19 @@ def test_links_are_found_in_a_bucket_whose_pivot_is_unlike_them(spark):
     assert [row.class_id for row in found] == plain_classes(texts) == [number // 2 * 2 for number in range(12)]
 
 
+@pytest.mark.parametrize("rare_share, classes", [(0, 30), (MinHashParams().rare_share, 1)])
+def test_a_much_copied_text_is_outweighed_by_its_edits_only_without_a_rare_share(spark, rare_share, classes):
+    copies = [f"{prose(100, 0)} {prose(10, seed)}" for seed in range(1, 31)]
+    docs = docs_of(spark, enumerate(copies + [f"filler {number}" for number in range(3_000)]))
+    found = near_duplicate_classes(docs, MinHashParams(rare_share=rare_share))
+    assert found.where("kept").count() == 3_000 + classes
+
+
+def test_boilerplate_on_every_page_links_none_of_them(spark):
+    pages = [f"{prose(100, 0)} {prose(10, seed)}" for seed in range(1, 301)]
+    assert near_duplicate_classes(docs_of(spark, enumerate(pages))).where("kept").count() == len(pages)
+
+
 def test_samples_agree_as_often_as_the_weights_overlap():
     random = np.random.default_rng(0)
     shingles, one = random.integers(0, 2**63, 600).astype(np.uint64), random.uniform(0.5, 9, 600)
