@@ -1,9 +1,10 @@
 """Near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
-A shingle is a run of words, weighed by ``tf * idf`` with exact counts over all documents, so that boilerplate counts
-for less. Improved consistent weighted sampling (Ioffe, 2010) draws samples on which two documents agree with the
-probability of their weighted Jaccard similarity. Documents that agree on a whole band of samples share a bucket, and
-are linked if their similarity, computed in full, reaches the threshold.
+A shingle is a run of words, weighed by ``(1 + ln tf) * idf`` with exact counts over all documents, so that boilerplate
+counts for less and a phrase said over and over does not drown the rest. Improved consistent weighted sampling (Ioffe,
+2010) draws samples on which two documents agree with the probability of their weighted Jaccard similarity. Documents
+that agree on a whole band of samples share a bucket, and are linked if their similarity, computed in full, reaches the
+threshold.
 
 A bucket is never expanded into pairs. Its members are first compared with one pivot, which settles a group of copies
 in linear time. Where a bucket then still holds several classes, the rest is compared in tiles of bounded size.
@@ -154,7 +155,7 @@ def _sketch(docs: DataFrame, params: MinHashParams, sizes: Sizes) -> Scratch:
         rows = thaw(record["rows"])
         shingles, text, frequency = _shingles(rows["text"], params.shingle_words)
         holders = answers(parcels)[0][np.cumsum(starts_run([shingles])) - 1]
-        weights = (frequency * params.idf(holders, n_docs)).astype(np.float32)
+        weights = ((1 + np.log(frequency)) * params.idf(holders, n_docs)).astype(np.float32)
         total, in_common = np.bincount(text, weights), np.bincount(text, weights * (holders > 1))
         by_text, bounds = sort_order([text]), offsets_of(np.bincount(text))
         sampler = WeightedSampler(params.bands * params.band_samples, params.seed)

@@ -16,10 +16,8 @@ def plain_classes(texts):
     """All pairs, by weighted Jaccard similarity."""
     shingles = [Counter(zip(*(text.split()[at:] for at in range(5)))) for text in texts]
     holders = Counter(shingle for own in shingles for shingle in own)
-    weights = [
-        Counter({shingle: n * (1 + log((1 + len(texts)) / (1 + holders[shingle]))) for shingle, n in own.items()})
-        for own in shingles
-    ]
+    idf = {shingle: 1 + log((1 + len(texts)) / (1 + max(n, len(texts) / 100))) for shingle, n in holders.items()}
+    weights = [Counter({shingle: (1 + log(n)) * idf[shingle] for shingle, n in own.items()}) for own in shingles]
     links = [
         (one, other)
         for one, other in combinations(range(len(texts)), 2)
@@ -60,8 +58,8 @@ def test_a_much_copied_text_is_outweighed_by_its_edits_only_without_a_rare_share
     assert found.where("kept").count() == 3_000 + classes
 
 
-def test_boilerplate_on_every_page_links_none_of_them(spark):
-    pages = [f"{prose(100, 0)} {prose(10, seed)}" for seed in range(1, 301)]
+def test_boilerplate_on_every_page_links_none_of_them_however_often_it_repeats(spark):
+    pages = [f"{'click here ' * 2_000}{prose(100, 0)} {prose(10, seed)}" for seed in range(1, 301)]
     assert near_duplicate_classes(docs_of(spark, enumerate(pages))).where("kept").count() == len(pages)
 
 
