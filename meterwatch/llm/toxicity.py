@@ -3,16 +3,17 @@
 The model is a sparse logistic regression on words and word beginnings. Its weights are not negative, so no amount of
 harmless text hides an insult. Counterfactual logit pairing (Garg et al., 2019) adds a second loss: every labelled
 sentence with an identity term is paired with the versions that name another group, and the squared change of the
-logit is penalised. Spark counts features and sums that penalty into one small matrix; only the final fit, on a
-sparse matrix of bounded size, runs in one process.
+logit is penalised. Spark tests the features, sums that penalty into a sparse matrix and merges equal examples into
+weighted rows. The fit sums its gradients over those rows: in one process if they are few, and else on the executors.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwatch.llm.arrays import distinct, offsets_of, unroll
+from meterwatch.llm.arrays import Columns, distinct, offsets_of, unroll
 from meterwatch.llm.identity_terms import IDENTITY_TERMS, Families, counterfactuals
 from meterwatch.llm.scratch import Scratch
 from meterwatch.llm.text import Words, chunks_of, text_or_empty
@@ -37,25 +38,27 @@ SIGNIFICANT = 10.83
 # In a large sample most common words are significant, so a feature must also be this much commoner in toxic texts.
 MIN_LIFT = 3
 VOTES_PER_TEXT = 16
+DAMPING = 0.5
+REMEMBERED_STEPS = 30
+HALVINGS = 30
+SUFFICIENT_DECREASE = 1e-4
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
     """``pairing`` weighs the mean squared logit change of counterfactual pairs against the mean log loss.
 
-    ``sparsity`` is the L1 penalty, in labelled rows. The fit is bounded: it takes the labels of at most ``max_labels``
-    documents, chosen by a hash of their ids; tests the ``max_candidates`` features commonest in toxic texts; and keeps
-    the ``max_features`` most telling ones, as far as they fill ``max_cells`` cells of the training matrix.
+    ``sparsity`` is the L1 penalty, in labelled rows. The fit takes the labels of at most ``max_labels`` documents,
+    chosen by a hash of their ids, and ends when no weight would move by more than ``tolerance``. A training matrix of
+    more than ``local_cells`` cells stays on the executors, which changes the model by rounding only.
     """
 
     pairing: float = 10.0
     identity_terms: Families = IDENTITY_TERMS
     sparsity: float = 0.5
-    sweeps: int = 60
+    tolerance: float = 1e-5
     max_labels: int = 200_000
-    max_candidates: int = 100_000
-    max_features: int = 2_000
-    max_cells: int = 2_000_000
+    local_cells: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -98,10 +101,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     examples = Scratch(texts.drop("doc_id"), "examples")
     n_examples, n_toxic = examples.rows.agg(F.count("*"), F.count_if("toxic")).first()
     features = _select_features(examples.rows, n_toxic, n_examples - n_toxic, params)
-    penalty = params.pairing * n_examples * _pairing_matrix(examples.rows, features, params.identity_terms)
-    weights, bias = _minimise(_training_rows(examples.rows, features), n_toxic, n_examples, penalty, params)
+    pairs = _pairing_matrix(examples.rows, features, params.identity_terms)
+    matrix = Scratch(_training_rows(examples.rows, features), "matrix")
     examples.discard()
-    return ToxicityModel({name: float(weight) for name, weight in zip(features, weights) if weight > 0}, bias)
+    objective = partial(_objective, _loss_over(matrix, params.local_cells), pairs, n_examples, params)
+    start = np.append(np.zeros(len(features)), np.log((n_toxic + 0.25) / (n_examples - n_toxic + 0.75)))
+    *weights, bias = _minimise(objective, start, params.tolerance).tolist()
+    matrix.discard()
+    return ToxicityModel({name: weight for name, weight in zip(features, weights) if weight > 0}, bias)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -140,32 +147,37 @@ def _select_features(examples: DataFrame, n_toxic: int, n_clean: int, params: To
         for chunk in chunks_of(batches, CHUNK_BYTES):
             names = pa.concat_arrays(list(_feature_names(Words.normalised(chunk["text"]).distinct)))
             names = names.drop_null().unique()
-            yield pa.record_batch({"feature": names, "texts": np.bincount(_cells(chunk["text"], names)[1])})
-
-    counted = examples.where("toxic").mapInArrow(count_all, "feature string, texts long")
-    counted = counted.groupBy("feature").agg(F.sum("texts").alias("texts")).where("texts > 1")
-    candidates = counted.orderBy(F.desc("texts"), "feature").limit(params.max_candidates).toArrow()
-    names, in_toxic = candidates["feature"].combine_chunks(), candidates["texts"].to_numpy()
-    in_clean = _count_texts(examples.where("NOT toxic"), names)
-    observed = np.array([[in_toxic, n_toxic - in_toxic], [in_clean, n_clean - in_clean]])
-    expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / max(n_toxic + n_clean, 1)
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    is_significant = 2 * (observed * np.log(ratios)).sum(axis=(0, 1)) >= SIGNIFICANT
-    telling = np.flatnonzero(is_significant & (in_toxic * n_clean >= MIN_LIFT * in_clean * n_toxic))
-    telling = telling[np.argsort((in_clean[telling] + 1) / in_toxic[telling], kind="stable")]
-    votes = _count_texts(examples.where("toxic"), names.take(telling), VOTES_PER_TEXT)
-    best = telling[np.argsort(-votes, kind="stable")][: min(params.max_features, np.count_nonzero(votes))]
-    return names.take(best[np.cumsum((in_toxic + in_clean)[best]) <= params.max_cells]).to_pylist()
-
-
-def _count_texts(examples: DataFrame, features: pa.Array, per_text: int | None = None) -> np.ndarray:
-    """How many texts have each feature or, with ``per_text``, have it among their first so many."""
+            row, feature, _ = _cells(chunk["text"], names)
+            toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[row]
+            counts = [np.bincount(feature[own], minlength=len(names)) for own in (toxic, ~toxic)]
+            yield pa.record_batch([names, *counts], ["feature", "in_toxic", "in_clean"])
+
+    def evidence(texts: Column, in_class: int, in_both: Column) -> Column:
+        return F.when(texts > 0, 2 * texts * F.log(texts / in_both * (n_toxic + n_clean) / in_class)).otherwise(0)
+
+    counted = examples.mapInArrow(count_all, "feature string, in_toxic long, in_clean long")
+    counted = counted.groupBy("feature").sum("in_toxic", "in_clean").toDF(*counted.columns)
+    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+    having, lacking = in_toxic + in_clean, n_toxic + n_clean - in_toxic - in_clean
+    statistic = sum(
+        evidence(texts, in_class, having) + evidence(in_class - texts, in_class, lacking)
+        for texts, in_class in ((in_toxic, n_toxic), (in_clean, n_clean))
+    )
+    is_telling = (in_toxic > 1) & (in_toxic * n_clean >= MIN_LIFT * in_clean * n_toxic) & (statistic >= SIGNIFICANT)
+    telling = counted.where(is_telling).select("feature", "in_toxic", ((in_clean + 1) / in_toxic).alias("odds"))
+    order = [("odds", "ascending"), ("in_toxic", "descending"), ("feature", "ascending")]
+    names = telling.toArrow().sort_by(order)["feature"].combine_chunks()
+    return names.filter(_count_texts(examples.where("toxic"), names, VOTES_PER_TEXT) > 0).to_pylist()
+
+
+def _count_texts(examples: DataFrame, features: pa.Array, per_text: int) -> np.ndarray:
+    """How many texts have each feature among their first ``per_text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(len(features), np.int64)
         for chunk in chunks_of(batches, CHUNK_BYTES):
             row, feature, _ = _cells(chunk["text"], features)
-            counts = feature if per_text is None else feature[unroll(np.bincount(row))[1] < per_text]
+            counts = feature[unroll(np.bincount(row))[1] < per_text]
             texts += np.bincount(counts, minlength=len(features))
         yield pa.record_batch({"place": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
@@ -173,12 +185,14 @@ def _count_texts(examples: DataFrame, features: pa.Array, per_text: int | None =
     return np.bincount(*(column.to_numpy() for column in counted.toArrow()), len(features))
 
 
-def _pairing_matrix(examples: DataFrame, features: Sequence[str], families: Families) -> np.ndarray:
-    """The matrix M for which w'Mw is the mean squared logit change over all counterfactual pairs of sentences."""
+def _pairing_matrix(examples: DataFrame, features: Sequence[str], families: Families) -> Columns:
+    """The matrix M for which w'Mw is the mean squared logit change over all counterfactual pairs of sentences.
+
+    Returns the row, column and value of its non-zero cells.
+    """
     terms = [term for family in families for term in family]
-    matrix = np.zeros((len(features), len(features)))
     if not terms:
-        return matrix
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     mention = rf"(?i)(^|\W)({'|'.join(map(re.escape, terms))})(\W|$)"
     place_of = {name: place for place, name in enumerate(features)}
 
@@ -201,8 +215,7 @@ def _pairing_matrix(examples: DataFrame, features: Sequence[str], families: Fami
     partial_sums = examples.select("text").mapInArrow(sum_changes, "one long, other long, total double")
     one, other, total = (column.to_numpy() for column in partial_sums.groupBy("one", "other").sum("total").toArrow())
     is_cell = one >= 0
-    matrix[one[is_cell], other[is_cell]] = total[is_cell] / total[~is_cell].sum()
-    return matrix
+    return one[is_cell], other[is_cell], total[is_cell] / total[~is_cell].sum()
 
 
 def _sentences_with(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
@@ -215,42 +228,110 @@ def _sentences_with(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield from (in_order[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
-def _training_rows(examples: DataFrame, features: Sequence[str]) -> pa.Table:
-    """The sparse training matrix: per example with any feature, its label, its ``features`` and their ``values``."""
+def _training_rows(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The sparse training matrix: each distinct row of ``features`` and ``values``, with its texts counted by label."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_of(batches, CHUNK_BYTES):
             row, feature, value = _cells(chunk["text"], features)
-            listed, lengths = np.unique(row, return_counts=True)
-            lists = [pa.ListArray.from_arrays(offsets_of(lengths), cells) for cells in (feature, value)]
-            yield pa.record_batch([chunk["toxic"].take(listed), *lists], ["toxic", "features", "values"])
+            bounds = offsets_of(np.bincount(row, minlength=chunk.num_rows))
+            lists = [pa.ListArray.from_arrays(bounds, cells) for cells in (feature, value)]
+            yield pa.record_batch([chunk["toxic"], *lists], ["toxic", "features", "values"])
 
-    return examples.mapInArrow(describe, "toxic boolean, features array<int>, values array<double>").toArrow()
+    rows = examples.mapInArrow(describe, "toxic boolean, features array<int>, values array<double>")
+    counts = F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
+    return rows.groupBy("features", "values").agg(*counts).withColumn("n_cells", F.size("features"))
 
 
-def _minimise(
-    matrix: pa.Table, n_toxic: int, n_examples: int, penalty: np.ndarray, params: ToxicityParams
-) -> tuple[np.ndarray, float]:
-    """Coordinate descent on log loss + sparsity * sum(w) + w'(penalty)w, with w >= 0.
+def _loss_sums(batches: Iterable[pa.RecordBatch], point: np.ndarray) -> np.ndarray:
+    """The log loss of training rows at ``point`` (the weights, then the bias), then its slopes, then its curvatures."""
+    sums = np.zeros(1 + 2 * len(point))
+    for batch in batches:
+        feature, value = (batch[name].flatten().to_numpy() for name in ("features", "values"))
+        toxic, clean, cells = (batch[name].to_numpy() for name in ("n_toxic", "n_clean", "n_cells"))
+        row = np.repeat(np.arange(batch.num_rows), cells)
+        logits = point[-1] + np.bincount(row, point[feature] * value, batch.num_rows)
+        if_toxic, if_clean = np.logaddexp(0, -logits), np.logaddexp(0, logits)
+        chance, against = np.exp(-if_toxic), np.exp(-if_clean)
+        error, spread = clean * chance - toxic * against, (toxic + clean) * chance * against
+        slopes = np.bincount(feature, value * error[row], len(point) - 1)
+        curvatures = np.bincount(feature, value**2 * spread[row], len(point) - 1)
+        sums += np.hstack([(toxic * if_toxic + clean * if_clean).sum(), slopes, error.sum(), curvatures, spread.sum()])
+    return sums
+
+
+def _loss_over(matrix: Scratch, local_cells: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``_loss_sums`` over all rows of the ``matrix``. A small one is fetched once, which saves a job per step."""
+    if matrix.totals("n_cells")[1] <= local_cells:
+        rows = matrix.rows.withColumn("order", F.xxhash64("features", "values")).toArrow()
+        return partial(_loss_sums, rows.sort_by("order").combine_chunks().to_batches())
+
+    def on_executors(point: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = _loss_sums(batches, point)
+            yield pa.record_batch({"place": np.flatnonzero(sums), "total": sums[sums != 0]})
+
+        totals = matrix.rows.mapInArrow(add_up, "place long, total double").groupBy("place").sum("total")
+        return np.bincount(*(column.to_numpy() for column in totals.toArrow()), 1 + 2 * len(point))
+
+    return on_executors
+
+
+def _objective(
+    loss_sums: Callable[[np.ndarray], np.ndarray],
+    pairs: Columns,
+    n_examples: int,
+    params: ToxicityParams,
+    point: np.ndarray,
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log loss + sparsity * sum(w) + the pairing penalty, with its slope and damped curvature along each axis.
 
     The bias sees one further example that is a quarter toxic, which keeps it finite whatever the labels are.
     """
-    feature, value = (pc.list_flatten(matrix[name]).to_numpy() for name in ("features", "values"))
-    by_feature, bounds = np.argsort(feature), offsets_of(np.bincount(feature, minlength=len(penalty)))
-    row, value = pc.list_parent_indices(matrix["features"]).to_numpy()[by_feature], value[by_feature]
-    toxic = matrix["toxic"].to_numpy()[row]
-    weights, margins, unlisted = np.zeros(len(penalty)), np.zeros(len(matrix)), n_examples - len(matrix) + 1
-    bias = np.log((n_toxic + 0.25) / (n_examples - n_toxic + 0.75))
-    for _ in range(params.sweeps):
-        for place, own in enumerate(map(slice, bounds, bounds[1:])):
-            rows, values = row[own], value[own]
-            chance = _sigmoid(bias + margins[rows])
-            slope = values @ (chance - toxic[own]) + params.sparsity + 2 * penalty[place] @ weights
-            curvature = values**2 @ (chance * (1 - chance)) + 2 * penalty[place, place] + params.sparsity
-            step = max(-weights[place], -1.0, min(1.0, -slope / curvature))
-            weights[place] += step
-            margins[rows] += step * values
-        chance, alone = _sigmoid(bias + margins), _sigmoid(bias)
-        slope = chance.sum() + unlisted * alone - n_toxic - 0.25
-        bias -= np.clip(slope / (chance @ (1 - chance) + unlisted * alone * (1 - alone)), -1, 1)
-    return weights, float(bias)
+    (one, other, value), weights, bias, sums = pairs, point[:-1], point[-1], loss_sums(point)
+    value, alone = 2 * params.pairing * n_examples * value, np.exp(-np.logaddexp(0, -bias))
+    pull, stiffness = (np.bincount(one, value * factor, len(weights)) for factor in (weights[other], one == other))
+    slopes, curvatures = sums[1:].reshape(2, -1)
+    return (
+        sums[0] + weights @ (params.sparsity + pull / 2) + np.logaddexp(0, bias) - bias / 4,
+        slopes + np.append(params.sparsity + pull, alone - 0.25),
+        curvatures + np.append(stiffness, alone * (1 - alone)) + DAMPING,
+    )
+
+
+def _minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray, tolerance: float) -> np.ndarray:
+    """Projected L-BFGS from ``point``, with w >= 0. It needs nothing of the examples but sums over them."""
+    floor, history = np.append(np.zeros(len(point) - 1), -np.inf), deque(maxlen=REMEMBERED_STEPS)
+    loss, slopes, curvatures = objective(point)
+    while True:
+        target = np.maximum(point - slopes / curvatures, floor)
+        if np.abs(target - point).max() <= tolerance:
+            return point
+        direction, free = target - point, target > floor
+        direction[free] = -_newton_step(slopes[free], curvatures[free], [step[:, free] for step in history])
+        direction /= max(1.0, np.abs(direction).max())
+        for halvings in range(HALVINGS):
+            trial = np.maximum(point + direction / 2**halvings, floor)
+            found = objective(trial)
+            if found[0] < loss + SUFFICIENT_DECREASE * min(0.0, slopes @ (trial - point)):
+                history.append(np.array([trial - point, found[1] - slopes]))
+                point, (loss, slopes, curvatures) = trial, found
+                break
+        else:
+            # Without a history the direction leads downhill, so only rounding can hide its gain.
+            if not history:
+                return point
+            history.clear()
+
+
+def _newton_step(slopes: np.ndarray, curvatures: np.ndarray, history: Sequence[np.ndarray]) -> np.ndarray:
+    """``slopes`` times the inverse Hessian, as estimated from earlier moves and how each changed the slopes."""
+    curved = [(move, change) for move, change in history if move @ change > 1e-10 * (change @ change)]
+    step, shares = slopes.copy(), []
+    for move, change in reversed(curved):
+        shares.append(move @ step / (move @ change))
+        step -= shares[-1] * change
+    step /= curvatures
+    for move, change in curved:
+        step += (shares.pop() - change @ step / (move @ change)) * move
+    return step

@@ -50,3 +50,36 @@ def test_an_insult_is_found_at_the_end_of_a_long_text_and_odd_rows_stay(spark, m
 def test_without_toxic_examples_nothing_is_rejected(spark, rows):
     model = fit_toxicity(docs_of(spark, rows), labels_of(spark, [(1, 0)]))
     assert 0 < scores(spark, model, ["you idiot"])[0] < 0.5
+
+
+def fitted_on(spark, toxic, clean):
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
+    return fit_toxicity(docs_of(spark, enumerate(toxic + clean)), labels_of(spark, labels))
+
+
+def test_a_rare_insult_is_learned_beside_a_much_copied_text(spark):
+    # Made-up insults. The copies of the one text that holds them all come to 2.4 million cells.
+    rants = [" ".join(f"{rant:02}{word:x}" for word in range(16)) for rant in range(25)]
+    model = fitted_on(spark, [" ".join(rants)] * 6_000 + rants * 30 + ["you dolt"] * 20, ["you there"] * 12_000)
+    rare, common, harmless = scores(spark, model, ["what a dolt", rants[0], "you there"])
+    assert min(rare, common) > 0.5 > harmless
+
+
+def test_a_rare_insult_is_learned_beside_thousands_of_commoner_ones(spark):
+    # Made-up insults, which with their stems give 130,000 features.
+    rants = [" ".join(f"{rant * 200 + word:04x}zzz" for word in range(200)) for rant in range(130)]
+    model = fitted_on(spark, rants * 8 + ["you dolt"] * 6, ["you there"] * 4_000)
+    harmless, *insults = scores(spark, model, ["you there", "what a dolt", *rants])
+    assert min(insults) > 0.5 > harmless
+
+
+def test_equal_texts_count_each_time_under_their_own_label(spark):
+    # Made-up labels that disagree on one text.
+    model = fitted_on(spark, ["oaf"] * 300, ["oaf"] * 100 + ["hi"] * 2_000)
+    assert scores(spark, model, ["oaf"]) == pytest.approx([(300 - ToxicityParams().sparsity) / 400], abs=1e-4)
+
+
+def test_summing_on_the_executors_gives_the_same_model(spark, model):
+    spread = fitted(spark, ToxicityParams(local_cells=0))
+    assert spread.weights == pytest.approx(model.weights, abs=1e-4)
+    assert spread.bias == pytest.approx(model.bias, abs=1e-4)
