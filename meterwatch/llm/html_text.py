@@ -53,8 +53,8 @@ MARKED_PART_SHARE = 0.25
 class LineBlockParams:
     """A surge is ``surge_chars`` in ``window_lines`` lines, or the page's peak if that is lower.
 
-    The article is the stretch with the title, or else the fullest. Another stretch joins it if it is in the same
-    container, or has ``min_share`` of its length in one container.
+    The article is the stretch with the title, or else the fullest. Every stretch in the page's main element joins it.
+    Any other does if it is in the same container, or has ``min_share`` of its length in one container.
     """
 
     window_lines: int = 3
@@ -68,6 +68,7 @@ class Element(NamedTuple):
     tag: str
     classes: str = ""
     rank: int = 0
+    in_main: bool = False
 
 
 class Line(NamedTuple):
@@ -95,10 +96,21 @@ def with_main_text(pages: DataFrame, params: LineBlockParams = LineBlockParams()
 
 
 def main_text(source: str, params: LineBlockParams = LineBlockParams()) -> str:
-    lines = _innermost_part(list(_lines(source, params.window_lines)))
-    stretches = [lines[start:end] for start, end in surges([line.length for line in lines], params)]
+    lines = list(_lines(source, params.window_lines))
+    kept = {id(line) for stretch in _article(_innermost_part(lines), params) for line in stretch}
+    kept |= {id(line) for stretch in _stretches(lines, params) for line in stretch if line.home.in_main}
+    return "\n".join(line.text for line in lines if line.text and id(line) in kept)
+
+
+def _stretches(lines: list[Line], params: LineBlockParams) -> list[list[Line]]:
+    return [lines[start:end] for start, end in surges([line.length for line in lines], params)]
+
+
+def _article(lines: list[Line], params: LineBlockParams) -> list[list[Line]]:
+    """The stretch with the title, or else the fullest, and those that its container or their length ties to it."""
+    stretches = _stretches(lines, params)
     if not stretches:
-        return ""
+        return []
     titled = [stretch for stretch in stretches if any(line.is_title for line in stretch[:-1])]
     article = max(titled or stretches, key=_mass)
     home, enough = max(article, key=lambda line: line.length).home, params.min_share * _mass(article)
@@ -108,7 +120,7 @@ def main_text(source: str, params: LineBlockParams = LineBlockParams()) -> str:
         fullest = max(_mass(own) for _, own in groupby(stretch, lambda line: id(line.home)))
         return stretch is article or fullest >= enough or (stretch[0].home is home and home.tag not in ("", "body"))
 
-    return "\n".join(line.text for stretch in filter(belongs, stretches) for line in stretch if line.text)
+    return list(filter(belongs, stretches))
 
 
 def _innermost_part(lines: list[Line]) -> list[Line]:
@@ -186,9 +198,9 @@ def _element(tag: str, attribute_text: str, parent: Element) -> Element:
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     classes = attributes.get("class") or attributes.get("id", "")
     if "main" in (tag, attributes.get("role")) and not is_hidden:
-        return Element(tag, classes, max(1, parent.rank))
+        return Element(tag, classes, max(1, parent.rank), in_main=True)
     is_page_header = "header" in (tag, *words) and parent.rank < 1 and words.isdisjoint(ARTICLE_WORDS)
     is_marked = tag not in ("html", "body") and (is_page_header or not words.isdisjoint(FURNITURE_WORDS))
     if parent.rank < 0 or tag in FURNITURE or is_hidden or is_marked:
         return Element(tag, rank=-1)
-    return Element(tag, classes, 2 if tag == "article" else parent.rank)
+    return Element(tag, classes, 2 if tag == "article" else parent.rank, parent.in_main)

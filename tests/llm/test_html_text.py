@@ -35,6 +35,20 @@ def test_only_the_article_is_kept(layout):
     assert main_text(PAGES[layout]) == f"Title\n{ONE}\nShort.\n{TWO}"
 
 
+@pytest.mark.parametrize("main", ["<main>{}</main>", '<div role="main">{}</div>'])
+@pytest.mark.parametrize("first", ["section", "article"])
+@pytest.mark.parametrize("second", ["section", "article"])
+def test_a_short_stretch_of_the_main_element_is_kept(main, first, second):
+    long = prose(300, 4)
+    parts = f"<{first} id=a><h1>Title</h1>{long}</{first}><aside>{ONE}</aside><{second} id=b>{TWO}</{second}>"
+    assert main_text(f"{main.format(parts)}<div>{ONE}</div>") == f"Title\n{long}\n{TWO}"
+
+
+def test_a_short_article_is_kept_beside_longer_text_in_the_main_element():
+    page = f"<main><article><h1>Title</h1>Short.</article><div>{ONE}</div></main>"
+    assert main_text(page) == f"Title\nShort.\n{ONE}"
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<P> 1 < 2 &amp;amp; <b>b</b>old\n\t&lt;p&gt; &#233;&nbsp; <a href=x>link</a> </P>"
     assert main_text(page) == "1 < 2 &amp; bold <p> é link"
