@@ -125,3 +125,17 @@ def failing_write(table: str):
         move_to(draft, target)
 
     return mock.patch.object(Folder, "move_to", move_or_stop)
+
+
+@contextmanager
+def checkpoints(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """The tables that are checkpointed meanwhile."""
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        stored.append(kept := checkpoint(rows))
+        return kept
+
+    with mock.patch.object(frame, "checkpoint", recorded):
+        yield stored
