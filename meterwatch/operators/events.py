@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.clock import MICROS_PER_MINUTE, micros_between
@@ -47,6 +47,28 @@ def with_event_starts(flagged: Series, max_gap_minutes: Minutes = None) -> Serie
     return flagged.with_earlier_max("previous_ts", F.col("ts")).with_columns(opens_event=gap.isNull() | (gap > limit))
 
 
+def count_events(flagged: Series) -> DataFrame:
+    """Per series the number of flagged rows, which have a ``cadence_us``, as ``points``, and of their ``events``.
+
+    Each block counts on its own, and its one summary row tells whether it continues the event of an earlier block.
+    """
+
+    def is_apart(earlier: Column, later: str) -> Column:
+        return micros_between(earlier, F.col(later)) > ADJACENT_CADENCES * F.col("cadence_us")
+
+    marked = flagged.rows.withColumn("opens_event", is_apart(F.lag("ts").over(flagged.window), "ts"))
+    blocks = marked.groupBy(*flagged.block_keys, "cadence_us").agg(
+        F.count("*").alias("points"),
+        F.count_if("opens_event").alias("events"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    previous_ts = F.lag("last_ts").over(Window.partitionBy(*flagged.keys).orderBy("block"))
+    opens_event = F.coalesce(is_apart(previous_ts, "first_ts"), F.lit(True))
+    counted = flagged.with_rows(blocks.withColumn("events", F.col("events") + opens_event.cast("int")))
+    return counted.per_series(points=F.sum("points"), events=F.sum("events"))
+
+
 def summarise_events(labelled: Series, *more: Column) -> DataFrame:
     """One row per event, over its flagged rows, with ``more`` aggregates if given. One point lasts one cadence."""
     severity = F.abs("robust_z") if "robust_z" in labelled.rows.columns else F.lit(None).cast("double")

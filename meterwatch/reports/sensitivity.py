@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.operators.cadence import chosen_with_cadence
-from meterwatch.operators.events import with_event_starts
+from meterwatch.operators.events import count_events, with_event_starts
 from meterwatch.operators.ordering import whole
 from meterwatch.operators.readings import Readings, apply_steps, cut_series, roll
 from meterwatch.operators.runs import with_persistence
@@ -35,7 +35,7 @@ def alarms_by_rule(points: Series, thresholds: Sequence[int], run_lengths: Seque
     strays = candidates.fan_out("z_thresh", thresholds).where(size >= F.col("z_thresh"))
     by_rule = strays.fan_out("min_consecutive", run_lengths)
     judged = with_persistence(by_rule, F.col("min_consecutive"), max(run_lengths))
-    found = with_event_starts(judged.where("is_anom")).per_series(points=F.count("*"), events=F.count_if("opens_event"))
+    found = count_events(judged.where("is_anom"))
     rules = small_table(found.sparkSession, product(thresholds, run_lengths), "z_thresh int, min_consecutive int")
     return (
         rules.unionByName(found, allowMissingColumns=True)
