@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from meterwatch.operators.features import feature_matrix, materialize_features, training_rows
 from meterwatch.operators.ordering import whole
 from meterwatch.operators.percentiles import percentile_of
-from meterwatch.operators.readings import Readings
+from meterwatch.operators.readings import Readings, Rolling
 from meterwatch.operators.scaling import SCALER_COLUMNS, fit_scalers, scaler_of, standardise
 from meterwatch.operators.scoring import (
     as_vectors,
@@ -32,7 +32,6 @@ from meterwatch.operators.training import (
     NETWORK_COLUMNS,
     VALIDATION,
     Variant,
-    fit_share,
     places_by_role,
     train_networks,
     train_one_shard,
@@ -46,6 +45,7 @@ MODEL_COLUMNS = (
     f"{NETWORK_COLUMNS}, fit_rows bigint, validation_rows bigint, fit_loss double, validation_loss double, "
     f"threshold double, {SCALER_COLUMNS}"
 )
+FITTED_COLUMNS = f"ae_error double, ae_anom boolean, model struct<{MODEL_COLUMNS}>"
 
 
 @dataclass(frozen=True)
@@ -58,46 +58,67 @@ class Fitted:
 
 def training_vectors(features: Series, names: Sequence[str], validation_share: float) -> tuple[Series, DataFrame]:
     """Feature rows as standardised vectors with a ``role``, and the scalers, fitted on the ``is_train`` rows."""
-    return _vectors_of_stored(materialize_features(features), names, validation_share)
-
-
-def _vectors_of_stored(features: Series, names: Sequence[str], validation_share: float) -> tuple[Series, DataFrame]:
+    features = materialize_features(features)
     scalers = fit_scalers(features.where("is_train"), names)
     return standardise(with_roles(features, validation_share), scalers, names), scalers
 
 
-def fit_autoencoders(features: Series, names: Sequence[str], params: TrainingParams = TrainingParams()) -> Fitted:
-    """Learn one model per series from its ``is_train`` rows, and score all its rows.
+def fit_autoencoders(
+    readings: Readings,
+    features: FeatureParams = FeatureParams(),
+    params: TrainingParams = TrainingParams(),
+    screen: Rolling | None = None,
+) -> Fitted:
+    """Learn one model per series from its feature rows, but for those that a z-score ``screen`` flags, and score all.
 
     The scaler and the threshold see the validation rows too; the weights do not. A series without a row to fit on
     gets no model and no points. A series of one block and one shard is done in a single pass; a longer one takes the
     same steps across the cluster. A key called ``seed`` takes the place of the seed in ``params``.
     """
-    one_task_rows = min(features.block_rows, params.shard_rows)
-    if features.sizes.longest <= one_task_rows:
-        return _fit_in_one_pass(features, names, params)
-    lengths = features.sizes.table.select(*features.keys, (F.col("group_rows") <= one_task_rows).alias("is_short"))
-    sized = materialize_features(features).attach(lengths)
-    short = _fit_in_one_pass(sized.where("is_short").drop("is_short"), names, params)
-    long = _fit_in_steps(sized.where("not is_short").drop("is_short"), names, params)
-    points = features.with_rows(short.points.rows.unionByName(long.points.rows))
-    return Fitted(points, short.models.unionByName(long.models))
+    readings = readings.counted()
+    short, long = readings.split_by_length(params.shard_rows)
+    if long is None:
+        return _fit_in_one_pass(training_rows(short, features, screen), features.names, params)
+    whole = _fit_short(ShortSeries.of(short, features, screen), params)
+    stepped = _fit_in_steps(training_rows(long, features, screen), features.names, params)
+    points = Series(whole.points.rows.unionByName(stepped.points.rows), readings.sizes)
+    return Fitted(points, whole.models.unionByName(stepped.models))
 
 
 def _fit_in_one_pass(features: Series, names: Sequence[str], params: TrainingParams) -> Fitted:
-    """Each series' first row carries its model, so that points and models come from one stored result."""
-    keys, inputs = list(features.keys), [name for name in names if name != "kw"]
-    added = StructType.fromDDL(f"ae_error double, ae_anom boolean, model struct<{MODEL_COLUMNS}>")
-    model_type = to_arrow_type(added["model"].dataType)
+    fit, inputs = _fitter(features.keys, params), [name for name in names if name != "kw"]
 
-    def fit(rows: pa.Table) -> pa.Table:
+    def fit_rows(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("seq")
-        training = np.flatnonzero(rows["is_train"].to_numpy())
-        fit_rows = int(len(training) * fit_share(params.validation_share))
-        roles = {FIT: training[:fit_rows], VALIDATION: training[fit_rows:]}
-        if not fit_rows:
+        return fit(rows.drop_columns(inputs), np.column_stack([rows[name].to_numpy() for name in names]))
+
+    groups = features.rows.repartition(features.sizes.tasks(), *features.keys).groupBy(*features.keys)
+    schema = StructType([*features.rows.drop(*inputs).schema, *StructType.fromDDL(FITTED_COLUMNS)])
+    return _stored(features.with_rows(groups.applyInArrow(fit_rows, schema)))
+
+
+def _fit_short(short: ShortSeries, params: TrainingParams) -> Fitted:
+    fit, features = _fitter(short.series.keys, params), short.features
+    schema = short.schema_with(FITTED_COLUMNS)
+    scored = short.apply(lambda rows, block: fit(rows, feature_matrix(block, features)), schema)
+    return _stored(short.series.with_rows(scored))
+
+
+def _stored(scored: Series) -> Fitted:
+    """Each series' first row carries its model, so that points and models come from one stored result."""
+    stored = scored.materialize()
+    return Fitted(stored.drop("model"), stored.rows.dropna(subset="model").select(*stored.keys, "model.*"))
+
+
+def _fitter(keys: Sequence[str], params: TrainingParams) -> Callable[[pa.Table, np.ndarray], pa.Table]:
+    """A function that adds the ``FITTED_COLUMNS`` to the ordered rows of one series, given their raw features."""
+    model_type = to_arrow_type(StructType.fromDDL(MODEL_COLUMNS))
+
+    def fit(rows: pa.Table, raw: np.ndarray) -> pa.Table:
+        roles = dict(zip((FIT, VALIDATION), places_by_role(rows, params.validation_share)))
+        if not len(roles[FIT]):
             return pa.table({})
-        raw = np.column_stack([rows[name].to_numpy() for name in names])
+        training = np.concatenate(list(roles.values()))
         mean, scale = scaler_of(raw[training])
         vectors = (raw - mean) / scale
         seed = rows["seed"][0].as_py() if "seed" in keys else params.seed
@@ -108,16 +129,14 @@ def _fit_in_one_pass(features: Series, names: Sequence[str], params: TrainingPar
         for role, own in roles.items():
             model |= {f"{role}_rows": len(own), f"{role}_loss": errors[own].mean() if len(own) else None}
         carrier = pa.concat_arrays([pa.array([model], model_type), pa.nulls(len(errors) - 1, model_type)])
-        scored = rows.drop_columns(inputs).append_column("ae_error", pa.array(errors))
+        scored = rows.append_column("ae_error", pa.array(errors))
         return scored.append_column("ae_anom", pa.array(errors >= threshold)).append_column("model", carrier)
 
-    groups = features.rows.repartition(features.sizes.tasks(), *keys).groupBy(keys)
-    rows = materialize(groups.applyInArrow(fit, StructType([*features.rows.drop(*inputs).schema, *added])))
-    return Fitted(features.with_rows(rows.drop("model")), rows.dropna(subset="model").select(*keys, "model.*"))
+    return fit
 
 
 def _fit_in_steps(features: Series, names: Sequence[str], params: TrainingParams) -> Fitted:
-    vectors, scalers = _vectors_of_stored(features, names, params.validation_share)
+    vectors, scalers = training_vectors(features, names, params.validation_share)
     models = networks = train_networks(vectors.where(F.col("role") == FIT), len(names), params)
     errors = with_own_errors(vectors.drop("fit_rows"), networks).materialize()
     thresholds = fit_thresholds(errors, params.percentile)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.operators.events import group_events
-from meterwatch.operators.features import feature_rows, screened_feature_rows
 from meterwatch.operators.readings import Readings
 from meterwatch.operators.scoring import combined_flag
 from meterwatch.operators.series import Series
@@ -61,8 +60,7 @@ class AutoencoderDetector:
     features: FeatureParams = FeatureParams()
 
     def detect(self, readings: Readings) -> Detection:
-        rows = feature_rows(readings, self.features).with_columns(is_train=F.lit(True))
-        fitted = fit_autoencoders(rows, self.features.names, self.training)
+        fitted = fit_autoencoders(readings, self.features, self.training)
         return Detection(fitted.points.with_columns(is_anom=F.col("ae_anom")), ("value", "ae_error", "is_anom"), fitted)
 
 
@@ -81,8 +79,7 @@ class HybridDetector:
             raise ValueError(f"combine_mode must be one of {COMBINE_MODES}, got {self.combine_mode!r}")
 
     def detect(self, readings: Readings) -> Detection:
-        rows = screened_feature_rows(readings, zscore_step(self.zscore), self.features)
-        fitted = fit_autoencoders(rows, self.features.names, self.training)
+        fitted = fit_autoencoders(readings, self.features, self.training, zscore_step(self.zscore))
         points = fitted.points.with_columns(is_anom=combined_flag(F.lit(self.combine_mode.lower() == "and")))
         return Detection(points, ("value", "robust_z", "z_anom", "ae_error", "ae_anom", "is_anom"), fitted)
 
