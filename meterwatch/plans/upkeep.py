@@ -167,13 +167,16 @@ class IncrementalScores:
         """Digest anew the periods in which a load wrote points of a meter."""
         period, is_anom = self.points.period("ts"), F.col("is_anom")
         changed = materialize(self.points.written_by(name).select("meter_id", period.alias("period")).distinct())
-        points = self.points.read(near=changed).withColumn("period", period)
-        groups = points.join(as_lookup(changed), changed.columns, "left_semi").groupBy(
-            *changed.columns,
+        digested = [
+            "reading_id",
+            "meter_id",
+            period.alias("period"),
             F.coalesce("gap_us", F.lit(NO_GAP)).alias("gap_us"),
             F.when(is_anom, F.col("seq")).otherwise(0).alias("seq"),
             *(F.when(is_anom, F.col(detail)).alias(detail) for detail in ("ts", "kw", "robust_z")),
-        )
+        ]
+        points = self.points.read(near=changed, columns=digested).drop("reading_id")
+        groups = points.join(as_lookup(changed), changed.columns, "left_semi").groupBy(points.columns)
         self.digests.replace(name, changed, groups.count())
 
     def _periods_to_rescore(self, touched: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ class IncrementalScores:
         """The points that new readings add or may change. Only the history that these rest on is scored again."""
         if not self.points.loads():
             return score_readings(readings, self.params).rows
-        recent = self.points.read(near=self._periods_to_rescore(touched)).select(*READING, "kw", "seq")
+        recent = self.points.read(near=self._periods_to_rescore(touched), columns=(*READING, "kw", "seq"))
         stored = materialize(recent.join(as_lookup(touched), "meter_id"))
         settled = F.max("seq") - self.params.rows_after
         cuts = as_lookup(
