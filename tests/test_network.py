@@ -71,3 +71,12 @@ def test_layers_remain_views_after_a_trip_to_an_executor():
 def test_a_stored_model_that_does_not_fit_is_refused(spark, rows, complaint):
     with pytest.raises(ValueError, match=complaint):
         newest_model(small_table(spark, rows, f"model_id bigint, {NETWORK_COLUMNS}"), features=2)
+
+
+@pytest.mark.parametrize("largest", [1.0, 1e200])
+def test_the_gradient_comes_with_the_summed_error(largest):
+    network, vectors = Network.random((13, 8, 13), seed=1), np.random.default_rng(0).normal(size=(700, 13))
+    vectors[5, 5] = largest
+    with np.errstate(all="ignore"):
+        found = [network.summed_error(vectors), network.summed_error_and_gradient(vectors)[0]]
+    np.testing.assert_allclose(found, network.errors(vectors).sum(), rtol=1e-12)
