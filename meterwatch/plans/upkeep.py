@@ -28,6 +28,9 @@ HISTORY_COLUMNS = (
 BY_METER_AND_TIME = {"bucket_by": "meter_id", "dated_by": "ts"}
 NO_GAP = -1
 
+# A task writes about this many points, which is enough for a file of some size in each partition of the table.
+POINTS_PER_WRITER = 1_000_000
+
 
 def event_store(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, f"meter_id bigint, event_id bigint, {EVENT_COLUMNS}", ("meter_id", "event_id"))
@@ -153,7 +156,7 @@ class IncrementalScores:
         readings = usable_readings(feed)
         touched = materialize(readings.rows.groupBy("meter_id").agg(F.min("ts").alias("since")))
         if name not in self.points.loads():
-            self.points.merge(name, self._rescored(readings, touched))
+            self._store(name, self._rescored(readings, touched))
         if name not in self.digests.loads():
             self._digest(name)
         meters = touched.select("meter_id")
@@ -163,6 +166,12 @@ class IncrementalScores:
         anomalies = with_cadence(Series.in_order(digests.where("seq > 0"), sizes, ["seq"]), gap_counts)
         self.events.replace(name, meters, summarise_events(number_events(anomalies)))
 
+    def _store(self, name: str, scored: Series) -> None:
+        """Write points in the tasks that score them. Scores hardly compress, which makes them dear to shuffle."""
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        waves = scored.sizes.total_rows // (cores * POINTS_PER_WRITER) + 1
+        self.points.merge(name, scored.rows, tasks=cores * waves)
+
     def _digest(self, name: str) -> None:
         """Digest anew the periods in which a load wrote points of a meter."""
         period, is_anom = self.points.period("ts"), F.col("is_anom")
@@ -187,10 +196,10 @@ class IncrementalScores:
         periods = counted.agg(F.sum("count").alias("rows")).withColumn("found", F.sum(rows_before).over(later))
         return periods.where(F.zeroifnull("found") <= self.params.rows_before + self.params.rows_after)
 
-    def _rescored(self, readings: Readings, touched: DataFrame) -> DataFrame:
+    def _rescored(self, readings: Readings, touched: DataFrame) -> Series:
         """The points that new readings add or may change. Only the history that these rest on is scored again."""
         if not self.points.loads():
-            return score_readings(readings, self.params).rows
+            return score_readings(readings, self.params)
         recent = self.points.read(near=self._periods_to_rescore(touched), columns=(*READING, "kw", "seq"))
         stored = materialize(recent.join(as_lookup(touched), "meter_id"))
         settled = F.max("seq") - self.params.rows_after
@@ -201,6 +210,6 @@ class IncrementalScores:
         )
         history = stored.join(cuts, "meter_id", "left").where(F.col("seq") > F.zeroifnull("skipped"))
         tails = materialize(history.select(readings.rows.columns).union(readings.rows))
-        scored = score_readings(readings.with_rows(tails), self.params).rows.join(cuts, "meter_id", "left")
-        renumbered = scored.withColumn("seq", F.col("seq") + F.zeroifnull("skipped"))
-        return renumbered.where(F.col("seq") > F.zeroifnull("settled"))
+        scored = score_readings(readings.with_rows(tails), self.params)
+        renumbered = scored.rows.join(cuts, "meter_id", "left").withColumn("seq", F.col("seq") + F.zeroifnull("skipped"))
+        return scored.with_rows(renumbered.where(F.col("seq") > F.zeroifnull("settled")))
