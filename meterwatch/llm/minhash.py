@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from meterwatch.llm.arrays import Columns, hash_rows, mix, offsets_of, sort_order, starts_run, unroll
 from meterwatch.llm.components import connected_components, with_roots
+from meterwatch.llm.memory import release_memory, releasing
 from meterwatch.llm.parcels import Record, Route, Sizes, answers
 from meterwatch.llm.rows import document_key, groups_of, unwrap, wrap
 from meterwatch.llm.scratch import Scratch, join_summary, parts_for
-from meterwatch.llm.text import Words, bytes_of, hash_strings, store_chunks, text_or_empty, thaw
+from meterwatch.llm.text import Words, bytes_of, chunks_of, hash_strings, store_chunks, text_or_empty, thaw
 from meterwatch.operators.joins import as_lookup
 from meterwatch.storage.workspace import materialize
 
@@ -34,6 +35,7 @@ WEIGHTED_SHINGLE = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
 ROUNDING = 1e-7
 DRAW_BITS = 16
 SHINGLES_AT_ONCE = 256
+TEXT_BYTES_AT_ONCE = 1_000_000
 TILES_PER_SHARD = 4
 KEY_BYTES = 64
 SKETCHES = (
@@ -118,16 +120,28 @@ class WeightedSampler:
         return samples
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of a shingle's hash and a text's number, in that order, and how often it occurs."""
+def _hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles in the order of the texts, and how many each text has."""
     words = Words.normalised(texts)
     starts = offsets_of(np.maximum(words.lengths, width))
     text, place = unroll(words.lengths)
     tokens = np.zeros(starts[-1], np.uint64)
     tokens[starts[text] + place] = hash_strings(words.distinct)[words.codes]
     tokens[starts[:-1][words.lengths == 0]] = hash_strings(texts.filter(words.lengths == 0))
-    text, place = unroll(np.diff(starts) - width + 1)
-    shingles = hash_rows(sliding_window_view(tokens, width).T)[starts[text] + place]
+    counts = np.diff(starts) - width + 1
+    text, place = unroll(counts)
+    return hash_rows(sliding_window_view(tokens, width).T)[starts[text] + place], counts
+
+
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a shingle's hash and a text's number, in that order, and how often it occurs.
+
+    Words take many times the room of their text, so only a few texts are split at a time.
+    """
+    pieces = chunks_of([pa.record_batch({"text": texts})], TEXT_BYTES_AT_ONCE)
+    shingles, counts = map(np.concatenate, zip(*(_hash_shingles(piece["text"], width) for piece in pieces)))
+    release_memory()
+    text = np.repeat(np.arange(len(texts)), counts)
     order = sort_order([shingles >> 32, shingles.astype(np.uint32)])
     shingles, text = shingles[order], text[order]
     firsts = np.flatnonzero(starts_run([shingles, text]))
@@ -146,11 +160,13 @@ def _sketch(docs: DataFrame, params: MinHashParams, sizes: Sizes) -> Scratch:
     chunks, n_docs = store_chunks(keyed, sizes.chunk_bytes), docs.count()
     route = Route(parts_for(docs.sparkSession, chunks.totals()[0], 1), sizes.fan_out)
 
+    @releasing
     def count_documents(record: Record) -> Columns:
         shingles = _shingles(thaw(record["rows"])["text"], params.shingle_words)[0]
         firsts = np.flatnonzero(starts_run([shingles]))
         return shingles[firsts], np.diff(firsts, append=len(shingles))
 
+    @releasing
     def sketch_chunk(record: Record, parcels: pa.Table) -> pa.Table:
         rows = thaw(record["rows"])
         shingles, text, frequency = _shingles(rows["text"], params.shingle_words)
@@ -265,6 +281,7 @@ def _verify(tiles: DataFrame, sketches: Scratch, params: MinHashParams, sizes: S
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = [pair for tile in groups_of(batches, "group", "tile") for pair in _links(tile, params.threshold)]
         nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
+        release_memory()
         yield pa.record_batch({"node": nodes, "root": roots})
 
     candidates = sketches.rows.where("buckets IS NOT NULL")

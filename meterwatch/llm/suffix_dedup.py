@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.llm.arrays import Columns, distinct, hash_rows, min_by, mix, offsets_of, sort_order, starts_run, unroll
+from meterwatch.llm.memory import releasing
 from meterwatch.llm.parcels import Record, Route, Sizes, answers, pack, shard_of, unpack
 from meterwatch.llm.rows import beside_row, unwrap, wrap
 from meterwatch.llm.scratch import Scratch, parts_for
@@ -88,11 +89,13 @@ def _repeats(docs: DataFrame, depth: int, whole_characters: bool, sizes: Sizes)
     shards = parts_for(docs.sparkSession, n_runs * RECORDS_PER_RUN, sizes.shard_records)
     route = Route(max(shards, n_chunks), sizes.fan_out)
 
+    @releasing
     def question(record: Record) -> tuple[np.ndarray, Columns]:
         chunk, asked = _Chunk(record, depth), Runs(*unpack(record["asked"]))
         columns = [chunk.pieces(asked), asked.windows, chunk.ids_at(asked.start), asked.bucket.astype(np.uint16)]
         return shard_of(asked.bucket, shards), columns
 
+    @releasing
     def cut(record: Record, parcels: pa.Table) -> pa.Table:
         chunk = _Chunk(record, depth)
         start, windows, open_start, open_windows, question_of = unpack(record["runs"])
@@ -105,7 +108,7 @@ def _repeats(docs: DataFrame, depth: int, whole_characters: bool, sizes: Sizes)
         return chunk.without(start, start + windows + depth - 1, whole_characters)
 
     askers = chunks.rows.select("key", "rows", "asked")
-    marks = route.ask(askers, question, lambda _, asked: [_mark_repeated(*asked, depth)])
+    marks = route.ask(askers, question, releasing(lambda _, asked: [_mark_repeated(*asked, depth)]))
     return route.meet(chunks, marks, cut, beside_row(rows, RESULTS))
 
 
@@ -119,9 +122,11 @@ def _with_shared_runs(chunks: Scratch, depth: int, sizes: Sizes) -> Scratch:
     route = Route(parts_for(chunks.rows.sparkSession, n_chunks, 1), sizes.fan_out)
     key_bits = min(64, n_bytes.bit_length() + 6)
 
+    @releasing
     def count_anchors(record: Record) -> Columns:
         return np.unique(_Chunk(record, depth).runs().bucket >> 64 - key_bits, return_counts=True)
 
+    @releasing
     def list_runs(record: Record, parcels: pa.Table) -> pa.Table:
         chunk = _Chunk(record, depth)
         runs = chunk.runs()

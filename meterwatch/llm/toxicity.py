@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from meterwatch.llm.arrays import Columns, distinct, offsets_of, unroll
 from meterwatch.llm.identity_terms import IDENTITY_TERMS, Families, counterfactuals
-from meterwatch.llm.scratch import Scratch
+from meterwatch.llm.memory import release_memory
+from meterwatch.llm.scratch import Scratch, small_footprint
 from meterwatch.llm.text import Words, chunks_of, text_or_empty
 from meterwatch.operators.joins import as_lookup
 
@@ -78,6 +79,7 @@ class ToxicityModel:
             for chunk in chunks_of([pa.record_batch({"text": texts})], CHUNK_BYTES):
                 row, feature, value = _cells(chunk["text"], features)
                 logits.append(bias + np.bincount(row, weights[feature] * value, chunk.num_rows))
+            release_memory()
             return pa.array(_sigmoid(np.concatenate(logits)))
 
         return toxicity(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
@@ -100,8 +102,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text")).join(chosen, "doc_id")
     examples = Scratch(texts.drop("doc_id"), "examples")
     n_examples, n_toxic = examples.rows.agg(F.count("*"), F.count_if("toxic")).first()
-    features = _select_features(examples.rows, n_toxic, n_examples - n_toxic, params)
-    pairs = _pairing_matrix(examples.rows, features, params.identity_terms)
+    with small_footprint(docs.sparkSession):
+        features = _select_features(examples.rows, n_toxic, n_examples - n_toxic, params)
+        pairs = _pairing_matrix(examples.rows, features, params.identity_terms)
     matrix = Scratch(_training_rows(examples.rows, features), "matrix")
     examples.discard()
     objective = partial(_objective, _loss_over(matrix, params.local_cells), pairs, n_examples, params)
