@@ -15,7 +15,7 @@ from meterwatch.functions.clock import calendar_features
 from meterwatch.operators.joins import cogroup
 from meterwatch.operators.readings import Readings, Rolling, ordered_series
 from meterwatch.operators.series import Series
-from meterwatch.parameters import CALENDAR_FEATURES, FeatureParams
+from meterwatch.parameters import FeatureParams
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,19 @@ class ShortSeries:
 
         ``rows`` are those of ``training_rows`` without the features, which ``feature_matrix`` builds from ``block``.
         Given a table as ``own``, the series' rows of it are a third argument.
+
+        A series travels to Python as one row that lists its readings, which costs far less than a row for each.
         """
         series, skipped, screen = self.series, self.features.rows_before, self.screen and self.screen.compute
+        keys, columns = series.keys, series.rows.columns
 
-        def run(block: pa.Table, *others: pa.Table) -> pa.Table:
-            if block.num_rows <= skipped:
+        def run(listed: pa.Table, *others: pa.Table) -> pa.Table:
+            if not listed.num_rows or len(listed["block"][0]) <= skipped:
                 return pa.table({})
-            block = block.sort_by("seq")
-            rows = {name: block[name][skipped:] for name in block.column_names if name not in CALENDAR_FEATURES}
+            block = pa.Table.from_struct_array(listed["block"][0].values).sort_by("seq")
+            for key in keys:
+                block = block.append_column(key, listed[key].take(np.zeros(block.num_rows, int)))
+            rows = {name: block[name][skipped:] for name in columns}
             rows["gap_us"] = pa.chunked_array([pa.nulls(1, pa.int64()), *rows["gap_us"][1:].chunks])
             z_anom = np.zeros(block.num_rows - skipped, bool)
             with np.errstate(all="ignore"):
@@ -61,7 +66,8 @@ class ShortSeries:
                 return work(pa.table({**rows, "is_train": ~z_anom}), block, *others)
 
         dated = series.rows.withColumns(calendar_features(F.col("ts")))
+        lists = dated.groupBy(*keys).agg(F.collect_list(F.struct(*dated.drop(*keys).columns)).alias("block"))
         if own is None:
-            return dated.groupBy(*series.keys).applyInArrow(lambda block: run(block), schema)
-        pairs = cogroup(dated, own, series.keys, series.sizes.tasks())
-        return pairs.applyInArrow(lambda block, others: run(block, others), schema)
+            return lists.groupBy(*keys).applyInArrow(lambda listed: run(listed), schema)
+        pairs = cogroup(lists, own, keys, series.sizes.tasks())
+        return pairs.applyInArrow(lambda listed, others: run(listed, others), schema)
