@@ -4,7 +4,7 @@ import tracemalloc
 
 import numpy as np
 
-from meterwatch.functions.network import Network, _Pass
+from meterwatch.functions.network import Adam, Network, _Pass
 from meterwatch.parameters import TrainingParams
 
 
@@ -20,3 +20,29 @@ def test_a_gradient_allocates_nothing_of_the_size_of_its_batch():
         tracemalloc.stop()
     assert peak < batch.nbytes / 2
     np.testing.assert_allclose(gradient * len(batch), network.summed_gradient(batch), atol=1e-9)
+
+
+def test_a_whole_step_neither_converts_gates_nor_copies_moments():
+    start = Network.random(TrainingParams().layer_sizes(13), seed=1)
+    network = Network(start.sizes, start.values.astype(np.float32))
+    batch = np.random.default_rng(0).normal(size=(256, 13)).astype(np.float32)
+    buffers, optimiser = _Pass(network, len(batch)), Adam(network.values, rate=0.001)
+    optimiser.step(buffers.gradient(batch))
+    tracemalloc.start()
+    try:
+        optimiser.step(buffers.gradient(batch))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < network.values.nbytes / 2
+
+
+def test_adam_follows_its_formula_to_the_last_bit():
+    values, expected, mean, square = np.zeros((4, 100), np.float32)
+    optimiser = Adam(values, rate=0.001)
+    for step, gradient in enumerate(np.random.default_rng(0).normal(size=(20, 100)).astype(np.float32), start=1):
+        optimiser.step(gradient)
+        mean += (1 - 0.9) * (gradient - mean)
+        square += (1 - 0.999) * (gradient * gradient - square)
+        expected -= 0.001 / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.999**step)) + 1e-7)
+    np.testing.assert_array_equal(values, expected)
